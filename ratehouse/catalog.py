@@ -29,15 +29,19 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def plain_sql() -> dict[str, str]:
-    """A self-contained statement for each query that has one."""
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
+def _sql_files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
 
-    def assembled(name: str) -> str:
-        uses = re.search(r"^-- uses: (.+)$", texts[name], re.MULTILINE)
-        if not uses:
-            return texts[name]
-        parts = ",\n".join(f"{part} AS (\n{assembled(part)})" for part in uses[1].split(", "))
-        return f"WITH {parts}\nSELECT * FROM (\n{texts[name]})\n"
+def statement(name: str) -> str:
+    """The self-contained SQL of this name, with everything that it uses."""
+    text = _sql_files()[name].read_text(encoding="utf-8")
+    if not (uses := re.search(r"^-- uses: (.+)$", text, re.MULTILINE)):
+        return text
+    parts = ",\n".join(f"{part} AS (\n{statement(part)})" for part in uses[1].split(", "))
+    return f"WITH {parts}\nSELECT * FROM (\n{text})\n"
 
-    return {name: assembled(name) for name in named_queries() if name in texts}
+
+def plain_sql() -> dict[str, str]:
+    """The statement of each named query that has one."""
+    return {name: statement(name) for name in named_queries() if name in _sql_files()}

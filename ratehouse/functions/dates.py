@@ -23,6 +23,17 @@ def date_key(day: str) -> Column:
     return F.expr(f"bigint(year({day})) * 10000 + month({day}) * 100 + day({day})")
 
 
+def date_parts(day: str) -> list[Column]:
+    """The columns of a date's row in the date dimension."""
+    parts = (
+        f"{day} AS full_date",
+        f"trunc({day}, 'month') AS month_start",
+        f"year({day}) AS year_num",
+        f"month({day}) AS month_num",
+    )
+    return [date_key(day).alias("date_key"), *map(F.expr, parts)]
+
+
 def in_fact_range(key: Column) -> Column:
     """Whether the fact table accepts a yyyymmdd key."""
     return key.between(FACT_KEYS[0], FACT_KEYS[-1])

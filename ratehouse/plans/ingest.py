@@ -29,6 +29,15 @@ class IngestReport:
     quarantined: Written
 
 
+def requested_between(fetches: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The fetches whose requested date lies in a range, either end of which may be open."""
+    if first_day:
+        fetches = fetches.where(f"rate_date >= DATE'{first_day}'")
+    if last_day:
+        fetches = fetches.where(f"rate_date <= DATE'{last_day}'")
+    return fetches
+
+
 def parse_once(fetches: DataFrame) -> DataFrame:
     """Inspect a scan of fetches and keep the result, so that several tables can be loaded from one parse."""
     return scratch_table(inspect_fetches(spread(fetches)), "fetches")
@@ -80,8 +89,4 @@ def ingest_documents(
     last_day: date | None = None,
 ) -> IngestReport:
     """The daily load, for the fetches whose requested date lies in the given range, or for all of them."""
-    if first_day:
-        fetches = fetches.where(f"rate_date >= DATE'{first_day}'")
-    if last_day:
-        fetches = fetches.where(f"rate_date <= DATE'{last_day}'")
-    return load_raw_layer(warehouse, parse_once(fetches), run_time)
+    return load_raw_layer(warehouse, parse_once(requested_between(fetches, first_day, last_day)), run_time)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ratehouse.functions.dates import date_key, epoch_millis, instant, utc_day
 from ratehouse.functions.envelopes import SOURCE_SCHEMA, SOURCE_TABLE, is_json_number, untyped_json
 from ratehouse.operators.frames import evaluate_once, summarise
+from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, following, greatest_before, previous, runs
 from ratehouse.schemas import RATE, RATE_ATTRIBUTES, RATE_COLUMNS, RATE_KEY
 from ratehouse.views.changes import (
@@ -125,6 +126,18 @@ def as_known_at(log: DataFrame, moment: datetime) -> DataFrame:
     return states.where("value_then IS NOT NULL").selectExpr("*", f"{fate} AS fate")
 
 
+def lost_changes(log: DataFrame, source: DataFrame, moment: datetime) -> DataFrame:
+    """Where replaying the log up to a moment does not give the source table of that moment: what it lost."""
+    committed = valid_messages(log).where(f"ts_ms < {epoch_millis(moment)}")
+    replayed = latest_changes(committed, "op", *RATE_ATTRIBUTES).where("op <> 'd'")
+    return differences(replayed, source, RATE_KEY, RATE_ATTRIBUTES).selectExpr(
+        *RATE_KEY,
+        "CASE op WHEN 'c' THEN 'create' WHEN 'u' THEN 'update' ELSE 'delete' END AS lost",
+        "before_value AS log_value",
+        "after_value AS source_value",
+    )
+
+
 def churn(log: DataFrame) -> DataFrame:
     """Per code, its changes by kind and the updates that rewrote a row without altering it."""
     changes = distinct_changes(valid_messages(log), "op", *RATE_ATTRIBUTES)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import FACT_KEYS, date_key, in_fact_range
+from ratehouse.functions.dates import FACT_KEYS, date_key, date_parts, in_fact_range
 from ratehouse.operators.frames import stack, summarise
 from ratehouse.schemas import COMPLETE_RATE, RATE_KEY
 from ratehouse.views.star import Star
@@ -34,6 +34,28 @@ def repeated_keys(tables: Mapping[str, DataFrame], key: Sequence[str] = RATE_KEY
     return keys.where("row_count > 1")
 
 
+def key_violations(keys: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+    """For each (table name, rows, key): how many of its values repeat, the surplus rows, and whether none do."""
+
+    def of_key(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return summarise(rows.dropna(subset=list(key)), key, "count(*) AS copies").selectExpr(
+            f"'{name}' AS table_name",
+            f"'{', '.join(key)}' AS key_columns",
+            "count_if(copies > 1) AS repeated_keys",
+            "nvl(sum(copies - 1), 0) AS surplus_rows",
+        )
+
+    return stack(of_key(*key) for key in keys).selectExpr("*", "repeated_keys = 0 AS passed")
+
+
+def wrong_date_parts(dates: DataFrame) -> DataFrame:
+    """Each column of the date dimension that does not follow from its row's `full_date`, with both values."""
+    expected = dates.withColumn("expected", F.struct(*date_parts("full_date")))
+    cells = ", ".join(f"'{name}', string({name}), string(expected.{name})" for name in dates.columns)
+    compared = f"stack({len(dates.columns)}, {cells}) AS (column_name, stored_value, expected_value)"
+    return expected.selectExpr("date_key", compared).where("NOT stored_value <=> expected_value")
+
+
 def _with_dimension_flags(rows: DataFrame, dates: DataFrame, currencies: DataFrame, currency_column: str) -> DataFrame:
     known_dates = dates.selectExpr("date_key AS rate_date_key", "true AS has_date")
     known_currencies = currencies.selectExpr("currency_key", "char_code", "true AS has_currency")

@@ -1,11 +1,14 @@
 """Who a currency is: how its attributes changed, how its code is spelled, and which codes it went by."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from ratehouse.functions.dates import OPEN_END
 from ratehouse.operators.components import component_roots
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
+from ratehouse.operators.merge import last_per_key
 from ratehouse.operators.series import Series, runs
 from ratehouse.schemas import CURRENCY_ATTRIBUTES
 from ratehouse.session import checkpoint
@@ -29,6 +32,27 @@ def attribute_history(rates: DataFrame) -> DataFrame:
     )
 
 
+def outdated_attributes(rates: DataFrame, dimension: DataFrame, today: date) -> DataFrame:
+    """Each dimension attribute that differs from the code's latest rate up to `today`, with both values.
+
+    The dimension takes a code's attributes from its earliest rate, so it never learns of a new name or nominal.
+    """
+    published = rates.where(f"rate_date <= DATE'{today}'").selectExpr(
+        "char_code", "rate_date", f"struct({', '.join(CURRENCY_ATTRIBUTES)}) AS latest"
+    )
+    cells = ", ".join(f"'{name}', string({name}), string(latest.{name})" for name in CURRENCY_ATTRIBUTES)
+    return (
+        dimension.join(last_per_key(published, ["char_code"], ["rate_date"]), "char_code")
+        .selectExpr(
+            "currency_key",
+            "char_code",
+            "rate_date AS latest_date",
+            f"stack({len(CURRENCY_ATTRIBUTES)}, {cells}) AS (attribute, stored_value, latest_value)",
+        )
+        .where("stored_value <> latest_value")
+    )
+
+
 def spelling_variants(rates: DataFrame) -> DataFrame:
     """Codes that differ from another only in case, padding or look-alike letters, with the commonest spelling."""
     codes = summarise(

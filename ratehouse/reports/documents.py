@@ -111,6 +111,21 @@ def archive_findings(payloads: DataFrame, raw_rates: DataFrame) -> DataFrame:
     )
 
 
+def faulty_payloads(payloads: DataFrame) -> DataFrame:
+    """The archived payloads that loaded no rates: 'malformed' ones, 'empty' ones and those with 'bad_entries'."""
+    counted = with_entries(payloads).selectExpr(
+        *BOARD_DAY,
+        "array_size(entries) AS entry_count",
+        f"array_size(filter(entries, entry -> {is_bad('entry.')})) AS bad_entries",
+    )
+    fault = """
+        CASE WHEN entry_count IS NULL THEN 'malformed'
+             WHEN entry_count = 0 THEN 'empty'
+             WHEN bad_entries > 0 THEN 'bad_entries'
+        END"""
+    return counted.selectExpr("*", f"{fault} AS fault").where("fault IS NOT NULL")
+
+
 def misdated_documents(fetches: DataFrame) -> DataFrame:
     """Readable fetches that do not bear the requested date: 'undated', Friday's on a 'weekend', or a 'mismatch'."""
     kind = """

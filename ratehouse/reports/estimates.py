@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import utc_day
 from ratehouse.operators.frames import summarise
@@ -72,9 +73,9 @@ def busiest_codes(log: DataFrame, share: float = 0.0015) -> DataFrame:
         "count(*) AS log_rows",
         f"approx_top_k_accumulate(char_code, {_COUNTERS}) AS sketch",
     )
-    merged = partial.selectExpr("sum(log_rows) AS total_rows", f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch")
-    return (
-        merged.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {_COUNTERS})) AS (char_code, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {share} * total_rows")
+    # A constant key spares tasks without input from emitting an empty sketch, which Spark cannot serialise.
+    merged = summarise(
+        partial, [F.lit(True)], "sum(log_rows) AS total_rows", f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch"
     )
+    counts = f"inline(approx_top_k_estimate(sketch, {_COUNTERS})) AS (char_code, estimated_rows)"
+    return merged.selectExpr(counts, "total_rows").where(f"estimated_rows >= {share} * total_rows")

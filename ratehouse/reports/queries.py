@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
-from ratehouse.defaults import AUDIT_MOMENT, BASE_CODE, FIRST_DAY, LAST_DAY, LOOKUP_DAY, RUN_DATE
+from ratehouse.defaults import AUDIT_MOMENT, BASE_CODE, FIRST_DAY, LAST_DAY, LOOKUP_DAY, RUN_DATE, SNAPSHOT_TIME
 from ratehouse.operators.frames import spread
 from ratehouse.plans.mart import window_start
 from ratehouse.reports import alerts, changes, checks, currencies, documents, estimates, rankings, rates
@@ -15,6 +15,13 @@ from ratehouse.views.star import Star
 log = logging.getLogger(__name__)
 
 _RATE_LAYERS = (schemas.RAW_RATES, schemas.STG_RATES, schemas.ODS_RATES)
+_OTHER_TABLES = (
+    schemas.RAW_PAYLOADS,
+    schemas.DIM_DATE,
+    schemas.DIM_CURRENCY,
+    schemas.MART_TOP_RATES,
+    schemas.RATE_ALERTS,
+)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +40,10 @@ def _named(spark: SparkSession, data_dir: str, *specs: schemas.TableSpec) -> dic
     return {spec.name: read_input(spark, data_dir, spec) for spec in specs}
 
 
+def _null_counts(spark: SparkSession, data_dir: str, *specs: schemas.TableSpec) -> DataFrame:
+    return checks.null_counts({spec.name: (read_input(spark, data_dir, spec), spec.required) for spec in specs})
+
+
 # Documents
 
 
@@ -112,6 +123,12 @@ def ignored_deletes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.surviving_deletes(_change_log(spark, data_dir), *tables.values())
 
 
+def lost_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creates, updates and deletes that the source table shows but no feed ever delivered."""
+    source = read_input(spark, data_dir, schemas.RAW_RATES)
+    return changes.lost_changes(_change_log(spark, data_dir), source, SNAPSHOT_TIME)
+
+
 # Estimates
 
 
@@ -140,9 +157,7 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each required column of the rate layers and the facts."""
-    required = {name: (rows, list(schemas.RATE_COLUMNS)) for name, rows in _named(spark, data_dir, *_RATE_LAYERS).items()}
-    facts = read_input(spark, data_dir, schemas.FACT_RATES), [*schemas.FACT_RATES.key, "rate_value"]
-    return checks.null_counts({**required, schemas.FACT_RATES.name: facts})
+    return _null_counts(spark, data_dir, *_RATE_LAYERS, schemas.FACT_RATES)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +165,29 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.repeated_keys(_named(spark, data_dir, *_RATE_LAYERS, schemas.RATE_ALERTS))
 
 
+def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each key of the archive, the star schema, the mart and the alert log is unique."""
+    specs = (*_OTHER_TABLES, schemas.FACT_RATES)
+    return checks.key_violations(
+        [(spec.name, read_input(spark, data_dir, spec), key) for spec in specs for key in (spec.key, *spec.unique)]
+    )
+
+
+def check_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in each required column of the archive, the dimensions, the mart and the alert log."""
+    return _null_counts(spark, data_dir, *_OTHER_TABLES)
+
+
+def check_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys, months and years in the date dimension that do not match their date."""
+    return checks.wrong_date_parts(read_input(spark, data_dir, schemas.DIM_DATE))
+
+
+def check_archived_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents that count as a finished day although they loaded no rates."""
+    return documents.faulty_payloads(spread(read_input(spark, data_dir, schemas.RAW_PAYLOADS)))
+
+
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose date or currency key has no dimension row."""
     return checks.orphan_facts(Star.read(spark, data_dir))
@@ -186,6 +224,12 @@ def currency_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return currencies.attribute_history(_cleansed(spark, data_dir))
 
 
+def outdated_currency_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, names and nominals in the currency dimension that the latest rates have left behind."""
+    dimension = read_input(spark, data_dir, schemas.DIM_CURRENCY)
+    return currencies.outdated_attributes(_cleansed(spark, data_dir), dimension, RUN_DATE)
+
+
 def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that differ only in case, padding or look-alike letters, yet count as separate currencies."""
     return currencies.spelling_variants(_cleansed(spark, data_dir))

@@ -3,13 +3,16 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
+_BOOKKEEPING = ("load_ts", "event_ts", "created_at", "refreshed_at", "effective_from", "effective_to")
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's name, its columns with their SQL types, its key and how its files are laid out.
 
     `month` is a SQL expression giving the yyyymm partition of a row; without it the table is unpartitioned.
-    Rows that are equal in `cluster_by` are stored next to each other within their partition.
+    Rows that are equal in `cluster_by` are stored next to each other within their partition. `unique` lists
+    further keys.
     """
 
     name: str
@@ -17,8 +20,14 @@ class TableSpec:
     key: tuple[str, ...] = ()
     month: str | None = None
     cluster_by: tuple[str, ...] = ()
+    unique: tuple[tuple[str, ...], ...] = ()
     file_format: str = "parquet"
 
+    @property
+    def required(self) -> list[str]:
+        """The columns of a warehouse layer that must not be null: all but its bookkeeping dates."""
+        return [name for name in self.columns if name not in _BOOKKEEPING]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
@@ -120,6 +129,7 @@ DIM_DATE = TableSpec(
     "dim_date",
     {"date_key": "bigint", "full_date": "date", "month_start": "date", "year_num": "int", "month_num": "int"},
     key=("date_key",),
+    unique=(("full_date",),),
 )
 DIM_CURRENCY = TableSpec(
     "dim_currency",
@@ -131,6 +141,7 @@ DIM_CURRENCY = TableSpec(
         "effective_to": "date",
     },
     key=("currency_key",),
+    unique=(("char_code",),),
 )
 FACT_RATES = TableSpec(
     "fact_rates",

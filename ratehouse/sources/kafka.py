@@ -1,7 +1,5 @@
 """Kafka topics as the change log. Needs Spark's spark-sql-kafka package on the cluster."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,9 +18,9 @@ def as_change_log(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, brokers: Sequence[str], topic: str, batch_messages: int | None = None) -> DataFrame:
+def stream_topic(spark: SparkSession, brokers: str, topic: str, batch_messages: int | None = None) -> DataFrame:
     """A topic from its earliest message on, at most `batch_messages` of them per batch."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", ",".join(brokers))
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
     if batch_messages:
         reader = reader.option("maxOffsetsPerTrigger", batch_messages)
     return as_change_log(reader.options(subscribe=topic, startingOffsets="earliest", includeHeaders=True).load())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.sources.files import Folder
 
 _BOARDS_PER_FOLDER = 1000
-_FILE_NAME = r"([0-9-]+)_board(-?[0-9]+)_fetch(-?[0-9]+)_at(-?[0-9]+)\.xml$"
+_FILE_NAME = r"([0-9-]+)_board(-?[0-9]+)_fetch(-?[0-9]+)_at(-?[0-9]+)_status([0-9]+)\.xml$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -38,7 +38,8 @@ def land_documents(fetches: DataFrame, folder: str) -> int:
     answered = fetches.where("http_status BETWEEN 200 AND 299 AND length(payload) > 0").dropDuplicates(["fetch_id"])
     files = answered.selectExpr(
         f"concat(date_format(rate_date, 'yyyy-MM'), '/', board_id div {_BOARDS_PER_FOLDER}) AS subfolder",
-        "concat(rate_date, '_board', board_id, '_fetch', fetch_id, '_at', unix_micros(fetched_at), '.xml') AS name",
+        """format_string('%s_board%d_fetch%d_at%d_status%d.xml',
+            string(rate_date), board_id, fetch_id, unix_micros(fetched_at), http_status) AS name""",
         "payload",
     )
     written = files.mapInArrow(partial(_write_files, Folder(fetches.sparkSession, folder).path), "files bigint")
@@ -52,12 +53,12 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
         files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.xml").load(folder)
     else:
         files = spark.createDataFrame([], _FILE_SCHEMA)
-    day, board, fetch, micros = (f"regexp_extract(path, r'{_FILE_NAME}', {group})" for group in range(1, 5))
+    day, board, fetch, micros, status = (f"regexp_extract(path, r'{_FILE_NAME}', {group})" for group in range(1, 6))
     return files.where(f"path RLIKE r'{_FILE_NAME}'").selectExpr(
         f"bigint({fetch}) AS fetch_id",
         f"bigint({board}) AS board_id",
         f"date({day}) AS rate_date",
         f"timestamp_micros(bigint({micros})) AS fetched_at",
-        "200 AS http_status",
+        f"int({status}) AS http_status",
         "content AS payload",
     )

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from ratehouse.operators import series
 from ratehouse.session import build_session
 from ratehouse.warehouse import Warehouse
+from tests.made_up import awkward_tables, write_inputs
 from tests.support import SESSION_SETTINGS, duck_over
 
 
@@ -18,11 +20,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Each folder of input tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
 def duck(data_dir):
     return duck_over(data_dir)
 
@@ -31,3 +44,9 @@ def duck(data_dir):
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(autouse=True)
+def short_segments(monkeypatch):
+    """Let the hot keys of small tables be cut into segments, as those of large tables are."""
+    monkeypatch.setattr(series, "MIN_SEGMENT_ROWS", 5)

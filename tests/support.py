@@ -1,12 +1,22 @@
-"""Building small tables and comparing results."""
+"""Comparing results and injecting failures."""
 
+import io
+import itertools
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from ratehouse.schemas import TableSpec
+from ratehouse.sources.files import Folder
+from ratehouse.sources.inputs import input_path
 
 # A zone far from UTC, with a half-hour offset, exposes anything that depends on the session's time zone.
 SESSION_SETTINGS = {
@@ -57,3 +67,56 @@ def assert_same_rows(actual, expected) -> None:
                 assert row[name] is other[name], (name, row, other)
             else:
                 assert math.isclose(row[name], other[name], rel_tol=1e-9, abs_tol=1e-12), (name, row, other)
+
+
+def input_rows(folder: str, spec: TableSpec) -> list[dict]:
+    return pq.read_table(input_path(folder, spec)).to_pylist()
+
+
+def grouped(rows: Iterable[dict], *key: str) -> dict[tuple, list[dict]]:
+    """Rows by their key, each group in the order given."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(tuple(row[name] for name in key), []).append(row)
+    return groups
+
+
+def only(row: dict, *columns: str) -> dict:
+    return {name: row[name] for name in columns}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after `collect`, the one that adaptive execution ended up with."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def failing_commits(table: TableSpec, error: Exception, after: int = 0, times: float = math.inf) -> Iterator[None]:
+    """Fail a table's writes between saving their files and committing them, once `after` of them have passed."""
+    create, seen = Folder.create_json, itertools.count()
+
+    def create_or_fail(folder: Folder, name: str, content) -> None:
+        if folder.path.endswith(f"/{table.name}") and after <= next(seen) < after + times:
+            raise error
+        create(folder, name, content)
+
+    with mock.patch.object(Folder, "create_json", create_or_fail):
+        yield
