@@ -39,11 +39,11 @@ def in_fact_range(key: Column) -> Column:
     return key.between(FACT_KEYS[0], FACT_KEYS[-1])
 
 
-def each_day(first: date, last: date) -> Column:
-    """A generator of one row per day from `first` to `last` inclusive."""
+def all_days(first: date, last: date) -> Column:
+    """An array of the days from `first` to `last` inclusive."""
     if last < first:
         raise ValueError(f"The last day {last} lies before the first day {first}.")
-    return F.expr(f"explode(sequence(DATE'{first}', DATE'{last}'))")
+    return F.expr(f"sequence(DATE'{first}', DATE'{last}')")
 
 
 def _if_representable(millis: str, expression: str) -> Column:

@@ -1,16 +1,19 @@
 """Reading and writing the JSON envelopes of the change log."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import FIRST_EPOCH_DAY, LAST_EPOCH_DAY
+from ratehouse.functions.sql import all_present, let, named_struct
 from ratehouse.schemas import RATE, RATE_COLUMNS, RATE_KEY
 
-# The captured table, as envelopes name it.
+# The captured table as envelopes name it, and its columns in the order in which they list them.
 SOURCE_SCHEMA = "raw"
 SOURCE_TABLE = "daily_rates"
+IMAGE_FIELDS = ("rate_date", "val_id", "num_code", "char_code", "nominal", "name", "value")
 
 # Texts and the value are variants because `from_json` would quietly read 840 as "840" and "1.5" as 1.5.
 ENVELOPE_SCHEMA = """struct<
@@ -18,10 +21,74 @@ ENVELOPE_SCHEMA = """struct<
     ts_ms: bigint,
     source: struct<schema: string, table: string, lsn: bigint>,
     before: struct<rate_date: int, char_code: variant>,
-    after: struct<rate_date: int, char_code: variant, val_id: variant, num_code: variant,
+    after: struct<rate_date: int, val_id: variant, num_code: variant, char_code: variant,
                   nominal: int, name: variant, value: variant>>"""
-
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"""
+
+# How captures write nearly every row, and what may stand in each blank for the message to be surely valid.
+_USUAL_LAYOUT = (
+    '{"before":null,"after":{"rate_date":<rate_date>,"val_id":"<val_id>","num_code":"<num_code>",'
+    '"char_code":"<char_code>","nominal":<nominal>,"name":"<name>","value":<value>},'
+    f'"source":{{"schema":"{SOURCE_SCHEMA}","table":"{SOURCE_TABLE}","lsn":<lsn>}},"op":"<op>","ts_ms":<ts_ms>}}'
+)
+_USUAL_CONTENT = {
+    "op": "[rcu]",
+    "rate_date": "[1-9][0-9]{0,5}+",
+    "nominal": "[1-9][0-9]{0,8}+",
+    "value": r"(?!0[0-9])[0-9]{1,13}+\.[0-9]{1,20}+",
+    **dict.fromkeys(["lsn", "ts_ms"], "(?!0[0-9])[0-9]{1,18}+"),
+    **dict.fromkeys(["val_id", "num_code", "char_code", "name"], r'[^"\\\x00-\x1f]*+'),
+}
+_MESSAGE_FIELDS = {"op": "string", "lsn": "bigint", "ts_ms": "bigint", **RATE_COLUMNS}
+
+
+def message_fields(text: str) -> Column:
+    """A generator of one row per message: `op`, `lsn`, `ts_ms`, the rate columns and `reason`.
+
+    The reason is the first thing that makes the message invalid, and null if nothing does. A delete has only
+    its key among the rate columns. Messages in the usual layout are simply cut at their quotes, which takes
+    less than half the time of the JSON parser that reads all others; both give the same fields.
+    """
+    return F.expr(f"inline(array(if({has_usual_layout(text)}, {cut_fields(text)}, {parsed_fields(text)})))")
+
+
+def has_usual_layout(text: str) -> str:
+    """SQL for whether a message is a valid row in exactly the usual layout, without escapes or extra fields."""
+    pattern = re.sub(r"<(\w+)>", lambda blank: _USUAL_CONTENT[blank[1]], re.escape(_USUAL_LAYOUT))
+    return rf"{text} RLIKE r'^{pattern}\z'"
+
+
+def cut_fields(text: str) -> str:
+    """SQL for the fields of a message that has the usual layout."""
+    found = {}
+    for place, piece in enumerate(_USUAL_LAYOUT.split('"')):
+        if blank := re.fullmatch(r"(.*)<(\w+)>(.*)", piece):
+            lead, name, tail = blank.groups()
+            inner = f"substring(pieces[{place}], {len(lead) + 1}, length(pieces[{place}]) - {len(lead + tail)})"
+            found[name] = inner if lead or tail else f"pieces[{place}]"
+    found["rate_date"] = f"date_from_unix_date(int({found['rate_date']}))"
+    fields = {name: f"cast({found[name]} AS {sql_type})" for name, sql_type in _MESSAGE_FIELDS.items()}
+    return let("pieces", f"""split({text}, '"')""", named_struct({**fields, "reason": "string(NULL)"}))
+
+
+def parsed_fields(text: str) -> str:
+    """SQL for the fields of any message, read against the declared schema."""
+    has_image = f"if(typed.op = 'd', {all_present(RATE_KEY, 'typed.')}, {all_present(RATE_COLUMNS, 'typed.')})"
+    key_sent, row_sent = _has_fields(text, "before", RATE_KEY), _has_fields(text, "after", RATE_COLUMNS)
+    reason = f"""
+        CASE WHEN {text} IS NULL THEN 'no_value'
+             WHEN envelope IS NULL THEN 'not_json'
+             WHEN NOT (envelope.source.schema <=> '{SOURCE_SCHEMA}' AND envelope.source.table <=> '{SOURCE_TABLE}')
+                 THEN 'out_of_scope'
+             WHEN (typed.op IN ('r', 'c', 'u', 'd') AND {all_present(["lsn", "ts_ms"], "typed.")}) IS NOT TRUE
+                 THEN 'bad_envelope'
+             WHEN {has_image} THEN NULL
+             WHEN if(typed.op = 'd', {key_sent}, {row_sent}) THEN 'bad_type'
+             ELSE 'missing_field'
+        END"""
+    fields = named_struct({**{name: f"typed.{name}" for name in _MESSAGE_FIELDS}, "reason": reason})
+    return let("envelope", _envelope(text), let("typed", _typed("envelope"), fields))
 
 
 def _framed(text: str) -> str:
@@ -30,24 +97,49 @@ def _framed(text: str) -> str:
     return f"""concat('{{"items":[', {text}, ',null]}}')"""
 
 
-def parse_frame(text: str) -> Column:
-    """Parse a message against the declared schema. `envelope_in` takes the envelope out of the result."""
-    return F.expr(f"from_json({_framed(text)}, 'items array<{ENVELOPE_SCHEMA}>, unfit string', {_STRICT_JSON})")
+def _envelope(text: str) -> str:
+    """The envelope, with null for each mistyped field; null unless the text is one complete JSON object."""
+    frame = f"from_json({_framed(text)}, 'items array<{ENVELOPE_SCHEMA}>, unfit string', {_STRICT_JSON})"
+    # What did not fit the schema is read once more, to tell wrong types from broken syntax.
+    is_json = "(frame.unfit IS NULL OR try_parse_json(frame.unfit) IS NOT NULL)"
+    return let("frame", frame, f"if(size(frame.items) = 2 AND {is_json}, frame.items[0], NULL)")
 
 
-def envelope_in(frame: str) -> Column:
-    """The envelope, with null for each mistyped field; null unless the message is one complete JSON object.
+def _typed(envelope: str) -> str:
+    """An envelope's fields in their final types, null where one is missing, mistyped or out of range."""
+
+    def field(name: str) -> str:
+        deleted = f"{envelope}.before.{name}" if name in RATE_KEY else "NULL"
+        return f"if({envelope}.op = 'd', {deleted}, {envelope}.after.{name})"
+
+    day, value = field("rate_date"), field("value")
+    others = {
+        "op": f"{envelope}.op",
+        "lsn": f"{envelope}.source.lsn",
+        "ts_ms": f"{envelope}.ts_ms",
+        "rate_date": f"if({day} BETWEEN {FIRST_EPOCH_DAY} AND {LAST_EPOCH_DAY}, date_from_unix_date({day}), NULL)",
+        "nominal": field("nominal"),
+        "value": f"if({is_json_number(value)}, try_cast({value} AS {RATE}), NULL)",
+    }
+    return named_struct({name: others.get(name) or json_text(field(name)) for name in _MESSAGE_FIELDS})
 
-    Only messages that did not fit the schema are read a second time, to tell wrong types from broken syntax.
-    """
-    is_json = f"({frame}.unfit IS NULL OR try_parse_json({frame}.unfit) IS NOT NULL)"
-    return F.expr(f"if(size({frame}.items) = 2 AND {is_json}, {frame}.items[0], NULL)")
+
+def _has_fields(text: str, image: str, names: Iterable[str]) -> str:
+    """Whether an image has all these fields, whatever their types."""
+    schema = f"{image} struct<{', '.join(name + ': string' for name in names)}>"
+    return let("sent", f"from_json({text}, '{schema}').{image}", all_present(names, "sent."))
 
 
 def untyped_json(text: str) -> Column:
     """A message as a variant with all of its fields; null unless it is one complete JSON value."""
     items = f"try_variant_get(try_parse_json({_framed(text)}), '$.items', 'array<variant>')"
-    return F.expr(f"transform(array({items}), items -> if(size(items) = 2, items[0], NULL))[0]")
+    return F.expr(let("items", items, "if(size(items) = 2, items[0], NULL)"))
+
+
+def json_text(variant: str) -> str:
+    """SQL for the text of a variant that holds a JSON string, and null for any other."""
+    # Of all JSON values only a string can be cast to binary.
+    return f"string(try_cast({variant} AS binary))"
 
 
 def is_json_number(variant: str) -> str:
@@ -55,36 +147,15 @@ def is_json_number(variant: str) -> str:
     return f"left(schema_of_variant({variant}), 7) IN ('DECIMAL', 'DOUBLE', 'BIGINT')"
 
 
-def image_columns(envelope: str) -> dict[str, Column]:
-    """An envelope's rate columns, null where a field is missing or unusable. A delete has only its key."""
-
-    def key_field(name: str) -> str:
-        return f"if({envelope}.op = 'd', {envelope}.before.{name}, {envelope}.after.{name})"
-
-    def field(name: str) -> str:
-        return f"if({envelope}.op = 'd', NULL, {envelope}.after.{name})"
-
-    def text(variant: str) -> str:
-        # Of all JSON values only a string can be cast to binary.
-        return f"string(try_cast({variant} AS binary))"
-
-    day, value = key_field("rate_date"), field("value")
-    columns = {
-        "rate_date": f"if({day} BETWEEN {FIRST_EPOCH_DAY} AND {LAST_EPOCH_DAY}, date_from_unix_date({day}), NULL)",
-        "char_code": text(key_field("char_code")),
-        "val_id": text(field("val_id")),
-        "num_code": text(field("num_code")),
-        "nominal": field("nominal"),
-        "name": text(field("name")),
-        "value": f"if({is_json_number(value)}, try_cast({value} AS {RATE}), NULL)",
-    }
-    return {name: F.expr(sql) for name, sql in columns.items()}
+def is_json_integer(variant: str) -> str:
+    """SQL for whether a variant holds a JSON integer. Those beyond 64 bits arrive as decimals."""
+    return rf"schema_of_variant({variant}) RLIKE r'^(BIGINT|DECIMAL\((19|[23][0-9]),0\))'"
 
 
-def row_image(names: Iterable[str] = RATE_COLUMNS, prefix: str = "") -> Column:
+def row_image(names: Iterable[str] = IMAGE_FIELDS, prefix: str = "") -> Column:
     """The columns `prefix + name` as an envelope carries them, with the date in days since 1970-01-01."""
-    fields = [f"unix_date({prefix}{name})" if name == "rate_date" else prefix + name for name in names]
-    return F.expr("struct(" + ", ".join(f"{field} AS {name}" for field, name in zip(fields, names)) + ")")
+    fields = {name: prefix + name for name in names}
+    return F.expr(named_struct({**fields, "rate_date": f"unix_date({prefix}rate_date)"}))
 
 
 def message_key() -> Column:
@@ -92,10 +163,8 @@ def message_key() -> Column:
     return F.to_json(row_image(RATE_KEY))
 
 
-def message_value(before: Column, after: Column, *source_fields: str) -> Column:
+def message_value(before: Column, after: Column) -> Column:
     """The JSON envelope of a row that has `op`, `lsn` and `ts_ms`. Values keep all of their digits."""
-    source = ", ".join([f"'{SOURCE_SCHEMA}' AS schema", f"'{SOURCE_TABLE}' AS table", "lsn", *source_fields])
-    envelope = F.struct(
-        before.alias("before"), after.alias("after"), F.expr(f"struct({source})").alias("source"), "op", "ts_ms"
-    )
+    source = F.expr(f"struct('{SOURCE_SCHEMA}' AS schema, '{SOURCE_TABLE}' AS table, lsn) AS source")
+    envelope = F.struct(before.alias("before"), after.alias("after"), source, "op", "ts_ms")
     return F.to_json(envelope, {"ignoreNullFields": "false"})

@@ -5,15 +5,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratehouse.functions.sql import decimal_literal
+
 # The rise since the previous recorded rate that raises an alert, as a fraction.
 JUMP_THRESHOLD = Decimal("0.05")
 
 
-def decimal_literal(number: Decimal | float) -> str:
-    """A number as an exact SQL decimal, so that 0.05 never becomes a nearby double."""
-    return f"{Decimal(str(number)):f}BD"
-
-
 def change_pct(previous: str = "prev_value", value: str = "new_value") -> Column:
     """(value - previous) / previous rounded to four places; null if previous is null or zero."""
     return F.expr(f"cast(({value} - {previous}) / nullif({previous}, 0) AS decimal(24,4))")
@@ -35,10 +32,10 @@ def fell_by(threshold: Decimal, previous: str = "prev_value", value: str = "new_
     return _moved_by(threshold, previous, f"({previous} - {value})")
 
 
-def exact_mean(total: str, count: str, scale: int = 4) -> Column:
-    """total / count with ten places more than the `scale` of the summed values.
+def exact_mean(value: str, scale: int = 4) -> str:
+    """SQL for the mean of a decimal column of this `scale`, with ten more places.
 
     Two different means of up to 100,000 values each still differ at that precision, so ranking by it is
     ranking by the true fractions. Spark's own `avg` adds only four places and would invent ties.
     """
-    return F.expr(f"cast({total} AS decimal(28,{scale})) / cast({count} AS decimal(9,0))")
+    return f"cast(sum({value}) AS decimal(28,{scale})) / cast(count({value}) AS decimal(9,0))"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ratehouse.functions.sql import let, named_struct
 from ratehouse.operators.frames import summarise
 from ratehouse.views.returns import MIN_RETURNS, NOISE, log_returns
 
@@ -10,9 +11,8 @@ def _described(values: str, passes: str) -> str:
     """SQL for a sorted array of at least two returns together with its mean and sample deviation."""
     mean = "aggregate(kept, 0D, (total, x) -> total + x) / size(kept)"
     deviation = "sqrt(aggregate(kept, 0D, (total, x) -> total + (x - mean) * (x - mean)) / (size(kept) - 1))"
-    state = f"struct(kept AS kept, mean AS mean, {deviation} AS deviation, {passes} AS passes)"
-    # A transform over one element names a value, so that it is computed once and not once per use.
-    return f"transform(array({values}), kept -> transform(array({mean}), mean -> {state})[0])[0]"
+    state = named_struct({"kept": "kept", "mean": "mean", "deviation": deviation, "passes": passes})
+    return let("kept", values, let("mean", mean, state))
 
 
 def clipped_bands(rates: DataFrame, deviations: float = 3.0, min_returns: int = MIN_RETURNS) -> DataFrame:

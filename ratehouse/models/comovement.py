@@ -12,7 +12,7 @@ from ratehouse.operators.similarity import correlated_pairs
 from ratehouse.views.returns import MIN_MOVES, return_vectors
 
 _FACTOR_ROW = pa.schema(
-    [("factor_no", pa.int32()), ("rate_date", pa.date32()), ("explained_share", pa.float64()), ("loading", pa.float64())]
+    {"factor_no": pa.int32(), "rate_date": pa.date32(), "explained_share": pa.float64(), "loading": pa.float64()}
 )
 
 
@@ -45,9 +45,10 @@ def market_factors(
     """
     days = (last_day - first_day).days + 1
     vectors = return_vectors(rates, first_day, last_day, min_moves).select("returns")
-    cells = summarise(vectors.mapInArrow(_day_products, "cell bigint, product double"), ["cell"], "sum(product) AS product")
-    gram, summed = np.zeros((days, days)), cells.toArrow()
-    gram.flat[summed["cell"].to_numpy()] = summed["product"].to_numpy()
+    products = vectors.mapInArrow(_day_products, "cell bigint, product double")
+    cells = summarise(products, ["cell"], "sum(product) AS product").toArrow()
+    gram = np.zeros((days, days))
+    gram.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
 
     strengths, loadings = np.linalg.eigh(gram)
     rows = []

@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import each_day
+from ratehouse.functions.dates import all_days
 from ratehouse.operators.frames import summarise
 from ratehouse.views.returns import BY_CODE_AND_DATE, MIN_RETURNS, NOISE, unit_rates
 
 
-def trend_forecast(rates: DataFrame, first_day: date, last_day: date, horizon: int = 7, min_rows: int = 10) -> DataFrame:
+def trend_forecast(
+    rates: DataFrame, first_day: date, last_day: date, horizon: int = 7, min_rows: int = 10
+) -> DataFrame:
     """Fit each code's log unit rate against the day, and forecast the `horizon` days after the fitted period."""
     last_forecast, day = last_day + timedelta(horizon), f"datediff(rate_date, DATE'{last_day}')"
     in_training = f"FILTER (WHERE {day} <= 0)"
@@ -22,7 +24,8 @@ def trend_forecast(rates: DataFrame, first_day: date, last_day: date, horizon: i
         f"regr_slope(ln(unit_rate), {day}) {in_training} AS slope",
         f"map_from_entries(collect_list(struct(rate_date, unit_rate)) FILTER (WHERE {day} > 0)) AS actuals",
     )
-    days = lines.where(f"train_rows >= {min_rows}").withColumn("rate_date", each_day(last_day + timedelta(1), last_forecast))
+    ahead = F.explode(all_days(last_day + timedelta(1), last_forecast))
+    days = lines.where(f"train_rows >= {min_rows}").withColumn("rate_date", ahead)
     return days.selectExpr(
         "char_code",
         "rate_date AS forecast_date",

@@ -75,20 +75,26 @@ def jump_examples(rates: DataFrame, threshold: Decimal = JUMP_THRESHOLD) -> Data
     return features.where("prev_value > 0").selectExpr(*RATE_KEY, "jumped", *_JUMP_BANDS)
 
 
-def correction_examples(change_log: DataFrame) -> DataFrame:
-    """Each rate as first published: whether it was `corrected` within a week, and how it differs from the last ones."""
+def _first_publications(change_log: DataFrame) -> DataFrame:
+    """Each rate's first create, and whether an update gave it another value within a week."""
     writes = valid_messages(change_log).where("op IN ('c', 'u')")
     writes = checkpoint(writes.selectExpr(*RATE_KEY, *COMMIT_ORDER, "op", "ts_ms", "value", "nominal"))
-    published = first_per_key(writes.where("op = 'c'"), RATE_KEY, COMMIT_ORDER)
-    firsts = published.selectExpr(*RATE_KEY, "struct(lsn, ts_ms, value, nominal) AS first")
-    corrects = f"op = 'u' AND lsn > first.lsn AND value <> first.value AND try_subtract(ts_ms, first.ts_ms) <= {CORRECTION_WINDOW_MS}"
-    labelled = summarise(join_group_figures(writes, firsts, RATE_KEY), [*RATE_KEY, "first"], f"bool_or({corrects}) AS corrected")
+    firsts = first_per_key(writes.where("op = 'c'"), RATE_KEY, COMMIT_ORDER).selectExpr(
+        *RATE_KEY, "struct(lsn, ts_ms, value, nominal) AS first"
+    )
+    corrects = f"""op = 'u' AND lsn > first.lsn AND value <> first.value
+        AND try_subtract(ts_ms, first.ts_ms) <= {CORRECTION_WINDOW_MS}"""
+    judged = join_group_figures(writes, firsts, RATE_KEY).selectExpr(*RATE_KEY, "first.*", f"{corrects} AS corrects")
+    return summarise(judged, [*RATE_KEY, "lsn", "ts_ms", "value", "nominal"], "bool_or(corrects) AS corrected")
 
+
+def correction_examples(change_log: DataFrame) -> DataFrame:
+    """Each rate as first published: whether it was `corrected`, and how it differs from the code's last ones."""
     in_time = "PARTITION BY char_code ORDER BY ts_ms, lsn, rate_date"
     distances = [f"abs(level - lag(level, {back}) IGNORE NULLS OVER ({in_time}))" for back in (1, 2, 3)]
     usual_move = f"avg(if(nearest_move > {_LARGEST_SWING}, NULL, nearest_move)) {_before(in_time)}"
     return (
-        labelled.selectExpr(*RATE_KEY, "corrected", "first.*")
+        _first_publications(change_log)
         .selectExpr("*", "ln(double(value) / greatest(nominal, 1)) AS level", "int(value > 0) AS is_positive")
         .selectExpr("*", f"{distances[0]} AS move", f"least({', '.join(distances)}) AS nearest_move")
         .selectExpr("*", f"nearest_move / ({usual_move} + 1e-4) AS surprise")
@@ -114,8 +120,10 @@ def _train(
 
 def train_jump_risk(warehouse: Warehouse, rates: DataFrame, holdout_start: date) -> tuple[DataFrame, Quality]:
     """Train and save on the rates before `holdout_start`; return the later ones with their risk, and its quality."""
-    examples, is_early = checkpoint(jump_examples(rates)), f"rate_date < DATE'{holdout_start}'"
-    return _train(warehouse, JUMP_MODEL, examples.where(is_early), examples.where(f"NOT {is_early}"), _JUMP_BANDS, "jumped")
+    examples = checkpoint(jump_examples(rates))
+    training = examples.where(f"rate_date < DATE'{holdout_start}'")
+    held_out = examples.where(f"rate_date >= DATE'{holdout_start}'")
+    return _train(warehouse, JUMP_MODEL, training, held_out, _JUMP_BANDS, "jumped")
 
 
 def train_correction_risk(
@@ -125,7 +133,8 @@ def train_correction_risk(
 
     Training ends a week before that period, so that no outcome it learns from is decided inside it.
     """
-    examples, start, end = checkpoint(correction_examples(change_log)), epoch_millis(holdout_start), epoch_millis(holdout_end)
+    examples = checkpoint(correction_examples(change_log))
+    start, end = epoch_millis(holdout_start), epoch_millis(holdout_end)
     training = examples.where(f"ts_ms < {start - CORRECTION_WINDOW_MS}")
     held_out = examples.where(f"ts_ms >= {start} AND ts_ms < {end}").drop("ts_ms")
     return _train(warehouse, CORRECTION_MODEL, training, held_out, _CORRECTION_BANDS, "corrected")

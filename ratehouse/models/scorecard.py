@@ -56,7 +56,8 @@ class Quality:
 
 def fit_scorecard(examples: DataFrame, bands: Bands, outcome: str) -> Scorecard:
     """Fit the points with a light ridge penalty. If only one outcome occurs, there is just a smoothed base rate."""
-    banded = examples.selectExpr(f"double({outcome}) AS label", *(f"{_band_of(*band)} AS {band[0]}" for band in bands.items()))
+    numbers = (f"{_band_of(feature, edges)} AS {feature}" for feature, edges in bands.items())
+    banded = examples.selectExpr(f"double({outcome}) AS label", *numbers)
     counts = summarise(banded, banded.columns, "count(*) AS weight").toArrow()
     counts = counts.sort_by([(name, "ascending") for name in banded.columns])
     weights = counts["weight"].to_numpy()

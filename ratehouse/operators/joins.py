@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ratehouse.functions.sql import struct_of
+
 
 def join_group_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `figures`, which has one row per key, to rows whose keys may be heavily skewed.
@@ -12,6 +14,6 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str],
     aggregate that is already partitioned by the key does not. Joining on the key packed into a struct gives
     the aggregate a shuffle of its own, so the hot key is split over many tasks.
     """
-    packed = f"struct({', '.join(key)}) AS packed_key"
+    packed = f"{struct_of(key)} AS packed_key"
     lookup = figures.selectExpr(packed, *(name for name in figures.columns if name not in key))
     return rows.selectExpr("*", packed).join(lookup, "packed_key", how).drop("packed_key")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import summarise
 
 MERGE_ACTION = "merge_action"
@@ -12,7 +13,7 @@ MERGE_ACTION = "merge_action"
 
 def _winner(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*key, *order)]
-    winners = summarise(rows, key, f"{extreme}(struct({', '.join([*order, *others])})) AS winner")
+    winners = summarise(rows, key, f"{extreme}({struct_of([*order, *others])}) AS winner")
     return winners.selectExpr(*key, "winner.*")
 
 
@@ -44,8 +45,8 @@ def upsert(
     """
     wins = "incoming.present"
     if newer_by:
-        new, old = (", ".join(f"{side}.{name}" for name in newer_by) for side in ("incoming", "stored"))
-        wins += f" AND (stored.present IS NULL OR struct({new}) >= struct({old}))"
+        new, old = (struct_of(f"{side}.{name}" for name in newer_by) for side in ("incoming", "stored"))
+        wins += f" AND (stored.present IS NULL OR {new} >= {old})"
 
     def merged(name: str) -> str:
         value = f"if({wins}, incoming.{name}, stored.{name})"
@@ -67,7 +68,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row per key that differs between two states: `op` (c, u or d) and `before_*` and `after_*` columns."""
-    image = f"struct({', '.join(compared)})"
+    image = struct_of(compared)
     old, new = before.selectExpr(*key, f"{image} AS before"), after.selectExpr(*key, f"{image} AS after")
     return (
         old.join(new, list(key), "full")

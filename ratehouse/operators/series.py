@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import summarise
 from ratehouse.session import checkpoint_counted
 
@@ -39,12 +40,12 @@ class Look:
 
 def previous(*columns: str) -> Look:
     """A struct of these columns from the row before; null on the first row."""
-    return Look(f"struct({', '.join(columns)})", "lag", "", "max_by({value}, {order})", "nvl({inside}, {outside})")
+    return Look(struct_of(columns), "lag", "", "max_by({value}, {order})", "nvl({inside}, {outside})")
 
 
 def following(*columns: str) -> Look:
     """A struct of these columns from the row after; null on the last row."""
-    return Look(f"struct({', '.join(columns)})", "lead", "", "min_by({value}, {order})", "nvl({inside}, {outside})")
+    return Look(struct_of(columns), "lead", "", "min_by({value}, {order})", "nvl({inside}, {outside})")
 
 
 def greatest_before(value: str) -> Look:
@@ -85,7 +86,7 @@ class Series:
     def unbounded(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Series":
         """Checkpoint the rows, find the long series in a sample of fixed size, and cut those into segments."""
         rows, total = checkpoint_counted(rows)
-        point = f"struct(xxhash64({', '.join(key)}) AS series, {', '.join(order)})"
+        point = struct_of([f"xxhash64({', '.join(key)}) AS series", *order])
         segment = _segment_of(rows, point, total)
         if segment is None:
             return cls(rows, key, order)
@@ -110,7 +111,7 @@ class Series:
         return replace(self, rows=rows.selectExpr(*self.rows.columns, *(column(*look) for look in looks.items())))
 
     def _across_segments(self, looks: dict[str, Look]) -> DataFrame:
-        order = f"struct({', '.join(self.order)})"
+        order = struct_of(self.order)
         summaries = summarise(
             self.rows.where("segment IS NOT NULL"),
             [*self.key, "segment"],
@@ -162,9 +163,9 @@ def runs(series: Series, state: Sequence[str], ahead: Sequence[str] = ()) -> Dat
             order_before=previous(*series.order),
             place=running_count(),
             last_place=series_length(),
-            last_order=series_max(f"struct({', '.join(series.order)})"),
+            last_order=series_max(struct_of(series.order)),
         )
-        .where(f"NOT state_before <=> struct({', '.join(state)})")
+        .where(f"NOT state_before <=> {struct_of(state)}")
         .look(run_no=running_count(), next_run=following("place", "order_before", *ahead))
     )
     return starts.rows.selectExpr(

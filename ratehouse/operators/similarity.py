@@ -60,7 +60,9 @@ def _verified_pairs(tiles: pa.Table, threshold: float) -> pa.Table:
     )
 
 
-def correlated_pairs(vectors: DataFrame, name: str, vector: str, threshold: float, miss_rate: float = 0.001) -> DataFrame:
+def correlated_pairs(
+    vectors: DataFrame, name: str, vector: str, threshold: float, miss_rate: float = 0.001
+) -> DataFrame:
     """Pairs (`name_a` < `name_b`) whose Pearson `correlation` is at least `threshold`.
 
     Names are distinct texts and vectors are equally long. Every reported correlation is exact. A pair right

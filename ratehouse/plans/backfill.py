@@ -7,11 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.operators.frames import summarise
+from ratehouse.operators.frames import spread, summarise
 from ratehouse.operators.keys import fill_surrogate_keys
-from ratehouse.plans.ingest import archive_payloads, load_rates
+from ratehouse.plans.ingest import archive_payloads, load_rates, requested_between
 from ratehouse.schemas import BACKFILL_OUTCOMES, BOARD_DAY, RATE_DOCUMENTS, RAW_PAYLOADS
-from ratehouse.session import scratch_table, side_by_side
+from ratehouse.session import checkpoint, scratch_table, side_by_side
 from ratehouse.sources.publisher import Publisher
 from ratehouse.sources.table import Written
 from ratehouse.views.fetches import FETCH_ORDER, SOUND, days_without_payload, inspect_fetches
@@ -27,28 +27,40 @@ def fetch_missing_days(
     landed = warehouse[RATE_DOCUMENTS]
     boards = warehouse.spark.range(1).select(F.explode(F.lit(list(new_boards)).cast("array<bigint>")).alias("board_id"))
     missing = days_without_payload(warehouse[RAW_PAYLOADS].read(), first_day, last_day, boards)
-    requests = fill_surrogate_keys(missing.selectExpr("*", "bigint(NULL) AS fetch_id"), "fetch_id", BOARD_DAY, landed.read())
-    written = landed.append(publisher.fetch(requests))
+    unnumbered = missing.selectExpr("*", "bigint(NULL) AS fetch_id")
+    written = landed.append(publisher.fetch(fill_surrogate_keys(unnumbered, "fetch_id", BOARD_DAY, landed.read())))
     log.info("Landed %d fetches.", written.inserted)
     return written
 
 
-def _tried_days(fetches: DataFrame, payloads: DataFrame, retries: int) -> DataFrame:
-    """Per board day with fetches but no payload: its number of `tries` and the fetch that `loaded`, if any."""
+def _allowed_tries(fetches: DataFrame, open_days: DataFrame, retries: int) -> DataFrame:
+    """The first fetches of each open day, with their `try_no`. They are chosen before any payload is moved."""
     try_no = f"row_number() OVER (PARTITION BY {', '.join(BOARD_DAY)} ORDER BY {', '.join(FETCH_ORDER)})"
-    allowed = (
-        fetches.distinct()
+    chosen = (
+        fetches.select(*BOARD_DAY, *FETCH_ORDER)
+        .distinct()
         .selectExpr("*", f"{try_no} AS try_no")
         .where(f"try_no <= {1 + retries}")
-        .join(payloads, list(BOARD_DAY), "left_anti")
+        .join(open_days, list(BOARD_DAY))
     )
+    return chosen.join(spread(fetches.select("fetch_id", "http_status", "payload")), "fetch_id")
+
+
+def _outcomes(open_days: DataFrame, tries: DataFrame) -> DataFrame:
+    """How each open day fares when its inspected tries are taken in order until one is sound."""
     days = summarise(
-        inspect_fetches(allowed),
+        tries,
         BOARD_DAY,
-        "max(try_no) AS available",
-        f"min_by(struct(try_no, fetched_at, fetch_id, payload, entries, reason), try_no) FILTER (WHERE {SOUND}) AS loaded",
+        "max(try_no) AS made",
+        f"min(struct(try_no, fetch_id, size(entries.entry_no) AS entries)) FILTER (WHERE {SOUND}) AS sound",
+    )
+    return open_days.join(days, list(BOARD_DAY), "left").selectExpr(
+        *BOARD_DAY,
+        "CASE WHEN sound IS NOT NULL THEN 'loaded' WHEN made > 0 THEN 'failed' ELSE 'missing' END AS status",
+        "coalesce(sound.try_no, made, 0) AS tries",
+        "sound.fetch_id",
+        "bigint(nvl(sound.entries, 0)) AS row_count",
     )
-    return days.selectExpr(*BOARD_DAY, "nvl(loaded.try_no, available) AS tries", "loaded.*")
 
 
 def catch_up(
@@ -59,21 +71,11 @@ def catch_up(
     A day's fetches are tried in the order in which they were made, until one is sound or the retries are
     used up. A day is 'loaded', 'failed' or, without any fetch, 'missing'; no day holds up another.
     """
-    payloads = warehouse[RAW_PAYLOADS].read()
-    in_period = fetches.where(f"rate_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'")
-    tried = scratch_table(_tried_days(in_period, payloads, retries), "tries")
-    loaded = tried.where("fetch_id IS NOT NULL")
-    outcomes = (
-        days_without_payload(payloads, first_day, last_day, fetches)
-        .join(tried, list(BOARD_DAY), "left")
-        .selectExpr(
-            *BOARD_DAY,
-            "CASE WHEN fetch_id IS NOT NULL THEN 'loaded' WHEN tries > 0 THEN 'failed' ELSE 'missing' END AS status",
-            "nvl(tries, 0) AS tries",
-            "fetch_id",
-            "bigint(nvl(array_size(entries.entry_no), 0)) AS row_count",
-        )
-    )
+    open_days = checkpoint(days_without_payload(warehouse[RAW_PAYLOADS].read(), first_day, last_day, fetches))
+    allowed = _allowed_tries(requested_between(fetches, first_day, last_day), open_days, retries)
+    tries = scratch_table(inspect_fetches(allowed), "tries")
+    outcomes = checkpoint(_outcomes(open_days, tries))
+    loaded = tries.join(outcomes, "fetch_id", "left_semi")
     side_by_side(lambda: load_rates(warehouse, loaded, run_time), lambda: warehouse[BACKFILL_OUTCOMES].upsert(outcomes))
     # A stored payload is what marks a day as finished, so payloads are written last.
     finished = archive_payloads(warehouse, loaded, run_time)

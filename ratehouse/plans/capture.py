@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import at, epoch_millis
 from ratehouse.functions.envelopes import message_key, message_value, row_image
-from ratehouse.operators.frames import evaluate_once
+from ratehouse.operators.frames import spread
 from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, running_count
 from ratehouse.schemas import DERIVED_CHANGES, PUBLISHED_CHANGES, RATE_ATTRIBUTES, RATE_KEY, RAW_RATES
 from ratehouse.session import checkpoint
+from ratehouse.views.changes import valid_messages
 from ratehouse.views.fetches import WRITE_ORDER, rate_writes
 from ratehouse.warehouse import Warehouse
 
 FEED = "daily_load"
 LOG_PARTITIONS = 3
-
-_PUBLISHED_ENVELOPE = """
-    op string,
-    source struct<lsn: bigint, seq: bigint>,
-    after struct<rate_date: int, char_code: string, val_id: string, num_code: string,
-                 nominal: int, name: string, value: double>"""
+# Each publication owns this many lsns, of which a change takes the one numbered `seq`.
+_LSN_BLOCK = 10**12
 
 
 def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime, mark: str) -> None:
     """Append rows that have `op` and `seq`, in their order, and set the mark in the same step."""
     log, run_ms = warehouse[PUBLISHED_CHANGES], epoch_millis(run_time)
-    log_end = log.marks.get("log_offset", 0)
+    log_end, publications = log.marks.get("log_offset", 0), log.marks.get("publications", 0)
     numbered = changes.selectExpr(
         "*",
-        f"{log_end}L + seq AS lsn",
+        f"{publications * _LSN_BLOCK}L + seq AS lsn",
         f"{run_ms}L AS ts_ms",
         f"{log_end}L + 1 + monotonically_increasing_id() AS log_offset",
         f"pmod(hash({', '.join(RATE_KEY)}), {LOG_PARTITIONS}) AS log_partition",
@@ -41,16 +38,17 @@ def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime, mark:
         {
             "arrived_at": at(run_time),
             "record_key": message_key(),
-            "record_value": message_value(F.lit(None), row_image(), "seq"),
+            "record_value": message_value(F.lit(None), row_image()),
         }
     )
-    log.append(messages, marks={mark: run_ms}, track=["log_offset"])
+    log.append(messages, marks={mark: run_ms, "publications": publications + 1}, track=["log_offset"])
 
 
 def publish_snapshot(warehouse: Warehouse, run_time: datetime) -> None:
     """Open the feed with one 'r' message per stored rate, unless that has been done."""
     if "snapshot_run" not in warehouse[PUBLISHED_CHANGES].marks:
-        _publish(warehouse, warehouse[RAW_RATES].read().selectExpr("*", "'r' AS op", "0L AS seq"), run_time, "snapshot_run")
+        snapshot = spread(warehouse[RAW_RATES].read()).selectExpr("*", "'r' AS op", "0L AS seq")
+        _publish(warehouse, snapshot, run_time, "snapshot_run")
 
 
 def publish_writes(warehouse: Warehouse, inspected: DataFrame, run_time: datetime) -> None:
@@ -64,7 +62,7 @@ def publish_writes(warehouse: Warehouse, inspected: DataFrame, run_time: datetim
         return
     writes = Series.unbounded(rate_writes(inspected).distinct(), RATE_KEY, WRITE_ORDER).look(seq=running_count())
     # Only first writes look for a stored rate, which also keeps a hot rate from crowding the join.
-    stored = warehouse[RAW_RATES].read().selectExpr(*RATE_KEY, "1L AS seq", "true AS is_stored")
+    stored = warehouse[RAW_RATES].read_near(writes.rows).selectExpr(*RATE_KEY, "1L AS seq", "true AS is_stored")
     changes = writes.rows.join(stored, [*RATE_KEY, "seq"], "left").selectExpr(
         "*", "if(seq = 1 AND is_stored IS NULL, 'c', 'u') AS op"
     )
@@ -73,14 +71,14 @@ def publish_writes(warehouse: Warehouse, inspected: DataFrame, run_time: datetim
 
 def published_messages(warehouse: Warehouse) -> DataFrame:
     """The published log as a consumer reads it: dates as epoch days and values as doubles."""
-    log = warehouse[PUBLISHED_CHANGES].read()
-    return evaluate_once(log, "message", F.from_json("record_value", _PUBLISHED_ENVELOPE)).selectExpr(
-        "message.after.rate_date AS epoch_day",
-        "message.after.char_code",
-        "message.source.seq",
-        "message.op",
-        "message.source.lsn",
-        *(f"message.after.{name}" for name in RATE_ATTRIBUTES),
+    return valid_messages(warehouse[PUBLISHED_CHANGES].read()).selectExpr(
+        "unix_date(rate_date) AS epoch_day",
+        "char_code",
+        f"lsn % {_LSN_BLOCK} AS seq",
+        "op",
+        "lsn",
+        *(name for name in RATE_ATTRIBUTES if name != "value"),
+        "double(value) AS value",
     )
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from ratehouse.schemas import DEAD_LETTERS, RATE_ATTRIBUTES, RATE_MIRROR
 from ratehouse.sources.table import Written
-from ratehouse.views.changes import latest_changes, valid_messages
+from ratehouse.views.changes import VALID, latest_changes, valid_messages
 from ratehouse.warehouse import Warehouse
 
 
 def set_aside_invalid(warehouse: Warehouse, parsed: DataFrame) -> Written:
     """Keep each invalid message once with its reason. The table has all log columns, so it can be replayed."""
-    invalid = parsed.where("NOT is_valid").selectExpr(*DEAD_LETTERS.columns)
+    invalid = parsed.where(f"NOT {VALID}").selectExpr(*DEAD_LETTERS.columns)
     return warehouse[DEAD_LETTERS].insert_absent(invalid.distinct())
 
 

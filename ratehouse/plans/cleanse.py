@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ratehouse.functions.dates import at
+from ratehouse.functions.sql import all_present
 from ratehouse.operators.merge import last_per_key
-from ratehouse.schemas import COMPLETE_RATE, ODS_RATES, RATE_KEY, REJECTED_STAGING, STG_RATES
+from ratehouse.schemas import ODS_RATES, RATE_COLUMNS, RATE_KEY, REJECTED_STAGING, STG_RATES
 from ratehouse.session import side_by_side
 from ratehouse.sources.table import Written
 from ratehouse.warehouse import Warehouse
@@ -33,9 +34,10 @@ def merge_staging(warehouse: Warehouse, staging: DataFrame, run_time: datetime)
 
     The quarantine table holds the incomplete rows of the latest run, repeats included.
     """
-    latest = last_per_key(staging.where(COMPLETE_RATE).selectExpr(*STG_RATES.columns), RATE_KEY, _VERSION_ORDER)
+    is_complete = all_present(RATE_COLUMNS)
+    latest = last_per_key(staging.where(is_complete).selectExpr(*STG_RATES.columns), RATE_KEY, _VERSION_ORDER)
     rejected, merged = side_by_side(
-        lambda: warehouse[REJECTED_STAGING].replace(staging.where(f"NOT ({COMPLETE_RATE})")),
+        lambda: warehouse[REJECTED_STAGING].replace(staging.where(f"NOT {is_complete}")),
         lambda: warehouse[ODS_RATES].upsert(latest.withColumn("load_ts", at(run_time))),
     )
     report = CleanseReport(merged, rejected.inserted, warehouse[ODS_RATES].read().count())

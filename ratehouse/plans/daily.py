@@ -19,6 +19,7 @@ from ratehouse.plans.ingest import load_raw_layer, parse_once
 from ratehouse.plans.mart import refresh_mart, window_start
 from ratehouse.session import side_by_side
 from ratehouse.streaming.sinks import start_staging_sink
+from ratehouse.views.star import STAR_TABLES
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ class TableLoad:
 
 def run_warehouse_load(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -> list[TableLoad]:
     """Merge staging into the cleansed layer, then load the star schema from it."""
+    before = warehouse.row_counts(schemas.ODS_RATES, *STAR_TABLES)
     cleansed = merge_staging(warehouse, staging, run_time)
     star = load_star(warehouse, run_time)
     loads = {
@@ -60,7 +62,7 @@ def run_warehouse_load(warehouse: Warehouse, staging: DataFrame, run_time: datet
     }
     after = warehouse.row_counts(*loads)
     return [
-        TableLoad(spec.name, after[spec.name] - got.inserted, got.inserted, got.updated, rejected, after[spec.name])
+        TableLoad(spec.name, before[spec.name], got.inserted, got.updated, rejected, after[spec.name])
         for spec, (got, rejected) in loads.items()
     ]
 

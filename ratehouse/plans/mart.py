@@ -23,7 +23,8 @@ def refresh_mart(
     warehouse: Warehouse, run_time: datetime, months_back: int = MONTHS_BACK, places: int = TOP_PLACES
 ) -> Written:
     """Replace every month from the window's start on, in one step. Older months are frozen and not rewritten."""
-    start, mart, star = window_start(as_utc(run_time).date(), months_back), warehouse[MART_TOP_RATES], Star.of(warehouse)
+    start = window_start(as_utc(run_time).date(), months_back)
+    mart, star = warehouse[MART_TOP_RATES], Star.of(warehouse)
     days = star.dates.where(f"full_date >= DATE'{start}' AND month_start >= DATE'{start}'")
     fact_months, mart_months = side_by_side(
         lambda: [month for (month,) in days.selectExpr("date_key div 100").distinct().collect()], mart.months

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.rates import JUMP_THRESHOLD, change_pct, decimal_literal, fell_by, rose_by
+from ratehouse.functions.rates import JUMP_THRESHOLD, change_pct, fell_by, rose_by
+from ratehouse.functions.sql import decimal_literal
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
 from ratehouse.schemas import RATE, RATE_KEY
@@ -76,14 +77,16 @@ def threshold_sweep(star: Star, thresholds: Sequence[Decimal] = SWEEP_THRESHOLDS
     Rises are counted for all thresholds at once per code and month; only those counts are fanned out.
     """
     alerts = [F.count_if(rose_by(threshold)).alias(f"alerts_{n}") for n, threshold in enumerate(thresholds)]
-    codes = star.steps().where("prev_value <> 0").groupBy(*MONTH_AND_CODE).agg(F.expr("count(*) AS comparisons"), *alerts)
+    comparisons = star.steps().where("prev_value <> 0")
+    codes = comparisons.groupBy(*MONTH_AND_CODE).agg(F.expr("count(*) AS comparisons"), *alerts)
     places = max(2, *(-Decimal(str(threshold)).as_tuple().exponent for threshold in thresholds))
     per_threshold = ", ".join(
         f"cast({decimal_literal(threshold)} AS decimal({places + 2},{places})), alerts_{n}"
         for n, threshold in enumerate(thresholds)
     )
+    fanned_out = f"stack({len(thresholds)}, {per_threshold}) AS (threshold, alerts)"
     return summarise(
-        codes.selectExpr("month_start", "comparisons", f"stack({len(thresholds)}, {per_threshold}) AS (threshold, alerts)"),
+        codes.selectExpr("month_start", "comparisons", fanned_out),
         ["month_start", "threshold"],
         "sum(comparisons) AS comparisons",
         "sum(alerts) AS alerts",
@@ -113,7 +116,8 @@ def drift_alerts(rates: DataFrame, threshold: Decimal = JUMP_THRESHOLD) -> DataF
                 ELSE state
             END,
             state -> state.alerts)"""
-    series = summarise(unit_rates(rates), ["char_code"], "sort_array(collect_list(struct(rate_date, value, nominal))) AS series")
+    in_order = "sort_array(collect_list(struct(rate_date, value, nominal))) AS series"
+    series = summarise(unit_rates(rates), ["char_code"], in_order)
     return series.selectExpr("char_code", f"posexplode({walk}) AS (place, alert)").selectExpr(
         "char_code",
         "alert.rate_date",

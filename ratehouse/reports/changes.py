@@ -9,7 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ratehouse.functions.dates import date_key, epoch_millis, instant, utc_day
-from ratehouse.functions.envelopes import SOURCE_SCHEMA, SOURCE_TABLE, is_json_number, untyped_json
+from ratehouse.functions.envelopes import (
+    SOURCE_SCHEMA,
+    SOURCE_TABLE,
+    has_usual_layout,
+    is_json_integer,
+    is_json_number,
+    json_text,
+    untyped_json,
+)
+from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import evaluate_once, summarise
 from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, following, greatest_before, previous, runs
@@ -23,6 +32,8 @@ from ratehouse.views.changes import (
     valid_messages,
 )
 
+_VALUE_BY_COMMIT = struct_of([*COMMIT_ORDER, "value"])
+
 
 def unwrapped(log: DataFrame) -> DataFrame:
     """One typed row per valid message. A change that was delivered at several positions appears at each."""
@@ -32,10 +43,8 @@ def unwrapped(log: DataFrame) -> DataFrame:
 
 def _field_problem(name: str, sql_type: str) -> str:
     field = f"image['{name}']"
-    fits = {
-        "string": f"try_cast({field} AS binary) IS NOT NULL",
-        RATE: is_json_number(field),
-    }.get(sql_type, f"schema_of_variant({field}) RLIKE r'^(BIGINT|DECIMAL\\((19|[23][0-9]),0\\))'")
+    is_text, is_number = f"{json_text(field)} IS NOT NULL", is_json_number(field)
+    fits = {"string": is_text, RATE: is_number}.get(sql_type, is_json_integer(field))
     problem = f"""
         CASE WHEN {field} IS NULL THEN 'absent'
              WHEN is_variant_null({field}) THEN 'null'
@@ -51,7 +60,8 @@ def schema_drift(log: DataFrame) -> DataFrame:
     problems = f"""concat(
         filter(array({declared}), field -> field.problem IS NOT NULL),
         transform({undeclared}, name -> struct(name AS field_name, 'unknown' AS problem)))"""
-    in_scope = evaluate_once(log, "message", untyped_json("record_value")).where(
+    unusual = log.where(f"NOT {has_usual_layout('record_value')}")
+    in_scope = evaluate_once(unusual, "message", untyped_json("record_value")).where(
         f"try_variant_get(message, '$.source.schema', 'string') = '{SOURCE_SCHEMA}' AND "
         f"try_variant_get(message, '$.source.table', 'string') = '{SOURCE_TABLE}'"
     )
@@ -69,7 +79,7 @@ def stale_replays(log: DataFrame) -> DataFrame:
     """Rows delivered after a newer row of their rate. Where one `is_last`, a log-order sink keeps old data."""
     writes = row_writes(log).select(*RATE_KEY, *COMMIT_ORDER, "value").distinct()
     series = Series.unbounded(writes, RATE_KEY, LOG_ORDER).look(
-        newer=greatest_before(f"struct({', '.join(COMMIT_ORDER)}, value)"), successor=following("lsn")
+        newer=greatest_before(_VALUE_BY_COMMIT), successor=following("lsn")
     )
     return series.rows.where("lsn < newer.lsn").selectExpr(
         *LOG_ORDER,
@@ -115,7 +125,7 @@ def revision_history(log: DataFrame) -> DataFrame:
 
 def as_known_at(log: DataFrame, moment: datetime) -> DataFrame:
     """The rates as committed just before a moment, and whether each is 'same', 'revised' or 'deleted' by now."""
-    newest = f"max(struct({', '.join(COMMIT_ORDER)}, value))"
+    newest = f"max({_VALUE_BY_COMMIT})"
     states = summarise(
         valid_messages(log),
         RATE_KEY,
@@ -150,7 +160,7 @@ def churn(log: DataFrame) -> DataFrame:
         "count_if(op = 'c') AS creates",
         "count_if(op = 'u') AS updates",
         "count_if(op = 'd') AS deletes",
-        f"count_if(op = 'u' AND before = struct({', '.join(RATE_ATTRIBUTES)})) AS idle_updates",
+        f"count_if(op = 'u' AND before = {struct_of(RATE_ATTRIBUTES)}) AS idle_updates",
     )
 
 

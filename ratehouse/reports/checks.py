@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import FACT_KEYS, date_key, date_parts, in_fact_range
+from ratehouse.functions.sql import all_present
 from ratehouse.operators.frames import stack, summarise
-from ratehouse.schemas import COMPLETE_RATE, RATE_KEY
+from ratehouse.schemas import RATE_COLUMNS, RATE_KEY
+from ratehouse.session import scratch_table
 from ratehouse.views.star import Star
 
 _LAYERS = ("raw", "stg", "ods", "fact")
@@ -27,11 +29,16 @@ def null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
 
 
 def repeated_keys(tables: Mapping[str, DataFrame], key: Sequence[str] = RATE_KEY) -> DataFrame:
-    """The complete keys that a table holds more than once. One distinct row means mere copies."""
-    keyed = stack(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()).dropna(subset=list(key))
-    versions = summarise(keyed, keyed.columns, "count(*) AS copies")
-    keys = summarise(versions, ["table_name", *key], "sum(copies) AS row_count", "count(*) AS distinct_rows")
-    return keys.where("row_count > 1")
+    """The complete keys that a table holds more than once. One distinct row means mere copies.
+
+    Keys are counted first, so that only the rows of repeated ones are shuffled in full. Written out, those keys
+    have a known size, by which Spark decides whether to broadcast them.
+    """
+    keyed = stack(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items())
+    identity = ["table_name", *key]
+    counts = summarise(keyed.where(all_present(key)), identity, "count(*) AS row_count")
+    repeated = scratch_table(counts.where("row_count > 1"), "repeated-keys")
+    return summarise(keyed.join(repeated, identity).distinct(), repeated.columns, "count(*) AS distinct_rows")
 
 
 def key_violations(keys: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
@@ -121,7 +128,7 @@ def reconcile_layers(raw: DataFrame, staging: DataFrame, cleansed: DataFrame, st
     """
     facts = star.rates().selectExpr(*RATE_KEY, "rate_value AS value")
     side_by_side = summarise(
-        _layers(raw, staging.where(COMPLETE_RATE), cleansed, facts),
+        _layers(raw, staging.where(all_present(RATE_COLUMNS)), cleansed, facts),
         RATE_KEY,
         *(f"max(value) FILTER (WHERE layer = '{layer}') AS {layer}" for layer in ("raw", "ods", "fact")),
         "(max(struct(event_ts, value)) FILTER (WHERE layer = 'stg')).value AS stg",
@@ -142,9 +149,9 @@ def reconcile_layers(raw: DataFrame, staging: DataFrame, cleansed: DataFrame, st
 def freshness(raw: DataFrame, staging: DataFrame, cleansed: DataFrame, star: Star, today: date) -> DataFrame:
     """Each code's latest date up to `today` in every layer, and how many days its facts trail the raw layer."""
     until_today = f"rate_date <= DATE'{today}'"
-    facts = star.coded(summarise(star.dated(star.facts).where(until_today), ["currency_key"], "max(rate_date) AS rate_date"))
+    facts = summarise(star.dated(star.facts).where(until_today), ["currency_key"], "max(rate_date) AS rate_date")
     latest = summarise(
-        _layers(raw, staging, cleansed, facts).where(f"char_code IS NOT NULL AND {until_today}"),
+        _layers(raw, staging, cleansed, star.coded(facts)).where(f"char_code IS NOT NULL AND {until_today}"),
         ["char_code"],
         *(f"max(rate_date) FILTER (WHERE layer = '{layer}') AS {layer}_date" for layer in _LAYERS),
     )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ratehouse.functions.dates import OPEN_END
+from ratehouse.functions.sql import struct_of
 from ratehouse.operators.components import component_roots
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
@@ -38,7 +39,7 @@ def outdated_attributes(rates: DataFrame, dimension: DataFrame, today: date) ->
     The dimension takes a code's attributes from its earliest rate, so it never learns of a new name or nominal.
     """
     published = rates.where(f"rate_date <= DATE'{today}'").selectExpr(
-        "char_code", "rate_date", f"struct({', '.join(CURRENCY_ATTRIBUTES)}) AS latest"
+        "char_code", "rate_date", f"{struct_of(CURRENCY_ATTRIBUTES)} AS latest"
     )
     cells = ", ".join(f"'{name}', string({name}), string(latest.{name})" for name in CURRENCY_ATTRIBUTES)
     return (
@@ -59,7 +60,10 @@ def spelling_variants(rates: DataFrame) -> DataFrame:
         rates, ["char_code"], "count(*) AS row_count", "min(rate_date) AS first_date", "max(rate_date) AS last_date"
     ).selectExpr("*", f"translate(upper(trim(char_code)), '{_CYRILLIC}', '{_LATIN}') AS normal_code")
     groups = summarise(
-        codes, ["normal_code"], "count(*) AS spellings", "min(struct(-row_count, char_code)).char_code AS preferred_code"
+        codes,
+        ["normal_code"],
+        "count(*) AS spellings",
+        "min(struct(-row_count, char_code)).char_code AS preferred_code",
     )
     return join_group_figures(codes, groups.where("spellings > 1"), ["normal_code"]).select(
         "char_code", "normal_code", "preferred_code", "row_count", "first_date", "last_date"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.documents import decoded, document_date, request_date
+from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.merge import last_per_key
 from ratehouse.operators.series import Series, previous
@@ -21,7 +22,7 @@ from ratehouse.views.fetches import (
     with_entries,
 )
 
-_ATTRIBUTES = f"struct({', '.join(RATE_ATTRIBUTES)})"
+_ATTRIBUTES = struct_of(RATE_ATTRIBUTES)
 
 
 def document_sizes(fetches: DataFrame) -> DataFrame:

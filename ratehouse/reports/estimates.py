@@ -11,7 +11,7 @@ from ratehouse.views.changes import LAG_MS, LOG_ORDER, valid_messages
 from ratehouse.views.star import Star
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 5000
 # 2^15 HyperLogLog registers give a standard error of about 0.6 percent.
 _REGISTER_BITS = 15
 # With this many counters, a frequent item's count is off by under 0.03 percent of all rows.
@@ -44,10 +44,9 @@ def change_quantiles(star: Star) -> DataFrame:
 
 def distinct_keys(log: DataFrame) -> DataFrame:
     """Per UTC month of arrival and for 'all' of the log, about how many rates and codes its valid rows touch."""
+    messages = valid_messages(log).withColumn("month_start", F.trunc(utc_day("unix_millis(arrived_at)"), "month"))
     months = summarise(
-        valid_messages(log).withColumn("arrival_date", utc_day("unix_millis(arrived_at)")).selectExpr(
-            "trunc(arrival_date, 'month') AS month_start", "rate_date", "char_code"
-        ),
+        messages,
         ["month_start"],
         "count(*) AS log_rows",
         f"hll_sketch_agg(xxhash64(rate_date, char_code), {_REGISTER_BITS}) AS rate_keys",

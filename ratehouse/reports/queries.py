@@ -195,7 +195,8 @@ def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_partition_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates in any layer that lie outside the range that the fact table accepts."""
-    return checks.out_of_range_dates(_named(spark, data_dir, *_RATE_LAYERS), _named(spark, data_dir, schemas.FACT_RATES))
+    rate_tables, fact_tables = _named(spark, data_dir, *_RATE_LAYERS), _named(spark, data_dir, schemas.FACT_RATES)
+    return checks.out_of_range_dates(rate_tables, fact_tables)
 
 
 def fact_resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:

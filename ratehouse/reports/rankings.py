@@ -14,17 +14,16 @@ from ratehouse.views.star import MONTH_AND_CODE, TOP_PLACES, Star, dearest_per_m
 
 def monthly_summary(star: Star) -> DataFrame:
     """Each code's month: its number of rates and its average, opening, closing, lowest and highest one."""
-    months = summarise(
+    return summarise(
         star.rates(),
         MONTH_AND_CODE,
         "count(*) AS rate_count",
-        "sum(rate_value) AS total",
+        f"cast({exact_mean('rate_value')} AS {RATE}) AS avg_rate",
         "min_by(rate_value, rate_date) AS open_rate",
         "max_by(rate_value, rate_date) AS close_rate",
         "min(rate_value) AS low_rate",
         "max(rate_value) AS high_rate",
     )
-    return months.withColumn("total", exact_mean("total", "rate_count").cast(RATE)).withColumnRenamed("total", "avg_rate")
 
 
 def dearest_per_unit(rates: DataFrame, first_day: date, places: int = TOP_PLACES) -> DataFrame:
@@ -35,7 +34,9 @@ def dearest_per_unit(rates: DataFrame, first_day: date, places: int = TOP_PLACES
         "cast(value / cast(nominal AS decimal(18,0)) AS decimal(24,10)) AS unit_rate",
     )
     ranked = top_ranks(monthly_means(units, "unit_rate", scale=10), ["month_start"], "mean", places, "rank_in_month")
-    return ranked.selectExpr(*MONTH_AND_CODE, "cast(mean AS decimal(20,6)) AS avg_unit_rate", "rate_count", "rank_in_month")
+    return ranked.selectExpr(
+        *MONTH_AND_CODE, "cast(mean AS decimal(20,6)) AS avg_unit_rate", "rate_count", "rank_in_month"
+    )
 
 
 def rank_movements(star: Star, places: int = TOP_PLACES) -> DataFrame:
@@ -82,7 +83,7 @@ def mart_drift(star: Star, mart: DataFrame, frozen_before: date) -> DataFrame:
 def top_movers(star: Star, places: int = TOP_PLACES) -> DataFrame:
     """Each day's strongest rises and strongest falls, ranked by their change at four places."""
     moves = star.steps().withColumn("change_pct", change_pct()).where("change_pct <> 0")
-    sized = moves.selectExpr(*RATE_KEY, "if(change_pct > 0, 'up', 'down') AS direction", "change_pct", "abs(change_pct) AS size")
+    sized = moves.selectExpr("*", "if(change_pct > 0, 'up', 'down') AS direction", "abs(change_pct) AS size")
     return top_ranks(sized, ["rate_date", "direction"], "size", places, "move_rank").select(
         *RATE_KEY, "direction", "change_pct", "move_rank"
     )

@@ -21,8 +21,9 @@ def rates_in_force(star: Star, day: date) -> DataFrame:
         "max(rate_date) AS rate_date",
         "max_by(rate_value, rate_date) AS rate_value",
     )
+    age = f"datediff(DATE'{day}', rate_date)"
     return star.currencies.join(latest, "currency_key", "left").selectExpr(
-        "currency_key", "char_code", "nominal", "rate_date", "rate_value", f"datediff(DATE'{day}', rate_date) AS age_days"
+        "currency_key", "char_code", "nominal", "rate_date", "rate_value", f"{age} AS age_days"
     )
 
 
@@ -50,7 +51,9 @@ def cross_rates(rates: DataFrame, base_code: str, max_age_days: int = 7) -> Data
     """Each unit rate in units of a base currency, by the base's latest rate that is not too old; else null."""
     units = unit_rates(rates)
     base = units.where(F.col("char_code") == base_code).selectExpr(
-        "rate_date AS base_date", "unit_rate", f"explode(sequence(rate_date, date_add(rate_date, {max_age_days}))) AS day"
+        "rate_date AS base_date",
+        "unit_rate",
+        f"explode(sequence(rate_date, date_add(rate_date, {max_age_days}))) AS day",
     )
     in_force = summarise(base, ["day"], "max(base_date) AS base_date", "max_by(unit_rate, base_date) AS base_rate")
     # One row per calendar day, however many currencies there are.

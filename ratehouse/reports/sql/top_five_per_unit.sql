@@ -9,8 +9,8 @@ months AS (
 )
 SELECT
     month_start, char_code,
-    ((sign(total) * ((abs(total) + 5000 * rate_count) // (10000 * rate_count)))::DECIMAL(30, 0) * 0.000001)::DECIMAL(20, 6)
-        AS avg_unit_rate,
+    ((sign(total) * ((abs(total) + 5000 * rate_count) // (10000 * rate_count)))::DECIMAL(30, 0) * 0.000001)
+        ::DECIMAL(20, 6) AS avg_unit_rate,
     rate_count,
     dense_rank() OVER (PARTITION BY month_start ORDER BY total * 1000000 // rate_count DESC)::INT AS rank_in_month
 FROM months

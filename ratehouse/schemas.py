@@ -21,7 +21,6 @@ class TableSpec:
     month: str | None = None
     cluster_by: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
-    file_format: str = "parquet"
 
     @property
     def required(self) -> list[str]:
@@ -53,7 +52,6 @@ RATE_COLUMNS = {
     "value": RATE,
 }
 RATE_ATTRIBUTES = tuple(name for name in RATE_COLUMNS if name not in RATE_KEY)
-COMPLETE_RATE = " AND ".join(f"{name} IS NOT NULL" for name in RATE_COLUMNS)
 CURRENCY_ATTRIBUTES = {"num_code": "string", "val_id": "string", "name": "string", "nominal": "int"}
 LOG_POSITION = {"log_offset": "bigint", "log_partition": "int"}
 BOARD_DAY = ("board_id", "rate_date")
@@ -111,8 +109,8 @@ RATE_CHANGES = TableSpec(
     },
     key=tuple(LOG_POSITION),
 )
-PUBLISHED_CHANGES = TableSpec("published_changes", RATE_CHANGES.columns, RATE_CHANGES.key, file_format="json")
-DERIVED_CHANGES = TableSpec("derived_changes", {"record_key": "string", "record_value": "string"}, file_format="json")
+PUBLISHED_CHANGES = TableSpec("published_changes", RATE_CHANGES.columns, RATE_CHANGES.key)
+DERIVED_CHANGES = TableSpec("derived_changes", {"record_key": "string", "record_value": "string"})
 DEAD_LETTERS = TableSpec("dead_letters", {**RATE_CHANGES.columns, "reason": "string"}, RATE_CHANGES.key)
 RATE_MIRROR = TableSpec("rate_mirror", {**RATE_COLUMNS, "lsn": "bigint"}, key=RATE_KEY)
 

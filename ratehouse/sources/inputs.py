@@ -26,7 +26,7 @@ def stream_input(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes:
 
 def stream_files(spark: SparkSession, pattern: str, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
     """The files that match a pattern, as a stream."""
-    reader = spark.readStream.schema(spec.ddl).format(spec.file_format)
+    reader = spark.readStream.schema(spec.ddl)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.load(pattern)
+    return reader.parquet(pattern)

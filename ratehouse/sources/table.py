@@ -99,10 +99,14 @@ class Table:
             for folder in folders
         ]
         if paths:
-            return reader.format(self.spec.file_format).load(paths)
+            return reader.parquet(*paths)
         nulls = (f"cast(NULL AS {sql_type}) AS {name}" for name, sql_type in self.spec.columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that can share a key with these rows: where possible, only their months."""
+        return self.read(self._months_of(rows) if self._has_partitions() else None)
+
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """An append-only table as a stream. Rows of an append that was stopped and redone may come twice."""
         return stream_files(self.spark, f"{self._folder.path}/data/*", self.spec, batch_bytes)
@@ -124,7 +128,9 @@ class Table:
         """Add rows. The greatest value ever appended in each `track` column is kept as a mark of that name."""
         return self._write(self._with_seed(rows), self._folders(), marks, track)
 
-    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = (), on_match: Mapping[str, str] | None = None) -> Written:
+    def upsert(
+        self, rows: DataFrame, newer_by: Sequence[str] = (), on_match: Mapping[str, str] | None = None
+    ) -> Written:
         """Merge rows, one per key, as `merge.upsert` does. Only their months are read and rewritten."""
         rows, months = self._with_months(self._declared(rows))
         if not self.is_empty:
@@ -137,8 +143,16 @@ class Table:
         if not self.is_empty:
             rows = merge.absent_from(rows, self.read(months).where(among), self.spec.key)
         written = self.append(rows)
+        self.compact()
         return written if months is None else replace(written, months=months)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite in one piece each partition that appends have scattered over more than `max_folders` folders."""
+        scattered = [month for month, folders in self._latest().folders.items() if len(folders) > max_folders]
+        if scattered:
+            rows = self.read(set(map(int, scattered)) if self.spec.month else None)
+            self._write(self._declared(rows), self._folders(without=scattered))
+
     def _load(self, number: int) -> None:
         commit = _Commit(**self._folder.read_json(_commit_file(number)))
         if commit.schema != self.spec.ddl:
@@ -150,7 +164,7 @@ class Table:
             self._load(self._commit.number + 1)
         return self._commit
 
-    def _folders(self, without: Collection[int] = ()) -> dict[str, list[str]]:
+    def _folders(self, without: Collection[int | str] = ()) -> dict[str, list[str]]:
         dropped = set(map(str, without))
         return {month: folders for month, folders in self._latest().folders.items() if month not in dropped}
 
@@ -167,9 +181,12 @@ class Table:
         kept = self.read().where(f"NOT {self.spec.in_months(without)}")
         return rows.union(kept.selectExpr("*", f"'kept' AS {merge.MERGE_ACTION}"))
 
+    def _has_partitions(self) -> bool:
+        return bool(self.spec.month and self._latest().folders)
+
     def _with_months(self, rows: DataFrame) -> tuple[DataFrame, tuple[int, ...] | None]:
         """The rows and the months they fall in; None if the table has no partitions that could be spared."""
-        if not (self.spec.month and self._latest().folders):
+        if not self._has_partitions():
             return rows, None
         rows = checkpoint(rows)
         return rows, self._months_of(rows)
@@ -200,8 +217,11 @@ class Table:
         spec, partitions = self.spec, [MONTH_KEY] if self.spec.month else []
         if spec.month:
             rows = rows.withColumn(MONTH_KEY, F.expr(spec.month))
+        # Either way a large month is shared by many tasks, and no task leaves a sliver of a file in every month.
         if spec.cluster_by:
-            rows = rows.repartition(*spec.cluster_by)
+            rows = rows.repartitionByRange(*partitions, *spec.cluster_by)
+        elif spec.month:
+            rows = rows.hint("rebalance", MONTH_KEY)
         # Counting in the stage that writes keeps the figures exact when earlier stages are recomputed.
         counted = Observation()
         figures = [
@@ -212,5 +232,5 @@ class Table:
         rows = rows.observe(counted, *map(F.expr, figures)).drop(merge.MERGE_ACTION)
         if spec.cluster_by:
             rows = rows.sortWithinPartitions(*partitions, *spec.cluster_by, *spec.key)
-        rows.write.format(spec.file_format).partitionBy(partitions).save(f"{self._folder.path}/{folder}")
+        rows.write.partitionBy(partitions).parquet(f"{self._folder.path}/{folder}")
         return counted.get

@@ -3,6 +3,7 @@
 Both first merge a batch into a table of each rate's latest value, then recompute only what it can affect.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -26,6 +27,25 @@ def _merge_values(values: Table, writes: DataFrame) -> tuple[int, ...]:
     return values.upsert(latest_changes(writes, "value"), newer_by=COMMIT_ORDER).months
 
 
+def _revised_alerts(alerts: DataFrame, values: Table, months: Sequence[int], threshold: Decimal) -> DataFrame:
+    """The alerts after values have changed in these months.
+
+    Only steps that end in one of the months, or lead from any month into another, can have changed. Of the
+    other months, each code's first and last value are therefore enough.
+    """
+    touched = values.read(months).select(*RATE_KEY, "value")
+    quiet = values.read(set(values.months()) - set(months)).select(*RATE_KEY, "value")
+    steps = touched.unionByName(month_edges(quiet, ["char_code"], values.spec.month, "rate_date")).selectExpr(
+        *RATE_KEY,
+        f"lag(rate_date) OVER ({BY_CODE_AND_DATE}) AS prev_date",
+        f"lag(value) OVER ({BY_CODE_AND_DATE}) AS prev_value",
+        "value AS new_value",
+    )
+    affected = f"{values.spec.in_months(months)} OR trunc(prev_date, 'month') < trunc(rate_date, 'month')"
+    rises = steps.where(affected).where(rose_by(threshold)).withColumn("change_pct", change_pct())
+    return alerts.where(f"NOT ({affected})").unionByName(rises)
+
+
 def start_live_alerts(
     warehouse: Warehouse, log: DataFrame, threshold: Decimal = JUMP_THRESHOLD, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
@@ -33,20 +53,8 @@ def start_live_alerts(
     values, alerts = warehouse[schemas.LIVE_ALERT_VALUES], warehouse[schemas.LIVE_ALERTS]
 
     def apply_batch(batch: DataFrame) -> None:
-        months = _merge_values(values, row_writes(spread(batch)))
-        if not months:
-            return
-        touched, quiet = (values.read(part).selectExpr(*RATE_KEY, "value") for part in (months, set(values.months()) - set(months)))
-        steps = touched.unionByName(month_edges(quiet, ["char_code"], values.spec.month, "rate_date")).selectExpr(
-            *RATE_KEY,
-            f"lag(rate_date) OVER ({BY_CODE_AND_DATE}) AS prev_date",
-            f"lag(value) OVER ({BY_CODE_AND_DATE}) AS prev_value",
-            "value AS new_value",
-        )
-        # A batch can only change steps that end in one of its months or lead from one month into another.
-        affected = f"{values.spec.in_months(months)} OR trunc(prev_date, 'month') < trunc(rate_date, 'month')"
-        rises = steps.where(affected).where(rose_by(threshold)).withColumn("change_pct", change_pct())
-        alerts.replace(alerts.read().where(f"NOT ({affected})").unionByName(rises))
+        if months := _merge_values(values, row_writes(spread(batch))):
+            alerts.replace(_revised_alerts(alerts.read(), values, months, threshold))
 
     return start_stream(warehouse, "live_alerts", log, apply_batch, options)
 

@@ -14,7 +14,7 @@ from ratehouse.functions.dates import HOUR_MS, epoch_hour
 from ratehouse.operators.frames import spread, summarise
 from ratehouse.sources.table import Table
 from ratehouse.streaming.runner import StreamOptions, start_stream
-from ratehouse.views.changes import LAG_MS, parse_messages
+from ratehouse.views.changes import LAG_MS, VALID, parse_messages
 from ratehouse.warehouse import Warehouse
 
 LONGEST_SILENCE = timedelta(hours=6)
@@ -38,7 +38,7 @@ def start_throughput_monitor(
 
     def apply_batch(batch: DataFrame) -> None:
         metered = parse_messages(spread(batch)).selectExpr(
-            *batch.columns, "if(is_valid, op, NULL) AS op", f"if(is_valid, {LAG_MS}, NULL) AS lag_ms"
+            *batch.columns, f"if({VALID}, op, NULL) AS op", f"if({VALID}, {LAG_MS}, NULL) AS lag_ms"
         )
         hours = summarise(
             _remember(seen, metered, batch),

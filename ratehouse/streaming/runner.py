@@ -24,7 +24,11 @@ class StreamOptions:
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, source: DataFrame, apply_batch: Callable[[DataFrame], object], options: StreamOptions
+    warehouse: Warehouse,
+    name: str,
+    source: DataFrame,
+    apply_batch: Callable[[DataFrame], None],
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint that the warehouse keeps under this name."""
 

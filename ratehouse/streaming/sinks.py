@@ -10,13 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse import schemas
 from ratehouse.functions.dates import epoch_millis, instant
+from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import spread, summarise
 from ratehouse.plans.change_log import set_aside_invalid
 from ratehouse.plans.ingest import quarantine_fetches
 from ratehouse.schemas import RATE_ATTRIBUTES, RATE_KEY
 from ratehouse.session import checkpoint, side_by_side
 from ratehouse.streaming.runner import StreamOptions, start_stream
-from ratehouse.views.changes import COMMIT_ORDER, LOG_ORDER, latest_changes, parse_messages, row_writes, valid_messages
+from ratehouse.views.changes import (
+    COMMIT_ORDER,
+    LOG_ORDER,
+    VALID,
+    latest_changes,
+    parse_messages,
+    row_writes,
+    valid_messages,
+)
 from ratehouse.views.fetches import FETCH_ORDER, SOUND, inspect_fetches, winning_rates
 from ratehouse.warehouse import Warehouse
 
@@ -42,7 +51,9 @@ def start_document_ingest(
     return start_stream(warehouse, "document_ingest", fetches, apply_batch, options)
 
 
-def start_staging_sink(warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def start_staging_sink(
+    warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Upsert the change log into staging in log order, ignoring deletes and setting invalid messages aside.
 
     A rate's `event_ts` is when its first row arrived. The staging schema is fixed: extra fields are dropped,
@@ -51,12 +62,12 @@ def start_staging_sink(warehouse: Warehouse, log: DataFrame, options: StreamOpti
     staging = warehouse[schemas.STAGED_RATES]
 
     def apply_batch(batch: DataFrame) -> None:
-        parsed = _keep_original_unless(parse_messages(spread(batch)), "record_value", "is_valid")
+        parsed = _keep_original_unless(parse_messages(spread(batch)), "record_value", VALID)
         last_writes = summarise(
-            parsed.where("is_valid AND op <> 'd'"),
+            parsed.where(f"{VALID} AND op <> 'd'"),
             RATE_KEY,
             "min(arrived_at) AS event_ts",
-            f"max(struct({', '.join([*LOG_ORDER, *RATE_ATTRIBUTES])})) AS latest",
+            f"max({struct_of([*LOG_ORDER, *RATE_ATTRIBUTES])}) AS latest",
         ).selectExpr(*RATE_KEY, "event_ts", "latest.*")
         side_by_side(
             lambda: set_aside_invalid(warehouse, parsed),

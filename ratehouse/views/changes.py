@@ -8,61 +8,24 @@ messages deliver it. Copies pass through; callers drop them once their rows have
 
 from pyspark.sql import DataFrame
 
-from ratehouse.functions.envelopes import SOURCE_SCHEMA, SOURCE_TABLE, envelope_in, image_columns, parse_frame
-from ratehouse.operators.frames import evaluate_once
+from ratehouse.functions.envelopes import message_fields
 from ratehouse.operators.merge import last_per_key
-from ratehouse.schemas import LOG_POSITION, RATE_ATTRIBUTES, RATE_COLUMNS, RATE_KEY
+from ratehouse.schemas import LOG_POSITION, RATE_KEY
 
 LOG_ORDER = tuple(LOG_POSITION)
 COMMIT_ORDER = ("lsn", *LOG_POSITION)
+VALID = "reason IS NULL"
 LAG_MS = "try_subtract(unix_millis(arrived_at), ts_ms)"
 
-_IN_SCOPE = f"envelope.source.schema <=> '{SOURCE_SCHEMA}' AND envelope.source.table <=> '{SOURCE_TABLE}'"
-_HAS_HEADER = "nvl(op, '') IN ('r', 'c', 'u', 'd') AND lsn IS NOT NULL AND ts_ms IS NOT NULL"
-
-
-def _all_present(fields) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in fields)
-
-
-def _was_sent(image: str, names) -> str:
-    """SQL for whether an image has all these fields, whatever their types."""
-    sent = f"from_json(record_value, '{image} struct<{', '.join(f'{name}: string' for name in names)}>').{image}"
-    return f"exists(array({sent}), sent -> {_all_present(f'sent.{name}' for name in names)})"
-
 
 def parse_messages(log: DataFrame) -> DataFrame:
-    """Add `op`, `lsn`, `ts_ms`, the rate columns, `is_valid`, and the first `reason` why a message is not."""
-    frames = evaluate_once(log, "frame", parse_frame("record_value"))
-    fields = (
-        evaluate_once(frames, "envelope", envelope_in("frame"))
-        .selectExpr("*", "envelope.op", "envelope.source.lsn", "envelope.ts_ms")
-        .withColumns(image_columns("envelope"))
-    )
-    has_image = f"{_all_present(RATE_KEY)} AND (op = 'd' OR {_all_present(RATE_ATTRIBUTES)})"
-    reason = f"""
-        CASE WHEN record_value IS NULL THEN 'no_value'
-             WHEN envelope IS NULL THEN 'not_json'
-             WHEN NOT ({_IN_SCOPE}) THEN 'out_of_scope'
-             WHEN NOT ({_HAS_HEADER}) THEN 'bad_envelope'
-             WHEN {has_image} THEN NULL
-             WHEN if(op = 'd', {_was_sent("before", RATE_KEY)}, {_was_sent("after", RATE_COLUMNS)}) THEN 'bad_type'
-             ELSE 'missing_field'
-        END"""
-    return fields.selectExpr(
-        *log.columns,
-        "op",
-        "lsn",
-        "ts_ms",
-        *RATE_COLUMNS,
-        f"{_IN_SCOPE} AND {_HAS_HEADER} AND {has_image} AS is_valid",
-        f"{reason} AS reason",
-    )
+    """Add `op`, `lsn`, `ts_ms`, the rate columns, and the first `reason` why a message is not valid."""
+    return log.drop("reason").select("*", message_fields("record_value"))
 
 
 def valid_messages(log: DataFrame) -> DataFrame:
     """The valid messages, deletes included."""
-    return parse_messages(log).where("is_valid").drop("is_valid", "reason", "record_key", "record_value")
+    return parse_messages(log).where(VALID).drop("reason", "record_key", "record_value")
 
 
 def row_writes(log: DataFrame) -> DataFrame:

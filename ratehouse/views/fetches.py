@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.dates import each_day
+from ratehouse.functions.dates import all_days
 from ratehouse.functions.documents import document_texts, typed_entries
-from ratehouse.operators.frames import evaluate_once, stack
+from ratehouse.operators.frames import evaluate_once, stack, summarise
 from ratehouse.operators.merge import last_per_key
 from ratehouse.schemas import BOARD_DAY, RATE_COLUMNS, RATE_KEY
 
@@ -65,6 +65,8 @@ def winning_rates(inspected: DataFrame) -> DataFrame:
 
 def days_without_payload(payloads: DataFrame, first_day: date, last_day: date, *more_boards: DataFrame) -> DataFrame:
     """Each board and day of the period that has no stored payload; `more_boards` add boards not stored yet."""
-    boards = stack(rows.select("board_id") for rows in (payloads, *more_boards)).distinct()
-    calendar = boards.select("board_id", each_day(first_day, last_day).alias("rate_date"))
-    return calendar.join(payloads, list(BOARD_DAY), "left_anti")
+    known = stack([payloads.select(*BOARD_DAY), *(rows.select("board_id") for rows in more_boards)])
+    in_period = f"rate_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'"
+    boards = summarise(known, ["board_id"], f"collect_set(rate_date) FILTER (WHERE {in_period}) AS stored_days")
+    missing = F.array_except(all_days(first_day, last_day), "stored_days")
+    return boards.select("board_id", F.explode(missing).alias("rate_date"))

@@ -3,7 +3,7 @@ WITH parsed AS (
     SELECT *, CASE WHEN json_valid(record_value) THEN record_value::JSON END AS envelope FROM rate_changes
 ),
 imaged AS (
-    SELECT *, envelope ->> 'op' AS op, CASE WHEN op = 'd' THEN envelope -> 'before' ELSE envelope -> 'after' END AS image
+    SELECT *, envelope ->> 'op' AS op, json_extract(envelope, if(op = 'd', '$.before', '$.after')) AS image
     FROM parsed
 ),
 typed AS (

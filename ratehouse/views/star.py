@@ -71,8 +71,7 @@ class Star:
 
 def monthly_means(rates: DataFrame, value: str, scale: int = 4) -> DataFrame:
     """The `rate_count` and unrounded `mean` of a decimal column per `month_start` and code."""
-    totals = summarise(rates, MONTH_AND_CODE, f"sum({value}) AS total", "count(*) AS rate_count")
-    return totals.withColumn("mean", exact_mean("total", "rate_count", scale)).drop("total")
+    return summarise(rates, MONTH_AND_CODE, "count(*) AS rate_count", f"{exact_mean(value, scale)} AS mean")
 
 
 def dearest_per_month(rates: DataFrame, value: str, places: int = TOP_PLACES) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ratehouse import schemas
+from ratehouse.functions.envelopes import IMAGE_FIELDS
 from ratehouse.schemas import TableSpec
 
 INPUTS = (
@@ -92,11 +93,14 @@ def fetch(fetch_id: int, payload: bytes | None, **others) -> dict:
     return {"fetch_id": fetch_id, "payload": payload, **known, **others}
 
 
-def envelope(op: str, lsn: int, row: dict, ts_ms: int = 1_760_000_000_000) -> str:
+def envelope(op: str, lsn: int, row: dict, ts_ms: int = 1_760_000_000_000, compact: bool = False) -> str:
+    """A change message, with spaces and escapes or `compact` as captures write it."""
+    row = {name: row[name] for name in IMAGE_FIELDS}
     image = {**row, "rate_date": (row["rate_date"] - EPOCH).days, "value": float(row["value"])}
     before, after = ({name: image[name] for name in schemas.RATE_KEY}, None) if op == "d" else (None, image)
     source = {"schema": "raw", "table": "daily_rates", "lsn": lsn}
-    return json.dumps({"before": before, "after": after, "source": source, "op": op, "ts_ms": ts_ms})
+    style = {"separators": (",", ":"), "ensure_ascii": False} if compact else {}
+    return json.dumps({"before": before, "after": after, "source": source, "op": op, "ts_ms": ts_ms}, **style)
 
 
 def message(offset: int, value: str | None, **others) -> dict:
@@ -164,11 +168,13 @@ def _fetches(pick: random.Random) -> list[dict]:
 
     rows = []
     for fetch_id in range(1, 181):
-        board, day = (1, _DAYS[11]) if fetch_id % 3 == 0 else (pick.randint(1, 3), pick.choice(_DAYS[:20] + _STRAY_DAYS))
+        some_day = pick.randint(1, 3), pick.choice(_DAYS[:20] + _STRAY_DAYS)
+        board, day = some_day if fetch_id % 3 else (1, _DAYS[11])
         dates = [f"{day - timedelta(back):%d.%m.%Y}" for back in (0, 0, 1, 2, -1)] + [None, "31.02.2025", "1.9.2025"]
         extras = pick.choice(["", "", f"<Old>{entry('DEEP')}</Old>", entry("TWO").replace("</Name>", "</Name><Name/>")])
         payload = document(*(some_entry() for _ in range(pick.randint(0, 6))), extras, dated=pick.choice(dates))
-        spoiled = [None, b"", payload[:-5], payload + b"<again/>", payload.replace(b"<Name>", b"<Name>\x98"), b"<html/>"]
+        undecodable = payload.replace(b"<Name>", b"<Name>\x98")
+        spoiled = [None, b"", payload[:-5], payload + b"<again/>", undecodable, b"<html/>"]
         rows.append(
             fetch(
                 fetch_id,
@@ -204,7 +210,8 @@ def _change_log(pick: random.Random, rates: list[dict]) -> list[dict]:
     for lsn in range(900):
         moment += timedelta(minutes=pick.choice([0, 1, 59, 360, 360, 361, 400]))
         row = {**(keys[0] if lsn % 3 == 0 else pick.choice(keys)), "value": pick.choice(_VALUES)}
-        values.append((moment, envelope(pick.choice("rcccuuuuud"), lsn, row, int(moment.timestamp() * 1000) - lsn + 5)))
+        committed = int(moment.timestamp() * 1000) - lsn + 5
+        values.append((moment, envelope(pick.choice("rcccuuuuud"), lsn, row, committed, compact=lsn % 4 > 0)))
         if pick.random() < 0.25:
             values.append((moment, pick.choice(values[-30:])[1]))
     values += [(pick.choice(values)[0], text) for text, _ in SPOILED_ENVELOPES]

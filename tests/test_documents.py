@@ -301,7 +301,8 @@ def test_whole_warehouse(spark, data_dir, loaded_rates):
             for (code,), series in grouped(rows, "char_code").items()
         }
         ranks = {mean: rank for rank, mean in enumerate(sorted(set(means.values()), reverse=True)[:5], 1)}
-        found += [("top5", month, code, four_places(mean), ranks[mean]) for code, mean in means.items() if mean in ranks]
+        winners = ((code, mean) for code, mean in means.items() if mean in ranks)
+        found += [("top5", month, code, four_places(mean), ranks[mean]) for code, mean in winners]
     for was, now in (pair for series in grouped(facts, "char_code").values() for pair in pairwise(series)):
         change = Fraction(now["value"]) / Fraction(was["value"]) - 1 if was["value"] else 0
         if change >= Fraction(1, 20) and four_places(change) < 10**8:

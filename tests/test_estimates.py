@@ -72,7 +72,8 @@ def test_busiest_codes(spark, data_dir, valid_rows):
 
 
 def test_busiest_codes_among_more_codes_than_counters(spark):
-    code = "CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 480 = 1 THEN 'BUSY' WHEN id % 1200 = 2 THEN 'CALM' ELSE string(id) END"
+    code = """CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 480 = 1 THEN 'BUSY' WHEN id % 1200 = 2 THEN 'CALM'
+              ELSE string(id) END"""
     rows = spark.range(120_000).selectExpr(f"{code} AS code")
     log = rows.selectExpr(f"replace('{GOOD_ENVELOPE}', 'AAA', code) AS record_value")
     assert_are_busiest(records(estimates.busiest_codes(log)), Counter(row["code"] for row in records(rows)))

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse import schemas
-from ratehouse.functions import dates, documents, rates
+from ratehouse.functions import dates, documents, envelopes, rates
 from ratehouse.plans.mart import window_start
 from ratehouse.reports.documents import document_entries
 from ratehouse.views.changes import parse_messages
 from ratehouse.views.star import dearest_per_month
-from tests.made_up import GOOD_ENVELOPE, SPOILED_ENVELOPES, document, entry, fetch, frame, message, utc
+from tests.made_up import GOOD_ENVELOPE, SPOILED_ENVELOPES, document, entry, envelope, fetch, frame, message, rate, utc
 from tests.support import bag, records
 
 
@@ -44,7 +44,20 @@ def test_each_spoiled_envelope_gets_its_reason(spark):
     log = frame(spark, schemas.RATE_CHANGES, [message(n, text) for n, (text, _) in enumerate(SPOILED_ENVELOPES)])
     judged = parse_messages(log).orderBy("log_offset").collect()
     assert [(row.record_value, row.reason) for row in judged] == SPOILED_ENVELOPES
-    assert all(row.is_valid is (row.reason is None) for row in judged)
+
+
+def test_cutting_and_parsing_agree_on_all_that_passes_for_the_usual_layout(spark):
+    values = ("0.0001", "12.34565", "9999999999999.9", "7.0")
+    rows = [rate(date(2025, 5, 18), "Я :{}", value) for value in values]
+    usual = [envelope("u", lsn, row, compact=True) for lsn, row in enumerate(rows)]
+    edits = [(place, keep, new) for place in range(len(usual[0])) for keep in (0, 1) for new in ["", *'09-.e ,"}\\\né']]
+    texts = usual + [text[:place] + new + text[place + keep :] for text in usual for place, keep, new in edits]
+
+    log = frame(spark, schemas.RATE_CHANGES, [message(n, text) for n, text in enumerate(texts)])
+    ways = (way("record_value") for way in (envelopes.cut_fields, envelopes.parsed_fields))
+    found = log.where(envelopes.has_usual_layout("record_value")).selectExpr("log_offset", *ways).collect()
+    assert {offset for offset, _, _ in found} > set(range(len(usual)))
+    assert all(cut == parsed for _, cut, parsed in found)
 
 
 def test_no_part_of_an_envelope_passes_for_json(spark):
@@ -77,7 +90,8 @@ def test_changes_are_exact(spark, previous, value, change, rose, fell):
 def test_ranks_come_from_unrounded_averages(spark):
     series = {"A": ["1", "1", "1.0001"], "B": ["1", "1", "1", "1.0001"], "C": ["1", "1", "1.0001"] * 2, "D": ["1"]}
     rows = [(date(2025, 5, 1), code, Decimal(value)) for code, values in series.items() for value in values]
-    ranked = dearest_per_month(spark.createDataFrame(rows, "month_start date, char_code string, v decimal(18,4)"), "v", 2)
+    values = spark.createDataFrame(rows, "month_start date, char_code string, value decimal(18,4)")
+    ranked = dearest_per_month(values, "value", places=2)
     assert set(bag(ranked, "char_code", "avg_rate", "rank_in_month")) == {("A", 1, 1), ("C", 1, 1), ("B", 1, 2)}
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import groupby, pairwise
 from urllib.parse import urlsplit
 
@@ -13,7 +14,7 @@ from ratehouse import schemas
 from ratehouse.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
 from ratehouse.plans import alerts, backfill, capture, change_log, daily, facts, ingest, mart
 from ratehouse.sources.inputs import read_input
-from ratehouse.views.changes import parse_messages
+from ratehouse.views.changes import parse_messages, valid_messages
 from ratehouse.views.fetches import inspect_fetches
 from ratehouse.views.star import STAR_TABLES
 from ratehouse.warehouse import Warehouse
@@ -67,8 +68,9 @@ def test_ingest_reports_archives_and_quarantines(spark, warehouse):
         fetch(3, b"<cut", rate_date=DAYS[3]),
         *(fetch(4 + n, document(entry()), rate_date=DAYS[n]) for n in (0, 4)),
     ]
+    waiting = frame(spark, schemas.RATE_DOCUMENTS, rows)
     for _ in range(2):
-        report = ingest.ingest_documents(warehouse, frame(spark, schemas.RATE_DOCUMENTS, rows), RUN_TIME, DAYS[1], DAYS[3])
+        report = ingest.ingest_documents(warehouse, waiting, RUN_TIME, DAYS[1], DAYS[3])
         assert report.parsed_rows == 2
         assert bag(warehouse[schemas.RAW_RATES].read(), "rate_date", "value") == {(DAYS[1], 2): 1}
         assert bag(warehouse[schemas.RAW_PAYLOADS].read(), "rate_date") == {(DAYS[1],): 1, (DAYS[2],): 1}
@@ -100,7 +102,7 @@ def test_published_log_is_valid_keyed_and_in_order(seeded, fetches):
         capture.publish_writes(warehouse, inspect_fetches(fetches), run_time)
     messages = records(parse_messages(warehouse[schemas.PUBLISHED_CHANGES].read()).orderBy("log_offset"))
 
-    assert all(row["is_valid"] for row in messages) and len(grouped(messages, "log_offset")) == len(messages)
+    assert not any(row["reason"] for row in messages) and len(grouped(messages, "log_offset")) == len(messages)
     assert [is_snapshot for is_snapshot, _ in groupby(row["op"] == "r" for row in messages)] == [True, False]
     rates = grouped(messages, *schemas.RATE_KEY)
     assert len(rates) == len(grouped(messages, "record_key", "log_partition"))
@@ -110,7 +112,7 @@ def test_published_log_is_valid_keyed_and_in_order(seeded, fetches):
 def test_derived_changes_are_valid_envelopes(spark, awkward_dir, warehouse):
     old, new = (read_input(spark, awkward_dir, spec) for spec in (schemas.ODS_RATES, schemas.RAW_RATES))
     changes = capture.publish_differences(warehouse, old, new, RUN_TIME)
-    written = parse_messages(warehouse[schemas.DERIVED_CHANGES].read()).where("is_valid")
+    written = valid_messages(warehouse[schemas.DERIVED_CHANGES].read())
     assert bag(written, *schemas.RATE_KEY, "op", "value") == bag(changes, *schemas.RATE_KEY, "op", "after_value")
 
 
@@ -125,10 +127,12 @@ def test_warehouse_load_restarts_and_quarantines(spark, awkward_dir, seeded):
     staging, tables = read_input(spark, awkward_dir, schemas.STG_RATES), (schemas.ODS_RATES, *STAR_TABLES)
     stops = (schemas.ODS_RATES, schemas.DIM_CURRENCY, schemas.FACT_RATES)
     outputs = (*tables, schemas.REJECTED_STAGING, schemas.OUT_OF_RANGE_RATES)
-    assert_restartable(seeded, lambda opened: daily.run_warehouse_load(opened, staging, RUN_TIME), tables, stops, outputs)
+    job = partial(daily.run_warehouse_load, staging=staging, run_time=RUN_TIME)
+    assert_restartable(seeded, job, tables, stops, outputs)
 
     warehouse = seeded("stopped")
-    assert bag(warehouse[schemas.REJECTED_STAGING].read()) == bag(staging) - bag(staging.dropna(subset=[*schemas.RATE_COLUMNS]))
+    complete = staging.dropna(subset=list(schemas.RATE_COLUMNS))
+    assert bag(warehouse[schemas.REJECTED_STAGING].read()) == bag(staging) - bag(complete)
     assert {day.year for (day,) in bag(warehouse[schemas.OUT_OF_RANGE_RATES].read(), "rate_date")} == {1969, 2019, 2030}
 
 
@@ -188,7 +192,8 @@ def test_months_freeze_as_the_window_moves_on(warehouse):
     for value, run_time in ((1, RUN_TIME), (2, NEXT_RUN)):
         load(warehouse, [rate(september, "AAA", value), rate(october, "AAA", value)], run_time)
         mart.refresh_mart(warehouse, run_time)
-    assert set(bag(warehouse[schemas.MART_TOP_RATES].read(), "avg_rate", "refreshed_at")) == {(1, RUN_TIME), (2, NEXT_RUN)}
+    stored = bag(warehouse[schemas.MART_TOP_RATES].read(), "avg_rate", "refreshed_at")
+    assert set(stored) == {(1, RUN_TIME), (2, NEXT_RUN)}
 
 
 def test_alerts_are_final_and_oversized_jumps_are_set_aside(warehouse):
@@ -216,7 +221,7 @@ def test_recent_alerts_continue_from_the_last_finished_run(warehouse):
 
 
 def test_daily_run_restarts_after_any_layer(seeded, fetches):
-    stops = (schemas.PUBLISHED_CHANGES, schemas.STAGED_RATES, schemas.RAW_RATES, schemas.FACT_RATES, schemas.RATE_ALERTS)
+    stops = (schemas.PUBLISHED_CHANGES, schemas.STAGED_RATES, schemas.RAW_RATES, schemas.FACT_RATES, *REPORTED)
     outputs = [spec for spec in daily.LAYERS if spec is not schemas.STAGED_RATES] + [schemas.QUARANTINED_FETCHES]
     assert_restartable(seeded, lambda opened: daily.run_day(opened, fetches, RUN_TIME), RAW_LAYER, stops, outputs)
 
@@ -229,7 +234,7 @@ def test_daily_run_restarts_after_any_layer(seeded, fetches):
 
 def test_second_day_builds_on_the_first(spark, warehouse):
     first = [fetch(1, document(entry("AAA", "100"), entry("BBB", "7")), rate_date=DAYS[0])]
-    second = [fetch(2, document(entry("AAA", "50")), rate_date=DAYS[0]), fetch(3, document(entry("AAA", "60")), rate_date=DAYS[1])]
+    second = [fetch(2 + n, document(entry("AAA", value)), rate_date=DAYS[n]) for n, value in enumerate(("50", "60"))]
     for rows, run_time in ((first, RUN_TIME), (second, NEXT_RUN)):
         sizes = daily.run_day(warehouse, frame(spark, schemas.RATE_DOCUMENTS, rows), run_time)
 

@@ -123,7 +123,8 @@ def test_hot_key_of_a_group_join_is_split(spark, skewed):
 def test_surrogate_keys_are_new_distinct_and_repeatable(spark):
     rows = spark.range(20_000).selectExpr("string(id) AS code", "if(id < 100, id, NULL) AS key")
     taken = spark.range(500).toDF("key")
-    first, second = (dict(fill_surrogate_keys(part, "key", ["code"], taken).collect()) for part in (rows, rows.repartition(3)))
+    layouts = rows, rows.repartition(3)
+    first, second = (dict(fill_surrogate_keys(layout, "key", ["code"], taken).collect()) for layout in layouts)
     assert first == second and len(set(first.values())) == 20_000
     assert all(key == int(code) if int(code) < 100 else key > 499 for code, key in first.items())
 

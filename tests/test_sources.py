@@ -84,7 +84,8 @@ def embedded_database(spark, folder: str, *specs: schemas.TableSpec, **settings)
 
 
 def test_database_is_read_in_balanced_ranges(spark, awkward_dir):
-    rows = embedded_database(spark, awkward_dir, schemas.ODS_RATES, connections=4).read_by_day(schemas.ODS_RATES, "rate_date")
+    database = embedded_database(spark, awkward_dir, schemas.ODS_RATES, connections=4)
+    rows = database.read_by_day(schemas.ODS_RATES, "rate_date")
     assert bag(rows) == bag(read_input(spark, awkward_dir, schemas.ODS_RATES))
     sizes = bag(rows.selectExpr("spark_partition_id()")).values()
     assert len(sizes) == 4 and max(sizes) < 1.3 * min(sizes)

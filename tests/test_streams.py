@@ -83,7 +83,8 @@ def test_replica_loads_its_snapshot_once(spark, awkward_dir, warehouse, inbox):
 
 def test_document_stream_equals_the_batch_load(spark, awkward_dir, warehouse):
     fetches = input_rows(awkward_dir, schemas.RATE_DOCUMENTS)
-    Inbox(warehouse, schemas.RATE_DOCUMENTS).run_with_a_stop(fetches, schemas.STREAMED_RATES, sinks.start_document_ingest)
+    inbox = Inbox(warehouse, schemas.RATE_DOCUMENTS)
+    inbox.run_with_a_stop(fetches, schemas.STREAMED_RATES, sinks.start_document_ingest)
 
     streamed = warehouse[schemas.STREAMED_RATES].read()
     assert_same_rows(streamed, queries.stream_documents_ingest(spark, awkward_dir))

@@ -72,6 +72,16 @@ def test_untouched_months_keep_their_files(spark, warehouse):
     assert table.read([202505]).inputFiles() == may and table.read([202506]).inputFiles() != june
 
 
+@pytest.mark.parametrize("spec", [SPEC, schemas.OUT_OF_RANGE_RATES])
+def test_compaction_keeps_rows_in_fewer_folders(spark, warehouse, spec):
+    table = warehouse[spec]
+    for row in STORED:
+        table.append(frame(spark, spec, [row]))
+    table.compact(max_folders=1)
+    assert values(table) == [1, 2, 3]
+    assert len(table.unused_folders()) == (2 if spec.month else 3)
+
+
 def test_other_sessions_see_rows_and_marks(spark, warehouse):
     opened_before = Warehouse(spark, warehouse.root)[SPEC]
     warehouse[SPEC].append(frame(spark, SPEC, STORED[:1]), {"step": 1})
