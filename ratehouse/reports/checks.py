@@ -55,12 +55,17 @@ def key_violations(keys: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> Data
     return stack(of_key(*key) for key in keys).selectExpr("*", "repeated_keys = 0 AS passed")
 
 
-def wrong_date_parts(dates: DataFrame) -> DataFrame:
-    """Each column of the date dimension that does not follow from its row's `full_date`, with both values."""
-    expected = dates.withColumn("expected", F.struct(*date_parts("full_date")))
+def wrong_date_parts(dates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each column of the date dimension that does not follow from its `full_date`, and the facts of that date."""
     cells = ", ".join(f"'{name}', string({name}), string(expected.{name})" for name in dates.columns)
-    compared = f"stack({len(dates.columns)}, {cells}) AS (column_name, stored_value, expected_value)"
-    return expected.selectExpr("date_key", compared).where("NOT stored_value <=> expected_value")
+    fact_counts = summarise(facts.selectExpr("rate_date_key AS date_key"), ["date_key"], "count(*) AS facts")
+    return (
+        dates.withColumn("expected", F.struct(*date_parts("full_date")))
+        .selectExpr("date_key", f"stack({len(dates.columns)}, {cells}) AS (column_name, stored_value, expected_value)")
+        .where("NOT stored_value <=> expected_value")
+        .join(fact_counts, "date_key", "left")
+        .fillna({"facts": 0})
+    )
 
 
 def _with_dimension_flags(rows: DataFrame, dates: DataFrame, currencies: DataFrame, currency_column: str) -> DataFrame:

@@ -179,8 +179,9 @@ def check_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys, months and years in the date dimension that do not match their date."""
-    return checks.wrong_date_parts(read_input(spark, data_dir, schemas.DIM_DATE))
+    """The keys, months and years in the date dimension that do not match their date, and the facts affected."""
+    star = Star.read(spark, data_dir)
+    return checks.wrong_date_parts(star.dates, star.facts)
 
 
 def check_archived_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT * FROM (
+SELECT *, (SELECT count(*) FROM fact_rates WHERE rate_date_key = date_key) AS facts
+FROM (
     SELECT
         date_key,
         unnest(['date_key', 'month_start', 'year_num', 'month_num']) AS column_name,

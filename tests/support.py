@@ -20,6 +20,7 @@ from ratehouse.sources.inputs import input_path
 
 # A zone far from UTC, with a half-hour offset, exposes anything that depends on the session's time zone.
 SESSION_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "Asia/Kolkata",
     "spark.ui.showConsoleProgress": "false",
