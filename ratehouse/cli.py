@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ from ratehouse.streaming import live, monitors, sinks
 from ratehouse.streaming.runner import StreamOptions
 from ratehouse.warehouse import Warehouse
 
-_SEEDABLE = {spec.name: spec for spec in daily.LAYERS}
+_SEEDABLE = {spec.name: spec for spec in daily.LAYERS if spec is not schemas.STAGED_RATES}
+# What a warehouse holds in place of an input table.
+_OWN_TABLES = {schemas.STG_RATES: schemas.STAGED_RATES, schemas.RATE_CHANGES: schemas.PUBLISHED_CHANGES}
 
 _OPTIONS = {
     "warehouse": dict(required=True, help="folder of the warehouse"),
@@ -57,13 +60,19 @@ class _Run:
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
         self.time = as_utc(args.run_time or datetime.now(timezone.utc))
-        if "warehouse" in args:
-            self.warehouse = Warehouse(spark, args.warehouse, args.input, map(_SEEDABLE.get, args.seed))
-        if "first_day" in args:
-            self.days = args.first_day, args.last_day
 
-    def table(self, spec: schemas.TableSpec, own: schemas.TableSpec | None = None) -> DataFrame:
-        return read_input(self.spark, self.args.input, spec) if self.args.input else self.warehouse[own or spec].read()
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse, self.args.input, map(_SEEDABLE.get, self.args.seed))
+
+    @property
+    def days(self) -> tuple[date, date]:
+        return self.args.first_day, self.args.last_day
+
+    def table(self, spec: schemas.TableSpec) -> DataFrame:
+        if self.args.input:
+            return read_input(self.spark, self.args.input, spec)
+        return self.warehouse[_OWN_TABLES.get(spec, spec)].read()
 
     def fetches(self) -> DataFrame:
         return read_landed(self.spark, self.args.landing) if self.args.landing else self.table(schemas.RATE_DOCUMENTS)
@@ -71,15 +80,14 @@ class _Run:
     def database(self, settings: Path) -> Database:
         return Database(self.spark, **json.loads(settings.read_text()))
 
-    def stream(self, start: Callable, *more, spec: schemas.TableSpec = schemas.RATE_CHANGES) -> None:
+    def stream(self, start: Callable, *arguments, spec: schemas.TableSpec = schemas.RATE_CHANGES) -> None:
         if getattr(self.args, "kafka", None):
             source = stream_topic(self.spark, *self.args.kafka, self.args.batch_size)
         elif self.args.input:
             source = stream_input(self.spark, self.args.input, spec, self.args.batch_size)
         else:
-            own = schemas.PUBLISHED_CHANGES if spec is schemas.RATE_CHANGES else spec
-            source = self.warehouse[own].stream(self.args.batch_size)
-        start(self.warehouse, source, *more, options=StreamOptions(self.args.every)).awaitTermination()
+            source = self.warehouse[_OWN_TABLES.get(spec, spec)].stream(self.args.batch_size)
+        start(self.warehouse, source, *arguments, options=StreamOptions(self.args.every)).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Callable[[_Run], object], Sequence[str]]] = {}
@@ -114,7 +122,7 @@ def _backfill(run: _Run) -> object:
 @_command("load", *_JOB_OPTIONS)
 def _load(run: _Run) -> object:
     """Load staging through the cleansed layer into the star schema."""
-    return daily.run_warehouse_load(run.warehouse, run.table(schemas.STG_RATES, schemas.STAGED_RATES), run.time)
+    return daily.run_warehouse_load(run.warehouse, run.table(schemas.STG_RATES), run.time)
 
 
 @_command("merge-facts", *_JOB_OPTIONS)
@@ -166,6 +174,12 @@ def _stream_replica(run: _Run) -> None:
     run.stream(sinks.start_replica, run.table(schemas.RAW_RATES), run.args.snapshot_time)
 
 
+@_command("stream-mirror", *_LOG_OPTIONS)
+def _stream_mirror(run: _Run) -> None:
+    """Keep a mirror of the source that also applies deletes."""
+    run.stream(sinks.start_mirror)
+
+
 @_command("stream-clean-log", *_LOG_OPTIONS)
 def _stream_clean_log(run: _Run) -> None:
     """Keep a log that holds each change once."""

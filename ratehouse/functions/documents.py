@@ -24,22 +24,25 @@ _INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 _DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]++[.,]?[0-9]*|[.,][0-9]+))\s*$"
 
 
+def _text_of(payload: bytes | str | None) -> str | None:
+    return payload.decode(CHARSET, "ignore") if isinstance(payload, bytes) else payload
+
+
+def _decode_batch(payloads: pa.Array) -> pa.Array:
+    return pa.array(map(_text_of, payloads.to_pylist()), pa.string())
+
+
 def decoded(payload: str) -> Column:
     """A payload's bytes as text, dropping those that the character set leaves undefined.
 
-    Spark's `decode` takes windows-1251 only behind a legacy session flag. As the set has one byte per
-    character, reading the bytes as Latin-1 and mapping the upper half gives the same text in any session.
+    Spark's `decode` takes windows-1251 only behind a legacy session flag, and cannot drop a byte.
     """
-    letters = {chr(byte): bytes([byte]).decode(CHARSET, "ignore") for byte in range(128, 256)}
-    defined = "".join(latin for latin, letter in letters.items() if letter)
-    undefined = "".join(latin for latin, letter in letters.items() if not letter)
-    return F.translate(F.decode(payload, "ISO-8859-1"), defined + undefined, "".join(letters.values()))
+    return F.arrow_udf(_decode_batch, "string")(payload)
 
 
-def _texts_of(payload: bytes | str | None) -> tuple | None:
-    text = payload.decode(CHARSET, "ignore") if isinstance(payload, bytes) else payload
+def _parse(payload: bytes | str | None) -> tuple | None:
     try:
-        root = ElementTree.fromstring(text or "")
+        root = ElementTree.fromstring(_text_of(payload) or "")
     except ElementTree.ParseError:
         return None
     entries = [
@@ -48,8 +51,8 @@ def _texts_of(payload: bytes | str | None) -> tuple | None:
     return root.get(_DATE_ATTRIBUTE), entries
 
 
-def _texts_of_batch(payloads: pa.Array) -> pa.Array:
-    return pa.array([_texts_of(payload) for payload in payloads.to_pylist()], _DOCUMENT)
+def _parse_batch(payloads: pa.Array) -> pa.Array:
+    return pa.array([_parse(payload) for payload in payloads.to_pylist()], _DOCUMENT)
 
 
 def document_texts(payload: Column) -> Column:
@@ -58,7 +61,7 @@ def document_texts(payload: Column) -> Column:
     This is an Arrow function because `from_xml` stops reading at the root's end tag, and so accepts
     documents with anything glued behind it. It also takes about a third of the time of `from_xml`.
     """
-    return F.arrow_udf(_texts_of_batch, from_arrow_type(_DOCUMENT))(payload)
+    return F.arrow_udf(_parse_batch, from_arrow_type(_DOCUMENT))(payload)
 
 
 def typed_entries(entries: str) -> Column:

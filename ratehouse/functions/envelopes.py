@@ -38,42 +38,39 @@ _USUAL_CONTENT = {
     "nominal": "[1-9][0-9]{0,8}+",
     "value": r"(?!0[0-9])[0-9]{1,13}+\.[0-9]{1,20}+",
     **dict.fromkeys(["lsn", "ts_ms"], "(?!0[0-9])[0-9]{1,18}+"),
-    **dict.fromkeys(["val_id", "num_code", "char_code", "name"], r'[^"\\\x00-\x1f]*+'),
+    **dict.fromkeys(["val_id", "num_code", "char_code", "name"], r'[^",\\\x00-\x1f]*+'),
 }
 _MESSAGE_FIELDS = {"op": "string", "lsn": "bigint", "ts_ms": "bigint", **RATE_COLUMNS}
 
 
-def message_fields(text: str) -> Column:
-    """A generator of one row per message: `op`, `lsn`, `ts_ms`, the rate columns and `reason`.
-
-    The reason is the first thing that makes the message invalid, and null if nothing does. A delete has only
-    its key among the rate columns. Messages in the usual layout are simply cut at their quotes, which takes
-    less than half the time of the JSON parser that reads all others; both give the same fields.
-    """
-    return F.expr(f"inline(array(if({has_usual_layout(text)}, {cut_fields(text)}, {parsed_fields(text)})))")
-
-
 def has_usual_layout(text: str) -> str:
-    """SQL for whether a message is a valid row in exactly the usual layout, without escapes or extra fields."""
+    """SQL for whether a message is a valid row in exactly the usual layout, with no escape or comma in a text."""
     pattern = re.sub(r"<(\w+)>", lambda blank: _USUAL_CONTENT[blank[1]], re.escape(_USUAL_LAYOUT))
     return rf"{text} RLIKE r'^{pattern}\z'"
 
 
-def cut_fields(text: str) -> str:
-    """SQL for the fields of a message that has the usual layout."""
+def pieces_of(text: str) -> str:
+    """SQL for a message in the usual layout, cut at its commas."""
+    return f"split({text}, ',')"
+
+
+def cut_fields(pieces: str) -> dict[str, str]:
+    """SQL for `op`, `lsn`, `ts_ms` and each rate column, taken from the pieces of a message."""
     found = {}
-    for place, piece in enumerate(_USUAL_LAYOUT.split('"')):
-        if blank := re.fullmatch(r"(.*)<(\w+)>(.*)", piece):
-            lead, name, tail = blank.groups()
-            inner = f"substring(pieces[{place}], {len(lead) + 1}, length(pieces[{place}]) - {len(lead + tail)})"
-            found[name] = inner if lead or tail else f"pieces[{place}]"
+    for place, layout in enumerate(_USUAL_LAYOUT.split(",")):
+        if blank := re.fullmatch(r"(.*)<(\w+)>(.*)", layout):
+            (lead, name, tail), piece = blank.groups(), f"binary({pieces}[{place}])"
+            found[name] = f"string(substring({piece}, {len(lead) + 1}, length({piece}) - {len(lead + tail)}))"
     found["rate_date"] = f"date_from_unix_date(int({found['rate_date']}))"
-    fields = {name: f"cast({found[name]} AS {sql_type})" for name, sql_type in _MESSAGE_FIELDS.items()}
-    return let("pieces", f"""split({text}, '"')""", named_struct({**fields, "reason": "string(NULL)"}))
+    return {name: f"cast({found[name]} AS {sql_type})" for name, sql_type in _MESSAGE_FIELDS.items()}
 
 
 def parsed_fields(text: str) -> str:
-    """SQL for the fields of any message, read against the declared schema."""
+    """SQL for a struct of `op`, `lsn`, `ts_ms`, the rate columns and `reason`, read against the declared schema.
+
+    The reason is the first thing that makes the message invalid, and null if nothing does. A delete has only
+    its key among the rate columns.
+    """
     has_image = f"if(typed.op = 'd', {all_present(RATE_KEY, 'typed.')}, {all_present(RATE_COLUMNS, 'typed.')})"
     key_sent, row_sent = _has_fields(text, "before", RATE_KEY), _has_fields(text, "after", RATE_COLUMNS)
     reason = f"""

@@ -9,6 +9,7 @@ from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import summarise
 
 MERGE_ACTION = "merge_action"
+ACTIONS = ("inserted", "updated", "kept")
 
 
 def _winner(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import summarise
-from ratehouse.session import checkpoint_counted
+from ratehouse.session import checkpoint_counted, task_count
 
 MIN_SEGMENT_ROWS = 10_000
 _SEGMENTS_PER_TASK = 4
@@ -31,42 +31,43 @@ class Look:
     segments' `summary` of it among a key's segments, giving {outside}. `combined` puts the two together.
     """
 
-    value: str
     function: str
-    frame: str
+    value: str
     summary: str
-    combined: str
+    frame: str = ""
+    combined: str = "nvl({inside}, {outside})"
 
 
 def previous(*columns: str) -> Look:
     """A struct of these columns from the row before; null on the first row."""
-    return Look(struct_of(columns), "lag", "", "max_by({value}, {order})", "nvl({inside}, {outside})")
+    return Look("lag", struct_of(columns), summary="max_by({value}, {order})")
 
 
 def following(*columns: str) -> Look:
     """A struct of these columns from the row after; null on the last row."""
-    return Look(struct_of(columns), "lead", "", "min_by({value}, {order})", "nvl({inside}, {outside})")
+    return Look("lead", struct_of(columns), summary="min_by({value}, {order})")
 
 
 def greatest_before(value: str) -> Look:
     """The greatest value among all earlier rows; null on the first row."""
-    return Look(value, "max", _EARLIER_ROWS, "max({value})", "greatest({inside}, {outside})")
+    return Look("max", value, summary="max({value})", frame=_EARLIER_ROWS, combined="greatest({inside}, {outside})")
 
 
 def running_count(condition: str = "true") -> Look:
     """How many rows up to and including this one meet the condition."""
-    counted = f"if({condition}, 1L, 0L)"
-    return Look(counted, "sum", _EARLIER_ROWS, "sum({value})", counted + " + nvl({inside}, 0) + nvl({outside}, 0)")
+    own = f"if({condition}, 1L, 0L)"
+    total = own + " + nvl({inside}, 0) + nvl({outside}, 0)"
+    return Look("sum", own, summary="sum({value})", frame=_EARLIER_ROWS, combined=total)
 
 
 def series_length() -> Look:
     """The number of rows in the whole series."""
-    return Look("1L", "sum", _ALL_ROWS, "sum({value})", "nvl({outside}, {inside})")
+    return Look("sum", "1L", summary="sum({value})", frame=_ALL_ROWS, combined="nvl({outside}, {inside})")
 
 
 def series_max(value: str) -> Look:
     """The greatest value in the whole series."""
-    return Look(value, "max", _ALL_ROWS, "max({value})", "nvl({outside}, {inside})")
+    return Look("max", value, summary="max({value})", frame=_ALL_ROWS, combined="nvl({outside}, {inside})")
 
 
 @dataclass(frozen=True)
@@ -127,9 +128,7 @@ def _windowed(look: Look, value: str, group: Sequence[str], order: Sequence[str]
 
 def _segment_of(rows: DataFrame, point: str, total: int) -> Column | None:
     """A number that grows along each long series and is null for short ones; None if no series is long."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    segment_rows = max(total // (tasks * _SEGMENTS_PER_TASK), MIN_SEGMENT_ROWS)
+    segment_rows = max(total // (task_count(rows.sparkSession) * _SEGMENTS_PER_TASK), MIN_SEGMENT_ROWS)
     if total < 2 * segment_rows:
         return None
 

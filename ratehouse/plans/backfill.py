@@ -33,7 +33,7 @@ def fetch_missing_days(
     return written
 
 
-def _allowed_tries(fetches: DataFrame, open_days: DataFrame, retries: int) -> DataFrame:
+def _allowed_tries(fetches: DataFrame, payloads: DataFrame, retries: int) -> DataFrame:
     """The first fetches of each open day, with their `try_no`. They are chosen before any payload is moved."""
     try_no = f"row_number() OVER (PARTITION BY {', '.join(BOARD_DAY)} ORDER BY {', '.join(FETCH_ORDER)})"
     chosen = (
@@ -41,7 +41,7 @@ def _allowed_tries(fetches: DataFrame, open_days: DataFrame, retries: int) -> Da
         .distinct()
         .selectExpr("*", f"{try_no} AS try_no")
         .where(f"try_no <= {1 + retries}")
-        .join(open_days, list(BOARD_DAY))
+        .join(payloads, list(BOARD_DAY), "left_anti")
     )
     return chosen.join(spread(fetches.select("fetch_id", "http_status", "payload")), "fetch_id")
 
@@ -71,8 +71,9 @@ def catch_up(
     A day's fetches are tried in the order in which they were made, until one is sound or the retries are
     used up. A day is 'loaded', 'failed' or, without any fetch, 'missing'; no day holds up another.
     """
-    open_days = checkpoint(days_without_payload(warehouse[RAW_PAYLOADS].read(), first_day, last_day, fetches))
-    allowed = _allowed_tries(requested_between(fetches, first_day, last_day), open_days, retries)
+    payloads = warehouse[RAW_PAYLOADS].read()
+    open_days = days_without_payload(payloads, first_day, last_day, fetches)
+    allowed = _allowed_tries(requested_between(fetches, first_day, last_day), payloads, retries)
     tries = scratch_table(inspect_fetches(allowed), "tries")
     outcomes = checkpoint(_outcomes(open_days, tries))
     loaded = tries.join(outcomes, "fetch_id", "left_semi")

@@ -11,7 +11,7 @@ from ratehouse.operators.frames import spread
 from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, running_count
 from ratehouse.schemas import DERIVED_CHANGES, PUBLISHED_CHANGES, RATE_ATTRIBUTES, RATE_KEY, RAW_RATES
-from ratehouse.session import checkpoint
+from ratehouse.session import checkpoint, task_count
 from ratehouse.views.changes import valid_messages
 from ratehouse.views.fetches import WRITE_ORDER, rate_writes
 from ratehouse.warehouse import Warehouse
@@ -20,17 +20,23 @@ FEED = "daily_load"
 LOG_PARTITIONS = 3
 # Each publication owns this many lsns, of which a change takes the one numbered `seq`.
 _LSN_BLOCK = 10**12
+# The numbers that `monotonically_increasing_id` reserves for each task.
+_OFFSETS_PER_TASK = 2**33
 
 
 def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime, mark: str) -> None:
-    """Append rows that have `op` and `seq`, in their order, and set the mark in the same step."""
+    """Append rows that have `op` and `seq`, in their order, and set the mark in the same step.
+
+    The next publication starts above every offset that this one could have used, not only those that it did:
+    a stream may have seen the messages of an earlier try that stopped before its commit.
+    """
     log, run_ms = warehouse[PUBLISHED_CHANGES], epoch_millis(run_time)
-    log_end, publications = log.marks.get("log_offset", 0), log.marks.get("publications", 0)
+    first_lsn, first_offset = log.marks.get("next_lsn", 0), log.marks.get("next_offset", 0)
     numbered = changes.selectExpr(
         "*",
-        f"{publications * _LSN_BLOCK}L + seq AS lsn",
+        f"{first_lsn}L + seq AS lsn",
         f"{run_ms}L AS ts_ms",
-        f"{log_end}L + 1 + monotonically_increasing_id() AS log_offset",
+        f"{first_offset}L + monotonically_increasing_id() AS log_offset",
         f"pmod(hash({', '.join(RATE_KEY)}), {LOG_PARTITIONS}) AS log_partition",
         f"'{FEED}' AS feed",
     )
@@ -41,14 +47,15 @@ def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime, mark:
             "record_value": message_value(F.lit(None), row_image()),
         }
     )
-    log.append(messages, marks={mark: run_ms, "publications": publications + 1}, track=["log_offset"])
+    next_offset = first_offset + task_count(warehouse.spark) * _OFFSETS_PER_TASK
+    log.append(messages, {mark: run_ms, "next_lsn": first_lsn + _LSN_BLOCK, "next_offset": next_offset})
 
 
 def publish_snapshot(warehouse: Warehouse, run_time: datetime) -> None:
     """Open the feed with one 'r' message per stored rate, unless that has been done."""
     if "snapshot_run" not in warehouse[PUBLISHED_CHANGES].marks:
-        snapshot = spread(warehouse[RAW_RATES].read()).selectExpr("*", "'r' AS op", "0L AS seq")
-        _publish(warehouse, snapshot, run_time, "snapshot_run")
+        rates = spread(warehouse[RAW_RATES].read()).coalesce(task_count(warehouse.spark))
+        _publish(warehouse, rates.selectExpr("*", "'r' AS op", "0L AS seq"), run_time, "snapshot_run")
 
 
 def publish_writes(warehouse: Warehouse, inspected: DataFrame, run_time: datetime) -> None:

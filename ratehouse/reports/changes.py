@@ -7,6 +7,7 @@ shuffles or walks such a rate in segments.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_key, epoch_millis, instant, utc_day
 from ratehouse.functions.envelopes import (
@@ -65,7 +66,8 @@ def schema_drift(log: DataFrame) -> DataFrame:
         f"try_variant_get(message, '$.source.schema', 'string') = '{SOURCE_SCHEMA}' AND "
         f"try_variant_get(message, '$.source.table', 'string') = '{SOURCE_TABLE}'"
     )
-    images = in_scope.selectExpr("*", "try_variant_get(message, '$.after', 'map<string,variant>') AS image")
+    image = F.try_variant_get("message", "$.after", "map<string,variant>")
+    images = evaluate_once(in_scope, "image", image).where("image IS NOT NULL")
     return summarise(
         images.selectExpr(*LOG_ORDER, "arrived_at", f"inline({problems})").distinct(),
         ["field_name", "problem"],

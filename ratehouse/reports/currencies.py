@@ -56,9 +56,11 @@ def outdated_attributes(rates: DataFrame, dimension: DataFrame, today: date) ->
 
 def spelling_variants(rates: DataFrame) -> DataFrame:
     """Codes that differ from another only in case, padding or look-alike letters, with the commonest spelling."""
-    codes = summarise(
+    spellings = summarise(
         rates, ["char_code"], "count(*) AS row_count", "min(rate_date) AS first_date", "max(rate_date) AS last_date"
-    ).selectExpr("*", f"translate(upper(trim(char_code)), '{_CYRILLIC}', '{_LATIN}') AS normal_code")
+    )
+    normal = f"translate(upper(trim(char_code)), '{_CYRILLIC}', '{_LATIN}')"
+    codes = checkpoint(spellings.selectExpr("*", f"{normal} AS normal_code"))
     groups = summarise(
         codes,
         ["normal_code"],

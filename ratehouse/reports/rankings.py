@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import change_pct, exact_mean
-from ratehouse.operators.frames import summarise
+from ratehouse.operators.frames import evaluate_once, summarise
 from ratehouse.operators.ranking import all_ranks, top_ranks
 from ratehouse.schemas import RATE, RATE_KEY
 from ratehouse.views.star import MONTH_AND_CODE, TOP_PLACES, Star, dearest_per_month, monthly_means
@@ -82,7 +82,7 @@ def mart_drift(star: Star, mart: DataFrame, frozen_before: date) -> DataFrame:
 
 def top_movers(star: Star, places: int = TOP_PLACES) -> DataFrame:
     """Each day's strongest rises and strongest falls, ranked by their change at four places."""
-    moves = star.steps().withColumn("change_pct", change_pct()).where("change_pct <> 0")
+    moves = evaluate_once(star.steps(), "change_pct", change_pct()).where("change_pct <> 0")
     sized = moves.selectExpr("*", "if(change_pct > 0, 'up', 'down') AS direction", "abs(change_pct) AS size")
     return top_ranks(sized, ["rate_date", "direction"], "size", places, "move_rank").select(
         *RATE_KEY, "direction", "change_pct", "move_rank"

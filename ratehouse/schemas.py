@@ -195,6 +195,7 @@ STREAMED_RATES = TableSpec(
 RATE_REPLICA = TableSpec(
     "rate_replica", {**RATE_COLUMNS, "lsn": "bigint", **LOG_POSITION}, key=RATE_KEY, month=_RATE_MONTH
 )
+LIVE_MIRROR = TableSpec("live_mirror", {**RATE_REPLICA.columns, "op": "string"}, key=RATE_KEY, month=_RATE_MONTH)
 _CHANGE_COLUMNS = {"op": "string", "lsn": "bigint", "changed_at": "timestamp", **RATE_COLUMNS}
 CLEAN_CHANGES = TableSpec("clean_changes", _CHANGE_COLUMNS, key=tuple(_CHANGE_COLUMNS), month=_RATE_MONTH)
 

@@ -11,9 +11,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.session import task_count
 from ratehouse.sources.files import Folder
 
 _BOARDS_PER_FOLDER = 1000
+# Spark counts every file as 4 MB when it plans splits, which for documents of a few kB makes tiny tasks.
+_SPLITS_PER_TASK = 100
 _FILE_NAME = r"([0-9-]+)_board(-?[0-9]+)_fetch(-?[0-9]+)_at(-?[0-9]+)_status([0-9]+)\.xml$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -51,6 +54,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     if Folder(spark, folder).has("."):
         reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
         files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.xml").load(folder)
+        files = files.coalesce(max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, task_count(spark)))
     else:
         files = spark.createDataFrame([], _FILE_SCHEMA)
     day, board, fetch, micros, status = (f"regexp_extract(path, r'{_FILE_NAME}', {group})" for group in range(1, 6))

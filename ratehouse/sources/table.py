@@ -124,9 +124,9 @@ class Table:
         """Drop these months, also those for which there are no new rows, and add the rows."""
         return self._write(self._with_seed(rows, without=months), self._folders(without=months))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, track: Sequence[str] = ()) -> Written:
-        """Add rows. The greatest value ever appended in each `track` column is kept as a mark of that name."""
-        return self._write(self._with_seed(rows), self._folders(), marks, track)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
+        """Add rows."""
+        return self._write(self._with_seed(rows), self._folders(), marks)
 
     def upsert(
         self, rows: DataFrame, newer_by: Sequence[str] = (), on_match: Mapping[str, str] | None = None
@@ -194,26 +194,25 @@ class Table:
     def _months_of(self, rows: DataFrame) -> tuple[int, ...]:
         return tuple(sorted(month for (month,) in rows.selectExpr(self.spec.month).distinct().collect()))
 
-    def _write(
-        self, rows: DataFrame, kept: dict[str, list[str]], marks: Marks | None = None, track: Sequence[str] = ()
-    ) -> Written:
-        base, folder = self._commit, f"data/{uuid.uuid4().hex}"
-        figures = self._save(rows, folder, track)
+    def _write(self, rows: DataFrame, kept: dict[str, list[str]], marks: Marks | None = None) -> Written:
+        """Save rows in a new folder, then commit that folder together with the `kept` ones."""
+        base, folder = self._latest(), f"data/{uuid.uuid4().hex}"
+        counts = self._save(rows, folder)
         if self.spec.month:
             names = [name for name in self._folder.names_in(folder) if name.startswith(f"{MONTH_KEY}=")]
             added = {name.removeprefix(f"{MONTH_KEY}="): f"{folder}/{name}" for name in names}
         else:
-            added = {_UNPARTITIONED: folder} if figures["total"] else {}
+            added = {_UNPARTITIONED: folder} if any(counts.values()) else {}
 
         folders = kept | {month: [*kept.get(month, []), path] for month, path in added.items()}
-        highest = {name: max(figures[name] or 0, base.marks.get(name, 0)) for name in track}
-        commit = _Commit(base.number + 1, base.schema, folders, {**base.marks, **highest, **(marks or {})})
+        commit = _Commit(base.number + 1, base.schema, folders, {**base.marks, **(marks or {})})
         self._folder.create_json(_commit_file(commit.number), asdict(commit))
         self._commit = commit
         months = tuple(sorted(map(int, added))) if self.spec.month else ()
-        return Written(figures["inserted"], figures["updated"], months)
+        return Written(counts["inserted"], counts["updated"], months)
 
-    def _save(self, rows: DataFrame, folder: str, track: Sequence[str]) -> dict[str, int]:
+    def _save(self, rows: DataFrame, folder: str) -> dict[str, int]:
+        """Write rows in the table's layout, and count them by their merge action."""
         spec, partitions = self.spec, [MONTH_KEY] if self.spec.month else []
         if spec.month:
             rows = rows.withColumn(MONTH_KEY, F.expr(spec.month))
@@ -224,12 +223,8 @@ class Table:
             rows = rows.hint("rebalance", MONTH_KEY)
         # Counting in the stage that writes keeps the figures exact when earlier stages are recomputed.
         counted = Observation()
-        figures = [
-            "count(*) AS total",
-            *(f"count_if({merge.MERGE_ACTION} = '{action}') AS {action}" for action in ("inserted", "updated")),
-            *(f"max({name}) AS {name}" for name in track),
-        ]
-        rows = rows.observe(counted, *map(F.expr, figures)).drop(merge.MERGE_ACTION)
+        counts = (F.expr(f"count_if({merge.MERGE_ACTION} = '{action}') AS {action}") for action in merge.ACTIONS)
+        rows = rows.observe(counted, *counts).drop(merge.MERGE_ACTION)
         if spec.cluster_by:
             rows = rows.sortWithinPartitions(*partitions, *spec.cluster_by, *spec.key)
         rows.write.partitionBy(partitions).parquet(f"{self._folder.path}/{folder}")

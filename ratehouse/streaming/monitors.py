@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratehouse import schemas
 from ratehouse.functions.dates import HOUR_MS, epoch_hour
 from ratehouse.operators.frames import spread, summarise
+from ratehouse.session import checkpoint
 from ratehouse.sources.table import Table
 from ratehouse.streaming.runner import StreamOptions, start_stream
 from ratehouse.views.changes import LAG_MS, VALID, parse_messages
@@ -20,13 +21,16 @@ from ratehouse.warehouse import Warehouse
 LONGEST_SILENCE = timedelta(hours=6)
 
 
-def _remember(seen: Table, messages: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Record the messages not seen before, and return all recorded ones in the hours that `arrivals` span."""
-    same_hours = "true"
-    if not seen.is_empty:
-        first, last = arrivals.selectExpr("min(epoch_hour)", "max(epoch_hour)").first()
-        same_hours = "false" if first is None else f"epoch_hour BETWEEN {first} AND {last}"
-    written = seen.insert_absent(messages.selectExpr(*seen.spec.columns).distinct(), among=same_hours)
+def _remember(seen: Table, batch: DataFrame) -> DataFrame:
+    """Record a batch's new messages, and return all recorded messages of the hours that the batch spans."""
+    messages = batch.withColumn("epoch_hour", epoch_hour("arrived_at")).selectExpr(*seen.spec.columns).distinct()
+    if seen.is_empty:
+        seen.append(messages)
+        return seen.read()
+    messages = checkpoint(messages)
+    first, last = messages.selectExpr("min(epoch_hour)", "max(epoch_hour)").first()
+    same_hours = "false" if first is None else f"epoch_hour BETWEEN {first} AND {last}"
+    written = seen.insert_absent(messages, among=same_hours)
     return seen.read(written.months).where(same_hours)
 
 
@@ -41,7 +45,7 @@ def start_throughput_monitor(
             *batch.columns, f"if({VALID}, op, NULL) AS op", f"if({VALID}, {LAG_MS}, NULL) AS lag_ms"
         )
         hours = summarise(
-            _remember(seen, metered, batch),
+            _remember(seen, metered),
             ["feed", "epoch_hour"],
             "count(*) AS messages",
             "count_if(op IS NULL) AS invalid",
@@ -50,8 +54,7 @@ def start_throughput_monitor(
         )
         throughput.upsert(hours.selectExpr("*", f"timestamp_millis(epoch_hour * {HOUR_MS}) AS window_start"))
 
-    arrivals = log.drop("record_key").withColumn("epoch_hour", epoch_hour("arrived_at"))
-    return start_stream(warehouse, "throughput_monitor", arrivals, apply_batch, options)
+    return start_stream(warehouse, "throughput_monitor", log, apply_batch, options)
 
 
 def _spells(hours: DataFrame, longest_silence: timedelta) -> DataFrame:
@@ -85,8 +88,7 @@ def start_outage_monitor(
 
     def apply_batch(batch: DataFrame) -> None:
         activity = ("min(arrived_at) AS first_at", "max(arrived_at) AS last_at", "count(*) AS messages")
-        hours.upsert(summarise(_remember(seen, batch, batch), ["feed", "epoch_hour"], *activity))
+        hours.upsert(summarise(_remember(seen, batch), ["feed", "epoch_hour"], *activity))
         spells.replace(_spells(hours.read(), longest_silence))
 
-    arrivals = log.drop("record_key", "record_value").withColumn("epoch_hour", epoch_hour("arrived_at"))
-    return start_stream(warehouse, "outage_monitor", arrivals, apply_batch, options)
+    return start_stream(warehouse, "outage_monitor", log.drop("record_key", "record_value"), apply_batch, options)

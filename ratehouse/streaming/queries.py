@@ -38,6 +38,13 @@ def stream_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse[schemas.RATE_REPLICA].read().selectExpr(*schemas.RATE_COLUMNS, "lsn AS last_lsn")
 
 
+def stream_changes_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live mirror of the source table that, unlike staging, applies deletes and resists stale replays."""
+    warehouse = Warehouse.scratch(spark)
+    sinks.start_mirror(warehouse, _log(spark, data_dir)).awaitTermination()
+    return sinks.mirrored_rates(warehouse)
+
+
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean log with each change of all feeds and their retries once."""
     warehouse = Warehouse.scratch(spark)

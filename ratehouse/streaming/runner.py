@@ -5,6 +5,7 @@ effect when repeated; together that makes each input count exactly once. The sta
 rather than a state store, because no input is ever too late and so none of it could expire.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ratehouse.retry import Retry
 from ratehouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -32,8 +35,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint that the warehouse keeps under this name."""
 
-    def apply_with_retries(batch: DataFrame, _batch_id: int) -> None:
+    def apply_with_retries(batch: DataFrame, batch_id: int) -> None:
         options.retry.run(lambda: apply_batch(batch))
+        log.info("Stream %s applied batch %d.", name, batch_id)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = source.writeStream.option("checkpointLocation", warehouse.checkpoint_folder(name))

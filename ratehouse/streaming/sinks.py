@@ -98,6 +98,24 @@ def start_replica(
     return start_stream(warehouse, "replica", log, apply_batch, options)
 
 
+def start_mirror(warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Apply all changes, deletes included, in commit order.
+
+    A deleted rate stays in the table with op 'd', so that an old write replayed later cannot revive it.
+    """
+    mirror = warehouse[schemas.LIVE_MIRROR]
+
+    def apply_batch(batch: DataFrame) -> None:
+        mirror.upsert(latest_changes(valid_messages(spread(batch)), "op", *RATE_ATTRIBUTES), newer_by=COMMIT_ORDER)
+
+    return start_stream(warehouse, "mirror", log, apply_batch, options)
+
+
+def mirrored_rates(warehouse: Warehouse) -> DataFrame:
+    """The rates that exist at the source according to `start_mirror`, each with the lsn that wrote it."""
+    return warehouse[schemas.LIVE_MIRROR].read().where("op <> 'd'").select(*schemas.RATE_MIRROR.columns)
+
+
 def start_clean_log(warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Append each change once, whichever feeds deliver it and however late its copies come."""
     clean = warehouse[schemas.CLEAN_CHANGES]

@@ -7,8 +7,10 @@ messages deliver it. Copies pass through; callers drop them once their rows have
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratehouse.functions.envelopes import message_fields
+from ratehouse.functions.envelopes import cut_fields, has_usual_layout, parsed_fields, pieces_of
+from ratehouse.operators.frames import evaluate_once
 from ratehouse.operators.merge import last_per_key
 from ratehouse.schemas import LOG_POSITION, RATE_KEY
 
@@ -19,8 +21,16 @@ LAG_MS = "try_subtract(unix_millis(arrived_at), ts_ms)"
 
 
 def parse_messages(log: DataFrame) -> DataFrame:
-    """Add `op`, `lsn`, `ts_ms`, the rate columns, and the first `reason` why a message is not valid."""
-    return log.drop("reason").select("*", message_fields("record_value"))
+    """Add `op`, `lsn`, `ts_ms`, the rate columns, and the first `reason` why a message is not valid.
+
+    Messages in the usual layout are simply cut apart, which takes about half the time of the JSON parser that
+    reads all others. Both give the same fields.
+    """
+    log, text = log.drop("reason"), "record_value"
+    rows = evaluate_once(log, "parsed", F.expr(f"if({has_usual_layout(text)}, NULL, {parsed_fields(text)})"))
+    rows = evaluate_once(rows, "pieces", F.expr(f"if(parsed IS NULL, {pieces_of(text)}, NULL)"))
+    fields = (f"if(parsed IS NULL, {cut}, parsed.{name}) AS {name}" for name, cut in cut_fields("pieces").items())
+    return rows.selectExpr(*log.columns, *fields, "parsed.reason")
 
 
 def valid_messages(log: DataFrame) -> DataFrame:

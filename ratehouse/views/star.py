@@ -71,7 +71,8 @@ class Star:
 
 def monthly_means(rates: DataFrame, value: str, scale: int = 4) -> DataFrame:
     """The `rate_count` and unrounded `mean` of a decimal column per `month_start` and code."""
-    return summarise(rates, MONTH_AND_CODE, "count(*) AS rate_count", f"{exact_mean(value, scale)} AS mean")
+    # The count is the mean's own and comes after it, so a reader of the mean alone shares the same shuffle.
+    return summarise(rates, MONTH_AND_CODE, f"{exact_mean(value, scale)} AS mean", f"count({value}) AS rate_count")
 
 
 def dearest_per_month(rates: DataFrame, value: str, places: int = TOP_PLACES) -> DataFrame:

@@ -4,7 +4,6 @@ import pytest
 
 from ratehouse import schemas
 from ratehouse.catalog import named_queries, plain_sql, statement
-from tests.made_up import write_inputs
 from tests.support import assert_same_rows, input_rows, records
 
 QUERIES = named_queries()
@@ -32,11 +31,6 @@ def test_query_that_gives_out_keys(spark, data_dir, duck, name, sql, key, owner,
     assert_same_rows([{**row, key: None} if row[key] > highest else row for row in rows], duck.sql(statement(sql)))
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("empty"), {})
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     fixed_rows = {

@@ -35,6 +35,22 @@ def test_job_starts_from_seeded_tables(spark, awkward_dir, warehouse):
     assert_same_rows(warehouse[schemas.MART_TOP_RATES].read(), expected)
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        *(f"{job} --first-day 2026-01-01 --last-day 2026-01-02" for job in ("ingest", "backfill", "daily")),
+        "fetch --first-day 2026-01-01 --last-day 2026-01-02 --boards 1 --url data:,{date_req}",
+        "merge-facts",
+        "recent-alerts --threshold 0.1",
+        "stream-replica --snapshot-time 2026-01-19 --batch-size 1000",
+        *(f"stream-{name}" for name in ("documents", "mirror", "clean-log", "alerts", "mart", "throughput", "outages")),
+    ],
+)
+def test_every_other_command_writes_its_warehouse(spark, empty_dir, tmp_path, command):
+    main([*command.split(), "--warehouse", str(tmp_path), "--input", empty_dir], spark)
+    assert list(tmp_path.glob("*/_commits/*.json"))
+
+
 def test_seeds_need_an_input_folder(tmp_path):
     with pytest.raises(SystemExit):
         main(["report", "--warehouse", str(tmp_path), "--seed", "fact_rates"])

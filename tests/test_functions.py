@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratehouse import schemas
 from ratehouse.functions import dates, documents, envelopes, rates
+from ratehouse.functions.sql import named_struct
 from ratehouse.plans.mart import window_start
 from ratehouse.reports.documents import document_entries
 from ratehouse.views.changes import parse_messages
@@ -54,8 +55,9 @@ def test_cutting_and_parsing_agree_on_all_that_passes_for_the_usual_layout(spark
     texts = usual + [text[:place] + new + text[place + keep :] for text in usual for place, keep, new in edits]
 
     log = frame(spark, schemas.RATE_CHANGES, [message(n, text) for n, text in enumerate(texts)])
-    ways = (way("record_value") for way in (envelopes.cut_fields, envelopes.parsed_fields))
-    found = log.where(envelopes.has_usual_layout("record_value")).selectExpr("log_offset", *ways).collect()
+    cut = named_struct({**envelopes.cut_fields(envelopes.pieces_of("record_value")), "reason": "NULL"})
+    accepted = log.where(envelopes.has_usual_layout("record_value"))
+    found = accepted.selectExpr("log_offset", cut, envelopes.parsed_fields("record_value")).collect()
     assert {offset for offset, _, _ in found} > set(range(len(usual)))
     assert all(cut == parsed for _, cut, parsed in found)
 

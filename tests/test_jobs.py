@@ -14,12 +14,13 @@ from ratehouse import schemas
 from ratehouse.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
 from ratehouse.plans import alerts, backfill, capture, change_log, daily, facts, ingest, mart
 from ratehouse.sources.inputs import read_input
+from ratehouse.streaming.sinks import start_staging_sink
 from ratehouse.views.changes import parse_messages, valid_messages
 from ratehouse.views.fetches import inspect_fetches
 from ratehouse.views.star import STAR_TABLES
 from ratehouse.warehouse import Warehouse
 from tests.made_up import document, entry, fetch, frame, rate
-from tests.support import Stop, bag, failing_commits, grouped, input_rows, records
+from tests.support import Stop, bag, failing_commits, grouped, input_rows, records, session_settings
 
 RAW_LAYER = (schemas.RAW_PAYLOADS, schemas.RAW_RATES)
 REPORTED = (schemas.MART_TOP_RATES, schemas.RATE_ALERTS)
@@ -242,3 +243,17 @@ def test_second_day_builds_on_the_first(spark, warehouse):
     assert bag(capture.published_messages(warehouse), "op") == {("c",): 3, ("u",): 1}
     assert set(bag(warehouse[schemas.MART_TOP_RATES].read(), "char_code", "avg_rate")) == {("AAA", 55), ("BBB", 7)}
     assert bag(warehouse[schemas.RATE_ALERTS].read(), "prev_value", "new_value") == {(50, 60): 1}
+
+
+def test_messages_of_a_stopped_publication_never_outrank_later_ones(spark, warehouse):
+    def publish(value: str, run_time) -> None:
+        rows = [fetch(n, document(entry(f"C{n}", value))) for n in range(200)]
+        capture.publish_writes(warehouse, inspect_fetches(frame(spark, schemas.RATE_DOCUMENTS, rows)), run_time)
+
+    more_tasks = session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with more_tasks, failing_commits(schemas.PUBLISHED_CHANGES, Stop(), after=1), pytest.raises(Stop):
+        publish("1", RUN_TIME)
+    publish("1", RUN_TIME)
+    publish("2", NEXT_RUN)
+    start_staging_sink(warehouse, warehouse[schemas.PUBLISHED_CHANGES].stream()).awaitTermination()
+    assert bag(warehouse[schemas.STAGED_RATES].read(), "value") == {(2,): 200}

@@ -1,5 +1,6 @@
 """The outside systems, stood in for without any server: files for the publisher, embedded Derby for databases."""
 
+import json
 import uuid
 from datetime import date, timedelta
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from urllib.request import urlopen
 import pytest
 
 from ratehouse import schemas
+from ratehouse.cli import main
 from ratehouse.defaults import RUN_TIME
 from ratehouse.plans.backfill import catch_up, fetch_missing_days
 from ratehouse.plans.facts import load_star
@@ -110,6 +112,16 @@ def test_replication_equals_the_file_load_despite_failed_batches(spark, awkward_
         assert all(bag(target.read_by_key(spec)) == bag(files[spec].read()) for spec in STAR_TABLES)
 
 
+def test_replication_from_the_command_line(spark, awkward_dir, empty_dir, tmp_path):
+    source = embedded_database(spark, awkward_dir, schemas.ODS_RATES)
+    target = embedded_database(spark, empty_dir, *STAR_TABLES)
+    for name, database in (("source", source), ("target", target)):
+        (tmp_path / name).write_text(json.dumps({"url": database.url}))
+    main(["replicate", "--source", str(tmp_path / "source"), "--target", str(tmp_path / "target")], spark)
+    codes = bag(read_input(spark, awkward_dir, schemas.ODS_RATES), "char_code")
+    assert bag(target.read_by_key(schemas.DIM_CURRENCY), "char_code").keys() == codes.keys()
+
+
 def test_cluster_must_name_its_shared_folder():
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -81,6 +81,12 @@ def test_replica_loads_its_snapshot_once(spark, awkward_dir, warehouse, inbox):
     assert_same_rows(replica, duck_over(awkward_dir).sql(statement("stream_snapshot_then_changes")))
 
 
+def test_mirror_applies_deletes_in_any_order(awkward_dir, warehouse, inbox):
+    inbox.run_with_a_stop(input_rows(awkward_dir, schemas.RATE_CHANGES), schemas.LIVE_MIRROR, sinks.start_mirror)
+    expected = duck_over(awkward_dir).sql(statement("stream_changes_with_deletes"))
+    assert_same_rows(sinks.mirrored_rates(warehouse), expected)
+
+
 def test_document_stream_equals_the_batch_load(spark, awkward_dir, warehouse):
     fetches = input_rows(awkward_dir, schemas.RATE_DOCUMENTS)
     inbox = Inbox(warehouse, schemas.RATE_DOCUMENTS)

@@ -85,9 +85,9 @@ def test_compaction_keeps_rows_in_fewer_folders(spark, warehouse, spec):
 def test_other_sessions_see_rows_and_marks(spark, warehouse):
     opened_before = Warehouse(spark, warehouse.root)[SPEC]
     warehouse[SPEC].append(frame(spark, SPEC, STORED[:1]), {"step": 1})
-    warehouse[SPEC].append(frame(spark, SPEC, [rate(JULY, "C", 9, nominal=10)]), track=["nominal"])
+    warehouse[SPEC].append(frame(spark, SPEC, [rate(JULY, "C", 9)]), {"done": True})
     for reader in (opened_before, Warehouse(spark, warehouse.root)[SPEC]):
-        assert values(reader) == [1, 9] and reader.marks == {"step": 1, "nominal": 10}
+        assert values(reader) == [1, 9] and reader.marks == {"step": 1, "done": True}
 
 
 def test_schema_is_strict(spark, warehouse):
