@@ -18,6 +18,7 @@ from ratehouse.session import checkpoint_counted, task_count
 
 MIN_SEGMENT_ROWS = 10_000
 _SEGMENTS_PER_TASK = 4
+_MAX_SEGMENTS = 10_000
 _SAMPLES_PER_SEGMENT = 20
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -101,7 +102,7 @@ class Series:
         """Add one column per look."""
         rows, group = self.rows, [*self.key, "segment"] if self.is_split else self.key
         if self.is_split:
-            # One row per segment: their number follows the cluster's task count, not the size of the data.
+            # One row per segment, and larger data make segments longer, not more numerous.
             rows = rows.join(F.broadcast(self._across_segments(looks)), group, "left")
 
         def column(name: str, look: Look) -> str:
@@ -128,7 +129,8 @@ def _windowed(look: Look, value: str, group: Sequence[str], order: Sequence[str]
 
 def _segment_of(rows: DataFrame, point: str, total: int) -> Column | None:
     """A number that grows along each long series and is null for short ones; None if no series is long."""
-    segment_rows = max(total // (task_count(rows.sparkSession) * _SEGMENTS_PER_TASK), MIN_SEGMENT_ROWS)
+    segments = min(task_count(rows.sparkSession) * _SEGMENTS_PER_TASK, _MAX_SEGMENTS)
+    segment_rows = max(total // segments, MIN_SEGMENT_ROWS)
     if total < 2 * segment_rows:
         return None
 
@@ -141,13 +143,18 @@ def _segment_of(rows: DataFrame, point: str, total: int) -> Column | None:
         return None
 
     cut_points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(points.schema["point"].dataType))
-    halvings = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda seen, step: F.when(F.get(cut_points, seen + step - 1) <= F.expr(point), seen + step).otherwise(seen),
-    )
-    return F.when(F.expr(f"{point}.series IN ({', '.join(f'{series}L' for series in long_series)})"), cuts_passed)
+    is_long = F.expr(f"{point}.series IN ({', '.join(f'{series}L' for series in long_series)})")
+    return F.when(is_long, _count_up_to(F.expr(point), cut_points, len(cuts)))
+
+
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most `value`, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def runs(series: Series, state: Sequence[str], ahead: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from ratehouse.operators.frames import spread
 from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, running_count
 from ratehouse.schemas import DERIVED_CHANGES, PUBLISHED_CHANGES, RATE_ATTRIBUTES, RATE_KEY, RAW_RATES
-from ratehouse.session import checkpoint, task_count
+from ratehouse.session import checkpoint, side_by_side, task_count
 from ratehouse.views.changes import valid_messages
 from ratehouse.views.fetches import WRITE_ORDER, rate_writes
 from ratehouse.warehouse import Warehouse
@@ -64,10 +64,13 @@ def publish_writes(warehouse: Warehouse, inspected: DataFrame, run_time: datetim
     `seq` numbers a rate's writes in this run from 1. The first write of a rate that is not stored is a create,
     and every other an update. A run that has published already publishes nothing again.
     """
-    publish_snapshot(warehouse, run_time)
     if warehouse[PUBLISHED_CHANGES].marks.get("last_run") == epoch_millis(run_time):
         return
-    writes = Series.unbounded(rate_writes(inspected).distinct(), RATE_KEY, WRITE_ORDER).look(seq=running_count())
+    _, series = side_by_side(
+        lambda: publish_snapshot(warehouse, run_time),
+        lambda: Series.unbounded(rate_writes(inspected).distinct(), RATE_KEY, WRITE_ORDER),
+    )
+    writes = series.look(seq=running_count())
     # Only first writes look for a stored rate, which also keeps a hot rate from crowding the join.
     stored = warehouse[RAW_RATES].read_near(writes.rows).selectExpr(*RATE_KEY, "1L AS seq", "true AS is_stored")
     changes = writes.rows.join(stored, [*RATE_KEY, "seq"], "left").selectExpr(
