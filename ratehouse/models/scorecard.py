@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from ratehouse.operators.frames import summarise
 # For each feature column, the ascending values at which a new band starts. Null has a band of its own.
 Bands = Mapping[str, Sequence[float]]
 
+# How hard the points of rarely seen bands are pulled towards zero.
 _SHRINKAGE = 2.0
 
 
@@ -54,26 +56,31 @@ class Quality:
     area_under_roc: float | None
 
 
-def fit_scorecard(examples: DataFrame, bands: Bands, outcome: str) -> Scorecard:
-    """Fit the points with a light ridge penalty. If only one outcome occurs, there is just a smoothed base rate."""
+def _cells(examples: DataFrame, bands: Bands, outcome: str) -> pa.Table:
+    """Each combination of bands that occurs, with its `examples` and the `positives` among them, in a fixed order."""
     numbers = (f"{_band_of(feature, edges)} AS {feature}" for feature, edges in bands.items())
-    banded = examples.selectExpr(f"double({outcome}) AS label", *numbers)
-    counts = summarise(banded, banded.columns, "count(*) AS weight").toArrow()
-    counts = counts.sort_by([(name, "ascending") for name in banded.columns])
-    weights = counts["weight"].to_numpy()
-    total, positives = weights.sum(), weights @ counts["label"].to_numpy()
+    banded = examples.selectExpr(outcome, *numbers)
+    counts = summarise(banded, list(bands), "count(*) AS examples", f"count_if({outcome}) AS positives")
+    return counts.toArrow().sort_by([(feature, "ascending") for feature in bands])
+
 
+def fit_scorecard(examples: DataFrame, bands: Bands, outcome: str) -> Scorecard:
+    """Fit the points with a light ridge penalty. If only one outcome occurs, there is just a smoothed base rate."""
+    cells = _cells(examples, bands, outcome)
+    positives = sum(cells["positives"].to_pylist())
+    negatives = sum(cells["examples"].to_pylist()) - positives
     sizes = [len(edges) + 2 for edges in bands.values()]
-    if 0 < positives < total:
+    base, weights = math.log((positives + 1) / (negatives + 1)), [0.0] * sum(sizes)
+
+    if positives and negatives:
         one_hot = ", ".join(f"double({name} = {band})" for name, size in zip(bands, sizes) for band in range(size))
-        cells = examples.sparkSession.createDataFrame(counts).coalesce(1)
-        learner = LogisticRegression(weightCol="weight", regParam=_SHRINKAGE / total, standardization=False, tol=1e-4)
-        model = learner.fit(cells.withColumn("features", array_to_vector(F.expr(f"array({one_hot})"))))
-        base, coefficients = model.intercept, model.coefficients.toArray().tolist()
-    else:
-        base, coefficients = math.log((positives + 1) / (total - positives + 1)), [0.0] * sum(sizes)
-    points = {name: coefficients[end - size : end] for name, size, end in zip(bands, sizes, accumulate(sizes))}
-    return Scorecard({name: list(edges) for name, edges in bands.items()}, base, points)
+        columns = {"features": array_to_vector(F.expr(f"array({one_hot})")), "label": F.expr("positives / examples")}
+        penalty = _SHRINKAGE * (1 / positives + 1 / negatives)
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=penalty, tol=1e-3)
+        model = learner.fit(examples.sparkSession.createDataFrame(cells).coalesce(1).withColumns(columns))
+        base, weights = model.intercept, model.coefficients.toArray().tolist()
+    points = {name: weights[end - size : end] for name, size, end in zip(bands, sizes, accumulate(sizes))}
+    return Scorecard(bands, base, points)
 
 
 def assess(scored: DataFrame, outcome: str) -> Quality:

@@ -29,6 +29,7 @@ def refresh_mart(
     fact_months, mart_months = side_by_side(
         lambda: [month for (month,) in days.selectExpr("date_key div 100").distinct().collect()], mart.months
     )
-    in_window = replace(star, dates=days, facts=warehouse[FACT_RATES].read(fact_months))
+    facts = warehouse[FACT_RATES].read(fact_months).where(f"rate_date_key >= {min(fact_months, default=0) * 100}")
+    in_window = replace(star, dates=days, facts=facts)
     fresh = dearest_per_month(in_window.rates(), "rate_value", places).withColumn("refreshed_at", at(run_time))
     return mart.replace_months(fresh, [month for month in mart_months if month >= start.year * 100 + start.month])
