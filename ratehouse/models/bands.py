@@ -8,11 +8,20 @@ from ratehouse.views.returns import MIN_RETURNS, NOISE, log_returns
 
 
 def _described(values: str, passes: str) -> str:
-    """SQL for a sorted array of at least two returns together with its mean and sample deviation."""
+    """SQL for the extremes, size, mean and sample deviation of an array of at least two returns.
+
+    The array itself is left out, because Spark copies a fold's state at every step.
+    """
     mean = "aggregate(kept, 0D, (total, x) -> total + x) / size(kept)"
-    deviation = "sqrt(aggregate(kept, 0D, (total, x) -> total + (x - mean) * (x - mean)) / (size(kept) - 1))"
-    state = named_struct({"kept": "kept", "mean": "mean", "deviation": deviation, "passes": passes})
-    return let("kept", values, let("mean", mean, state))
+    figures = {
+        "lowest": "array_min(kept)",
+        "highest": "array_max(kept)",
+        "kept_count": "bigint(size(kept))",
+        "mean": "mean",
+        "deviation": "sqrt(aggregate(kept, 0D, (total, x) -> total + (x - mean) * (x - mean)) / (size(kept) - 1))",
+        "passes": passes,
+    }
+    return let("kept", values, let("mean", mean, named_struct(figures)))
 
 
 def clipped_bands(rates: DataFrame, deviations: float = 3.0, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -26,8 +35,9 @@ def clipped_bands(rates: DataFrame, deviations: float = 3.0, min_returns: int =
     def is_inside(value: str) -> str:
         return f"abs({value} - state.mean) <= {deviations}D * state.deviation + {NOISE}"
 
-    settled = f"{is_inside('state.kept[0]')} AND {is_inside('element_at(state.kept, -1)')}"
-    clipped = _described(f"filter(state.kept, x -> {is_inside('x')})", "state.passes + 1")
+    settled = f"{is_inside('state.lowest')} AND {is_inside('state.highest')}"
+    survivors = f"filter(returns, x -> x >= state.lowest AND x <= state.highest AND {is_inside('x')})"
+    clipped = _described(survivors, "state.passes + 1")
     # Every pass but the last discards something, so there cannot be more passes than returns.
     band = f"aggregate(returns, {_described('returns', '0')}, (state, unused) -> if({settled}, state, {clipped}))"
     codes = summarise(log_returns(rates), ["char_code"], "sort_array(collect_list(log_return)) AS returns")
@@ -37,7 +47,7 @@ def clipped_bands(rates: DataFrame, deviations: float = 3.0, min_returns: int =
         .selectExpr(
             "char_code",
             "return_count",
-            "bigint(size(kept)) AS kept_count",
+            "kept_count",
             "passes AS rounds",
             f"mean - {deviations}D * deviation AS lower_bound",
             f"mean + {deviations}D * deviation AS upper_bound",

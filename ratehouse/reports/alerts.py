@@ -1,10 +1,13 @@
 """Other ways to flag sharp moves, and tools for judging the alerts that the warehouse raises."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ratehouse.functions.rates import JUMP_THRESHOLD, change_pct, fell_by, rose_by
 from ratehouse.functions.sql import decimal_literal
@@ -16,6 +19,18 @@ from ratehouse.views.star import MONTH_AND_CODE, Star
 
 SWEEP_THRESHOLDS = tuple(map(Decimal, ("0.01", "0.02", "0.03", "0.05", "0.10", "0.20")))
 
+# Ticks are ten-thousandths: whole numbers in which values compare exactly.
+_DRIFT = pa.struct(
+    {
+        "char_code": pa.string(),
+        "rate_date": pa.date32(),
+        "alert_no": pa.int32(),
+        "anchor_date": pa.date32(),
+        "anchor_ticks": pa.int64(),
+        "ticks": pa.int64(),
+    }
+)
+
 
 def rises_and_falls(star: Star, threshold: Decimal = JUMP_THRESHOLD) -> DataFrame:
     """Every move of at least `threshold` in either direction since a currency's previous recorded rate."""
@@ -94,36 +109,40 @@ def threshold_sweep(star: Star, thresholds: Sequence[Decimal] = SWEEP_THRESHOLDS
     )
 
 
+def _walk_anchors(threshold: Decimal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The drifts among rows of (code, day, nominal, ticks) that come sorted by code and day."""
+    numerator, denominator = Decimal(str(threshold)).as_integer_ratio()
+    anchor_code = anchor_day = anchor_nominal = anchor_ticks = alert_no = None
+    for batch in batches:
+        drifts, columns = [], (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        for code, day, nominal, ticks in zip(*columns):
+            if code != anchor_code:
+                alert_no = 0
+            elif nominal == anchor_nominal:
+                if abs(ticks - anchor_ticks) * denominator < anchor_ticks * numerator:
+                    continue
+                alert_no += 1
+                drifts.append((code, day, alert_no, anchor_day, anchor_ticks, ticks))
+            anchor_code, anchor_day, anchor_nominal, anchor_ticks = code, day, nominal, ticks
+        yield pa.RecordBatch.from_struct_array(pa.array(drifts, _DRIFT))
+
+
 def drift_alerts(rates: DataFrame, threshold: Decimal = JUMP_THRESHOLD) -> DataFrame:
     """Alerts for rates that have drifted by `threshold` from their anchor, which each alert then replaces.
 
-    A code's first rate and each change of nominal set the anchor without an alert. Every anchor depends on
-    the one before, so a code's rates, at most one per day, are folded in order.
+    A code's first rate and each change of nominal set the anchor without an alert. Every anchor depends on the
+    one before, which no window function can express, so tasks walk their sorted rows holding only the anchor.
     """
-    alert = f"struct<rate_date: date, anchor_date: date, anchor_value: {RATE}, value: {RATE}>"
-    walk = f"""
-        aggregate(
-            series,
-            struct(series[0] AS anchor, cast(array() AS array<{alert}>) AS alerts),
-            (state, rate) -> CASE
-                WHEN rate.nominal <> state.anchor.nominal THEN struct(rate AS anchor, state.alerts AS alerts)
-                WHEN abs(rate.value - state.anchor.value) >= {decimal_literal(threshold)} * state.anchor.value
-                THEN struct(rate AS anchor, array_append(state.alerts, struct(
-                    rate.rate_date AS rate_date,
-                    state.anchor.rate_date AS anchor_date,
-                    state.anchor.value AS anchor_value,
-                    rate.value AS value)) AS alerts)
-                ELSE state
-            END,
-            state -> state.alerts)"""
-    in_order = "sort_array(collect_list(struct(rate_date, value, nominal))) AS series"
-    series = summarise(unit_rates(rates), ["char_code"], in_order)
-    return series.selectExpr("char_code", f"posexplode({walk}) AS (place, alert)").selectExpr(
+    rows = unit_rates(rates).selectExpr(
+        "char_code", "unix_date(rate_date) AS day", "nominal", "bigint(value * 10000) AS ticks"
+    )
+    in_order = rows.repartition("char_code").sortWithinPartitions("char_code", "day")
+    return in_order.mapInArrow(partial(_walk_anchors, threshold), from_arrow_type(_DRIFT)).selectExpr(
         "char_code",
-        "alert.rate_date",
-        "place + 1 AS alert_no",
-        "if(alert.value > alert.anchor_value, 'up', 'down') AS direction",
-        "alert.anchor_date",
-        "alert.anchor_value",
-        "alert.value",
+        "rate_date",
+        "alert_no",
+        "if(ticks > anchor_ticks, 'up', 'down') AS direction",
+        "anchor_date",
+        f"cast(anchor_ticks * 0.0001 AS {RATE}) AS anchor_value",
+        f"cast(ticks * 0.0001 AS {RATE}) AS value",
     )

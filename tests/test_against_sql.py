@@ -4,7 +4,7 @@ import pytest
 
 from ratehouse import schemas
 from ratehouse.catalog import named_queries, plain_sql, statement
-from tests.support import assert_same_rows, input_rows, records
+from tests.support import assert_same_rows, input_rows, records, session_settings
 
 QUERIES = named_queries()
 
@@ -14,6 +14,12 @@ def test_query_returns_what_its_sql_states(spark, data_dir, duck, name):
     assert_same_rows(QUERIES[name](spark, data_dir), duck.sql(statement(name)))
 
 
+def test_drift_anchors_carry_over_between_arrow_batches(spark, data_dir, duck):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = records(QUERIES["cumulative_move_alerts"](spark, data_dir))
+    assert_same_rows(found, duck.sql(statement("cumulative_move_alerts")))
+
+
 @pytest.mark.parametrize(
     "name, sql, key, owner, tables",
     [
