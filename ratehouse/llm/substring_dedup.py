@@ -51,6 +51,11 @@ class CountMinSketch:
         return np.min([counters[self._columns(keys, row)] for row, counters in enumerate(self._counters)], axis=0)
 
 
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of hashes, so sorted hashes come shard by shard."""
+    return ((hashes >> 32) * shards) >> 32
+
+
 def _packed(flags: np.ndarray) -> bytes:
     """Flags as bits, after one byte that says how many bits pad the end."""
     return bytes([-len(flags) % 8]) + np.packbits(flags).tobytes()
@@ -83,8 +88,7 @@ class _Block:
         self._starts = self._words.windows(window)[0]
         first_hashes, second_hashes = (digests[self._words.ids] for digests in self._words.digests())
         first = rolling_hashes(first_hashes, self._starts, window)
-        cells = ((first >> 32) % shards << 32) | (first & 0xFFFFFFFF)
-        cells, self._places = np.unique(cells, return_inverse=True)
+        cells, self._places = np.unique((_shard_of(first, shards) << 32) | (first & 0xFFFFFFFF), return_inverse=True)
         self._keys, self._key_shards = cells.astype(np.uint32), cells >> 32
         self._asked = np.unique_counts(self._key_shards).values
         self._answers = [[]] * len(self._asked) if replies is None else replies.sort_by("shard")["answers"].to_pylist()
@@ -95,7 +99,7 @@ class _Block:
             self._starts = self._starts[suspect]
             second = rolling_hashes(second_hashes, self._starts, window)
             self._keys, self._places = _distinct_rows(np.column_stack([first[suspect], second]))
-            self._key_shards = (self._keys[:, 0] >> 32) % shards
+            self._key_shards = _shard_of(self._keys[:, 0], shards)
         if len(verdicts) == 2:
             self._starts = self._starts[verdicts[1][self._places]]
 
