@@ -101,7 +101,7 @@ def _excerpt(min_match: int, bloom: Broadcast | None, batches: Iterator[pa.Recor
                 "key": batch["key"][chunk],
                 "seeds": as_lists(seeds.view(np.int64), bounds_of(counts)),
                 "words": as_lists(hashes[places].view(np.int64), bounds),
-                "places": as_lists(places, bounds),
+                "places": as_lists(places - np.repeat(words.bounds[:-1], np.diff(bounds)), bounds),
             }
             yield pa.record_batch(excerpts).filter(counts > 0)
 
