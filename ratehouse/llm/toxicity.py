@@ -94,7 +94,8 @@ def _suspect_stems(texts: pa.Array, toxic: np.ndarray, min_evidence: float) -> t
 def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, min_evidence: float, penalty: float, steps: int) -> ToxicityModel:
     """Minimise the documents' log loss plus a penalty on the weights, which stay at zero or above.
 
-    The penalty is divided by a stem's length, so that of two stems that explain the same, the narrower one wins.
+    The penalty is divided by a stem's length, so that of two stems that explain the same, the longer one wins.
+    A word's end counts against it, which leaves room for endings that the sample does not show.
     """
     lexicon, toxic_shares = _suspect_stems(texts, toxic, min_evidence)
     holders, entries, sentence_counts = [], [], []
@@ -110,7 +111,8 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, min_evidence: float, penalt
     unmarked, documents = sentence_counts - np.diff(bounds), owners(np.diff(bounds))
 
     weights, bias = _START_WEIGHT * toxic_shares**3, np.array([_START_BIAS])
-    optimiser, penalties = Adam([weights, bias]), penalty / pc.utf8_length(lexicon).to_numpy()
+    optimiser = Adam([weights, bias])
+    penalties = penalty / np.array([len(stem.strip()) - stem.endswith(" ") / 2 for stem in lexicon.to_pylist()])
     for step in range(steps):
         logits = bias + np.bincount(holders, weights[entries], len(marked))
         hazard = sums(np.logaddexp(0, logits), bounds) + unmarked * np.logaddexp(0, bias)
