@@ -146,7 +146,7 @@ class BlockLabeller:
         return pa.array(["\n".join(block.text for block in page) for page in kept], pa.string())
 
 
-def fit_on_pages(htmls: Sequence[str], layouts: int = 2400, epochs: int = 4) -> BlockLabeller:
+def fit_on_pages(htmls: Sequence[str], layouts: int, epochs: int) -> BlockLabeller:
     """Fit on those of the pages whose markup names their article, and on random layouts of all their words."""
     pages = list(map(leaf_blocks, htmls))
     marked = [(blocks, labels) for blocks in pages if any(labels := labels_from_markup(blocks))]
@@ -154,12 +154,14 @@ def fit_on_pages(htmls: Sequence[str], layouts: int = 2400, epochs: int = 4) ->
     return BlockLabeller.fit([*marked, *random_layouts(words, layouts)], epochs)
 
 
-def train_block_labeller(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 1 << 18) -> BlockLabeller:
+def train_block_labeller(
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 1 << 18, layouts: int = 2400, epochs: int = 4
+) -> BlockLabeller:
     """Fit a labeller, without labels, on a sample of at most `max_pages` pages of at most `max_page_bytes` each."""
     sample = hash_sample(pages.select("page_id"), "page_id", max_pages)
     htmls = pages.select("page_id", text_of("html").alias("html")).join(F.broadcast(sample), "page_id", "left_semi")
     htmls = htmls.where(F.octet_length("html") <= max_page_bytes).groupBy("page_id").agg(F.max("html").alias("html"))
-    return fit_on_pages(htmls.toArrow().sort_by("page_id")["html"].to_pylist())
+    return fit_on_pages(htmls.toArrow().sort_by("page_id")["html"].to_pylist(), layouts, epochs)
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
