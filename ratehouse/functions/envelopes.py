@@ -1,46 +1,45 @@
 """Reading and writing the JSON envelopes of the change log."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import FIRST_EPOCH_DAY, LAST_EPOCH_DAY
-from ratehouse.functions.sql import all_present, let, named_struct
+from ratehouse.functions.sql import named_struct
+from ratehouse.operators.frames import evaluate_once
 from ratehouse.schemas import RATE, RATE_COLUMNS, RATE_KEY
 
-# The captured table as envelopes name it, and its columns in the order in which they list them.
-SOURCE_SCHEMA = "raw"
-SOURCE_TABLE = "daily_rates"
-IMAGE_FIELDS = ("rate_date", "val_id", "num_code", "char_code", "nominal", "name", "value")
 
-# Texts and the value are variants because `from_json` would quietly read 840 as "840" and "1.5" as 1.5.
-ENVELOPE_SCHEMA = """struct<
-    op: string,
-    ts_ms: bigint,
-    source: struct<schema: string, table: string, lsn: bigint>,
-    before: struct<rate_date: int, char_code: variant>,
-    after: struct<rate_date: int, val_id: variant, num_code: variant, char_code: variant,
-                  nominal: int, name: variant, value: variant>>"""
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"""
+class SourceTable(NamedTuple):
+    """A captured table as envelopes name it."""
+
+    schema: str
+    table: str
+
+
+DAILY_RATES = SourceTable("raw", "daily_rates")
+# The rate columns in the order in which envelopes list them.
+IMAGE_FIELDS = ("rate_date", "val_id", "num_code", "char_code", "nominal", "name", "value")
 
 # How captures write nearly every row, and what may stand in each blank for the message to be surely valid.
 _USUAL_LAYOUT = (
     '{"before":null,"after":{"rate_date":<rate_date>,"val_id":"<val_id>","num_code":"<num_code>",'
     '"char_code":"<char_code>","nominal":<nominal>,"name":"<name>","value":<value>},'
-    f'"source":{{"schema":"{SOURCE_SCHEMA}","table":"{SOURCE_TABLE}","lsn":<lsn>}},"op":"<op>","ts_ms":<ts_ms>}}'
+    '"source":{"schema":"<source_schema>","table":"<source_table>","lsn":<lsn>},"op":"<op>","ts_ms":<ts_ms>}'
 )
+_PLAIN_TEXT = r'[^",\\\x00-\x1f]*+'
 _USUAL_CONTENT = {
     "op": "[rcu]",
     "rate_date": "[1-9][0-9]{0,5}+",
     "nominal": "[1-9][0-9]{0,8}+",
     "value": r"(?!0[0-9])[0-9]{1,13}+\.[0-9]{1,20}+",
     **dict.fromkeys(["lsn", "ts_ms"], "(?!0[0-9])[0-9]{1,18}+"),
-    **dict.fromkeys(["val_id", "num_code", "char_code", "name"], r'[^",\\\x00-\x1f]*+'),
+    **dict.fromkeys(["source_schema", "source_table", "val_id", "num_code", "char_code", "name"], _PLAIN_TEXT),
 }
-_MESSAGE_FIELDS = {"op": "string", "lsn": "bigint", "ts_ms": "bigint", **RATE_COLUMNS}
+_FIELD_TYPES = {"lsn": "bigint", "ts_ms": "bigint", **RATE_COLUMNS}
 
 
 def has_usual_layout(text: str) -> str:
@@ -55,82 +54,60 @@ def pieces_of(text: str) -> str:
 
 
 def cut_fields(pieces: str) -> dict[str, str]:
-    """SQL for `op`, `lsn`, `ts_ms` and each rate column, taken from the pieces of a message."""
+    """SQL for the source, `op`, `lsn`, `ts_ms` and each rate column, taken from the pieces of a message."""
     found = {}
     for place, layout in enumerate(_USUAL_LAYOUT.split(",")):
         if blank := re.fullmatch(r"(.*)<(\w+)>(.*)", layout):
             (lead, name, tail), piece = blank.groups(), f"binary({pieces}[{place}])"
             found[name] = f"string(substring({piece}, {len(lead) + 1}, length({piece}) - {len(lead + tail)}))"
     found["rate_date"] = f"date_from_unix_date(int({found['rate_date']}))"
-    return {name: f"cast({found[name]} AS {sql_type})" for name, sql_type in _MESSAGE_FIELDS.items()}
+    return {name: f"cast({text} AS {_FIELD_TYPES.get(name, 'string')})" for name, text in found.items()}
 
 
-def parsed_fields(text: str) -> str:
-    """SQL for a struct of `op`, `lsn`, `ts_ms`, the rate columns and `reason`, read against the declared schema.
+def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the column `name`: the text read against a struct schema; null unless it is one complete JSON object.
 
-    The reason is the first thing that makes the message invalid, and null if nothing does. A delete has only
-    its key among the rate columns.
+    Of a repeated field name the last counts. Spark offers that only as a setting of the session, so it is set here.
     """
-    has_image = f"if(typed.op = 'd', {all_present(RATE_KEY, 'typed.')}, {all_present(RATE_COLUMNS, 'typed.')})"
-    key_sent, row_sent = _has_fields(text, "before", RATE_KEY), _has_fields(text, "after", RATE_COLUMNS)
-    reason = f"""
-        CASE WHEN {text} IS NULL THEN 'no_value'
-             WHEN envelope IS NULL THEN 'not_json'
-             WHEN NOT (envelope.source.schema <=> '{SOURCE_SCHEMA}' AND envelope.source.table <=> '{SOURCE_TABLE}')
-                 THEN 'out_of_scope'
-             WHEN (typed.op IN ('r', 'c', 'u', 'd') AND {all_present(["lsn", "ts_ms"], "typed.")}) IS NOT TRUE
-                 THEN 'bad_envelope'
-             WHEN {has_image} THEN NULL
-             WHEN if(typed.op = 'd', {key_sent}, {row_sent}) THEN 'bad_type'
-             ELSE 'missing_field'
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's JSON readers stop after the first value. So the text is read as the first item of an array whose
+    # second must be the text's own hash, which nothing that trails the object can supply.
+    seal = f"xxhash64({text})"
+    sealed = evaluate_once(rows, "sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"))
+    is_whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
+    read = F.when(F.expr(is_whole), F.try_variant_get("sealed", "$[0]", schema))
+    return evaluate_once(sealed, name, read).drop("sealed")
+
+
+def comes_from(scope: Collection[SourceTable], schema: str = "source_schema", table: str = "source_table") -> Column:
+    """Whether two texts name one of these tables exactly."""
+    found = F.lit(False)
+    for source in scope:
+        found |= F.expr(schema).eqNullSafe(source.schema) & F.expr(table).eqNullSafe(source.table)
+    return found
+
+
+def json_integer(variant: str, sql_type: str = "bigint") -> str:
+    """SQL for the number in a variant that holds a JSON integer of this type's range, and null for any other."""
+    return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS {sql_type}), NULL)"
+
+
+def json_epoch_day(variant: str) -> str:
+    """SQL for the date in a variant that holds the days since 1970-01-01 as a JSON integer."""
+    in_range = f"try_cast({variant} AS int) BETWEEN {FIRST_EPOCH_DAY} AND {LAST_EPOCH_DAY}"
+    return f"if({in_range}, date_from_unix_date({json_integer(variant, 'int')}), NULL)"
+
+
+def json_rate(variant: str, text: str) -> str:
+    """SQL for the value of the envelope `text`, whose `after.value` is this variant; null unless it is a number."""
+    # A variant keeps a number with an exponent or over 38 digits as a double; those are read from their digits.
+    return f"""
+        CASE left(schema_of_variant({variant}), 7)
+            WHEN 'DECIMAL' THEN try_cast({variant} AS {RATE})
+            WHEN 'BIGINT' THEN try_cast({variant} AS {RATE})
+            WHEN 'DOUBLE' THEN if(abs(double({variant})) BETWEEN 1e-9 AND 1e15,
+                from_json({text}, 'after struct<value: {RATE}>').after.value, try_cast({variant} AS {RATE}))
         END"""
-    fields = named_struct({**{name: f"typed.{name}" for name in _MESSAGE_FIELDS}, "reason": reason})
-    return let("envelope", _envelope(text), let("typed", _typed("envelope"), fields))
-
-
-def _framed(text: str) -> str:
-    # Spark's JSON readers stop after the first value. Inside an array, whatever trails it is a syntax
-    # error or a third item.
-    return f"""concat('{{"items":[', {text}, ',null]}}')"""
-
-
-def _envelope(text: str) -> str:
-    """The envelope, with null for each mistyped field; null unless the text is one complete JSON object."""
-    frame = f"from_json({_framed(text)}, 'items array<{ENVELOPE_SCHEMA}>, unfit string', {_STRICT_JSON})"
-    # What did not fit the schema is read once more, to tell wrong types from broken syntax.
-    is_json = "(frame.unfit IS NULL OR try_parse_json(frame.unfit) IS NOT NULL)"
-    return let("frame", frame, f"if(size(frame.items) = 2 AND {is_json}, frame.items[0], NULL)")
-
-
-def _typed(envelope: str) -> str:
-    """An envelope's fields in their final types, null where one is missing, mistyped or out of range."""
-
-    def field(name: str) -> str:
-        deleted = f"{envelope}.before.{name}" if name in RATE_KEY else "NULL"
-        return f"if({envelope}.op = 'd', {deleted}, {envelope}.after.{name})"
-
-    day, value = field("rate_date"), field("value")
-    others = {
-        "op": f"{envelope}.op",
-        "lsn": f"{envelope}.source.lsn",
-        "ts_ms": f"{envelope}.ts_ms",
-        "rate_date": f"if({day} BETWEEN {FIRST_EPOCH_DAY} AND {LAST_EPOCH_DAY}, date_from_unix_date({day}), NULL)",
-        "nominal": field("nominal"),
-        "value": f"if({is_json_number(value)}, try_cast({value} AS {RATE}), NULL)",
-    }
-    return named_struct({name: others.get(name) or json_text(field(name)) for name in _MESSAGE_FIELDS})
-
-
-def _has_fields(text: str, image: str, names: Iterable[str]) -> str:
-    """Whether an image has all these fields, whatever their types."""
-    schema = f"{image} struct<{', '.join(name + ': string' for name in names)}>"
-    return let("sent", f"from_json({text}, '{schema}').{image}", all_present(names, "sent."))
-
-
-def untyped_json(text: str) -> Column:
-    """A message as a variant with all of its fields; null unless it is one complete JSON value."""
-    items = f"try_variant_get(try_parse_json({_framed(text)}), '$.items', 'array<variant>')"
-    return F.expr(let("items", items, "if(size(items) = 2, items[0], NULL)"))
 
 
 def json_text(variant: str) -> str:
@@ -160,8 +137,8 @@ def message_key() -> Column:
     return F.to_json(row_image(RATE_KEY))
 
 
-def message_value(before: Column, after: Column) -> Column:
+def message_value(before: Column, after: Column, source: SourceTable = DAILY_RATES) -> Column:
     """The JSON envelope of a row that has `op`, `lsn` and `ts_ms`. Values keep all of their digits."""
-    source = F.expr(f"struct('{SOURCE_SCHEMA}' AS schema, '{SOURCE_TABLE}' AS table, lsn) AS source")
-    envelope = F.struct(before.alias("before"), after.alias("after"), source, "op", "ts_ms")
+    origin = F.struct(F.lit(source.schema).alias("schema"), F.lit(source.table).alias("table"), "lsn")
+    envelope = F.struct(before.alias("before"), after.alias("after"), origin.alias("source"), "op", "ts_ms")
     return F.to_json(envelope, {"ignoreNullFields": "false"})

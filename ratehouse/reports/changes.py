@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import date_key, epoch_millis, instant, utc_day
 from ratehouse.functions.envelopes import (
-    SOURCE_SCHEMA,
-    SOURCE_TABLE,
+    DAILY_RATES,
+    comes_from,
     has_usual_layout,
     is_json_integer,
     is_json_number,
     json_text,
-    untyped_json,
+    with_json_object,
 )
 from ratehouse.functions.sql import struct_of
-from ratehouse.operators.frames import evaluate_once, summarise
+from ratehouse.operators.frames import summarise
 from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, following, greatest_before, previous, runs
 from ratehouse.schemas import RATE, RATE_ATTRIBUTES, RATE_COLUMNS, RATE_KEY
 from ratehouse.views.changes import (
     COMMIT_ORDER,
     LOG_ORDER,
+    Scope,
     distinct_changes,
     latest_changes,
     row_writes,
@@ -54,20 +55,18 @@ def _field_problem(name: str, sql_type: str) -> str:
     return f"struct('{name}' AS field_name, {problem} AS problem)"
 
 
-def schema_drift(log: DataFrame) -> DataFrame:
+def schema_drift(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
     """Per field and problem, how many row images of the captured table have it, and when they arrived."""
     declared = ", ".join(_field_problem(*column) for column in RATE_COLUMNS.items())
     undeclared = f"array_except(map_keys(image), array{tuple(RATE_COLUMNS)})"
     problems = f"""concat(
         filter(array({declared}), field -> field.problem IS NOT NULL),
         transform({undeclared}, name -> struct(name AS field_name, 'unknown' AS problem)))"""
+    schema = "struct<source: struct<schema: variant, table: variant>, after: map<string, variant>>"
+    in_scope = comes_from(scope, json_text("sent.source.schema"), json_text("sent.source.table"))
     unusual = log.where(f"NOT {has_usual_layout('record_value')}")
-    in_scope = evaluate_once(unusual, "message", untyped_json("record_value")).where(
-        f"try_variant_get(message, '$.source.schema', 'string') = '{SOURCE_SCHEMA}' AND "
-        f"try_variant_get(message, '$.source.table', 'string') = '{SOURCE_TABLE}'"
-    )
-    image = F.try_variant_get("message", "$.after", "map<string,variant>")
-    images = evaluate_once(in_scope, "image", image).where("image IS NOT NULL")
+    messages = with_json_object(unusual, "sent", "record_value", schema).where(in_scope)
+    images = messages.withColumn("image", F.col("sent.after")).where("image IS NOT NULL")
     return summarise(
         images.selectExpr(*LOG_ORDER, "arrived_at", f"inline({problems})").distinct(),
         ["field_name", "problem"],

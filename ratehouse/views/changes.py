@@ -1,46 +1,110 @@
 """The JSON change log as typed change rows.
 
 A *message* is one position (log_offset, log_partition) of the log; rows that repeat a position are copies.
-It is *valid* if it comes from the captured table, has an lsn and a commit time, and carries a complete,
+It is *valid* if it comes from a table in *scope*, has an lsn and a commit time, and carries a complete,
 well-typed row (op r, c or u) or key (op d). A *change* is one (rate_date, char_code, lsn), however many
 messages deliver it. Copies pass through; callers drop them once their rows have become narrow.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.envelopes import cut_fields, has_usual_layout, parsed_fields, pieces_of
+from ratehouse.functions.envelopes import (
+    DAILY_RATES,
+    SourceTable,
+    comes_from,
+    cut_fields,
+    has_usual_layout,
+    json_epoch_day,
+    json_integer,
+    json_rate,
+    json_text,
+    pieces_of,
+    with_json_object,
+)
+from ratehouse.functions.sql import all_present, named_struct
 from ratehouse.operators.frames import evaluate_once
 from ratehouse.operators.merge import last_per_key
-from ratehouse.schemas import LOG_POSITION, RATE_KEY
+from ratehouse.schemas import LOG_POSITION, RATE_COLUMNS, RATE_KEY
 
 LOG_ORDER = tuple(LOG_POSITION)
 COMMIT_ORDER = ("lsn", *LOG_POSITION)
 VALID = "reason IS NULL"
 LAG_MS = "try_subtract(unix_millis(arrived_at), ts_ms)"
 
+Scope = Collection[SourceTable]
+
+# Fields are variants because a typed read would quietly take 840 for "840" and "1.5" for 1.5.
+_ENVELOPE = """struct<
+    op: variant,
+    ts_ms: variant,
+    source: struct<schema: variant, table: variant, lsn: variant>,
+    before: struct<rate_date: variant, char_code: variant>,
+    after: struct<rate_date: variant, val_id: variant, num_code: variant, char_code: variant,
+                  nominal: variant, name: variant, value: variant>>"""
+
+
+def _typed_fields() -> dict[str, str]:
+    """SQL for each field of the envelope `sent` in its final type; null where it is missing or does not fit."""
+    op = json_text("sent.op")
+
+    def image(name: str) -> str:
+        return f"if({op} = 'd', {f'sent.before.{name}' if name in RATE_KEY else 'NULL'}, sent.after.{name})"
 
-def parse_messages(log: DataFrame) -> DataFrame:
-    """Add `op`, `lsn`, `ts_ms`, the rate columns, and the first `reason` why a message is not valid.
+    return {
+        "source_schema": json_text("sent.source.schema"),
+        "source_table": json_text("sent.source.table"),
+        "op": op,
+        "lsn": json_integer("sent.source.lsn"),
+        "ts_ms": json_integer("sent.ts_ms"),
+        **{name: json_text(image(name)) for name in RATE_COLUMNS},
+        "rate_date": json_epoch_day(image("rate_date")),
+        "nominal": json_integer(image("nominal"), "int"),
+        "value": json_rate(image("value"), "record_value"),
+    }
 
-    Messages in the usual layout are simply cut apart, which takes about half the time of the JSON parser that
-    reads all others. Both give the same fields.
+
+def parse_messages(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
+    """Add each message's source, `op`, `lsn`, `ts_ms` and rate columns, and the first `reason` why it is not valid.
+
+    One JSON parser judges messages. Those in the usual layout, which can have no fault but their source, skip it
+    and are simply cut apart, in about a third of the time and with the same fields.
     """
-    log, text = log.drop("reason"), "record_value"
-    rows = evaluate_once(log, "parsed", F.expr(f"if({has_usual_layout(text)}, NULL, {parsed_fields(text)})"))
-    rows = evaluate_once(rows, "pieces", F.expr(f"if(parsed IS NULL, {pieces_of(text)}, NULL)"))
-    fields = (f"if(parsed IS NULL, {cut}, parsed.{name}) AS {name}" for name, cut in cut_fields("pieces").items())
-    return rows.selectExpr(*log.columns, *fields, "parsed.reason")
+
+    def has_image(test: str) -> Column:
+        images = {"before": RATE_KEY, "after": RATE_COLUMNS}
+        key, row = (" AND ".join(test.format(side=side, name=name) for name in images[side]) for side in images)
+        return F.expr(f"if(typed.op = 'd', {key}, {row})")
+
+    is_ordered_change = f"typed.op IN ('r', 'c', 'u', 'd') AND {all_present(['lsn', 'ts_ms'], 'typed.')}"
+    reason = (
+        F.when(F.isnull("record_value"), "no_value")
+        .when(F.isnull("sent") & F.isnull("pieces"), "not_json")
+        .when(~comes_from(scope, "typed.source_schema", "typed.source_table"), "out_of_scope")
+        .when(F.expr(f"({is_ordered_change}) IS NOT TRUE"), "bad_envelope")
+        .when(has_image("typed.{name} IS NOT NULL"), None)
+        .when(has_image("sent.{side}.{name} IS NOT NULL AND NOT is_variant_null(sent.{side}.{name})"), "bad_type")
+        .otherwise("missing_field")
+    )
+    parsed, cut = _typed_fields(), cut_fields("pieces")
+    typed = f"if(pieces IS NULL, {named_struct(parsed)}, {named_struct({name: cut[name] for name in parsed})})"
+
+    log, text = log.drop("reason", *parsed), "record_value"
+    rows = evaluate_once(log, "pieces", F.expr(f"if({has_usual_layout(text)}, {pieces_of(text)}, NULL)"))
+    rows = with_json_object(rows, "sent", f"if(pieces IS NULL, {text}, NULL)", _ENVELOPE)
+    return evaluate_once(rows, "typed", F.expr(typed)).select(*log.columns, "typed.*", reason.alias("reason"))
 
 
-def valid_messages(log: DataFrame) -> DataFrame:
+def valid_messages(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
     """The valid messages, deletes included."""
-    return parse_messages(log).where(VALID).drop("reason", "record_key", "record_value")
+    return parse_messages(log, scope).where(VALID).drop("reason", "record_key", "record_value")
 
 
-def row_writes(log: DataFrame) -> DataFrame:
+def row_writes(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
     """The valid messages that carry a row, which is what a sink that ignores deletes applies."""
-    return valid_messages(log).where("op <> 'd'")
+    return valid_messages(log, scope).where("op <> 'd'")
 
 
 def distinct_changes(messages: DataFrame, *columns: str) -> DataFrame:

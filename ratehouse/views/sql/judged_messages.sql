@@ -1,4 +1,5 @@
 -- Every row of the change log with its envelope and the first reason why it is not valid.
+-- `fault` is what would be wrong with it whatever its source.
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(record_value) THEN record_value::JSON END AS envelope FROM rate_changes
 ),
@@ -17,10 +18,6 @@ typed AS (
 SELECT
     * EXCLUDE (integers, texts, numbers),
     CASE
-        WHEN record_value IS NULL THEN 'no_value'
-        WHEN json_type(envelope) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
-        WHEN (envelope ->> '$.source.schema') IS DISTINCT FROM 'raw'
-            OR (envelope ->> '$.source.table') IS DISTINCT FROM 'daily_rates' THEN 'out_of_scope'
         WHEN (op IN ('r', 'c', 'u', 'd')
             AND json_type(envelope, '$.source.lsn') LIKE '%BIGINT'
             AND json_type(envelope, '$.ts_ms') LIKE '%BIGINT'
@@ -34,5 +31,12 @@ SELECT
             AND try_cast(image ->> 'rate_date' AS INT) BETWEEN -719162 AND 2932896
             AND (op = 'd' OR try_cast(image ->> 'nominal' AS INT) IS NOT NULL
                 AND try_cast(image ->> 'value' AS DECIMAL(18, 4)) IS NOT NULL)) IS NOT TRUE THEN 'bad_type'
+    END AS fault,
+    CASE
+        WHEN record_value IS NULL THEN 'no_value'
+        WHEN json_type(envelope) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
+        WHEN (envelope ->> '$.source.schema') IS DISTINCT FROM 'raw'
+            OR (envelope ->> '$.source.table') IS DISTINCT FROM 'daily_rates' THEN 'out_of_scope'
+        ELSE fault
     END AS reason
 FROM typed

@@ -113,6 +113,7 @@ SPOILED_ENVELOPES = [
     (None, "no_value"),
     *((text, "not_json") for text in ("", "heartbeat", "null", "7", f"[{GOOD_ENVELOPE}]", GOOD_ENVELOPE[:-1])),
     *((GOOD_ENVELOPE + tail, "not_json") for tail in ("}", "]", " x", ",", ",null", GOOD_ENVELOPE)),
+    *((GOOD_ENVELOPE + tail, "not_json") for tail in (",null]}", ',null],"x":[1', ",7]")),
     ("{}", "out_of_scope"),
     *(
         (GOOD_ENVELOPE.replace(old, new), reason)
@@ -141,6 +142,8 @@ SPOILED_ENVELOPES = [
             ('"nominal": 1', '"nominal": ""', "bad_type"),
             ('"nominal": 1', f'"nominal": {2**31}', "bad_type"),
             ("20226", "2932897", "bad_type"),
+            ('"nominal": 1', '"x": 1, "x": 2, "nominal": "1"', "bad_type"),
+            ('"before": null', '"x": 1, "x": 2, "before": "n/a"', None),
             ("1.5", "9.5E-4", None),
             ("1.5", "-2.00005", None),
             ("1.5", "3", None),

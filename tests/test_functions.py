@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ratehouse import schemas
 from ratehouse.functions import dates, documents, envelopes, rates
-from ratehouse.functions.sql import named_struct
 from ratehouse.plans.mart import window_start
+from ratehouse.reports.changes import schema_drift
 from ratehouse.reports.documents import document_entries
 from ratehouse.views.changes import parse_messages
 from ratehouse.views.star import dearest_per_month
@@ -55,11 +55,38 @@ def test_cutting_and_parsing_agree_on_all_that_passes_for_the_usual_layout(spark
     texts = usual + [text[:place] + new + text[place + keep :] for text in usual for place, keep, new in edits]
 
     log = frame(spark, schemas.RATE_CHANGES, [message(n, text) for n, text in enumerate(texts)])
-    cut = named_struct({**envelopes.cut_fields(envelopes.pieces_of("record_value")), "reason": "NULL"})
     accepted = log.where(envelopes.has_usual_layout("record_value"))
-    found = accepted.selectExpr("log_offset", cut, envelopes.parsed_fields("record_value")).collect()
-    assert {offset for offset, _, _ in found} > set(range(len(usual)))
-    assert all(cut == parsed for _, cut, parsed in found)
+    indented = accepted.withColumn("record_value", F.concat(F.lit(" "), "record_value"))
+    assert {offset for (offset,) in bag(accepted, "log_offset")} > set(range(len(usual)))
+    assert indented.where(envelopes.has_usual_layout("record_value")).isEmpty()
+    assert bag(parse_messages(accepted).drop("record_value")) == bag(parse_messages(indented).drop("record_value"))
+
+
+def test_values_are_rounded_from_their_digits(spark):
+    cases = {
+        "1.23456789012345678e13": "12345678901234.5678",
+        "9.99999999999999999e13": "99999999999999.9999",
+        "9.999999999999999995e13": None,
+        "-5e-5": "-0.0001",
+        "0.00004" + "9" * 50: "0",
+        "1e-999999999": "0",
+        "1e999999999": None,
+    }
+    rows = [message(n, GOOD_ENVELOPE.replace("1.5", number)) for n, number in enumerate(cases)]
+    log = frame(spark, schemas.RATE_CHANGES, rows)
+    found = [(row.value, row.reason) for row in parse_messages(log).orderBy("log_offset").collect()]
+    assert found == [(Decimal(value), None) if value else (None, "bad_type") for value in cases.values()]
+
+
+def test_repeated_field_names_are_no_fault_in_a_session_with_default_settings(spark):
+    mistyped = GOOD_ENVELOPE.replace('"nominal": 1', '"x": 1, "x": 2, "nominal": "1"')
+    sound = GOOD_ENVELOPE.replace('"before": null', '"x": 1, "x": 2, "before": "n/a"')
+
+    def log():
+        return frame(spark.newSession(), schemas.RATE_CHANGES, [message(1, mistyped), message(2, sound)])
+
+    assert set(bag(parse_messages(log()), "log_offset", "reason")) == {(1, "bad_type"), (2, None)}
+    assert set(bag(schema_drift(log()), "field_name", "problem")) == {("nominal", "wrong_type"), ("x", "unknown")}
 
 
 def test_no_part_of_an_envelope_passes_for_json(spark):
