@@ -2,8 +2,14 @@
 
 from datetime import date, datetime, timezone
 
+from ratehouse.functions.envelopes import DAILY_RATES, SourceTable
+
 RUN_TIME = datetime(2026, 1, 31, 6, tzinfo=timezone.utc)
 RUN_DATE = RUN_TIME.date()
+FIRST_RUN_DATE = date(2025, 5, 20)
+
+REPLICATED_TABLES = (DAILY_RATES, SourceTable("raw", "daily_rates_copy"), SourceTable("trial", "daily_rates"))
+TOPIC_PREFIX = "postgres_raw"
 
 # The days for which every board is expected to have a document.
 FIRST_DAY = date(2025, 5, 18)

@@ -12,18 +12,22 @@ MERGE_ACTION = "merge_action"
 ACTIONS = ("inserted", "updated", "kept")
 
 
-def _winner(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    winners = summarise(rows, key, f"{extreme}({struct_of([*order, *others])}) AS winner")
-    return winners.selectExpr(*key, "winner.*")
+def _winner(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str, least: Sequence[str] = ()
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*key, *order, *least)]
+    winner = f"{extreme}({struct_of([*order, *others])}) AS winner"
+    winners = summarise(rows, key, winner, *(f"min({name}) AS {name}" for name in least))
+    return winners.selectExpr(*key, *least, "winner.*")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], least: Sequence[str] = ()) -> DataFrame:
     """Each key's row with the greatest `order`, null being least; the other columns break ties.
 
-    Being an aggregate, it leaves one row per key and task before the shuffle, however hot a key is.
+    The columns `least` get the key's least value instead. Being an aggregate, this leaves one row per key and task
+    before the shuffle, however hot a key is.
     """
-    return _winner(rows, key, order, "max")
+    return _winner(rows, key, order, "max", least)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -13,6 +13,9 @@ class TableSpec:
     `month` is a SQL expression giving the yyyymm partition of a row; without it the table is unpartitioned.
     Rows that are equal in `cluster_by` are stored next to each other within their partition. `unique` lists
     further keys.
+
+    A table with `newest_by` is *versioned*: a key may be appended again, and readers get its version that is
+    greatest in those columns, with the least value of each `earliest` column, unless that version fails `live_if`.
     """
 
     name: str
@@ -21,6 +24,9 @@ class TableSpec:
     month: str | None = None
     cluster_by: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
+    newest_by: tuple[str, ...] = ()
+    earliest: tuple[str, ...] = ()
+    live_if: str = "true"
 
     @property
     def required(self) -> list[str]:
@@ -40,6 +46,10 @@ def _month_of(day: str) -> str:
     return f"year({day}) * 100 + month({day})"
 
 
+def _versioned_rates(name: str, columns: Mapping[str, str], *newest_by: str, **rules) -> TableSpec:
+    return TableSpec(name, columns, RATE_KEY, _RATE_MONTH, newest_by=newest_by, **rules)
+
+
 RATE = "decimal(18,4)"
 RATE_KEY = ("rate_date", "char_code")
 RATE_COLUMNS = {
@@ -109,15 +119,20 @@ RATE_CHANGES = TableSpec(
     },
     key=tuple(LOG_POSITION),
 )
-PUBLISHED_CHANGES = TableSpec("published_changes", RATE_CHANGES.columns, RATE_CHANGES.key)
+PUBLISHED_CHANGES = TableSpec("published_changes", {**RATE_CHANGES.columns, "publication": "int", "fetch_id": "bigint"})
 DERIVED_CHANGES = TableSpec("derived_changes", {"record_key": "string", "record_value": "string"})
 DEAD_LETTERS = TableSpec("dead_letters", {**RATE_CHANGES.columns, "reason": "string"}, RATE_CHANGES.key)
+SKIPPED_MESSAGES = TableSpec(
+    "skipped_messages", {**LOG_POSITION, "source_schema": "string", "source_table": "string"}, RATE_CHANGES.key
+)
 RATE_MIRROR = TableSpec("rate_mirror", {**RATE_COLUMNS, "lsn": "bigint"}, key=RATE_KEY)
 
 # Staging and the cleansed layer
 
 STG_RATES = TableSpec("stg_rates", {"event_ts": "timestamp", **RATE_COLUMNS}, key=RATE_KEY)
-STAGED_RATES = TableSpec("staged_rates", {**STG_RATES.columns, **LOG_POSITION}, key=RATE_KEY, month=_RATE_MONTH)
+STAGED_RATES = _versioned_rates(
+    "staged_rates", {**STG_RATES.columns, **LOG_POSITION}, *LOG_POSITION, earliest=("event_ts",)
+)
 REJECTED_STAGING = TableSpec("rejected_staging", STG_RATES.columns)
 ODS_RATES = TableSpec("ods_rates", RAW_RATES.columns, key=RATE_KEY, month=_RATE_MONTH)
 
@@ -184,24 +199,43 @@ OVERSIZED_JUMPS = TableSpec(
     key=RATE_KEY,
 )
 
-# Tables kept by streams
+# Constraints, repairs and conversions
 
-STREAMED_RATES = TableSpec(
-    "streamed_rates",
-    {**RATE_COLUMNS, "fetch_id": "bigint", "fetched_at": "timestamp"},
-    key=RATE_KEY,
-    month=_RATE_MONTH,
+REFUSED_ROWS = TableSpec("refused_rows", {"table_name": "string", "broken": "string", "row_json": "string"})
+ORPHANED_FACTS = TableSpec("orphaned_facts", FACT_RATES.columns, key=FACT_RATES.key)
+REPAIR_JOURNAL = TableSpec(
+    "repair_journal",
+    {
+        "run_time": "timestamp",
+        "table_name": "string",
+        "date_key": "bigint",
+        "char_code": "string",
+        "action": "string",
+        "old_value": RATE,
+        "new_value": RATE,
+    },
+    key=("run_time", "table_name", "date_key", "char_code"),
 )
-RATE_REPLICA = TableSpec(
-    "rate_replica", {**RATE_COLUMNS, "lsn": "bigint", **LOG_POSITION}, key=RATE_KEY, month=_RATE_MONTH
+LEDGER = TableSpec(
+    "ledger", {"entry_id": "bigint", "char_code": "string", "booking_date": "date", "amount": "decimal(18,2)"}
 )
-LIVE_MIRROR = TableSpec("live_mirror", {**RATE_REPLICA.columns, "op": "string"}, key=RATE_KEY, month=_RATE_MONTH)
+_CONVERSION = {"rate_date": "date", "value": RATE, "nominal": "int", "home_amount": "decimal(38,4)", "status": "string"}
+CONVERTED_LEDGER = TableSpec("converted_ledger", {**LEDGER.columns, **_CONVERSION})
+
+# Tables kept by streams
+
+_COMMIT = {"lsn": "bigint", **LOG_POSITION}
+STREAMED_RATES = _versioned_rates(
+    "streamed_rates", {**RATE_COLUMNS, "fetch_id": "bigint", "fetched_at": "timestamp"}, "fetched_at", "fetch_id"
+)
+RATE_REPLICA = _versioned_rates("rate_replica", {**RATE_COLUMNS, **_COMMIT}, *_COMMIT)
+LIVE_MIRROR = _versioned_rates("live_mirror", {**RATE_REPLICA.columns, "op": "string"}, *_COMMIT)
 _CHANGE_COLUMNS = {"op": "string", "lsn": "bigint", "changed_at": "timestamp", **RATE_COLUMNS}
-CLEAN_CHANGES = TableSpec("clean_changes", _CHANGE_COLUMNS, key=tuple(_CHANGE_COLUMNS), month=_RATE_MONTH)
+CLEAN_CHANGES = TableSpec("clean_changes", _CHANGE_COLUMNS, month=_RATE_MONTH)
 
-_LATEST_VALUE = {"rate_date": "date", "char_code": "string", "value": RATE, "lsn": "bigint", **LOG_POSITION}
-LIVE_ALERT_VALUES = TableSpec("live_alert_values", _LATEST_VALUE, key=RATE_KEY, month=_RATE_MONTH)
-LIVE_ALERTS = TableSpec(
+_LATEST_VALUE = {"rate_date": "date", "char_code": "string", "value": RATE, **_COMMIT}
+LIVE_ALERT_VALUES = _versioned_rates("live_alert_values", _LATEST_VALUE, *_COMMIT)
+LIVE_ALERTS = _versioned_rates(
     "live_alerts",
     {
         "rate_date": "date",
@@ -210,10 +244,25 @@ LIVE_ALERTS = TableSpec(
         "change_pct": "decimal(24,4)",
         "prev_value": RATE,
         "new_value": RATE,
+        "revision": "bigint",
     },
-    key=RATE_KEY,
+    "revision",
+    live_if="change_pct IS NOT NULL",
+)
+LIVE_MART_VALUES = _versioned_rates("live_mart_values", _LATEST_VALUE, *_COMMIT)
+LIVE_MEANS = TableSpec(
+    "live_means",
+    {
+        "month_start": "date",
+        "char_code": "string",
+        "mean": "decimal(38,14)",
+        "rate_count": "bigint",
+        "revision": "bigint",
+    },
+    key=MART_TOP_RATES.key,
+    month=MART_TOP_RATES.month,
+    newest_by=("revision",),
 )
-LIVE_MART_VALUES = TableSpec("live_mart_values", _LATEST_VALUE, key=RATE_KEY, month=_RATE_MONTH)
 LIVE_MART = TableSpec(
     "live_mart",
     {"month_start": "date", "char_code": "string", "avg_rate": RATE, "rate_count": "bigint", "rank_in_month": "int"},

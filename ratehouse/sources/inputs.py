@@ -19,14 +19,13 @@ def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 def stream_input(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
     """The files of an input table as they land, about `batch_bytes` of them per batch, or all that wait."""
-    # A file stream accepts a plain path only if it is a folder, but a pattern may also match a single file.
-    escaped = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(folder))
-    return stream_files(spark, f"{escaped}/{{{spec.name}.parquet}}", spec, batch_bytes)
-
-
-def stream_files(spark: SparkSession, pattern: str, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
-    """The files that match a pattern, as a stream."""
     reader = spark.readStream.schema(spec.ddl)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    # A file stream accepts a plain path only if it is a folder, but a pattern may also match a single file.
+    return reader.parquet(f"{literal_pattern(folder)}/{{{spec.name}.parquet}}")
+
+
+def literal_pattern(path: str) -> str:
+    """A file pattern that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))

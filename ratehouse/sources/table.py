@@ -4,23 +4,30 @@ Spark writes each change into a new folder under `data/`. A small numbered file
 the folders that make up the table, month by month. A stop before that file exists leaves the old table, and
 months that a change does not touch keep their files. Nothing is overwritten or deleted. A table has one
 writer at a time.
+
+Batch jobs upsert, which rewrites the months that they touch. Streams append to versioned tables (see `TableSpec`),
+so a batch writes only its own rows; `compact` folds the versions as a separate maintenance step.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.functions.sql import all_present, struct_of
 from ratehouse.operators import merge
 from ratehouse.schemas import TableSpec
-from ratehouse.session import checkpoint
+from ratehouse.session import checkpoint, scratch_table, task_count
 from ratehouse.sources.files import Folder
-from ratehouse.sources.inputs import stream_files
+from ratehouse.sources.inputs import literal_pattern
 
 MONTH_KEY = "month_key"
 _UNPARTITIONED = "all"
+_BROKEN_KEY = "was offered a null or repeated key:"
 
 Marks = Mapping[str, int | str | bool]
 
@@ -29,6 +36,35 @@ class SchemaMismatch(ValueError):
     """A stored table or the rows offered to it do not have the declared columns."""
 
 
+class KeyViolation(ValueError):
+    """A row offered to a table has a null in its key, or the key of another offered row."""
+
+
+@dataclass(frozen=True)
+class Appends:
+    """What is appended to a table, as a stream of its `commits`, which name the new folders.
+
+    Following commits instead of files hides what a stopped write left behind and what compaction rewrote.
+    """
+
+    commits: DataFrame
+    root: str
+    spec: TableSpec
+    batch_bytes: int | None
+
+    def rows_of(self, commits: DataFrame) -> Iterator[DataFrame]:
+        """The rows that a batch of commits appended, in portions of about `batch_bytes`."""
+        spark = commits.sparkSession
+        paths = [f"{self.root}/{folder}" for commit in sorted(commits.collect()) for folder in commit.appended or ()]
+        portions = [paths] if paths else []
+        if paths and self.batch_bytes:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            portion = f"(sum(length) OVER (ORDER BY modificationTime, path) - length) div {self.batch_bytes} AS portion"
+            grouped = files.selectExpr("path", portion).groupBy("portion").agg(F.collect_list("path"))
+            portions = (names for _, names in grouped.orderBy("portion").toLocalIterator())
+        return (spark.read.schema(self.spec.ddl).parquet(*portion) for portion in portions)
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write did: its new and overwritten rows, and the months (yyyymm) that it was offered."""
@@ -48,16 +84,28 @@ class _Commit:
     schema: str
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
 
 
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
 
+@contextmanager
+def _refusing_broken_keys() -> Iterator[None]:
+    try:
+        yield
+    except SparkRuntimeException as failure:
+        if _BROKEN_KEY in (message := (failure.getMessageParameters() or {}).get("errorMessage", "")):
+            raise KeyViolation(message) from None
+        raise
+
+
 class Table:
     """One table under `root`. Until its first write it holds the Parquet files at `seed`, or nothing.
 
-    Writes can store `marks`, such as how far a job has got, in the same step as their rows.
+    Writes can store `marks`, such as how far a job has got, in the same step as their rows. A write whose
+    offered rows have a null or repeated key fails before its commit; stored rows are not judged again.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, seed: str | None = None):
@@ -86,30 +134,40 @@ class Table:
         """The months (yyyymm) in which a partitioned table has rows."""
         return self._months_of(self.read()) if self.is_seed else tuple(sorted(map(int, self._latest().folders)))
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The table as it is now, or only some of its months. Later writes do not change what was returned."""
+    def read(self, months: Collection[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only some of its months. Later writes do not change what was returned.
+
+        `matching` has some of the key's columns, and narrows the table to their values before anything else.
+        """
+        partitions = [
+            folders for month, folders in self._latest().folders.items() if months is None or int(month) in months
+        ]
         reader = self.spark.read.schema(self.spec.ddl)
         if self.is_seed:
-            rows = reader.parquet(self._seed)
-            return rows if months is None else rows.where(self.spec.in_months(months))
-        paths = [
-            f"{self._folder.path}/{folder}"
-            for month, folders in self._latest().folders.items()
-            if months is None or int(month) in months
-            for folder in folders
-        ]
-        if paths:
-            return reader.parquet(*paths)
-        nulls = (f"cast(NULL AS {sql_type}) AS {name}" for name, sql_type in self.spec.columns.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            rows = reader.parquet(self._seed).where("true" if months is None else self.spec.in_months(months))
+        elif partitions:
+            rows = reader.parquet(*(f"{self._folder.path}/{folder}" for folders in partitions for folder in folders))
+        else:
+            nulls = (f"cast(NULL AS {sql_type}) AS {name}" for name, sql_type in self.spec.columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*self.spec.columns)
+        if not self.spec.newest_by:
+            return rows
+        # One write holds a key once, so versions can meet only in a partition of several folders.
+        if any(len(folders) > 1 for folders in partitions):
+            rows = merge.last_per_key(rows, self.spec.key, self.spec.newest_by, self.spec.earliest)
+        return rows.select(*self.spec.columns).where(self.spec.live_if)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that can share a key with these rows: where possible, only their months."""
         return self.read(self._months_of(rows) if self._has_partitions() else None)
 
-    def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """An append-only table as a stream. Rows of an append that was stopped and redone may come twice."""
-        return stream_files(self.spark, f"{self._folder.path}/data/*", self.spec, batch_bytes)
+    def stream(self, batch_bytes: int | None = None) -> Appends:
+        """Every committed append, once, as the source of a stream."""
+        reader = self.spark.readStream.schema("number bigint, appended array<string>").option("multiLine", True)
+        commits = reader.json(f"{literal_pattern(self._folder.path)}/_commits/*.json")
+        return Appends(commits, self._folder.path, self.spec, batch_bytes)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for a retention policy to remove."""
@@ -125,33 +183,41 @@ class Table:
         return self._write(self._with_seed(rows, without=months), self._folders(without=months))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Add rows."""
-        return self._write(self._with_seed(rows), self._folders(), marks)
+        """Add rows, or in a versioned table new versions."""
+        return self._write(self._with_seed(rows), self._folders(), marks, is_append=True)
 
-    def upsert(
-        self, rows: DataFrame, newer_by: Sequence[str] = (), on_match: Mapping[str, str] | None = None
-    ) -> Written:
-        """Merge rows, one per key, as `merge.upsert` does. Only their months are read and rewritten."""
-        rows, months = self._with_months(self._declared(rows))
-        if not self.is_empty:
-            rows = merge.upsert(self.read(months), rows, self.spec.key, newer_by, on_match)
-        return self._write(rows, {} if months is None else self._folders(without=months))
+    def revise(self, rows: DataFrame) -> Written:
+        """Append rows with a `revision` above that of all stored ones."""
+        return self.append(rows.withColumn("revision", F.lit(self._latest().number + 1).cast("bigint")))
 
-    def insert_absent(self, rows: DataFrame, among: str = "true") -> Written:
-        """Append the rows whose key is new. `among` narrows the stored rows in which their keys can occur."""
-        rows, months = self._with_months(self._declared(rows))
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> Written:
+        """Merge rows, one per key, as `merge.upsert` does. Only their months are read and rewritten."""
+        with _refusing_broken_keys():
+            rows, months = self._with_months(self._declared(rows))
         if not self.is_empty:
-            rows = merge.absent_from(rows, self.read(months).where(among), self.spec.key)
-        written = self.append(rows)
-        self.compact()
+            rows = merge.upsert(self.read(months), rows, self.spec.key)
+        return self._write(rows, {} if months is None else self._folders(without=months), marks)
+
+    def insert_absent(self, rows: DataFrame, among: str = "true", look_up_by: Sequence[str] = ()) -> Written:
+        """Append the rows whose key is new, or without a key the rows that are new as a whole.
+
+        Only stored rows that meet the condition `among`, and share their key or the columns `look_up_by` with an
+        offered row, are shuffled and compared.
+        """
+        if self.is_empty:
+            return self.append(rows)
+        rows = scratch_table(rows.select(*self.spec.columns), "offered")
+        months = self._months_of(rows) if self._has_partitions() else None
+        stored = self.read(months, rows.select(*look_up_by or self.spec.key)).where(among)
+        written = self.append(merge.absent_from(rows, stored, self.spec.key or rows.columns))
         return written if months is None else replace(written, months=months)
 
     def compact(self, max_folders: int = 32) -> None:
-        """Rewrite in one piece each partition that appends have scattered over more than `max_folders` folders."""
+        """Rewrite in one piece, without old versions, each partition that has more than `max_folders` folders."""
         scattered = [month for month, folders in self._latest().folders.items() if len(folders) > max_folders]
         if scattered:
             rows = self.read(set(map(int, scattered)) if self.spec.month else None)
-            self._write(self._declared(rows), self._folders(without=scattered))
+            self._write(rows.withColumn(merge.MERGE_ACTION, F.lit("kept")), self._folders(without=scattered))
 
     def _load(self, number: int) -> None:
         commit = _Commit(**self._folder.read_json(_commit_file(number)))
@@ -172,6 +238,12 @@ class Table:
         offered = dict(rows.dtypes)
         if wrong := [name for name, sql_type in self.spec.columns.items() if offered.get(name) != sql_type]:
             raise SchemaMismatch(f"{self.spec.name} needs ({self.spec.ddl}); missing or mistyped: {wrong}.")
+        if key := self.spec.key:
+            # Offered rows mostly come from an aggregate by their key or go into a join on it, so this adds no shuffle.
+            repeats = f"lag(true, 1, false) OVER (PARTITION BY {', '.join(key)} ORDER BY {key[0]}) AS repeats"
+            refuse = f"raise_error(concat('{self.spec.name} {_BROKEN_KEY} ', string({struct_of(key)})))"
+            rows = rows.selectExpr(*self.spec.columns, repeats)
+            rows = rows.where(f"if(repeats OR NOT {all_present(key)}, {refuse}, true)")
         return rows.selectExpr(*self.spec.columns, f"'inserted' AS {merge.MERGE_ACTION}")
 
     def _with_seed(self, rows: DataFrame, without: Collection[int] = ()) -> DataFrame:
@@ -194,10 +266,13 @@ class Table:
     def _months_of(self, rows: DataFrame) -> tuple[int, ...]:
         return tuple(sorted(month for (month,) in rows.selectExpr(self.spec.month).distinct().collect()))
 
-    def _write(self, rows: DataFrame, kept: dict[str, list[str]], marks: Marks | None = None) -> Written:
+    def _write(
+        self, rows: DataFrame, kept: dict[str, list[str]], marks: Marks | None = None, is_append: bool = False
+    ) -> Written:
         """Save rows in a new folder, then commit that folder together with the `kept` ones."""
         base, folder = self._latest(), f"data/{uuid.uuid4().hex}"
-        counts = self._save(rows, folder)
+        with _refusing_broken_keys():
+            counts = self._save(rows, folder)
         if self.spec.month:
             names = [name for name in self._folder.names_in(folder) if name.startswith(f"{MONTH_KEY}=")]
             added = {name.removeprefix(f"{MONTH_KEY}="): f"{folder}/{name}" for name in names}
@@ -205,7 +280,8 @@ class Table:
             added = {_UNPARTITIONED: folder} if any(counts.values()) else {}
 
         folders = kept | {month: [*kept.get(month, []), path] for month, path in added.items()}
-        commit = _Commit(base.number + 1, base.schema, folders, {**base.marks, **(marks or {})})
+        appended = list(added.values()) if is_append else []
+        commit = _Commit(base.number + 1, base.schema, folders, {**base.marks, **(marks or {})}, appended)
         self._folder.create_json(_commit_file(commit.number), asdict(commit))
         self._commit = commit
         months = tuple(sorted(map(int, added))) if self.spec.month else ()
@@ -218,7 +294,7 @@ class Table:
             rows = rows.withColumn(MONTH_KEY, F.expr(spec.month))
         # Either way a large month is shared by many tasks, and no task leaves a sliver of a file in every month.
         if spec.cluster_by:
-            rows = rows.repartitionByRange(*partitions, *spec.cluster_by)
+            rows = rows.repartition(*partitions, F.pmod(F.xxhash64(*spec.cluster_by), F.lit(task_count(self.spark))))
         elif spec.month:
             rows = rows.hint("rebalance", MONTH_KEY)
         # Counting in the stage that writes keeps the figures exact when earlier stages are recomputed.

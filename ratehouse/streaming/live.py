@@ -1,9 +1,8 @@
 """Alerts and the monthly mart, kept current straight from the change log.
 
-Both first merge a batch into a table of each rate's latest value, then recompute only what it can affect.
+Both first add a batch to a table of each rate's latest value, then recompute only the codes that it holds.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -13,61 +12,70 @@ from pyspark.sql.streaming import StreamingQuery
 from ratehouse import schemas
 from ratehouse.functions.rates import JUMP_THRESHOLD, change_pct, rose_by
 from ratehouse.operators.frames import spread
+from ratehouse.operators.merge import differences
 from ratehouse.schemas import RATE_KEY
+from ratehouse.session import scratch_table
 from ratehouse.sources.table import Table
-from ratehouse.streaming.runner import StreamOptions, start_stream
-from ratehouse.views.changes import COMMIT_ORDER, latest_changes, row_writes
+from ratehouse.streaming.runner import Source, StreamOptions, start_stream
+from ratehouse.views.changes import latest_changes, row_writes
 from ratehouse.views.returns import BY_CODE_AND_DATE
-from ratehouse.views.star import dearest_per_month, month_edges
+from ratehouse.views.star import highest_means, monthly_means
 from ratehouse.warehouse import Warehouse
 
+_ALERT_FIGURES = ("prev_date", "change_pct", "prev_value", "new_value")
 
-def _merge_values(values: Table, writes: DataFrame) -> tuple[int, ...]:
-    """Keep each rate's newest value by commit order, and return the months that the writes fall in."""
-    return values.upsert(latest_changes(writes, "value"), newer_by=COMMIT_ORDER).months
 
+def _add_values(values: Table, writes: DataFrame) -> tuple[DataFrame, tuple[int, ...]]:
+    """Store each rate's newest value among these writes, and return their codes and their months."""
+    # Once written, the batch has a known size, by which Spark decides whether to broadcast its codes.
+    latest = scratch_table(latest_changes(writes, "value"), "batch")
+    return latest.select("char_code"), values.append(latest).months
 
-def _revised_alerts(alerts: DataFrame, values: Table, months: Sequence[int], threshold: Decimal) -> DataFrame:
-    """The alerts after values have changed in these months.
 
-    Only steps that end in one of the months, or lead from any month into another, can have changed. Of the
-    other months, each code's first and last value are therefore enough.
-    """
-    touched = values.read(months).select(*RATE_KEY, "value")
-    quiet = values.read(set(values.months()) - set(months)).select(*RATE_KEY, "value")
-    steps = touched.unionByName(month_edges(quiet, ["char_code"], values.spec.month, "rate_date")).selectExpr(
+def _rises(values: DataFrame, threshold: Decimal) -> DataFrame:
+    steps = values.selectExpr(
         *RATE_KEY,
         f"lag(rate_date) OVER ({BY_CODE_AND_DATE}) AS prev_date",
         f"lag(value) OVER ({BY_CODE_AND_DATE}) AS prev_value",
         "value AS new_value",
     )
-    affected = f"{values.spec.in_months(months)} OR trunc(prev_date, 'month') < trunc(rate_date, 'month')"
-    rises = steps.where(affected).where(rose_by(threshold)).withColumn("change_pct", change_pct())
-    return alerts.where(f"NOT ({affected})").unionByName(rises)
+    return steps.where(rose_by(threshold)).withColumn("change_pct", change_pct())
 
 
 def start_live_alerts(
-    warehouse: Warehouse, log: DataFrame, threshold: Decimal = JUMP_THRESHOLD, options: StreamOptions = StreamOptions()
+    warehouse: Warehouse, log: Source, threshold: Decimal = JUMP_THRESHOLD, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Keep a table of the rises in the current values; corrections and late rates revise or withdraw them."""
+    """Keep a table of the rises in the current values; corrections and late rates revise or withdraw them.
+
+    A batch writes only the alerts that change, at most two for each of its rates. One without figures is withdrawn.
+    """
     values, alerts = warehouse[schemas.LIVE_ALERT_VALUES], warehouse[schemas.LIVE_ALERTS]
 
     def apply_batch(batch: DataFrame) -> None:
-        if months := _merge_values(values, row_writes(spread(batch))):
-            alerts.replace(_revised_alerts(alerts.read(), values, months, threshold))
+        codes, months = _add_values(values, row_writes(spread(batch), [options.source]))
+        if months:
+            current = _rises(values.read(matching=codes), threshold)
+            changed = differences(alerts.read(matching=codes), current, RATE_KEY, _ALERT_FIGURES)
+            alerts.revise(changed.selectExpr(*RATE_KEY, *(f"after_{name} AS {name}" for name in _ALERT_FIGURES)))
 
     return start_stream(warehouse, "live_alerts", log, apply_batch, options)
 
 
 def start_live_mart(
-    warehouse: Warehouse, log: DataFrame, first_day: date, options: StreamOptions = StreamOptions()
+    warehouse: Warehouse, log: Source, first_day: date, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Keep each month's dearest currencies from `first_day` on; a correction replaces the value it corrects."""
-    values, mart = warehouse[schemas.LIVE_MART_VALUES], warehouse[schemas.LIVE_MART]
+    """Keep each month's dearest currencies from `first_day` on; a correction replaces the value it corrects.
+
+    A batch averages only its own codes again, and ranks its months from the stored averages.
+    """
+    values, means = warehouse[schemas.LIVE_MART_VALUES], warehouse[schemas.LIVE_MEANS]
 
     def apply_batch(batch: DataFrame) -> None:
-        if months := _merge_values(values, row_writes(spread(batch)).where(f"rate_date >= DATE'{first_day}'")):
-            rates = values.read(months).selectExpr("trunc(rate_date, 'month') AS month_start", "char_code", "value")
-            mart.replace_months(dearest_per_month(rates, "value"), months)
+        writes = row_writes(spread(batch), [options.source]).where(f"rate_date >= DATE'{first_day}'")
+        codes, months = _add_values(values, writes)
+        if months:
+            rates = values.read(months, codes).selectExpr("*", "trunc(rate_date, 'month') AS month_start")
+            means.revise(monthly_means(rates, "value"))
+            warehouse[schemas.LIVE_MART].replace_months(highest_means(means.read(months)), months)
 
     return start_stream(warehouse, "live_mart", log, apply_batch, options)

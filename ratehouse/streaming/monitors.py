@@ -14,7 +14,7 @@ from ratehouse.functions.dates import HOUR_MS, epoch_hour
 from ratehouse.operators.frames import spread, summarise
 from ratehouse.session import checkpoint
 from ratehouse.sources.table import Table
-from ratehouse.streaming.runner import StreamOptions, start_stream
+from ratehouse.streaming.runner import Source, StreamOptions, start_stream
 from ratehouse.views.changes import LAG_MS, VALID, parse_messages
 from ratehouse.warehouse import Warehouse
 
@@ -22,26 +22,26 @@ LONGEST_SILENCE = timedelta(hours=6)
 
 
 def _remember(seen: Table, batch: DataFrame) -> DataFrame:
-    """Record a batch's new messages, and return all recorded messages of the hours that the batch spans."""
+    """Record a batch's new messages, and return all recorded messages of the hours that the batch touches."""
     messages = batch.withColumn("epoch_hour", epoch_hour("arrived_at")).selectExpr(*seen.spec.columns).distinct()
     if seen.is_empty:
         seen.append(messages)
         return seen.read()
     messages = checkpoint(messages)
-    first, last = messages.selectExpr("min(epoch_hour)", "max(epoch_hour)").first()
-    same_hours = "false" if first is None else f"epoch_hour BETWEEN {first} AND {last}"
+    hours = [str(hour) for (hour,) in messages.select("epoch_hour").distinct().collect()]
+    same_hours = f"epoch_hour IN ({', '.join(hours)})" if hours else "false"
     written = seen.insert_absent(messages, among=same_hours)
     return seen.read(written.months).where(same_hours)
 
 
 def start_throughput_monitor(
-    warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()
+    warehouse: Warehouse, log: Source, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep per feed and UTC hour the number of messages, invalid ones and deletes, and the worst lag."""
     seen, throughput = warehouse[schemas.METERED_MESSAGES], warehouse[schemas.FEED_THROUGHPUT]
 
     def apply_batch(batch: DataFrame) -> None:
-        metered = parse_messages(spread(batch)).selectExpr(
+        metered = parse_messages(spread(batch), [options.source]).selectExpr(
             *batch.columns, f"if({VALID}, op, NULL) AS op", f"if({VALID}, {LAG_MS}, NULL) AS lag_ms"
         )
         hours = summarise(
@@ -77,7 +77,7 @@ def _spells(hours: DataFrame, longest_silence: timedelta) -> DataFrame:
 
 def start_outage_monitor(
     warehouse: Warehouse,
-    log: DataFrame,
+    log: Source,
     longest_silence: timedelta = LONGEST_SILENCE,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
@@ -91,4 +91,4 @@ def start_outage_monitor(
         hours.upsert(summarise(_remember(seen, batch), ["feed", "epoch_hour"], *activity))
         spells.replace(_spells(hours.read(), longest_silence))
 
-    return start_stream(warehouse, "outage_monitor", log.drop("record_key", "record_value"), apply_batch, options)
+    return start_stream(warehouse, "outage_monitor", log, apply_batch, options)

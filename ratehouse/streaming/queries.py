@@ -4,9 +4,11 @@ Each runs its stream in a new scratch warehouse until it has caught up, and retu
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratehouse import schemas
-from ratehouse.defaults import RUN_DATE, SNAPSHOT_TIME
+from ratehouse.defaults import REPLICATED_TABLES, RUN_DATE, SNAPSHOT_TIME
+from ratehouse.operators.frames import stack
 from ratehouse.plans.mart import window_start
 from ratehouse.sources.inputs import read_input, stream_input
 from ratehouse.streaming import live, monitors, sinks
@@ -31,6 +33,18 @@ def stream_changes_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[schemas.STAGED_RATES].read().drop(*schemas.LOG_POSITION)
 
 
+def stream_multi_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging tables of several source tables that share one change log, together."""
+    warehouse = Warehouse.scratch(spark)
+    sinks.start_multi_table_sink(warehouse, _log(spark, data_dir), REPLICATED_TABLES).awaitTermination()
+    return stack(
+        warehouse[sinks.staging_of(source)]
+        .read()
+        .withColumns({"source_schema": F.lit(source.schema), "source_table": F.lit(source.table)})
+        for source in REPLICATED_TABLES
+    ).select("source_schema", "source_table", *schemas.RATE_COLUMNS)
+
+
 def stream_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica that starts from the raw rates and follows the changes committed since."""
     warehouse, snapshot = Warehouse.scratch(spark), read_input(spark, data_dir, schemas.RAW_RATES)
@@ -56,7 +70,7 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rises of five percent or more that still hold after all corrections and late rates."""
     warehouse = Warehouse.scratch(spark)
     live.start_live_alerts(warehouse, _log(spark, data_dir)).awaitTermination()
-    return warehouse[schemas.LIVE_ALERTS].read()
+    return warehouse[schemas.LIVE_ALERTS].read().drop("revision")
 
 
 def stream_monthly_top_five(spark: SparkSession, data_dir: str) -> DataFrame:

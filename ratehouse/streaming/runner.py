@@ -8,37 +8,48 @@ rather than a state store, because no input is ever too late and so none of it c
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ratehouse.functions.envelopes import DAILY_RATES, SourceTable
 from ratehouse.retry import Retry
+from ratehouse.sources.table import Appends
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Source = DataFrame | Appends
+
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """With `every`, such as "1 minute", a stream keeps running; without, it stops when it has caught up."""
+    """With `every`, such as "1 minute", a stream keeps running; without, it stops when it has caught up.
+
+    A stream of the change log follows the captured table `source`.
+    """
 
     every: str | None = None
     retry: Retry = Retry()
+    source: SourceTable = DAILY_RATES
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
-    source: DataFrame,
+    source: Source,
     apply_batch: Callable[[DataFrame], None],
     options: StreamOptions,
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint that the warehouse keeps under this name."""
 
     def apply_with_retries(batch: DataFrame, batch_id: int) -> None:
-        options.retry.run(lambda: apply_batch(batch))
+        for rows in source.rows_of(batch) if isinstance(source, Appends) else [batch]:
+            options.retry.run(partial(apply_batch, rows))
         log.info("Stream %s applied batch %d.", name, batch_id)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = source.writeStream.option("checkpointLocation", warehouse.checkpoint_folder(name))
+    stream = source.commits if isinstance(source, Appends) else source
+    writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint_folder(name))
     return writer.foreachBatch(apply_with_retries).trigger(**trigger).start()

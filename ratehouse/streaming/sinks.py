@@ -1,34 +1,37 @@
 """Streams that keep a table of rates or changes current.
 
-Each stored row remembers the position that wrote it, and only a greater position overwrites it.
+A batch appends its last write of each rate together with that write's position, and readers get the greatest
+position. A batch therefore costs what it holds, whatever the size of the table, and may come twice or late.
 """
 
+import hashlib
+import json
+import logging
+import re
+from dataclasses import replace
 from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse import schemas
 from ratehouse.functions.dates import epoch_millis, instant
-from ratehouse.functions.sql import struct_of
-from ratehouse.operators.frames import spread, summarise
+from ratehouse.functions.envelopes import SourceTable, comes_from
+from ratehouse.operators.frames import spread
+from ratehouse.operators.merge import last_per_key
 from ratehouse.plans.change_log import set_aside_invalid
 from ratehouse.plans.ingest import quarantine_fetches
-from ratehouse.schemas import RATE_ATTRIBUTES, RATE_KEY
+from ratehouse.schemas import RATE_ATTRIBUTES, RATE_COLUMNS, RATE_KEY
 from ratehouse.session import checkpoint, side_by_side
-from ratehouse.streaming.runner import StreamOptions, start_stream
-from ratehouse.views.changes import (
-    COMMIT_ORDER,
-    LOG_ORDER,
-    VALID,
-    latest_changes,
-    parse_messages,
-    row_writes,
-    valid_messages,
-)
-from ratehouse.views.fetches import FETCH_ORDER, SOUND, inspect_fetches, winning_rates
+from ratehouse.sources.table import Table
+from ratehouse.streaming.runner import Source, StreamOptions, start_stream
+from ratehouse.views.changes import LOG_ORDER, VALID, Scope, latest_changes, parse_messages, row_writes, valid_messages
+from ratehouse.views.fetches import SOUND, inspect_fetches, winning_rates
 from ratehouse.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def _keep_original_unless(rows: DataFrame, column: str, accepted: str) -> DataFrame:
     """Checkpoint a parsed batch for its two readers, with the original text only where it is to be set aside."""
@@ -36,7 +39,7 @@ def _keep_original_unless(rows: DataFrame, column: str, accepted: str) -> DataFr
 
 
 def start_document_ingest(
-    warehouse: Warehouse, fetches: DataFrame, options: StreamOptions = StreamOptions()
+    warehouse: Warehouse, fetches: Source, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Load the rates of sound fetches as they land, and quarantine the others. An older fetch overwrites nothing."""
     rates = warehouse[schemas.STREAMED_RATES]
@@ -45,15 +48,18 @@ def start_document_ingest(
         inspected = _keep_original_unless(inspect_fetches(spread(batch)), "payload", SOUND)
         side_by_side(
             lambda: quarantine_fetches(warehouse, inspected),
-            lambda: rates.upsert(winning_rates(inspected), newer_by=FETCH_ORDER),
+            lambda: rates.append(winning_rates(inspected)),
         )
 
     return start_stream(warehouse, "document_ingest", fetches, apply_batch, options)
 
 
-def start_staging_sink(
-    warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()
-) -> StreamingQuery:
+def _stage(staging: Table, parsed: DataFrame) -> None:
+    writes = parsed.where(f"{VALID} AND op <> 'd'").selectExpr(*RATE_COLUMNS, *LOG_ORDER, "arrived_at AS event_ts")
+    staging.append(last_per_key(writes, RATE_KEY, LOG_ORDER, staging.spec.earliest))
+
+
+def start_staging_sink(warehouse: Warehouse, log: Source, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Upsert the change log into staging in log order, ignoring deletes and setting invalid messages aside.
 
     A rate's `event_ts` is when its first row arrived. The staging schema is fixed: extra fields are dropped,
@@ -62,24 +68,45 @@ def start_staging_sink(
     staging = warehouse[schemas.STAGED_RATES]
 
     def apply_batch(batch: DataFrame) -> None:
-        parsed = _keep_original_unless(parse_messages(spread(batch)), "record_value", VALID)
-        last_writes = summarise(
-            parsed.where(f"{VALID} AND op <> 'd'"),
-            RATE_KEY,
-            "min(arrived_at) AS event_ts",
-            f"max({struct_of([*LOG_ORDER, *RATE_ATTRIBUTES])}) AS latest",
-        ).selectExpr(*RATE_KEY, "event_ts", "latest.*")
-        side_by_side(
-            lambda: set_aside_invalid(warehouse, parsed),
-            lambda: staging.upsert(last_writes, LOG_ORDER, {"event_ts": "least(stored.event_ts, incoming.event_ts)"}),
-        )
+        parsed = _keep_original_unless(parse_messages(spread(batch), [options.source]), "record_value", VALID)
+        side_by_side(lambda: set_aside_invalid(warehouse, parsed), lambda: _stage(staging, parsed))
 
     return start_stream(warehouse, "staging_sink", log, apply_batch, options)
 
 
+@cache
+def staging_of(source: SourceTable) -> schemas.TableSpec:
+    """A source table's own staging table. A digest keeps apart the names that a folder's name cannot."""
+    digest = hashlib.sha256(json.dumps(source).encode()).hexdigest()[:12]
+    readable = re.sub("[^a-z0-9]+", "_", "_".join(source).lower())[:100]
+    return replace(schemas.STAGED_RATES, name=f"staged_{readable}_{digest}")
+
+
+def start_multi_table_sink(
+    warehouse: Warehouse, log: Source, scope: Scope, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
+    """Stage each table in scope as `start_staging_sink` would, in its `staging_of`, from one parse of the log.
+
+    Messages of other tables are listed in `skipped_messages` and counted; other invalid ones are dead letters.
+    """
+    tables, skipped = {source: warehouse[staging_of(source)] for source in scope}, warehouse[schemas.SKIPPED_MESSAGES]
+    is_foreign = "reason <=> 'out_of_scope' AND source_schema IS NOT NULL AND source_table IS NOT NULL"
+
+    def apply_batch(batch: DataFrame) -> None:
+        parsed = _keep_original_unless(parse_messages(spread(batch), scope), "record_value", VALID)
+        foreign, *_ = side_by_side(
+            lambda: skipped.insert_absent(parsed.where(is_foreign).select(*skipped.spec.columns).distinct()),
+            lambda: set_aside_invalid(warehouse, parsed.where(f"NOT ({is_foreign})")),
+            *(partial(_stage, table, parsed.where(comes_from([source]))) for source, table in tables.items()),
+        )
+        _log.info("Skipped %d new messages of tables outside the scope.", foreign.inserted)
+
+    return start_stream(warehouse, "multi_table_sink", log, apply_batch, options)
+
+
 def start_replica(
     warehouse: Warehouse,
-    log: DataFrame,
+    log: Source,
     snapshot: DataFrame,
     snapshot_time: datetime,
     options: StreamOptions = StreamOptions(),
@@ -87,18 +114,18 @@ def start_replica(
     """Load a snapshot once, then apply the rows written since in commit order, so that stale replays never win."""
     replica = warehouse[schemas.RATE_REPLICA]
     if "snapshot_ms" not in replica.marks:
-        no_position = (f"cast(NULL AS {replica.spec.columns[name]}) AS {name}" for name in COMMIT_ORDER)
+        no_position = (f"cast(NULL AS {replica.spec.columns[name]}) AS {name}" for name in replica.spec.newest_by)
         replica.replace(snapshot.selectExpr("*", *no_position), {"snapshot_ms": epoch_millis(snapshot_time)})
     since_snapshot = f"ts_ms >= {replica.marks['snapshot_ms']}"
 
     def apply_batch(batch: DataFrame) -> None:
-        writes = row_writes(spread(batch)).where(since_snapshot)
-        replica.upsert(latest_changes(writes, *RATE_ATTRIBUTES), newer_by=COMMIT_ORDER)
+        writes = row_writes(spread(batch), [options.source]).where(since_snapshot)
+        replica.append(latest_changes(writes, *RATE_ATTRIBUTES))
 
     return start_stream(warehouse, "replica", log, apply_batch, options)
 
 
-def start_mirror(warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def start_mirror(warehouse: Warehouse, log: Source, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Apply all changes, deletes included, in commit order.
 
     A deleted rate stays in the table with op 'd', so that an old write replayed later cannot revive it.
@@ -106,7 +133,7 @@ def start_mirror(warehouse: Warehouse, log: DataFrame, options: StreamOptions =
     mirror = warehouse[schemas.LIVE_MIRROR]
 
     def apply_batch(batch: DataFrame) -> None:
-        mirror.upsert(latest_changes(valid_messages(spread(batch)), "op", *RATE_ATTRIBUTES), newer_by=COMMIT_ORDER)
+        mirror.append(latest_changes(valid_messages(spread(batch), [options.source]), "op", *RATE_ATTRIBUTES))
 
     return start_stream(warehouse, "mirror", log, apply_batch, options)
 
@@ -116,12 +143,12 @@ def mirrored_rates(warehouse: Warehouse) -> DataFrame:
     return warehouse[schemas.LIVE_MIRROR].read().where("op <> 'd'").select(*schemas.RATE_MIRROR.columns)
 
 
-def start_clean_log(warehouse: Warehouse, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def start_clean_log(warehouse: Warehouse, log: Source, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Append each change once, whichever feeds deliver it and however late its copies come."""
     clean = warehouse[schemas.CLEAN_CHANGES]
 
     def apply_batch(batch: DataFrame) -> None:
-        changes = valid_messages(spread(batch)).withColumn("changed_at", instant("ts_ms"))
-        clean.insert_absent(changes.selectExpr(*clean.spec.columns).distinct())
+        changes = valid_messages(spread(batch), [options.source]).withColumn("changed_at", instant("ts_ms"))
+        clean.insert_absent(changes.selectExpr(*clean.spec.columns).distinct(), look_up_by=[*RATE_KEY, "lsn"])
 
     return start_stream(warehouse, "clean_log", log, apply_batch, options)

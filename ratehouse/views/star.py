@@ -77,7 +77,12 @@ def monthly_means(rates: DataFrame, value: str, scale: int = 4) -> DataFrame:
 
 def dearest_per_month(rates: DataFrame, value: str, places: int = TOP_PLACES) -> DataFrame:
     """The codes with each month's highest averages. Ranks come from the averages before they are rounded."""
-    ranked = top_ranks(monthly_means(rates, value), ["month_start"], "mean", places, "rank_in_month")
+    return highest_means(monthly_means(rates, value), places)
+
+
+def highest_means(means: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+    """The rows of `monthly_means` that rank among their month's first `places`."""
+    ranked = top_ranks(means, ["month_start"], "mean", places, "rank_in_month")
     return ranked.selectExpr(*MONTH_AND_CODE, f"cast(mean AS {RATE}) AS avg_rate", "rate_count", "rank_in_month")
 
 

@@ -1,6 +1,8 @@
 """Streams end with the same tables whatever the batch boundaries, the arrival order and the stops in between."""
 
+import json
 import os
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,14 +13,15 @@ from pyspark.errors import StreamingQueryException
 from ratehouse import schemas
 from ratehouse.catalog import statement
 from ratehouse.defaults import RUN_TIME, SNAPSHOT_TIME
+from ratehouse.functions.envelopes import SourceTable
 from ratehouse.plans import queries as batch
 from ratehouse.retry import Retry
 from ratehouse.sources.inputs import input_path, read_input, stream_input
-from ratehouse.sources.table import SchemaMismatch
+from ratehouse.sources.table import SchemaMismatch, Table
 from ratehouse.streaming import live, monitors, queries, sinks
 from ratehouse.streaming.runner import StreamOptions
 from ratehouse.warehouse import Warehouse
-from tests.made_up import GOOD_ENVELOPE, arrow_table, envelope, frame, message, rate, utc
+from tests.made_up import GOOD_ENVELOPE, arrow_table, document, entry, envelope, fetch, frame, message, rate, utc
 from tests.support import Stop, assert_same_rows, bag, duck_over, failing_commits, input_rows, records
 
 
@@ -123,6 +126,77 @@ def test_late_message_joins_two_spells(warehouse, inbox):
     assert spells_after(12, 18) == [4]
 
 
+def rows_in_files(warehouse: Warehouse) -> Counter:
+    """How many rows have ever been written to each table."""
+    written = Counter()
+    for file in Path(warehouse.root).glob("*/data/**/*.parquet"):
+        written[file.relative_to(warehouse.root).parts[0]] += pq.read_metadata(file).num_rows
+    return written
+
+
+@pytest.mark.parametrize(
+    "start, arguments, most_rows",
+    [
+        (sinks.start_document_ingest, (), {"streamed_rates": 12}),
+        (sinks.start_staging_sink, (), {"staged_rates": 12}),
+        (sinks.start_replica, (utc(2020, 1, 1),), {"rate_replica": 12}),
+        (sinks.start_mirror, (), {"live_mirror": 12}),
+        (live.start_live_alerts, (), {"live_alert_values": 12, "live_alerts": 24}),
+        (live.start_live_mart, (date(2025, 1, 1),), {"live_mart_values": 12, "live_means": 12, "live_mart": 60}),
+    ],
+)
+def test_small_batch_over_all_months_writes_only_its_own_rows(spark, warehouse, start, arguments, most_rows):
+    days = [date(2025, month, day) for month in range(1, 13) for day in range(1, 6)]
+    history = [rate(day, f"C{code}", (100 + code) * day.day) for day in days for code in range(50)]
+    corrections = [rate(day, "C7", 1) for day in days[2::5]]
+    inbox = Inbox(warehouse, schemas.RATE_DOCUMENTS if start is sinks.start_document_ingest else schemas.RATE_CHANGES)
+    rows = [
+        message(n, envelope("u", n, row)) | fetch(n, document(entry(row["char_code"], row["value"])), **row)
+        for n, row in enumerate(history + corrections)
+    ]
+    snapshot = [frame(spark, schemas.RAW_RATES, [])] if start is sinks.start_replica else []
+    for landing in (rows[: len(history)], rows[len(history) :]):
+        before = rows_in_files(warehouse)
+        inbox.land(landing)
+        inbox.run(start, *snapshot, *arguments)
+    written = rows_in_files(warehouse) - before
+    assert before.total() >= len(history) and written.keys() == most_rows.keys() and written <= Counter(most_rows)
+
+
+@pytest.mark.parametrize("start", [monitors.start_throughput_monitor, monitors.start_outage_monitor])
+def test_late_message_recounts_only_its_own_hour(inbox, monkeypatch, start):
+    def arrival(offset: int, hour: int) -> dict:
+        return message(offset, None, arrived_at=utc(2025, 10, 1) + timedelta(hours=hour))
+
+    upsert, recounted = Table.upsert, []
+    monkeypatch.setattr(Table, "upsert", lambda table, hours: recounted.append(upsert(table, hours).rows))
+    inbox.land([arrival(hour, hour) for hour in range(500)], [arrival(900, 3), arrival(901, 500)])
+    inbox.run(start)
+    assert recounted == [500, 2]
+
+
+def from_table(offset: int, schema: str, table: str, value: int) -> dict:
+    text = envelope("u", 1, rate(date(2025, 6, 1), "AAA", value), compact=True)
+    return message(offset, text.replace('"raw"', json.dumps(schema)).replace('"daily_rates"', json.dumps(table)))
+
+
+def test_log_of_another_table_loads_by_option(warehouse, inbox):
+    inbox.land([from_table(1, "o'b\\x", "Fx", 1), from_table(2, "raw", "daily_rates", 2)])
+    inbox.run(sinks.start_staging_sink, options=StreamOptions(source=SourceTable("o'b\\x", "Fx")))
+    assert bag(warehouse[schemas.STAGED_RATES].read(), "value") == {(1,): 1}
+    assert bag(warehouse[schemas.DEAD_LETTERS].read(), "log_offset", "reason") == {(2, "out_of_scope"): 1}
+
+
+def test_each_table_in_scope_gets_its_own_staging(warehouse, inbox):
+    scope = [SourceTable("a.b", "c"), SourceTable("a", "b.c"), SourceTable("A", "../b.c")]
+    rows = [from_table(n, *(*scope, ("a", "B.C"))[n % 4], n) for n in range(24)] + [message(99, "{}")]
+    inbox.run_with_a_stop(rows, sinks.staging_of(scope[1]), sinks.start_multi_table_sink, scope)
+    staged = [bag(warehouse[sinks.staging_of(source)].read(), "value") for source in scope]
+    assert staged == [{(value,): 1} for value in (20, 21, 22)]
+    assert bag(warehouse[schemas.SKIPPED_MESSAGES].read(), "source_table") == {("B.C",): 6}
+    assert bag(warehouse[schemas.DEAD_LETTERS].read(), "log_offset") == {(99,): 1}
+
+
 def test_failed_writes_are_retried(warehouse, inbox):
     inbox.land([message(1, GOOD_ENVELOPE)])
     options = StreamOptions(retry=Retry(times=2, pause_seconds=0))

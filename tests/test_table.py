@@ -1,14 +1,16 @@
 """Tables change in one step, keep their schema, and leave alone what a change does not touch."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from ratehouse import schemas
-from ratehouse.sources.table import SchemaMismatch, Table, Written
+from ratehouse.sources.table import KeyViolation, SchemaMismatch, Table, Written
+from ratehouse.streaming.runner import StreamOptions, start_stream
 from ratehouse.warehouse import Warehouse
-from tests.made_up import frame, rate, write_inputs
+from tests.made_up import frame, rate, utc, write_inputs
 from tests.support import Stop, bag, failing_commits
 
 SPEC = schemas.ODS_RATES
@@ -82,6 +84,49 @@ def test_compaction_keeps_rows_in_fewer_folders(spark, warehouse, spec):
     assert len(table.unused_folders()) == (2 if spec.month else 3)
 
 
+@pytest.mark.parametrize("batch_bytes", [None, 3000])
+def test_stream_gives_each_appended_row_once_despite_compaction(spark, warehouse, batch_bytes):
+    table, batches = warehouse[schemas.TableSpec("numbers", {"id": "bigint"})], []
+
+    def follow() -> None:
+        source, options = table.stream(batch_bytes), StreamOptions()
+        start_stream(warehouse, "test", source, lambda rows: batches.append(bag(rows)), options).awaitTermination()
+
+    for number in range(40):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact()
+        if number in (0, 20, 39):
+            follow()
+    assert table.unused_folders() and sum(batches, Counter()) == {(number,): 1 for number in range(40)}
+    assert len(batches) > 3 if batch_bytes else len(batches) == 3
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert, Table.insert_absent])
+@pytest.mark.parametrize("second_code", [None, "C"])
+def test_null_or_repeated_key_fails_before_the_commit(spark, table, write, second_code):
+    with pytest.raises(KeyViolation, match=SPEC.name):
+        write(table, frame(spark, SPEC, [rate(JULY, "C", 8), rate(JULY, second_code, 9)]))
+    assert values(table) == [1, 2, 3]
+
+
+def test_stored_rows_are_not_judged_again(spark, tmp_path):
+    seeds = write_inputs(tmp_path / "inputs", {SPEC: STORED + STORED[:1]})
+    table = Warehouse(spark, str(tmp_path / "warehouse"), seeds, [SPEC])[SPEC]
+    table.upsert(frame(spark, SPEC, [rate(MAY, "C", 9)]))
+    assert values(table) == [1, 1, 2, 3, 9]
+
+
+def test_versions_read_the_same_before_and_after_compaction(spark, warehouse):
+    spec = schemas.STAGED_RATES
+    for offset, hour in ((2, 9), (3, 8), (1, 7), (3, 8)):
+        version = rate(MAY, "A", offset, log_offset=offset, log_partition=0, event_ts=utc(2025, 5, 20, hour))
+        warehouse[spec].append(frame(spark, spec, [version]))
+    for files in (4, 1):
+        rows = warehouse[spec].read()
+        assert bag(rows, "value", "event_ts") == {(3, utc(2025, 5, 20, 7)): 1} and len(rows.inputFiles()) == files
+        warehouse[spec].compact(max_folders=1)
+
+
 def test_other_sessions_see_rows_and_marks(spark, warehouse):
     opened_before = Warehouse(spark, warehouse.root)[SPEC]
     warehouse[SPEC].append(frame(spark, SPEC, STORED[:1]), {"step": 1})
