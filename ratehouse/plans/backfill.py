@@ -7,11 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.operators.frames import spread, summarise
+from ratehouse.operators.frames import summarise
 from ratehouse.operators.keys import fill_surrogate_keys
 from ratehouse.plans.ingest import archive_payloads, load_rates, requested_between
 from ratehouse.schemas import BACKFILL_OUTCOMES, BOARD_DAY, RATE_DOCUMENTS, RAW_PAYLOADS
-from ratehouse.session import checkpoint, scratch_table, side_by_side
+from ratehouse.session import checkpoint, scratch_table, side_by_side, task_count
 from ratehouse.sources.publisher import Publisher
 from ratehouse.sources.table import Written
 from ratehouse.views.fetches import FETCH_ORDER, SOUND, days_without_payload, inspect_fetches
@@ -34,7 +34,7 @@ def fetch_missing_days(
 
 
 def _allowed_tries(fetches: DataFrame, payloads: DataFrame, retries: int) -> DataFrame:
-    """The first fetches of each open day, with their `try_no`. They are chosen before any payload is moved."""
+    """The first fetches of each open day, with their `try_no`. Each comes once, however often it landed."""
     try_no = f"row_number() OVER (PARTITION BY {', '.join(BOARD_DAY)} ORDER BY {', '.join(FETCH_ORDER)})"
     chosen = (
         fetches.select(*BOARD_DAY, *FETCH_ORDER)
@@ -43,7 +43,8 @@ def _allowed_tries(fetches: DataFrame, payloads: DataFrame, retries: int) -> Dat
         .where(f"try_no <= {1 + retries}")
         .join(payloads, list(BOARD_DAY), "left_anti")
     )
-    return chosen.join(spread(fetches.select("fetch_id", "http_status", "payload")), "fetch_id")
+    answers = chosen.join(fetches.select("fetch_id", "http_status", "payload"), "fetch_id")
+    return answers.distinct().repartition(task_count(fetches.sparkSession), "fetch_id")
 
 
 def _outcomes(open_days: DataFrame, tries: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import at, epoch_millis
 from ratehouse.functions.envelopes import message_key, message_value, row_image
-from ratehouse.operators.frames import spread
-from ratehouse.operators.merge import differences
+from ratehouse.operators.merge import differences, last_per_key
 from ratehouse.operators.series import Series, running_count
 from ratehouse.schemas import DERIVED_CHANGES, PUBLISHED_CHANGES, RATE_ATTRIBUTES, RATE_KEY, RAW_RATES
-from ratehouse.session import checkpoint, side_by_side, task_count
-from ratehouse.views.changes import valid_messages
+from ratehouse.session import checkpoint, scratch_table, side_by_side
+from ratehouse.sources.table import Table
+from ratehouse.views.changes import latest_changes, row_writes, valid_messages
 from ratehouse.views.fetches import WRITE_ORDER, rate_writes
 from ratehouse.warehouse import Warehouse
 
@@ -20,63 +20,84 @@ FEED = "daily_load"
 LOG_PARTITIONS = 3
 # Each publication owns this many lsns, of which a change takes the one numbered `seq`.
 _LSN_BLOCK = 10**12
-# The numbers that `monotonically_increasing_id` reserves for each task.
-_OFFSETS_PER_TASK = 2**33
+# Messages are numbered in lanes whose offsets interleave. A rate's writes share a lane, a stretch at a time, and
+# each stretch has its own range of offsets, so that not even a rate that is written all the time fills one task.
+_LANES = 2**16
+_STRETCH_WRITES = 2**22
+_STRETCH_OFFSETS = _LANES * 2**31
 
 
-def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime, mark: str) -> None:
-    """Append rows that have `op` and `seq`, in their order, and set the mark in the same step.
+def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> None:
+    """Append rows that have `op`, `seq` and `fetch_id` as the next publication.
 
-    The next publication starts above every offset that this one could have used, not only those that it did:
-    a stream may have seen the messages of an earlier try that stopped before its commit.
+    Offsets depend only on the log and the rows, and grow with `seq` within a rate, which is all the order it needs.
     """
-    log, run_ms = warehouse[PUBLISHED_CHANGES], epoch_millis(run_time)
-    first_lsn, first_offset = log.marks.get("next_lsn", 0), log.marks.get("next_offset", 0)
+    log, key = warehouse[PUBLISHED_CHANGES], ", ".join(RATE_KEY)
+    publication, stretch = log.marks.get("publications", 0), f"(seq div {_STRETCH_WRITES})"
+    lane = f"pmod(xxhash64({key}, {stretch}), {_LANES})"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {key}, seq) * {_LANES}L + {lane}"
     numbered = changes.selectExpr(
         "*",
-        f"{first_lsn}L + seq AS lsn",
-        f"{run_ms}L AS ts_ms",
-        f"{first_offset}L + monotonically_increasing_id() AS log_offset",
-        f"pmod(hash({', '.join(RATE_KEY)}), {LOG_PARTITIONS}) AS log_partition",
+        f"{place} + {stretch} * {_STRETCH_OFFSETS} AS log_offset",
+        f"pmod(hash({key}), {LOG_PARTITIONS}) AS log_partition",
+        f"{publication} AS publication",
+        f"{publication * _LSN_BLOCK}L + seq AS lsn",
+        f"{epoch_millis(run_time)}L AS ts_ms",
         f"'{FEED}' AS feed",
     )
+    last_offset = 0 if log.is_empty else log.read().selectExpr("max(log_offset)").scalar()
     messages = numbered.withColumns(
         {
+            "log_offset": numbered.log_offset + last_offset,
             "arrived_at": at(run_time),
             "record_key": message_key(),
             "record_value": message_value(F.lit(None), row_image()),
         }
     )
-    next_offset = first_offset + task_count(warehouse.spark) * _OFFSETS_PER_TASK
-    log.append(messages, {mark: run_ms, "next_lsn": first_lsn + _LSN_BLOCK, "next_offset": next_offset})
+    log.append(messages, {"publications": publication + 1})
 
 
 def publish_snapshot(warehouse: Warehouse, run_time: datetime) -> None:
     """Open the feed with one 'r' message per stored rate, unless that has been done."""
-    if "snapshot_run" not in warehouse[PUBLISHED_CHANGES].marks:
-        rates = spread(warehouse[RAW_RATES].read()).coalesce(task_count(warehouse.spark))
-        _publish(warehouse, rates.selectExpr("*", "'r' AS op", "0L AS seq"), run_time, "snapshot_run")
+    if "publications" not in warehouse[PUBLISHED_CHANGES].marks:
+        rates = warehouse[RAW_RATES].read().selectExpr("*", "'r' AS op", "0L AS seq", "bigint(NULL) AS fetch_id")
+        _publish(warehouse, rates, run_time)
+
+
+def _unpublished(log: Table, writes: DataFrame) -> DataFrame:
+    """The writes of the fetches that the log does not name, and their rates' last writes, which must stay last."""
+    if log.marks.get("publications", 0) <= 1:
+        return writes
+    published = log.read().selectExpr("fetch_id", "true AS is_published").distinct()
+    writes = scratch_table(writes.join(published, "fetch_id", "left"), "writes")
+    fresh = writes.where("is_published IS NULL")
+    return fresh.unionByName(last_per_key(writes, RATE_KEY, WRITE_ORDER).join(fresh, list(RATE_KEY), "left_semi"))
 
 
 def publish_writes(warehouse: Warehouse, inspected: DataFrame, run_time: datetime) -> None:
-    """Publish every write that loading these fetches will make; call it before they are loaded.
+    """Publish the writes of the sound fetches that have not been published; `load_published` then makes them.
 
-    `seq` numbers a rate's writes in this run from 1. The first write of a rate that is not stored is a create,
-    and every other an update. A run that has published already publishes nothing again.
+    Each message names its fetch, so a fetch counts as published in the very step that commits its messages,
+    whatever the run time. `seq` numbers a rate's writes in this publication from 1. The first write of a rate that
+    is not stored is a create, and every other an update.
     """
-    if warehouse[PUBLISHED_CHANGES].marks.get("last_run") == epoch_millis(run_time):
-        return
+    writes = _unpublished(warehouse[PUBLISHED_CHANGES], rate_writes(inspected)).distinct()
     _, series = side_by_side(
-        lambda: publish_snapshot(warehouse, run_time),
-        lambda: Series.unbounded(rate_writes(inspected).distinct(), RATE_KEY, WRITE_ORDER),
+        lambda: publish_snapshot(warehouse, run_time), lambda: Series.unbounded(writes, RATE_KEY, WRITE_ORDER)
     )
-    writes = series.look(seq=running_count())
     # Only first writes look for a stored rate, which also keeps a hot rate from crowding the join.
-    stored = warehouse[RAW_RATES].read_near(writes.rows).selectExpr(*RATE_KEY, "1L AS seq", "true AS is_stored")
-    changes = writes.rows.join(stored, [*RATE_KEY, "seq"], "left").selectExpr(
-        "*", "if(seq = 1 AND is_stored IS NULL, 'c', 'u') AS op"
-    )
-    _publish(warehouse, changes.orderBy(*RATE_KEY, "seq"), run_time, "last_run")
+    stored = warehouse[RAW_RATES].read_near(series.rows).selectExpr(*RATE_KEY, "1L AS seq", "true AS is_stored")
+    changes = series.look(seq=running_count()).rows.join(stored, [*RATE_KEY, "seq"], "left")
+    _publish(warehouse, changes.selectExpr("*", "if(seq = 1 AND is_stored IS NULL, 'c', 'u') AS op"), run_time)
+
+
+def load_published(warehouse: Warehouse) -> None:
+    """Make the published writes that the raw rates do not have yet, so that table and log always agree."""
+    log, rates = warehouse[PUBLISHED_CHANGES], warehouse[RAW_RATES]
+    published, loaded = log.marks.get("publications", 0), rates.marks.get("publications", 1)
+    if published > loaded:
+        writes = row_writes(log.read().where(f"publication >= {loaded}"))
+        rates.upsert(latest_changes(writes, *RATE_ATTRIBUTES, "arrived_at AS load_ts"), {"publications": published})
 
 
 def published_messages(warehouse: Warehouse) -> DataFrame:

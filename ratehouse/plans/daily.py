@@ -12,13 +12,14 @@ from ratehouse.functions.dates import as_utc
 from ratehouse.functions.rates import JUMP_THRESHOLD
 from ratehouse.operators.frames import stack, summarise
 from ratehouse.plans.alerts import append_alerts
-from ratehouse.plans.capture import publish_snapshot, publish_writes
+from ratehouse.plans.capture import load_published, publish_snapshot, publish_writes
 from ratehouse.plans.cleanse import merge_staging
 from ratehouse.plans.facts import load_star
-from ratehouse.plans.ingest import load_raw_layer, parse_once
+from ratehouse.plans.ingest import archive_payloads, parse_once, quarantine_fetches
 from ratehouse.plans.mart import refresh_mart, window_start
 from ratehouse.session import side_by_side
 from ratehouse.streaming.sinks import start_staging_sink
+from ratehouse.views.fetches import READABLE
 from ratehouse.views.star import STAR_TABLES
 from ratehouse.warehouse import Warehouse
 
@@ -92,12 +93,18 @@ def run_day(
 ) -> dict[str, int]:
     """Take fetched documents through every layer to the mart and the alerts, and return each layer's size."""
     inspected, _ = side_by_side(lambda: parse_once(fetches), lambda: publish_snapshot(warehouse, run_time))
-    # Writes are published before they are made, so that a stop in between can lose none of them.
-    publish_writes(warehouse, inspected, run_time)
+    # Writes are published before they are made, so a run first makes those that a stopped one has left.
+    load_published(warehouse)
     side_by_side(
-        lambda: load_raw_layer(warehouse, inspected, run_time),
+        lambda: publish_writes(warehouse, inspected, run_time),
+        lambda: archive_payloads(warehouse, inspected.where(READABLE), run_time),
+        lambda: quarantine_fetches(warehouse, inspected),
+    )
+    side_by_side(
+        lambda: load_published(warehouse),
         lambda: start_staging_sink(warehouse, warehouse[schemas.PUBLISHED_CHANGES].stream()).awaitTermination(),
     )
+    warehouse[schemas.STAGED_RATES].compact()
     merge_staging(warehouse, warehouse[schemas.STAGED_RATES].read(), run_time)
     load_star(warehouse, run_time)
     refresh_mart(warehouse, run_time)

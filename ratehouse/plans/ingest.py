@@ -13,7 +13,7 @@ from ratehouse.operators.merge import last_per_key
 from ratehouse.schemas import BOARD_DAY, QUARANTINED_FETCHES, RATE_DOCUMENTS, RAW_PAYLOADS, RAW_RATES
 from ratehouse.session import scratch_table, side_by_side
 from ratehouse.sources.table import Written
-from ratehouse.views.fetches import FETCH_ORDER, SOUND, inspect_fetches, is_bad, winning_rates
+from ratehouse.views.fetches import FETCH_ORDER, READABLE, SOUND, inspect_fetches, is_bad, winning_rates
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def load_raw_layer(warehouse: Warehouse, inspected: DataFrame, run_time: datetim
     report = IngestReport(
         *side_by_side(
             lambda: sizes.selectExpr("nvl(sum(entries), 0)").first()[0],
-            lambda: archive_payloads(warehouse, inspected.where("entries.entry_no IS NOT NULL"), run_time),
+            lambda: archive_payloads(warehouse, inspected.where(READABLE), run_time),
             lambda: load_rates(warehouse, inspected, run_time),
             lambda: quarantine_fetches(warehouse, inspected),
         )

@@ -21,6 +21,7 @@ from ratehouse.schemas import BOARD_DAY, RATE_COLUMNS, RATE_KEY
 FETCH_ORDER = ("fetched_at", "fetch_id")
 WRITE_ORDER = (*FETCH_ORDER, "entry_no")
 ANSWERED = "http_status BETWEEN 200 AND 299"
+READABLE = "entries.entry_no IS NOT NULL"
 SOUND = "reason IS NULL"
 
 

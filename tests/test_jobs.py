@@ -175,6 +175,14 @@ def test_incremental_merge_spares_months_without_changes(warehouse):
     assert warehouse.row_counts(schemas.DIM_DATE, schemas.DIM_CURRENCY) == {"dim_date": 3, "dim_currency": 2}
 
 
+def test_incremental_merge_names_a_new_code_after_its_earliest_rate(spark, warehouse):
+    load(warehouse, [rate(DAYS[0], "AAA", 1)])
+    overlooked = rate(DAYS[0], "NEW", 1, name="First", load_ts=RUN_TIME)
+    warehouse[schemas.ODS_RATES].upsert(frame(spark, schemas.ODS_RATES, [overlooked]))
+    load(warehouse, [rate(DAYS[1], "NEW", 2, name="Later")], NEXT_RUN)
+    assert set(bag(warehouse[schemas.DIM_CURRENCY].read(), "char_code", "name")) == {("AAA", "Coin"), ("NEW", "First")}
+
+
 def test_reporting_restarts(seeded):
     inputs = (*STAR_TABLES, *REPORTED)
     assert_restartable(seeded, lambda opened: daily.run_reporting(opened, RUN_TIME), inputs, REPORTED, REPORTED)
@@ -223,14 +231,41 @@ def test_recent_alerts_continue_from_the_last_finished_run(warehouse):
 
 def test_daily_run_restarts_after_any_layer(seeded, fetches):
     stops = (schemas.PUBLISHED_CHANGES, schemas.STAGED_RATES, schemas.RAW_RATES, schemas.FACT_RATES, *REPORTED)
-    outputs = [spec for spec in daily.LAYERS if spec is not schemas.STAGED_RATES] + [schemas.QUARANTINED_FETCHES]
+    outputs = (*daily.LAYERS, schemas.QUARANTINED_FETCHES, schemas.PUBLISHED_CHANGES)
     assert_restartable(seeded, lambda opened: daily.run_day(opened, fetches, RUN_TIME), RAW_LAYER, stops, outputs)
 
-    # Log offsets have gaps that differ from one publication to the next; the messages and their order do not.
-    straight, stopped = seeded("straight"), seeded("stopped")
-    assert bag(capture.published_messages(stopped)) == bag(capture.published_messages(straight))
-    staged = [bag(each[schemas.STAGED_RATES].read(), *schemas.STG_RATES.columns) for each in (straight, stopped)]
-    assert staged[0] == staged[1]
+
+@pytest.mark.parametrize("stop", [schemas.RAW_RATES, schemas.ODS_RATES], ids=lambda spec: spec.name)
+def test_fetch_that_lands_between_stop_and_restart_reaches_every_layer(spark, warehouse, stop):
+    rows = [fetch(n, document(entry("AAA", value)), rate_date=DAYS[n]) for n, value in enumerate(("50", "100"))]
+    with failing_commits(stop, Stop()), pytest.raises(Stop):
+        daily.run_day(warehouse, frame(spark, schemas.RATE_DOCUMENTS, rows[:1]), RUN_TIME)
+    for run_time in (RUN_TIME, NEXT_RUN):
+        sizes = daily.run_day(warehouse, frame(spark, schemas.RATE_DOCUMENTS, rows), run_time)
+        assert [sizes[name] for name in ("raw_rates", "staged_rates", "ods_rates", "fact_rates")] == [2] * 4
+        assert sizes["rate_alerts"] == 1 and bag(capture.published_messages(warehouse), "op") == {("c",): 2}
+
+
+def test_older_fetch_that_lands_late_overwrites_nothing(spark, warehouse):
+    rows = [fetch(2, document(entry("AAA", "2"))), fetch(1, document(entry("AAA", "1"), entry("BBB", "1")))]
+    for landed in (rows[:1], rows):
+        capture.publish_writes(warehouse, inspect_fetches(frame(spark, schemas.RATE_DOCUMENTS, landed)), RUN_TIME)
+        capture.load_published(warehouse)
+    start_staging_sink(warehouse, warehouse[schemas.PUBLISHED_CHANGES].stream()).awaitTermination()
+    for spec in (schemas.RAW_RATES, schemas.STAGED_RATES):
+        assert bag(warehouse[spec].read(), "char_code", "value") == {("AAA", 2): 1, ("BBB", 1): 1}
+
+
+def test_messages_that_were_never_committed_never_reach_staging(spark, warehouse):
+    def publish(*entries: str) -> None:
+        fetches = frame(spark, schemas.RATE_DOCUMENTS, [fetch(len(entries), document(*entries))])
+        capture.publish_writes(warehouse, inspect_fetches(fetches), RUN_TIME)
+
+    with failing_commits(schemas.PUBLISHED_CHANGES, Stop(), after=1), pytest.raises(Stop):
+        publish(entry("AAA", "1"), entry("BBB", "1"))
+    publish(entry("BBB", "2"))
+    start_staging_sink(warehouse, warehouse[schemas.PUBLISHED_CHANGES].stream()).awaitTermination()
+    assert bag(warehouse[schemas.STAGED_RATES].read(), "char_code", "value") == {("BBB", 2): 1}
 
 
 def test_second_day_builds_on_the_first(spark, warehouse):
@@ -247,7 +282,7 @@ def test_second_day_builds_on_the_first(spark, warehouse):
 
 def test_messages_of_a_stopped_publication_never_outrank_later_ones(spark, warehouse):
     def publish(value: str, run_time) -> None:
-        rows = [fetch(n, document(entry(f"C{n}", value))) for n in range(200)]
+        rows = [fetch(200 * int(value) + n, document(entry(f"C{n}", value))) for n in range(200)]
         capture.publish_writes(warehouse, inspect_fetches(frame(spark, schemas.RATE_DOCUMENTS, rows)), run_time)
 
     more_tasks = session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
