@@ -1,9 +1,9 @@
 """Finding highly correlated vectors without comparing all of them.
 
-Random hyperplanes (Charikar, STOC 2002) sort the vectors into buckets, several times over, so that two
-correlated vectors almost surely share a bucket in at least one of these bands. Only bucket mates are
-compared, by one matrix product per bucket, and only verified pairs leave a task. Crowded buckets are cut into
-tiles that different tasks compare, so nothing is capped.
+Random hyperplanes (Charikar, STOC 2002) give each vector a signature, once. Its bands sort the vectors into
+buckets, so that two correlated vectors almost surely share a bucket. Bucket mates are compared by their whole
+signatures, which are all that is shuffled per band; only the pairs that look close then get their vectors.
+Crowded buckets are cut into tiles that different tasks compare, so nothing is capped.
 """
 
 import math
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators.frames import evaluate_once, summarise
-from ratehouse.session import checkpoint_counted, scratch_table
+from ratehouse.operators.joins import join_group_figures
+from ratehouse.session import scratch_table
 
 TILE_ROWS = 2000
-_BUCKET_ROWS = 256
-_MIN_BITS, _MAX_BITS = 4, 30
+_SCREEN_DEVIATIONS = 5
 
 
 def _standardised(vectors: pa.Array) -> np.ndarray:
@@ -28,75 +28,69 @@ def _standardised(vectors: pa.Array) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _bucket_function(bands: int, bits: int):
+def _signature_function(bands: int, bits: int):
     def buckets(vectors: pa.Array) -> pa.Array:
         matrix = _standardised(vectors)
         planes = np.random.default_rng(0).standard_normal((bands, matrix.shape[1], bits))
         numbers = np.stack([(matrix @ band > 0) @ (1 << np.arange(bits)) for band in planes], axis=1)
-        return pa.FixedSizeListArray.from_arrays(numbers.ravel(), bands).cast(pa.list_(pa.int32()))
-
-    return F.arrow_udf(buckets, "array<int>")
-
-
-def _verified_pairs(tiles: pa.Table, threshold: float) -> pa.Table:
-    """The correlated pairs between two tiles, or within one, that met in no earlier band."""
-    matrix = _standardised(tiles["vector"].combine_chunks())
-    earlier = tiles["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tiles), -1)
-    tile, low, high = tiles["tile"].to_numpy(), tiles["low_tile"][0].as_py(), tiles["high_tile"][0].as_py()
-    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-
-    correlations = matrix[left] @ matrix[right].T
-    found = correlations >= threshold
-    rows, columns = np.nonzero(np.triu(found, 1) if low == high else found)
-    for band in earlier.T:
-        unseen = band[left[rows]] != band[right[columns]]
-        rows, columns = rows[unseen], columns[unseen]
-    return pa.table(
-        {
-            "one": tiles["name"].take(left[rows]),
-            "other": tiles["name"].take(right[columns]),
-            "correlation": np.minimum(correlations[rows, columns], 1.0),
-        }
-    )
+        return pa.array([row.tobytes() for row in numbers.astype(np.min_scalar_type(2**bits - 1))], pa.binary())
+
+    return F.arrow_udf(buckets, "binary")
+
+
+def _correlations(one: pa.Array, other: pa.Array) -> pa.Array:
+    return pa.array(np.minimum((_standardised(one) * _standardised(other)).sum(axis=1), 1.0))
+
+
+def _likely_pairs(tiles: pa.Table, bits: int, radius: float) -> pa.Table:
+    """The pairs between two tiles, or within one, that differ in few bits and met in no earlier band."""
+    signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.min_scalar_type(2**bits - 1))
+    this_band, low, high = (tiles[name][0].as_py() for name in ("band", "low_tile", "high_tile"))
+    left, right = (np.flatnonzero(tiles["tile"].to_numpy() == tile) for tile in (low, high))
+
+    distances, unseen = np.zeros((len(left), len(right)), np.int32), np.ones((len(left), len(right)), bool)
+    for band, buckets in enumerate(signatures.reshape(len(tiles), -1).T):
+        differing = np.bitwise_count(buckets[left, None] ^ buckets[right])
+        distances += differing
+        if band < this_band:
+            unseen &= differing > 0
+    likely = unseen & (distances <= radius)
+    rows, columns = np.nonzero(np.triu(likely, 1) if low == high else likely)
+    return pa.table({"one": tiles["name"].take(left[rows]), "other": tiles["name"].take(right[columns])})
 
 
 def correlated_pairs(
-    vectors: DataFrame, name: str, vector: str, threshold: float, miss_rate: float = 0.001
+    vectors: DataFrame, name: str, vector: str, threshold: float, miss_rate: float = 0.001, bits: int = 12
 ) -> DataFrame:
     """Pairs (`name_a` < `name_b`) whose Pearson `correlation` is at least `threshold`.
 
-    Names are distinct texts and vectors are equally long. Every reported correlation is exact. A pair right
-    at the threshold is missed with probability `miss_rate`, closer pairs far more rarely.
+    Names are distinct texts and vectors are equally long. Every reported correlation is exact. A pair right at the
+    threshold is missed with probability `miss_rate`, closer pairs far more rarely, and whether a pair is found does
+    not depend on the other rows. More `bits` per band mean smaller buckets but more bands; 12 suit a million vectors.
     """
-    varying = vectors.where(f"array_min({vector}) < array_max({vector})")
-    vectors, count = checkpoint_counted(varying.selectExpr(f"{name} AS name", f"{vector} AS vector"))
-    bits = min(max((count // _BUCKET_ROWS).bit_length(), _MIN_BITS), _MAX_BITS)
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
-
-    placed = (
-        evaluate_once(vectors, "buckets", _bucket_function(bands, bits)("vector"))
-        .selectExpr("*", "posexplode(buckets) AS (band, bucket)")
-        .selectExpr("name", "vector", "band", "bucket", "slice(buckets, 1, band) AS earlier")
-    )
+    flip = math.acos(threshold) / math.pi
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-((1 - flip) ** bits))) if flip else 1
+    radius = bands * bits * flip + _SCREEN_DEVIATIONS * math.sqrt(bands * bits * flip * (1 - flip))
+
+    varying = vectors.where(f"array_min({vector}) < array_max({vector})").select(name, vector).toDF("name", "vector")
+    signed = scratch_table(varying.withColumn("signature", _signature_function(bands, bits)("vector")), "signatures")
+    width, bucket = np.min_scalar_type(2**bits - 1).itemsize, ["band", "bucket"]
+    placed = signed.selectExpr("name", "signature", f"explode(sequence(0, {bands - 1})) AS band")
+    placed = placed.withColumn("bucket", F.expr(f"substring(signature, band * {width} + 1, {width})"))
+    sizes = summarise(placed, bucket, "count(*) AS size", f"int(ceil(count(*) / {TILE_ROWS})) AS tiles")
     tile_pairs = (
-        _with_tile_counts(placed, count)
+        join_group_figures(placed, sizes.where("size > 1").drop("size"), bucket)
         .selectExpr("*", "int(pmod(xxhash64(name), tiles)) AS tile", "explode(sequence(0, tiles - 1)) AS facing")
         .selectExpr("*", "least(tile, facing) AS low_tile", "greatest(tile, facing) AS high_tile")
-        .groupBy("band", "bucket", "low_tile", "high_tile")
+        .groupBy(*bucket, "low_tile", "high_tile")
     )
 
     def compare(tiles: pa.Table) -> pa.Table:
-        return _verified_pairs(tiles, threshold)
-
-    pairs = tile_pairs.applyInArrow(compare, "one string, other string, correlation double")
-    return pairs.selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b", "correlation")
-
-
-def _with_tile_counts(placed: DataFrame, count: int) -> DataFrame:
-    if count <= TILE_ROWS:
-        return placed.selectExpr("*", "1 AS tiles")
-    sizes = summarise(placed, ["band", "bucket"], f"int(ceil(count(*) / {TILE_ROWS})) AS tiles")
-    # Once written, the list of crowded buckets has a known size, by which Spark decides whether to broadcast it.
-    crowded = scratch_table(sizes.where("tiles > 1"), "crowded-buckets")
-    return placed.join(crowded, ["band", "bucket"], "left").fillna({"tiles": 1})
+        return _likely_pairs(tiles, bits, radius)
+
+    pairs = tile_pairs.applyInArrow(compare, "one string, other string")
+    for side in ("one", "other"):
+        pairs = pairs.join(signed.selectExpr(f"name AS {side}", f"vector AS {side}_vector"), side)
+    pairs = evaluate_once(pairs, "correlation", F.arrow_udf(_correlations, "double")("one_vector", "other_vector"))
+    found = pairs.where(F.col("correlation") >= threshold)
+    return found.selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b", "correlation")

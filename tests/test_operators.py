@@ -150,3 +150,20 @@ def test_correlated_pairs_with_a_crowd_of_near_copies(spark, monkeypatch):
     pairs, expected = {(int(a), int(b)) for a, b, _ in found}, set(zip(*np.nonzero(np.triu(exact >= 0.9, 1))))
     assert len(pairs) == len(found) and pairs <= expected and len(expected - pairs) <= 1
     assert all(abs(correlation - exact[int(a), int(b)]) < 1e-12 for a, b, correlation in found)
+
+
+@pytest.mark.parametrize("bits, miss_rate", [(12, 0.001), (8, 0.05)])
+def test_recall_of_pairs_right_at_the_threshold_does_not_depend_on_other_rows(spark, bits, miss_rate):
+    def standardised(matrix: np.ndarray) -> np.ndarray:
+        centred = matrix - matrix.mean(axis=1, keepdims=True)
+        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+    anchors, aside = map(standardised, np.random.default_rng(6).standard_normal((2, 300, 92)))
+    aside = standardised(aside - anchors * (aside * anchors).sum(axis=1, keepdims=True))
+    matrix = np.stack([anchors, 0.9001 * anchors + (1 - 0.9001**2) ** 0.5 * aside], axis=1).reshape(-1, 92)
+    vectors = spark.createDataFrame(pa.table({"code": [f"{n:03d}" for n in range(600)], "vector": matrix.tolist()}))
+    of_all, of_few = (
+        set(bag(similarity.correlated_pairs(rows, "code", "vector", 0.9, miss_rate, bits), "name_a"))
+        for rows in (vectors, vectors.where("code < '100'"))
+    )
+    assert len(of_all) >= 0.9 * 300 and of_few == {name for name in of_all if name < ("100",)}
