@@ -14,19 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse import schemas
 from ratehouse.catalog import named_queries
 from ratehouse.functions.dates import as_utc
+from ratehouse.functions.envelopes import DAILY_RATES, SourceTable
 from ratehouse.functions.rates import JUMP_THRESHOLD
-from ratehouse.plans import alerts, backfill, daily, facts, ingest, mart, replication
+from ratehouse.plans import (
+    alerts,
+    backfill,
+    constraints,
+    conversion,
+    daily,
+    facts,
+    ingest,
+    mart,
+    repair,
+    replay,
+    replication,
+    topic,
+)
 from ratehouse.session import build_session
 from ratehouse.sources.inputs import read_input, stream_input
 from ratehouse.sources.jdbc import Database
 from ratehouse.sources.kafka import stream_topic
-from ratehouse.sources.landing import read_landed
+from ratehouse.sources.landing import land_documents, read_landed
 from ratehouse.sources.publisher import Publisher
 from ratehouse.streaming import live, monitors, sinks
 from ratehouse.streaming.runner import StreamOptions
 from ratehouse.warehouse import Warehouse
 
 _SEEDABLE = {spec.name: spec for spec in daily.LAYERS if spec is not schemas.STAGED_RATES}
+_TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
 # What a warehouse holds in place of an input table.
 _OWN_TABLES = {schemas.STG_RATES: schemas.STAGED_RATES, schemas.RATE_CHANGES: schemas.PUBLISHED_CHANGES}
 
@@ -46,12 +61,21 @@ _OPTIONS = {
     "every": dict(help="keep running with one batch per interval, such as '1 minute'; else stop when caught up"),
     "batch-size": dict(type=int, help="bytes of files, or Kafka messages, per batch"),
     "kafka": dict(nargs=2, metavar=("BROKERS", "TOPIC"), help="read the change log from Kafka"),
+    "captured": dict(nargs=2, default=DAILY_RATES, metavar=("SCHEMA", "TABLE"), help="the table that the log captures"),
+    "scope": dict(nargs=2, action="append", default=[], metavar=("SCHEMA", "TABLE"), help="a source table; repeatable"),
+    "tasks": dict(type=int, default=Publisher.tasks, help="tasks that ask the publisher at the same time"),
+    "into": dict(required=True, help="folder in which to land one XML file per fetch"),
+    "tables": dict(nargs="+", default=[], choices=_TABLES, metavar="TABLE", help="names of warehouse tables"),
+    "prefix": dict(required=True, help="start of the topic's name"),
+    "brokers": dict(help="Kafka brokers to send the records to; without them, the records are only shown"),
+    "first-run": dict(type=date.fromisoformat, required=True, help="date of the first daily run"),
+    "last-run": dict(type=date.fromisoformat, required=True, help="date of the last daily run"),
     "snapshot-time": dict(type=datetime.fromisoformat, required=True, help="when the raw rates were taken"),
 }
 _JOB_OPTIONS = ("warehouse", "input", "seed", "run-time")
 _LOAD_OPTIONS = (*_JOB_OPTIONS, "landing", "first-day", "last-day")
 _STREAM_OPTIONS = (*_JOB_OPTIONS, "every", "batch-size")
-_LOG_OPTIONS = (*_STREAM_OPTIONS, "kafka")
+_LOG_OPTIONS = (*_STREAM_OPTIONS, "kafka", "captured")
 
 
 class _Run:
@@ -69,6 +93,14 @@ class _Run:
     def days(self) -> tuple[date, date]:
         return self.args.first_day, self.args.last_day
 
+    @property
+    def captured(self) -> SourceTable:
+        return SourceTable(*getattr(self.args, "captured", DAILY_RATES))
+
+    @property
+    def scope(self) -> list[SourceTable]:
+        return [SourceTable(*names) for names in self.args.scope]
+
     def table(self, spec: schemas.TableSpec) -> DataFrame:
         if self.args.input:
             return read_input(self.spark, self.args.input, spec)
@@ -87,7 +119,8 @@ class _Run:
             source = stream_input(self.spark, self.args.input, spec, self.args.batch_size)
         else:
             source = self.warehouse[_OWN_TABLES.get(spec, spec)].stream(self.args.batch_size)
-        start(self.warehouse, source, *arguments, options=StreamOptions(self.args.every)).awaitTermination()
+        options = StreamOptions(self.args.every, source=self.captured)
+        start(self.warehouse, source, *arguments, options=options).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Callable[[_Run], object], Sequence[str]]] = {}
@@ -101,10 +134,17 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-@_command("fetch", *_JOB_OPTIONS, "first-day", "last-day", "url", "boards")
+@_command("fetch", *_JOB_OPTIONS, "first-day", "last-day", "url", "boards", "tasks")
 def _fetch(run: _Run) -> object:
     """Fetch the documents that the archive lacks from the publisher."""
-    return backfill.fetch_missing_days(run.warehouse, Publisher(run.args.url), *run.days, run.args.boards)
+    publisher = Publisher(run.args.url, tasks=run.args.tasks)
+    return backfill.fetch_missing_days(run.warehouse, publisher, *run.days, run.args.boards)
+
+
+@_command("land", *_JOB_OPTIONS, "into")
+def _land(run: _Run) -> object:
+    """Write each answered fetch as one XML file."""
+    return land_documents(run.table(schemas.RATE_DOCUMENTS), run.args.into)
 
 
 @_command("ingest", *_LOAD_OPTIONS)
@@ -150,6 +190,47 @@ def _daily(run: _Run) -> object:
     return daily.run_day(run.warehouse, fetches, run.time, run.args.threshold)
 
 
+@_command("load-checked", *_JOB_OPTIONS, "tables")
+def _load_checked(run: _Run) -> object:
+    """Replace tables by their inputs, refusing each one in which a row breaks a constraint."""
+    offers = {spec: run.table(spec) for spec in map(_TABLES.get, run.args.tables)}
+    return constraints.load_checked(run.warehouse, offers)
+
+
+@_command("repair", *_JOB_OPTIONS)
+def _repair(run: _Run) -> object:
+    """Bring every later layer in line with the raw rates, and journal the changes."""
+    journal = repair.repair_warehouse(run.warehouse, run.table(schemas.RAW_RATES), run.time)
+    return journal.groupBy("table_name", "action").count()
+
+
+@_command("replay", *_JOB_OPTIONS, "first-run", "last-run", "threshold")
+def _replay(run: _Run) -> None:
+    """Rebuild the mart and the alert log as daily runs over the change log would have left them."""
+    log = run.table(schemas.RATE_CHANGES)
+    replay.replay_runs(run.warehouse, log, run.args.first_run, run.args.last_run, run.args.threshold)
+
+
+@_command("convert", *_JOB_OPTIONS)
+def _convert(run: _Run) -> object:
+    """Convert the table `ledger` into the home currency at the warehouse's cleansed rates."""
+    return conversion.convert_ledger(run.warehouse, run.table(schemas.LEDGER), run.warehouse[schemas.ODS_RATES].read())
+
+
+@_command("publish-topic", *_JOB_OPTIONS, "prefix", "brokers", "captured")
+def _publish_topic(run: _Run) -> object:
+    """Send each change of the log to a Kafka topic, every rate's in commit order."""
+    log = run.table(schemas.RATE_CHANGES)
+    return topic.publish_changes(log, run.args.prefix, run.args.brokers, run.captured).records
+
+
+@_command("compact", *_JOB_OPTIONS, "tables", "scope")
+def _compact(run: _Run) -> None:
+    """Fold the appends of these tables, and of the staging tables of this scope, while their streams are stopped."""
+    for spec in (*map(_TABLES.get, run.args.tables), *map(sinks.staging_of, run.scope)):
+        run.warehouse[spec].compact(max_folders=1)
+
+
 @_command("replicate", "run-time", "source", "target")
 def _replicate(run: _Run) -> object:
     """Load the star schema of one database from the cleansed layer of another."""
@@ -168,6 +249,12 @@ def _stream_staging(run: _Run) -> None:
     run.stream(sinks.start_staging_sink)
 
 
+@_command("stream-tables", *_STREAM_OPTIONS, "kafka", "scope")
+def _stream_tables(run: _Run) -> None:
+    """Upsert the changes of several source tables, each into a staging table of its own."""
+    run.stream(sinks.start_multi_table_sink, run.scope or [DAILY_RATES])
+
+
 @_command("stream-replica", *_LOG_OPTIONS, "snapshot-time")
 def _stream_replica(run: _Run) -> None:
     """Start a replica from the raw rates and keep it current from the change log."""

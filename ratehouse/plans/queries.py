@@ -9,9 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
-from ratehouse.defaults import FIRST_DAY, LAST_ALERT_RUN, LAST_DAY, RUN_DATE, RUN_TIME
-from ratehouse.operators.frames import spread, stack, summarise
-from ratehouse.plans import alerts, backfill, capture, change_log, cleanse, daily, dimensions, facts, ingest, mart
+from ratehouse.defaults import FIRST_DAY, FIRST_RUN_DATE, LAST_ALERT_RUN, LAST_DAY, RUN_DATE, RUN_TIME, TOPIC_PREFIX
+from ratehouse.functions.dates import utc_day
+from ratehouse.operators.frames import spread, summarise
+from ratehouse.plans import (
+    alerts,
+    backfill,
+    capture,
+    change_log,
+    cleanse,
+    constraints,
+    daily,
+    dimensions,
+    facts,
+    ingest,
+    mart,
+    repair,
+    replay,
+    topic,
+)
 from ratehouse.sources.inputs import read_input
 from ratehouse.views.changes import parse_messages
 from ratehouse.views.fetches import ANSWERED, inspect_fetches, with_document
@@ -19,6 +35,21 @@ from ratehouse.views.star import STAR_TABLES, Star
 from ratehouse.warehouse import Warehouse
 
 _RAW_LAYER = (schemas.RAW_PAYLOADS, schemas.RAW_RATES)
+_DOWNSTREAM = (schemas.ODS_RATES, *STAR_TABLES, schemas.MART_TOP_RATES, schemas.RATE_ALERTS)
+
+
+def _as_rows(spark: SparkSession, reports: list) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, reports))))
+
+
+def _mart_and_alerts(warehouse: Warehouse) -> DataFrame:
+    dearest, jumps = warehouse[schemas.MART_TOP_RATES].read(), warehouse[schemas.RATE_ALERTS].read()
+    return (
+        dearest.selectExpr("'top5'", "month_start", "char_code", "avg_rate", "rank_in_month", "refreshed_at")
+        .union(jumps.selectExpr("'alert'", "rate_date", "char_code", "change_pct", "NULL", "created_at"))
+        .toDF("kind", "report_date", "char_code", "figure", "rank_in_month", "run_date")
+        .withColumn("run_date", utc_day("unix_millis(run_date)"))
+    )
 
 
 def daily_rates_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +89,11 @@ def change_capture_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.published_messages(warehouse)
 
 
+def change_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured change as the keyed record of a three-partition topic, numbered in commit order."""
+    return topic.publish_changes(spread(read_input(spark, data_dir, schemas.RATE_CHANGES)), TOPIC_PREFIX).records
+
+
 def table_diff_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creates, updates and deletes that would bring the cleansed layer in line with the raw rates."""
     old, new = (read_input(spark, data_dir, spec) for spec in (schemas.ODS_RATES, schemas.RAW_RATES))
@@ -160,7 +196,7 @@ def warehouse_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each table receives when staging is loaded through the cleansed layer into the star schema."""
     warehouse = Warehouse.scratch(spark, data_dir, schemas.ODS_RATES, *STAR_TABLES)
     loads = daily.run_warehouse_load(warehouse, read_input(spark, data_dir, schemas.STG_RATES), RUN_TIME)
-    return spark.createDataFrame(pa.Table.from_pylist([asdict(load) for load in loads]))
+    return _as_rows(spark, loads)
 
 
 def marts_and_alerts_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +209,24 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart and the alerts after a run of the whole warehouse in which only the raw layer starts filled."""
     warehouse = Warehouse.scratch(spark, data_dir, *_RAW_LAYER)
     daily.run_day(warehouse, read_input(spark, data_dir, schemas.RATE_DOCUMENTS), RUN_TIME)
-    dearest, jumps = warehouse[schemas.MART_TOP_RATES].read(), warehouse[schemas.RATE_ALERTS].read()
-    return stack(
-        [
-            dearest.selectExpr(
-                "'top5' AS kind", "month_start AS report_date", "char_code", "avg_rate AS figure", "rank_in_month"
-            ),
-            jumps.selectExpr("'alert' AS kind", "rate_date AS report_date", "char_code", "change_pct AS figure"),
-        ]
-    )
+    return _mart_and_alerts(warehouse).drop("run_date")
+
+
+def scheduled_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart and the alerts as daily runs would have left them, each seeing only the changes that had arrived."""
+    warehouse, log = Warehouse.scratch(spark), spread(read_input(spark, data_dir, schemas.RATE_CHANGES))
+    replay.replay_runs(warehouse, log, FIRST_RUN_DATE, RUN_DATE)
+    return _mart_and_alerts(warehouse)
+
+
+def constrained_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table is offered and whether its constraints let it in; one broken row refuses the whole table."""
+    specs = (*_RAW_LAYER, schemas.STG_RATES, *_DOWNSTREAM)
+    offers = {spec: read_input(spark, data_dir, spec) for spec in specs}
+    return _as_rows(spark, constraints.load_checked(Warehouse.scratch(spark), offers))
+
+
+def warehouse_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journal of a repair that brings the cleansed layer, facts, mart and alerts in line with the raw rates."""
+    warehouse = Warehouse.scratch(spark, data_dir, *_DOWNSTREAM)
+    return repair.repair_warehouse(warehouse, read_input(spark, data_dir, schemas.RAW_RATES), RUN_TIME)

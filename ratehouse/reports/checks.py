@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import FACT_KEYS, date_key, date_parts, in_fact_range
@@ -101,12 +101,10 @@ def resolve_keys(rates: DataFrame, dates: DataFrame, currencies: DataFrame) -> D
     )
 
 
-def resolution_counts(resolved: DataFrame) -> dict[str, int]:
-    """How many rows of `resolve_keys` were read, resolved and dropped."""
-    counts = resolved.selectExpr(
-        "count(*) AS read", "count_if(outcome = 'resolved') AS resolved", "count_if(outcome <> 'resolved') AS dropped"
-    )
-    return counts.first().asDict()
+def count_resolutions(resolved: DataFrame, observation: Observation | str = "key_resolution") -> DataFrame:
+    """The rows of `resolve_keys`; whatever runs them also reports how many were read, resolved and dropped."""
+    counts = {"read": "true", "resolved": "outcome = 'resolved'", "dropped": "outcome <> 'resolved'"}
+    return resolved.observe(observation, *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
 
 
 def out_of_range_dates(rate_tables: Mapping[str, DataFrame], fact_tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,5 @@
 """The reports as named queries over a folder of input tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse import schemas
@@ -9,11 +7,11 @@ from ratehouse.defaults import AUDIT_MOMENT, BASE_CODE, FIRST_DAY, LAST_DAY, LOO
 from ratehouse.operators.frames import spread
 from ratehouse.plans.mart import window_start
 from ratehouse.reports import alerts, changes, checks, currencies, documents, estimates, rankings, rates
+from ratehouse.session import scratch_folder
 from ratehouse.sources.inputs import read_input
+from ratehouse.sources.landing import land_documents, read_landed
 from ratehouse.views.star import Star
 
-log = logging.getLogger(__name__)
-
 _RATE_LAYERS = (schemas.RAW_RATES, schemas.STG_RATES, schemas.ODS_RATES)
 _OTHER_TABLES = (
     schemas.RAW_PAYLOADS,
@@ -47,6 +45,13 @@ def _null_counts(spark: SparkSession, data_dir: str, *specs: schemas.TableSpec)
 # Documents
 
 
+def landed_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answered fetch landed as a file, and then described from the landing folder alone."""
+    folder = scratch_folder(spark, "landing")
+    land_documents(read_input(spark, data_dir, schemas.RATE_DOCUMENTS), folder)
+    return documents.document_sizes(read_landed(spark, folder))
+
+
 def document_entries_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every readable document as a typed row, bad ones marked."""
     return documents.document_entries(_fetches(spark, data_dir))
@@ -203,9 +208,7 @@ def check_partition_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleansed rate with its stored dimension keys, showing those that a plain join would drop."""
     tables = _named(spark, data_dir, schemas.ODS_RATES, schemas.DIM_DATE, schemas.DIM_CURRENCY)
-    resolved = checks.resolve_keys(*tables.values())
-    log.info("Resolved rates to dimension keys: %s", checks.resolution_counts(resolved))
-    return resolved
+    return checks.count_resolutions(checks.resolve_keys(*tables.values()))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

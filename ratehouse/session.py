@@ -77,6 +77,6 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
 def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results; any failure is raised."""
     in_job_group = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(in_job_group(step)) for step in steps]
         return [step.result() for step in running]

@@ -24,3 +24,15 @@ def stream_topic(spark: SparkSession, brokers: str, topic: str, batch_messages:
     if batch_messages:
         reader = reader.option("maxOffsetsPerTrigger", batch_messages)
     return as_change_log(reader.options(subscribe=topic, startingOffsets="earliest", includeHeaders=True).load())
+
+
+def in_sending_order(records: DataFrame) -> DataFrame:
+    """Records as Spark's Kafka writer takes them. One task sends all of a key by `seq`, as Kafka's order demands."""
+    ordered = records.repartition("record_key").sortWithinPartitions("record_key", "seq")
+    return ordered.selectExpr("topic", "topic_partition AS partition", "record_key AS key", "record_value AS value")
+
+
+def send_records(records: DataFrame, brokers: str) -> None:
+    """Send rows that have `topic`, `topic_partition`, `record_key`, `record_value` and `seq`."""
+    producer = {"kafka.bootstrap.servers": brokers, "kafka.enable.idempotence": "true", "kafka.acks": "all"}
+    in_sending_order(records).write.format("kafka").options(**producer).save()

@@ -11,6 +11,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_ANSWERS_AT_ONCE = 64
 _REQUEST = "fetch_id bigint, board_id bigint, rate_date date"
 _RESPONSE = pa.schema([("fetched_ms", pa.int64()), ("http_status", pa.int32()), ("payload", pa.binary())])
 
@@ -45,7 +46,8 @@ class Publisher:
 
     def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.connections_per_task) as pool:
-            for batch in batches:
+            starts = ((requests, start) for requests in batches for start in range(0, len(requests), _ANSWERS_AT_ONCE))
+            for batch in (requests.slice(start, _ANSWERS_AT_ONCE) for requests, start in starts):
                 answers = pa.RecordBatch.from_pylist(list(pool.map(self._answer, batch.to_pylist())), _RESPONSE)
                 yield pa.record_batch(batch.columns + answers.columns, batch.column_names + answers.column_names)
 

@@ -53,8 +53,9 @@ def bag(result, *columns: str) -> Counter:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows in any order. Doubles may differ by rounding; everything else is exact."""
+    """Both hold the same rows, and some, in any order. Doubles may differ by rounding; all else is exact."""
     ours, theirs = (rows if isinstance(rows, list) else records(rows) for rows in (actual, expected))
+    assert ours or theirs, "Two empty results prove nothing."
     assert {tuple(sorted(row)) for row in ours} == {tuple(sorted(row)) for row in theirs}
     doubles = {name for row in ours + theirs for name, value in row.items() if isinstance(value, float)}
     exact = [name for name in (ours[0] if ours else ()) if name not in doubles]

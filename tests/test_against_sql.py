@@ -44,5 +44,6 @@ def test_query_runs_on_empty_tables(spark, empty_dir, name):
         "check_declared_columns": 24,
         "check_declared_keys": 8,
         "warehouse_load_run": 4,
+        "constrained_warehouse_load": 9,
     }
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

@@ -39,8 +39,13 @@ def test_job_starts_from_seeded_tables(spark, awkward_dir, warehouse):
     "command",
     [
         *(f"{job} --first-day 2026-01-01 --last-day 2026-01-02" for job in ("ingest", "backfill", "daily")),
-        "fetch --first-day 2026-01-01 --last-day 2026-01-02 --boards 1 --url data:,{date_req}",
+        "fetch --first-day 2026-01-01 --last-day 2026-01-02 --boards 1 --tasks 2 --url data:,{date_req}",
         "merge-facts",
+        "repair",
+        "load-checked --tables dim_date fact_rates",
+        "replay --first-run 2026-01-01 --last-run 2026-01-02",
+        "stream-tables --scope raw one --scope raw other",
+        "stream-staging --captured raw other",
         "recent-alerts --threshold 0.1",
         "stream-replica --snapshot-time 2026-01-19 --batch-size 1000",
         *(f"stream-{name}" for name in ("documents", "mirror", "clean-log", "alerts", "mart", "throughput", "outages")),
@@ -51,6 +56,19 @@ def test_every_other_command_writes_its_warehouse(spark, empty_dir, tmp_path, co
     assert list(tmp_path.glob("*/_commits/*.json"))
 
 
+def test_landed_files_can_be_ingested(spark, awkward_dir, warehouse, tmp_path):
+    landing, days = str(tmp_path / "landing"), ["--first-day", "2025-08-01", "--last-day", "2025-09-30"]
+    main(["land", "--warehouse", warehouse.root, "--input", awkward_dir, "--into", landing], spark)
+    main(["ingest", "--warehouse", warehouse.root, "--landing", landing, *days], spark)
+    main(["compact", "--warehouse", warehouse.root, "--tables", "raw_rates"], spark)
+    assert warehouse[schemas.RAW_RATES].read().count() > 0
+
+
+def test_topic_records_are_shown_without_a_broker(spark, awkward_dir, warehouse, capsys):
+    main(["publish-topic", "--warehouse", warehouse.root, "--input", awkward_dir, "--prefix", "fx"], spark)
+    assert "fx.raw.daily_rates" in capsys.readouterr().out
+
+
 def test_seeds_need_an_input_folder(tmp_path):
     with pytest.raises(SystemExit):
         main(["report", "--warehouse", str(tmp_path), "--seed", "fact_rates"])

@@ -15,6 +15,7 @@ from ratehouse.defaults import RUN_TIME
 from ratehouse.plans.backfill import catch_up, fetch_missing_days
 from ratehouse.plans.facts import load_star
 from ratehouse.plans.replication import replicate
+from ratehouse.reports.queries import landed_files_scan
 from ratehouse.retry import Retry
 from ratehouse.session import CHECKPOINT_SETTING, shared_folder
 from ratehouse.sources.inputs import read_input
@@ -26,7 +27,7 @@ from ratehouse.views.changes import valid_messages
 from ratehouse.views.star import STAR_TABLES
 from ratehouse.warehouse import Warehouse
 from tests.made_up import GOOD_ENVELOPE, document, entry
-from tests.support import bag
+from tests.support import assert_same_rows, bag, input_rows
 
 DAYS = [date(2025, 6, 1) + timedelta(n) for n in range(4)]
 
@@ -61,6 +62,18 @@ def test_each_request_has_a_timeout_and_one_retry(spark):
     assert [(row.http_status, row.payload) for row in fetched] == [*[(200, b"ok")] * 3, (404, None), (None, None)]
 
 
+def test_every_answered_fetch_lands_as_one_file(spark, data_dir):
+    answered = (row for row in input_rows(data_dir, schemas.RATE_DOCUMENTS) if row["http_status"] in range(200, 300))
+    expected = {(row["fetch_id"], len(row["payload"])): 1 for row in answered if row["payload"]}
+    assert bag(landed_files_scan(spark, data_dir), "fetch_id", "byte_count") == expected
+
+
+def test_one_task_answers_many_requests(spark):
+    requests = spark.range(300).selectExpr("id AS fetch_id", "id AS board_id", "DATE'2025-06-01' AS rate_date")
+    fetched = Publisher("data:,{board_id}", tasks=1).fetch(requests)
+    assert bag(fetched, "fetch_id", "payload") == {(n, str(n).encode()): 1 for n in range(300)}
+
+
 def test_landing_folder_may_be_absent_or_hold_other_files(spark, tmp_path):
     (tmp_path / "notes.xml").write_text("<notes/>")
     assert read_landed(spark, str(tmp_path)).count() == read_landed(spark, str(tmp_path / "absent")).count() == 0
@@ -106,9 +119,11 @@ def test_replication_equals_the_file_load_despite_failed_batches(spark, awkward_
 
     monkeypatch.setattr(Database, "insert", insert_and_fail_every_other_time)
     files = Warehouse(spark, str(tmp_path), awkward_dir, (schemas.ODS_RATES, *STAR_TABLES))
-    loaded = load_star(files, RUN_TIME)
+    loaded, quarantine = load_star(files, RUN_TIME), Warehouse.scratch(spark)
     for _ in range(2):
-        assert replicate(source, target, RUN_TIME)["fact_rates"] == loaded.facts.rows
+        sent = replicate(source, target, RUN_TIME, quarantine)
+        assert (sent["fact_rates"], sent["out_of_range_rates"]) == (loaded.facts.rows, loaded.dropped)
+        assert_same_rows(*(each[schemas.OUT_OF_RANGE_RATES].read() for each in (quarantine, files)))
         assert all(bag(target.read_by_key(spec)) == bag(files[spec].read()) for spec in STAR_TABLES)
 
 
