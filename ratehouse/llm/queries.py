@@ -15,6 +15,7 @@ from ratehouse.llm.quality import QualityModel, score_quality, train_quality_mod
 from ratehouse.llm.substring_dedup import remove_repeated_passages
 from ratehouse.llm.tokenizer import Encoder
 from ratehouse.llm.toxicity import score_toxicity, train_toxicity_model
+from ratehouse.operators.frames import spread
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -78,14 +79,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without menus, notices, adverts, comments and markup."""
     pages = read_table(spark, folder, "pages")
-    texts = extract_main_text(pages, train_block_labeller(pages))
+    texts = extract_main_text(spread(pages), train_block_labeller(pages))
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, from a classifier that has not seen the labels of the held-out fifth."""
     docs = read_table(spark, folder, "documents")
-    return _predictions(score_quality(docs, quality_model(docs, folder)), _held_out_for_quality())
+    return _predictions(score_quality(spread(docs), quality_model(docs, folder)), _held_out_for_quality())
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +108,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity and offending sentences, learned without the labels of the held-out quarter."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
     model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
-    return _predictions(score_toxicity(docs, model), held_out, "offending")
+    return _predictions(score_toxicity(spread(docs), model), held_out, "offending")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 4096."""
-    return pack_pieces(checksummed_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = checksummed_pieces(spread(read_table(spark, folder, "documents")))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
