@@ -40,6 +40,12 @@ def decoded(payload: str) -> Column:
     return F.arrow_udf(_decode_batch, "string")(payload)
 
 
+def decoded_length(payload: str) -> Column:
+    """The length of `decoded`, without decoding: every byte that the character set defines is one character."""
+    undefined = "".join(chr(byte) for byte in range(256) if not _text_of(bytes([byte])))
+    return F.length(F.translate(F.decode(payload, "ISO-8859-1"), undefined, "")).cast("bigint")
+
+
 def _parse(payload: bytes | str | None) -> tuple | None:
     try:
         root = ElementTree.fromstring(_text_of(payload) or "")

@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ratehouse.functions.documents import decoded, document_date, request_date
+from ratehouse.functions.documents import decoded_length, document_date, request_date
 from ratehouse.functions.sql import struct_of
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.merge import last_per_key
@@ -27,7 +26,7 @@ _ATTRIBUTES = struct_of(RATE_ATTRIBUTES)
 
 def document_sizes(fetches: DataFrame) -> DataFrame:
     """Each fetch's size in bytes and characters, whether it is well-formed, and if so its number of entries."""
-    documents = with_document(fetches).withColumn("char_count", F.length(decoded("payload")).cast("bigint"))
+    documents = with_document(fetches).withColumn("char_count", decoded_length("payload"))
     return documents.selectExpr(
         "fetch_id",
         *BOARD_DAY,
