@@ -3,6 +3,9 @@
 A large bucket is cut into blocks of a bounded weight, and each pair of blocks is a *tile* that one task handles.
 Tiles are first screened on compact sketches. Only the nodes that have a likely partner then get their full data,
 and the task that confirms their links returns one row per node. No pair is skipped, and no pair becomes a row.
+
+Before that, each node may be compared with just the best-connected node of its buckets. Those that match the same
+leader form a *clan*, whose members need not meet, so a crowd of near copies costs linear time.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,14 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, flat_bytes, owners, portions, ranges, sums
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
-from ratehouse.session import task_count
+from ratehouse.session import scratch_table, task_count
 
-BUCKET = ["band", "bucket"]
-_TILE = [*BUCKET, "low", "high"]
+_BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
 _SEATS = "band int, bucket bigint, low bigint, high bigint, block bigint, clan bigint, node bigint"
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -33,6 +37,16 @@ def _roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _followings(members: DataFrame) -> DataFrame:
+    """One bucket per leader, holding it (clan 0) and the nodes (clan 1) whose best-connected neighbour it is."""
+    pulls = summarise(members, ["node"], "sum(size) AS pull")
+    leaders = summarise(members.join(pulls, "node"), _BUCKET, "max(struct(pull, node, weight)) AS leader")
+    choices = summarise(join_group_figures(members, leaders, _BUCKET), ["node", "weight"], "max(leader) AS leader")
+    follower, leader = "struct(node, weight, 1L AS clan)", "struct(leader.node, leader.weight, 0L AS clan)"
+    seats = f"inline(array({follower}, {leader}))"
+    return choices.where("node <> leader.node").selectExpr("0 AS band", "leader.node AS bucket", seats).distinct()
+
+
 @dataclass(frozen=True)
 class BucketSearch:
     """Finds links among nodes: rows with a unique `node`, a `sketch`, a `weight` and a number of `copies`.
@@ -53,15 +67,23 @@ class BucketSearch:
         rows = nodes.selectExpr("node", "weight", "sketch", f"explode(sequence(0, {self.bands - 1})) AS band")
         part = f"substring(sketch, band * {self.band_bytes} + 1, {self.band_bytes})"
         rows = rows.selectExpr("band", f"xxhash64({part}) AS bucket", "node", "weight")
-        return join_group_figures(rows, summarise(rows, BUCKET, "count(*) AS size").where("size > 1"), BUCKET)
+        return join_group_figures(rows, summarise(rows, _BUCKET, "count(*) AS size").where("size > 1"), _BUCKET)
 
-    def links(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    def clans(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Each `node` that is linked with the leader that it picks among these memberships, and their `clan`."""
+        followed = self._compare(_followings(members), nodes).where("node <> root")
+        return scratch_table(summarise(followed, ["node"], "min(root) AS clan"), "clans")
+
+    def links(self, members: DataFrame, nodes: DataFrame, clans: DataFrame) -> DataFrame:
         """Rows of a `node`, a `root` that it is connected with, and a number of `links` that add up over its rows.
 
-        `members` are memberships with a `clan`, and nodes of one clan are not compared. A pair is compared only
-        in the first band in which its sketches agree, or in any bucket of band 0, and it counts for each of the
+        Every two nodes of a bucket are compared once, unless they are of one clan. A link counts for each of the
         partner's copies.
         """
+        return self._compare(members.join(clans, "node", "left").withColumn("clan", F.coalesce("clan", "node")), nodes)
+
+    def _compare(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """A pair is compared only in the first band in which its sketches agree, or in any bucket of band 0."""
         tasks = task_count(nodes.sparkSession)
         seats = self._seats(members).join(nodes.select("node", "sketch"), "node").repartition(tasks, *_TILE)
         tiles = summarise(seats, _TILE, "sort_array(collect_list(struct(block, clan, node, sketch))) AS seats")
@@ -74,10 +96,10 @@ class BucketSearch:
 
     def _seats(self, members: DataFrame) -> DataFrame:
         """Each member once for each tile of its block. The largest clan's blocks come last and need not meet."""
-        clans = summarise(members, [*BUCKET, "clan"], "sum(weight) AS weight")
-        buckets = summarise(clans, BUCKET, "sum(weight) AS total", "max(struct(weight, clan)) AS largest")
+        clans = summarise(members, [*_BUCKET, "clan"], "sum(weight) AS weight")
+        buckets = summarise(clans, _BUCKET, "sum(weight) AS total", "max(struct(weight, clan)) AS largest")
         layouts = buckets.where("total > largest.weight").selectExpr(
-            *BUCKET,
+            *_BUCKET,
             f"if(total > {self.block_weight}, largest.clan, NULL) AS apart",
             f"ceil((total - largest.weight) / {self.block_weight}) AS mixed_blocks",
             f"if(total > {self.block_weight}, ceil(largest.weight / {self.block_weight}), 0) AS own_blocks",
@@ -86,11 +108,11 @@ class BucketSearch:
         partners = "sequence(0L, mixed_blocks + if(block < mixed_blocks, own_blocks, 0) - 1)"
         tile = ("least(block, partner) AS low", "greatest(block, partner) AS high")
         return (
-            join_group_figures(members, layouts, BUCKET)
+            join_group_figures(members, layouts, _BUCKET)
             .selectExpr("*", f"{block} AS block")
             .repartition(task_count(members.sparkSession), "node")
             .selectExpr("*", f"explode({partners}) AS partner")
-            .selectExpr(*BUCKET, *tile, "block", "clan", "node")
+            .selectExpr(*_BUCKET, *tile, "block", "clan", "node")
         )
 
     def _likely_pairs(

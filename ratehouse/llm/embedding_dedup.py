@@ -6,7 +6,8 @@ rounded to signs, which gives balanced binary codes. Each part of a code keys on
 cosine, so no link is false. Tables hold only codes; a vector is moved only to where it has a likely partner.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -146,17 +147,23 @@ def near_duplicate_vectors(
     nodes = scratch_table(distinct.withColumns({"sketch": code_of("vector"), "weight": F.lit(1)}), "codes")
     screen, confirm = partial(_within, quantiser.radius), partial(_are_close, threshold)
     search = BucketSearch(quantiser.planes.shape[1] // table_bits, table_bits // 8, screen, confirm, block_size)
-    members = scratch_table(search.memberships(nodes), "buckets").withColumn("clan", F.col("node"))
-    links = scratch_table(search.links(members, nodes), "links")
+    members = scratch_table(search.memberships(nodes), "buckets")
+    # Vectors within half the threshold's angle of one leader are all linked with each other, so they are only counted.
+    tight = replace(search, confirm=partial(_are_close, math.cos(math.acos(threshold) / 2) + 1e-9))
+    clans = tight.clans(members.where(F.col("size") > block_size // 8), nodes)
+    links = scratch_table(search.links(members, nodes, clans), "links")
 
+    linked = nodes.join(clans, "node", "left").withColumn("clan", F.coalesce("clan", "node"))
     linked = (
-        nodes.join(summarise(links, ["node"], "sum(links) AS links"), "node", "left")
-        .join(component_roots(links, "node", "root"), "node", "left")
-        .selectExpr("vector", "first_id", "copies - 1 + nvl(links, 0) AS n_links", "nvl(root, node) AS root")
+        join_group_figures(linked, summarise(linked, ["clan"], "sum(copies) AS clan_size"), ["clan"])
+        .join(summarise(links, ["node"], "sum(links) AS links"), "node", "left")
+        .join(component_roots(links.drop("links").union(clans), "node", "root"), "node", "left")
+        .selectExpr("node", "first_id", "clan_size - 1 + nvl(links, 0) AS n_links", "nvl(root, node) AS root")
     )
+    linked = scratch_table(linked, "components")
     linked = join_group_figures(linked, summarise(linked, ["root"], "min(first_id) AS component_id"), ["root"])
     return (
-        usable.join(linked, "vector")
+        usable.join(distinct.select("node", "vector").join(linked, "node"), "vector")
         .select("vec_id", "n_links", "component_id")
         .union(unusable.selectExpr("vec_id", "0L", "vec_id"))
         .withColumn("kept", F.expr("vec_id <=> component_id"))

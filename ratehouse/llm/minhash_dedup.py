@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import as_binary, bounds_of, mix, owners, portions, ranges, rolling_hashes, sums
-from ratehouse.llm.buckets import BUCKET, BucketSearch
+from ratehouse.llm.buckets import BucketSearch
 from ratehouse.llm.words import Words, per_text, row_key, text_chunks, text_of
 from ratehouse.operators.components import component_roots
 from ratehouse.operators.frames import summarise
@@ -119,16 +119,6 @@ def _are_similar(size: int, threshold: float, tile: pa.Table, one: np.ndarray, o
     return (either == 0) | (shared / np.maximum(either, 1) >= threshold)
 
 
-def _followings(members: DataFrame) -> DataFrame:
-    """One bucket per leader, holding it (clan 0) and the nodes (clan 1) whose best-connected neighbour it is."""
-    pulls = summarise(members, ["node"], "sum(size) AS pull")
-    leaders = summarise(members.join(pulls, "node"), BUCKET, "max(struct(pull, node, weight)) AS leader")
-    choices = summarise(join_group_figures(members, leaders, BUCKET), ["node", "weight"], "max(leader) AS leader")
-    follower, leader = "struct(node, weight, 1L AS clan)", "struct(leader.node, leader.weight, 0L AS clan)"
-    seats = f"inline(array({follower}, {leader}))"
-    return choices.where("node <> leader.node").selectExpr("0 AS band", "leader.node AS bucket", seats).distinct()
-
-
 def _classes(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -159,10 +149,8 @@ def _classes(
     texts = docs.select(row_key().alias("key"), text_of().alias("text")).join(crowded, "key")
     texts = scratch_table(texts.drop("key").dropDuplicates(["node"]), "candidates")
 
-    followed = scratch_table(search.links(_followings(members), texts).where("node <> root"), "links")
-    clans = summarise(followed, ["node"], "min(root) AS clan")
-    members = members.join(clans, "node", "left").withColumn("clan", F.coalesce("clan", "node"))
-    roots = component_roots(followed.union(search.links(members, texts)), "node", "root")
+    clans = search.clans(members, texts)
+    roots = component_roots(search.links(members, texts, clans).drop("links").union(clans), "node", "root")
 
     nodes = nodes.join(roots, "node", "left").selectExpr("digest", "first", "nvl(root, node) AS root")
     keepers = join_group_figures(nodes, summarise(nodes, ["root"], "min(first).key AS keeper"), ["root"])
