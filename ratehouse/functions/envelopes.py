@@ -4,12 +4,11 @@ import re
 from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import FIRST_EPOCH_DAY, LAST_EPOCH_DAY
-from ratehouse.functions.sql import named_struct
-from ratehouse.operators.frames import evaluate_once
+from ratehouse.functions.sql import let, named_struct, text_literal
 from ratehouse.schemas import RATE, RATE_COLUMNS, RATE_KEY
 
 
@@ -64,27 +63,24 @@ def cut_fields(pieces: str) -> dict[str, str]:
     return {name: f"cast({text} AS {_FIELD_TYPES.get(name, 'string')})" for name, text in found.items()}
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
-    """Add the column `name`: the text read against a struct schema; null unless it is one complete JSON object.
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the last of a repeated JSON field name count. Spark offers that only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    Of a repeated field name the last counts. Spark offers that only as a setting of the session, so it is set here.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def json_object(text: str, schema: str) -> str:
+    """SQL for a text read against a struct schema; null unless it is one complete JSON object."""
     # Spark's JSON readers stop after the first value. So the text is read as the first item of an array whose
     # second must be the text's own hash, which nothing that trails the object can supply.
     seal = f"xxhash64({text})"
-    sealed = evaluate_once(rows, "sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"))
-    is_whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
-    read = F.when(F.expr(is_whole), F.try_variant_get("sealed", "$[0]", schema))
-    return evaluate_once(sealed, name, read).drop("sealed")
-
-
-def comes_from(scope: Collection[SourceTable], schema: str = "source_schema", table: str = "source_table") -> Column:
-    """Whether two texts name one of these tables exactly."""
-    found = F.lit(False)
-    for source in scope:
-        found |= F.expr(schema).eqNullSafe(source.schema) & F.expr(table).eqNullSafe(source.table)
-    return found
+    whole = f"if(try_variant_get(items, '$[1]', 'bigint') = {seal}, try_variant_get(items, '$[0]', '{schema}'), NULL)"
+    return let("items", f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))", whole)
+
+
+def comes_from(scope: Collection[SourceTable], schema: str = "source_schema", table: str = "source_table") -> str:
+    """SQL for whether two texts name one of these tables exactly."""
+    names = (map(text_literal, source) for source in scope)
+    return f"({' OR '.join(f'{schema} <=> {one} AND {table} <=> {other}' for one, other in names) or 'false'})"
 
 
 def json_integer(variant: str, sql_type: str = "bigint") -> str:

@@ -27,3 +27,8 @@ def all_present(names: Iterable[str], prefix: str = "") -> str:
 def decimal_literal(number: Decimal | float) -> str:
     """A number as an exact decimal, so that 0.05 never becomes a nearby double."""
     return f"{Decimal(str(number)):f}BD"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a constant, written so that no quote or escape in it can be misread."""
+    return f"string(X'{text.encode().hex()}')"

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from ratehouse.functions.dates import date_key, epoch_millis, instant, utc_day
 from ratehouse.functions.envelopes import (
     DAILY_RATES,
+    allow_repeated_fields,
     comes_from,
     has_usual_layout,
     is_json_integer,
     is_json_number,
+    json_object,
     json_text,
-    with_json_object,
 )
 from ratehouse.functions.sql import struct_of
-from ratehouse.operators.frames import summarise
+from ratehouse.operators.frames import evaluate_once, summarise
 from ratehouse.operators.merge import differences
 from ratehouse.operators.series import Series, following, greatest_before, previous, runs
 from ratehouse.schemas import RATE, RATE_ATTRIBUTES, RATE_COLUMNS, RATE_KEY
@@ -65,7 +66,8 @@ def schema_drift(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
     schema = "struct<source: struct<schema: variant, table: variant>, after: map<string, variant>>"
     in_scope = comes_from(scope, json_text("sent.source.schema"), json_text("sent.source.table"))
     unusual = log.where(f"NOT {has_usual_layout('record_value')}")
-    messages = with_json_object(unusual, "sent", "record_value", schema).where(in_scope)
+    allow_repeated_fields(log.sparkSession)
+    messages = evaluate_once(unusual, "sent", F.expr(json_object("record_value", schema))).where(in_scope)
     images = messages.withColumn("image", F.col("sent.after")).where("image IS NOT NULL")
     return summarise(
         images.selectExpr(*LOG_ORDER, "arrived_at", f"inline({problems})").distinct(),

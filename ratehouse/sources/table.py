@@ -170,7 +170,7 @@ class Table:
         return Appends(commits, self._folder.path, self.spec, batch_bytes)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer needs, for a retention policy to remove."""
+        """Data folders that a retention policy may remove once the table's streams have caught up."""
         used = {folder.split("/")[1] for folders in self._latest().folders.values() for folder in folders}
         return [f"{self._folder.path}/data/{name}" for name in self._folder.names_in("data") if name not in used]
 

@@ -68,7 +68,8 @@ def start_staging_sink(warehouse: Warehouse, log: Source, options: StreamOptions
     staging = warehouse[schemas.STAGED_RATES]
 
     def apply_batch(batch: DataFrame) -> None:
-        parsed = _keep_original_unless(parse_messages(spread(batch), [options.source]), "record_value", VALID)
+        parsed = parse_messages(spread(batch), [options.source]).drop("source_schema", "source_table")
+        parsed = _keep_original_unless(parsed, "record_value", VALID)
         side_by_side(lambda: set_aside_invalid(warehouse, parsed), lambda: _stage(staging, parsed))
 
     return start_stream(warehouse, "staging_sink", log, apply_batch, options)

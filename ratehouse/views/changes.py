@@ -8,23 +8,24 @@ messages deliver it. Copies pass through; callers drop them once their rows have
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.envelopes import (
     DAILY_RATES,
     SourceTable,
+    allow_repeated_fields,
     comes_from,
     cut_fields,
     has_usual_layout,
     json_epoch_day,
     json_integer,
+    json_object,
     json_rate,
     json_text,
     pieces_of,
-    with_json_object,
 )
-from ratehouse.functions.sql import all_present, named_struct
+from ratehouse.functions.sql import all_present, let, named_struct
 from ratehouse.operators.frames import evaluate_once
 from ratehouse.operators.merge import last_per_key
 from ratehouse.schemas import LOG_POSITION, RATE_COLUMNS, RATE_KEY
@@ -46,7 +47,7 @@ _ENVELOPE = """struct<
                   nominal: variant, name: variant, value: variant>>"""
 
 
-def _typed_fields() -> dict[str, str]:
+def _typed_fields(text: str) -> dict[str, str]:
     """SQL for each field of the envelope `sent` in its final type; null where it is missing or does not fit."""
     op = json_text("sent.op")
 
@@ -62,39 +63,48 @@ def _typed_fields() -> dict[str, str]:
         **{name: json_text(image(name)) for name in RATE_COLUMNS},
         "rate_date": json_epoch_day(image("rate_date")),
         "nominal": json_integer(image("nominal"), "int"),
-        "value": json_rate(image("value"), "record_value"),
+        "value": json_rate(image("value"), text),
     }
 
 
+def _parsed(text: str) -> str:
+    """SQL for a struct of a message's fields and its first `fault`, whatever table it comes from."""
+
+    def has_image(test: str) -> str:
+        images = {"before": RATE_KEY, "after": RATE_COLUMNS}
+        key, row = (" AND ".join(test.format(side=side, name=name) for name in images[side]) for side in images)
+        return f"if(typed.op = 'd', {key}, {row})"
+
+    fault = f"""
+        CASE WHEN {text} IS NULL THEN 'no_value'
+             WHEN sent IS NULL THEN 'not_json'
+             WHEN (typed.op IN ('r', 'c', 'u', 'd') AND {all_present(["lsn", "ts_ms"], "typed.")}) IS NOT TRUE
+                 THEN 'bad_envelope'
+             WHEN {has_image("typed.{name} IS NOT NULL")} THEN NULL
+             WHEN {has_image("sent.{side}.{name} IS NOT NULL AND NOT is_variant_null(sent.{side}.{name})")}
+                 THEN 'bad_type'
+             ELSE 'missing_field'
+        END"""
+    typed = _typed_fields(text)
+    fields = named_struct({**{name: f"typed.{name}" for name in typed}, "fault": fault})
+    return let("sent", json_object(text, _ENVELOPE), let("typed", named_struct(typed), fields))
+
+
 def parse_messages(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
     """Add each message's source, `op`, `lsn`, `ts_ms` and rate columns, and the first `reason` why it is not valid.
 
     One JSON parser judges messages. Those in the usual layout, which can have no fault but their source, skip it
     and are simply cut apart, in about a third of the time and with the same fields.
     """
-
-    def has_image(test: str) -> Column:
-        images = {"before": RATE_KEY, "after": RATE_COLUMNS}
-        key, row = (" AND ".join(test.format(side=side, name=name) for name in images[side]) for side in images)
-        return F.expr(f"if(typed.op = 'd', {key}, {row})")
-
-    is_ordered_change = f"typed.op IN ('r', 'c', 'u', 'd') AND {all_present(['lsn', 'ts_ms'], 'typed.')}"
-    reason = (
-        F.when(F.isnull("record_value"), "no_value")
-        .when(F.isnull("sent") & F.isnull("pieces"), "not_json")
-        .when(~comes_from(scope, "typed.source_schema", "typed.source_table"), "out_of_scope")
-        .when(F.expr(f"({is_ordered_change}) IS NOT TRUE"), "bad_envelope")
-        .when(has_image("typed.{name} IS NOT NULL"), None)
-        .when(has_image("sent.{side}.{name} IS NOT NULL AND NOT is_variant_null(sent.{side}.{name})"), "bad_type")
-        .otherwise("missing_field")
-    )
-    parsed, cut = _typed_fields(), cut_fields("pieces")
-    typed = f"if(pieces IS NULL, {named_struct(parsed)}, {named_struct({name: cut[name] for name in parsed})})"
-
-    log, text = log.drop("reason", *parsed), "record_value"
-    rows = evaluate_once(log, "pieces", F.expr(f"if({has_usual_layout(text)}, {pieces_of(text)}, NULL)"))
-    rows = with_json_object(rows, "sent", f"if(pieces IS NULL, {text}, NULL)", _ENVELOPE)
-    return evaluate_once(rows, "typed", F.expr(typed)).select(*log.columns, "typed.*", reason.alias("reason"))
+    allow_repeated_fields(log.sparkSession)
+    cuts, text = cut_fields("pieces"), "record_value"
+    log = log.drop("reason", *cuts)
+    rows = evaluate_once(log, "parsed", F.expr(f"if({has_usual_layout(text)}, NULL, {_parsed(text)})"))
+    rows = evaluate_once(rows, "pieces", F.expr(f"if(parsed IS NULL, {pieces_of(text)}, NULL)"))
+    fields = {name: f"if(parsed IS NULL, {cut}, parsed.{name})" for name, cut in cuts.items()}
+    in_scope = comes_from(scope, fields["source_schema"], fields["source_table"])
+    fields["reason"] = f"if({in_scope} OR parsed.fault IN ('no_value', 'not_json'), parsed.fault, 'out_of_scope')"
+    return rows.selectExpr(*log.columns, *(f"{value} AS {name}" for name, value in fields.items()))
 
 
 def valid_messages(log: DataFrame, scope: Scope = (DAILY_RATES,)) -> DataFrame:
