@@ -27,6 +27,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MAX_CUES = 64
+_MIN_FRAME_PROSE = 200
 
 
 @dataclass(eq=False)
@@ -36,9 +37,9 @@ class Element:
     tag: str
     parent: "Element | None"
     depth: int
-    own_cues: tuple[str, ...]
     cues: tuple[str, ...]
     prose: int = 0
+    has_title: bool = False
 
 
 @dataclass
@@ -55,7 +56,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._current, self._open = Element("", None, 0, (), ()), Counter()
+        self._current, self._open, self._elements = Element("", None, 0, ()), Counter(), []
         self._parts, self._linked, self._link_depth, self._shared_depth = [], 0, None, 0
         self._unseen, self._unseen_open = None, Counter()
 
@@ -111,17 +112,23 @@ class _BlockParser(HTMLParser):
         self._end_block()
         while self._current.parent:
             self._leave()
+        for element in self._elements:
+            # What holds the title and much of the prose frames the article, even as a <form> or "with-sidebar".
+            if element.has_title and element.prose >= max(self._current.prose / 4, _MIN_FRAME_PROSE):
+                element.cues = (element.tag if element.tag in ("article", "main") else "frame",)
+            element.cues = tuple(dict.fromkeys(element.cues + element.parent.cues))[:_MAX_CUES]
 
     def _enter(self, tag: str, given: dict) -> None:
         names = " ".join(given.get(name) or "" for name in _NAMING_ATTRIBUTES) if given else ""
-        own = (tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names)))
-        cues = tuple(dict.fromkeys(own + self._current.cues))[:_MAX_CUES]
-        self._current = Element(tag, self._current, self._current.depth + 1, own, cues)
+        cues = (tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names)))
+        self._current = Element(tag, self._current, self._current.depth + 1, cues, has_title=tag == "h1")
+        self._elements.append(self._current)
         self._open[tag] += 1
 
     def _leave(self) -> str:
         left, self._current = self._current, self._current.parent
         self._current.prose += left.prose
+        self._current.has_title |= left.has_title
         self._open[left.tag] -= 1
         self._shared_depth = min(self._shared_depth, self._current.depth)
         if self._link_depth == left.depth:

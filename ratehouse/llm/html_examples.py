@@ -78,7 +78,7 @@ class _Layout:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
         self._telling_tags, self._telling_names = (random.choice(odds) for odds in ((0, 0.6, 1), (0, 0.7, 1, 1)))
-        self._paragraph = random.choice(("p",) * 6 + ("div",))
+        self._paragraph, self._wrappers = random.choice(("p",) * 6 + ("div",)), random.choice((0,) * 14 + (1, 2))
 
     def _chance(self, odds: float) -> bool:
         return self._random.random() < odds
@@ -130,8 +130,11 @@ class _Layout:
                 inner = heading(0.8, ("h1", "h2", "div", "a")) + self._some(lambda: prose(15), 0, 1)
                 inner += self._some(lambda: self._links(2), 0, 1)
             case "sidebar":
-                fillings = (self._links(10), prose(90), prose() + prose(90))
+                teasers = self._some(lambda: f"<{item}><h3><a>{phrase()}</a></h3>{prose()}</{item}>", 1, 3)
+                fillings = (self._links(10), prose(90), prose() + prose(90), teasers)
                 inner = self._some(lambda: heading(0.6) + pick(fillings), 1, 2)
+            case "comments" if self._chance(0.3):
+                inner = heading(0.4) + self._some(lambda: prose(150), 1, 4)
             case "comments":
                 inner = self._some(lambda: self._box(heading(signed, ("b", "h4", "p")) + prose(120), item, names), 1, 6)
                 inner = heading(0.6) + inner
@@ -149,7 +152,8 @@ class _Layout:
             at = self._random.randrange(len(words) - 2)
             until = at + self._random.randint(1, min(len(words) // 2, 8))
             words[at:until] = [f"<a>{' '.join(words[at:until])}</a>"]
-        return f"<{tag}>{' '.join(words)}{_OF_THE_ARTICLE}</{tag}>"
+        wrappers = self._wrappers if tag == "p" else 0
+        return f"{'<div>' * wrappers}<{tag}>{' '.join(words)}{_OF_THE_ARTICLE}</{tag}>{'</div>' * wrappers}"
 
     def _passage(self) -> str:
         pick, block = self._random.choice, self._article_block
@@ -182,7 +186,7 @@ class _Layout:
         ]
         body = "".join(self._box(part, "section") for part in parts) if self._chance(0.25) else "".join(parts)
         body = self._box(body, names=_ARTICLE_NAMES) if self._chance(0.3) else body
-        after = self._around(0.12, "sharing", "footer", "comments", telling=True)
+        after = self._around(0.2, "sharing", "form", "footer", "comments", telling=True)
         return self._box(title + body + after, self._random.choice(("article", "article", "main")), _ARTICLE_NAMES)
 
     def _around(self, odds: float, *kinds: str, telling: bool = False) -> str:
@@ -193,14 +197,14 @@ class _Layout:
         middle += self._around(0.45, "comments") + self._around(0.15, "form")
         middle = self._box(middle, "main", _FRAME_NAMES) if self._chance(0.4) else middle
         columns = (self._around(0.25, "sidebar"), middle, self._around(0.4, "sidebar"))
-        middle = "".join(columns)
-        if self._chance(0.08):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
-        elif self._chance(0.4):
-            middle = self._box(middle, names=_FRAME_NAMES)
         top = self._around(0.25, "notice") + self._around(0.6, "header", "menu") + self._around(0.25, "advert")
         bottom = self._around(0.1, "advert", "form") + self._around(0.8, "footer") + self._around(0.15, "notice")
+        middle = self._box("".join(columns), names=_FRAME_NAMES) if self._chance(0.4) else "".join(columns)
         page = top + middle + bottom
+        if self._chance(0.12):
+            top, bottom = (escape(self._text(2, 20)) if self._chance(0.5) else part for part in (top, bottom))
+            rows = ("".join(f"<td>{cell}</td>" for cell in cells) for cells in ([top], columns, [bottom]))
+            page = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
         if self._chance(0.3):
             page = self._box(page, self._random.choice(("div",) * 5 + ("form",)), _FRAME_NAMES)
         return f"<html><body>{page}</body></html>" if self._chance(0.9) else page

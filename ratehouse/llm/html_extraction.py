@@ -24,7 +24,7 @@ from ratehouse.llm.lstm import BiLstm
 from ratehouse.llm.samples import hash_sample
 from ratehouse.llm.words import Words, per_text, text_of
 
-_PATH_SIZE, _WORD_SIZE, _SHAPE_SIZE, _STATE_SIZE = 16, 4, 10, 24
+_PATH_SIZE, _WORD_SIZE, _SHAPE_SIZE, _STATE_SIZE = 16, 4, 12, 24
 _PAGES_PER_STEP = 32
 _LAYOUT_WORDS = 200_000
 # A hash gets a vector only if this share of the training steps shows it; rarer ones would just be memorised.
@@ -32,7 +32,7 @@ _MIN_STEP_SHARE = 0.1
 
 
 def _shapes(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
-    """Per block: its size, links and ending, its steps through the tree, and its ancestors' share of the prose."""
+    """Per block: its size, links and ending, its steps through the tree, and its ancestors' prose and title."""
     total = 1 + sum(len(block.text) * (1 - block.link_share) for block in blocks)
     shapes, earlier_depth = [], 0
     for block in blocks:
@@ -51,6 +51,8 @@ def _shapes(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
                 2 * parent.prose / total,
                 2 * (parent.parent or parent).prose / total,
                 parent.tag in ("", "html", "body"),
+                parent.has_title,
+                (parent.parent or parent).has_title,
             )
         )
         earlier_depth = element.depth

@@ -29,6 +29,9 @@ SITES = [
     <h2>{heading}</h2><p>{p2}</p></div><div class="k2"><h4>Also</h4>{menu}</div></div><div class="y9">© {n0}</div>""",
     """<table><tr><td>{menu}</td><td><div><h1>{title}</h1><p>{p0}</p><p>{p1}</p><h3>{heading}</h3><p>{p2}</p></div>
     </td></tr></table><div class="legal">{n0}</div>""",
+    """<form class="page with-sidebar no-ads">{menu}<article class="post comments-open"><h1>{title}</h1><p>{p0}</p>
+    <p>{p1}</p><h2>{heading}</h2><p>{p2}</p><div id="comments"><p>{long0}</p></div></article>
+    <div class="sidebar"><p>{long1}</p></div></form>""",
 ]
 
 
