@@ -93,15 +93,15 @@ class _Block:
         self._asked = np.unique_counts(self._key_shards).values
         self._answers = [[]] * len(self._asked) if replies is None else replies.sort_by("shard")["answers"].to_pylist()
 
-        verdicts = [np.concatenate(list(map(_flags, of_pass))) for of_pass in zip(*self._answers)]
-        if verdicts:
-            suspect = verdicts[0][self._places]
+        passed = [np.concatenate(list(map(_flags, of_pass))) for of_pass in zip(*self._answers)]
+        if passed:
+            suspect = passed[0][self._places]
             self._starts = self._starts[suspect]
             second = rolling_hashes(second_hashes, self._starts, window)
             self._keys, self._places = _distinct_rows(np.column_stack([first[suspect], second]))
             self._key_shards = _shard_of(self._keys[:, 0], shards)
-        if len(verdicts) == 2:
-            self._starts = self._starts[verdicts[1][self._places]]
+        if len(passed) == 2:
+            self._starts = self._starts[passed[1][self._places]]
 
     def questions(self) -> pa.Table:
         """For each shard: its keys, which of them repeat within this block, and its earlier answers."""
@@ -205,7 +205,9 @@ def remove_repeated_passages(
     words keep the white space between them, and a text without repeats is unchanged. A null text comes back
     empty, one shorter than the window is never cut, and repeated rows are copies of each other.
 
-    A task holds about `block_bytes` of whole texts, or the keys of `shard_windows` windows, at a time.
+    A task holds about `block_bytes` of whole texts, or the keys of `shard_windows` windows, at a time. Each
+    block sends one row to each shard, so beyond a terabyte raise both, to keep many windows in a row: 64 MB and
+    2**27 suit 100 TB and take a few GB per task. Neither changes the result.
     """
     docs = docs.drop("n_words", "n_removed")
     others = [name for name in docs.columns if name != "text"]

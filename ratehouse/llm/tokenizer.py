@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from ratehouse.llm.arrays import bounds_of, ranges, sums
 from ratehouse.llm.words import WHITE_SPACE, Words
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 600_000, 40
 _WORDS_PER_CALL = 4096
 # Words whose tokens change with their neighbours in any tokenizer that looks across white space.
 _PROBES = ("of", "The", "'s", "12", "...", "\u0301e", "\u4e2d")
@@ -102,7 +102,8 @@ class Encoder:
         for entry, part in zip(unknown, _packed_ids(tokenizer, spellings[unknown].tolist())):
             parts[entry] = part
         if len(remembered) < _REMEMBERED_WORDS:
-            remembered.update((spellings[entry], parts[entry]) for entry in unknown)
+            short = (entry for entry in unknown if len(spellings[entry]) <= _REMEMBERED_LENGTH)
+            remembered.update((spellings[entry], parts[entry]) for entry in short)
         ids, sizes = _unpacked(parts)
         lengths = sizes[words.ids]
         return ids[ranges(bounds_of(sizes)[words.ids], lengths)], sums(lengths, words.bounds)

@@ -21,7 +21,7 @@ from ratehouse.llm.words import WHITE_SPACE, Words, among, per_text, text_chunks
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _START_WEIGHT, _START_BIAS = 10.0, -7.0
-_VERDICT = "score double, offending array<struct<start: bigint, text: string, score: double>>"
+_JUDGEMENT = "score double, offending array<struct<start: bigint, text: string, score: double>>"
 
 
 def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -150,5 +150,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     its `text` and its `score`. A null or empty text has no sentence and scores 0. Rows are neither shuffled nor
     merged.
     """
-    verdict = per_text(partial(model.judge, min_sentence_score=min_sentence_score), _VERDICT)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judgement = per_text(partial(model.judge, min_sentence_score=min_sentence_score), _JUDGEMENT)
+    return docs.select("doc_id", judgement.alias("judgement")).select("doc_id", "judgement.*")
