@@ -6,6 +6,8 @@ most. All stages but the last return the columns that they were given, whatever
 empty, ids may be null or repeat, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ratehouse.llm.packing import pack_pieces
 from ratehouse.llm.quality import drop_low_quality
 from ratehouse.llm.queries import MIN_SCORE, SEQUENCE_TOKENS, checksummed_pieces, quality_model, read_table
 from ratehouse.llm.substring_dedup import remove_repeated_passages
-from ratehouse.session import scratch_table
+from ratehouse.session import build_session, scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
