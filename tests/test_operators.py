@@ -107,6 +107,13 @@ def test_ranks_equal_a_plain_dense_rank(skewed):
     assert bag(top_ranks(scored, ["k"], "score", 3, "rank"), "fine", "rank") == bag(expected.where("rank <= 3"))
 
 
+def test_upsert_with_an_order_and_a_rule_of_its_own_for_a_column(spark):
+    stored = spark.sql("VALUES (1, 5, 'old', 10), (2, 5, 'old', 10) AS rows(k, version, text, seen)")
+    incoming = spark.sql("VALUES (1, 4, 'new', 9), (2, 5, 'new', 11), (3, 1, 'new', 7) AS rows(k, version, text, seen)")
+    merged = merge.upsert(stored, incoming, ["k"], ["version"], {"seen": "least(stored.seen, incoming.seen)"})
+    assert set(bag(merged)) == {(1, 5, "old", 9, "kept"), (2, 5, "new", 10, "updated"), (3, 1, "new", 7, "inserted")}
+
+
 def test_hot_key_of_a_group_join_is_split(spark, skewed):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
