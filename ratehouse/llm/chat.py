@@ -113,13 +113,7 @@ def check_turn_order(turns: DataFrame, template: ChatTemplate = CHAT_ML, stretch
     return ends.select("conv_id", fault.alias("fault"), "end.fault_turn")
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
-    """Each row (`conv_id`, `turn`, `role`, `text`) as `segments` of `text` and `loss`, beside its conversation's fault.
-
-    Columns: `conv_id`, `turn`, `segments`, and `fault` and `fault_turn` as in `check_turn_order`. Faulty
-    conversations are formatted too, and repeated rows all stay. A null role or text is written as empty.
-    """
-
+def _segmented(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
 
@@ -131,18 +125,29 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
         segment(template.escaped(text), trained),
         segment(F.lit(template.turn_end), trained & F.lit(template.train_on_turn_end)),
     )
-    formatted = turns.select("conv_id", "turn", segments.alias("segments"))
-    return join_group_figures(formatted, check_turn_order(turns, template), ["conv_id"])
+    return turns.select("conv_id", "turn", segments.alias("segments"))
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
+    """Each row (`conv_id`, `turn`, `role`, `text`) as `segments` of `text` and `loss`, beside its conversation's fault.
+
+    Columns: `conv_id`, `turn`, `segments`, and `fault` and `fault_turn` as in `check_turn_order`. Faulty
+    conversations are formatted too, and repeated rows all stay. A null role or text is written as empty. No
+    conversation is gathered in one task.
+    """
+    return join_group_figures(_segmented(turns, template), check_turn_order(turns, template), ["conv_id"])
 
 
-def join_turns(formatted: DataFrame) -> DataFrame:
-    """One training example per conversation of `format_turns`: its `segments` in order, and their whole `text`.
+def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
+    """Like `format_turns`, but one training example per conversation: its `segments` in order and their whole `text`.
 
-    A null turn number comes first, and turns of one number are ordered by their segments. An example is one row,
-    so conversations that may not fit in a task are better left as the rows of `format_turns`.
+    A null turn number comes first, and turns of one number are ordered by their segments. Texts are shuffled once.
+    An example is one row, so conversations that may not fit in a task are better left to `format_turns`.
     """
+    key = F.struct("conv_id").alias("key")
     segments = "flatten(sort_array(collect_list(struct(turn, segments))).segments) AS segments"
-    examples = summarise(formatted, ["conv_id", "fault", "fault_turn"], segments)
+    examples = summarise(_segmented(turns, template), [key], segments)
+    examples = check_turn_order(turns, template).select("*", key).join(examples, "key").drop("key")
     return examples.withColumn("text", F.array_join("segments.text", ""))
 
 

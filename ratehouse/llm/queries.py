@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm.chat import CHAT_ML, format_turns, join_turns, parse_turns
+from ratehouse.llm.chat import CHAT_ML, format_conversations, parse_turns
 from ratehouse.llm.decontamination import flag_contaminated
 from ratehouse.llm.embedding_dedup import near_duplicate_vectors
 from ratehouse.llm.html_extraction import extract_main_text, train_block_labeller
@@ -58,7 +58,7 @@ def checksummed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) ->
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read their turns and their trained text back from the output, and digest both."""
-    examples = join_turns(format_turns(turns, CHAT_ML)).withColumns(
+    examples = format_conversations(turns, CHAT_ML).withColumns(
         {
             "turns": parse_turns(F.col("text"), CHAT_ML),
             "trained": CHAT_ML.unescaped(F.expr("array_join(filter(segments, segment -> segment.loss).text, '')")),

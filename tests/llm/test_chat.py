@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from ratehouse.llm.chat import CHAT_ML, ChatTemplate, check_turn_order, format_turns, join_turns, parse_turns
+from ratehouse.llm.chat import CHAT_ML, ChatTemplate, check_turn_order, format_conversations, format_turns, parse_turns
 from ratehouse.llm.queries import conversation_digests, read_table
 from tests.llm.made_up import table, with_clashing_columns
 from tests.support import bag, plan_of, records
@@ -43,10 +43,14 @@ def test_machine_agrees_with_walking_the_turns(spark, stretch_turns):
 
 def test_segments_and_loss_flags(spark):
     rows = turns(spark, [(1, 1, "bot", "b[end]"), (1, 0, "user", "a")])
-    (example,) = records(join_turns(format_turns(rows, BRACKETS)))
+    (example,) = records(format_conversations(rows, BRACKETS))
     assert example["text"] == "[turn user]a[end][turn bot]b~2[end]"
     assert [segment["text"] for segment in example["segments"] if segment["loss"]] == ["b~2", "[end]"]
 
+    apart = records(format_turns(rows, BRACKETS).orderBy("turn"))
+    assert [segment for turn in apart for segment in turn["segments"]] == example["segments"]
+    assert bag([*apart, example], "fault", "fault_turn") == {("unexpected_turn", 0): 3}
+
 
 @pytest.mark.parametrize("template", [CHAT_ML, BRACKETS])
 def test_no_text_or_role_can_imitate_a_marker(spark, template):
@@ -55,7 +59,7 @@ def test_no_text_or_role_can_imitate_a_marker(spark, template):
     parts = [*markers, *(part for marker in markers for part in (marker[:3], marker[3:])), *"0123 🪙"]
     said = [["".join(pick.choices(parts, k=pick.randint(0, 8))) for _ in range(2)] for _ in range(900)]
     said.append(["user", "long " * 400_000])
-    examples = join_turns(format_turns(turns(spark, [(n // 3, n, *turn) for n, turn in enumerate(said)]), template))
+    examples = format_conversations(turns(spark, [(n // 3, n, *turn) for n, turn in enumerate(said)]), template)
     parsed = examples.orderBy("conv_id").select(parse_turns(F.col("text"), template)).collect()
     assert [list(turn) for (conversation,) in parsed for turn in conversation] == said
 
