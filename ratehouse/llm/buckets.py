@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, flat_bytes, owners, portions, ranges, sums
+from ratehouse.llm.memory import frugal, returning_memory
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
 from ratehouse.session import scratch_table, task_count
@@ -87,10 +88,11 @@ class BucketSearch:
         tasks = task_count(nodes.sparkSession)
         seats = self._seats(members).join(nodes.select("node", "sketch"), "node").repartition(tasks, *_TILE)
         tiles = summarise(seats, _TILE, "sort_array(collect_list(struct(block, clan, node, sketch))) AS seats")
-        hopeful = tiles.mapInArrow(self._screen_tiles, _SEATS).join(nodes, "node").repartition(tasks, *_TILE)
+        hopeful = tiles.mapInArrow(frugal(self._screen_tiles), _SEATS).join(nodes, "node").repartition(tasks, *_TILE)
 
         def confirm_tile(tile: pa.Table) -> pa.Table:
-            return self._confirm_tile(tile)
+            with returning_memory():
+                return self._confirm_tile(tile)
 
         return hopeful.groupBy(*_TILE).applyInArrow(confirm_tile, "node bigint, root bigint, links bigint")
 

@@ -9,7 +9,6 @@ Running Karp-Rabin Matching", 1993). Neither texts nor the benchmark are broadca
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import as_lists, bounds_of, rolling_hashes, sums
+from ratehouse.llm.memory import frugal
 from ratehouse.llm.words import Words, row_key, text_chunks, text_of
 from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
@@ -109,7 +109,7 @@ def _excerpt(min_match: int, bloom: Broadcast | None, batches: Iterator[pa.Recor
 def _excerpts(rows: DataFrame, id_column: str, min_match: int, bloom: Broadcast | None = None) -> DataFrame:
     """For each distinct row with a seed that passes: those seeds, their words' hashes, and the words' places."""
     texts = rows.select(row_key(id_column).alias("key"), text_of().alias("text"))
-    excerpts = texts.mapInArrow(partial(_excerpt, min_match, bloom), _EXCERPTS)
+    excerpts = texts.mapInArrow(frugal(_excerpt, min_match, bloom), _EXCERPTS)
     return scratch_table(excerpts.dropDuplicates(["key"]), "excerpts")
 
 

@@ -10,7 +10,6 @@ import math
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, owners, ranges
+from ratehouse.llm.memory import frugal
 from ratehouse.llm.tokenizer import Encoder
 from ratehouse.llm.words import text_chunks, text_of
 from ratehouse.operators.frames import summarise
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     little-endian unsigned 32-bit numbers. A null or empty text is its end id alone. Repeated rows all count.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    return texts.mapInArrow(partial(_cut, encoder, capacity), _PIECES)
+    return texts.mapInArrow(frugal(_cut, encoder, capacity), _PIECES)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

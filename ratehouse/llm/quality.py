@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ratehouse.llm.arrays import bounds_of, owners, ranges, rolling_hashes, sums
+from ratehouse.llm.memory import returning_memory
 from ratehouse.llm.samples import labelled_sample
 from ratehouse.llm.words import Words, per_text, text_chunks
 
@@ -89,6 +90,7 @@ class QualityModel:
         return score
 
 
+@returning_memory()
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,

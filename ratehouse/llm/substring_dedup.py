@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, mix, rolling_hashes, sums
+from ratehouse.llm.memory import returning_memory
 from ratehouse.llm.words import WHITE_SPACE, Words, among, text_of
 from ratehouse.operators.frames import summarise
 from ratehouse.session import checkpoint, task_count
@@ -168,13 +169,16 @@ def _confirm_repeats(questions: pa.Table) -> pa.Table:
 
 def _cut_repeats(rows: DataFrame, window: int, blocks: int, shards: int) -> DataFrame:
     def sketch(docs: pa.Table) -> pa.Table:
-        return _Block(docs, window, shards).questions()
+        with returning_memory():
+            return _Block(docs, window, shards).questions()
 
     def fingerprint(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return _Block(docs, window, shards, replies).questions()
+        with returning_memory():
+            return _Block(docs, window, shards, replies).questions()
 
     def cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return _Block(docs, window, shards, replies).cut()
+        with returning_memory():
+            return _Block(docs, window, shards, replies).cut()
 
     tasks = max(task_count(rows.sparkSession), blocks // _BLOCKS_PER_TASK)
 

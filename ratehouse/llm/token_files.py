@@ -7,7 +7,6 @@ document may span any number of blocks and one huge file is shared by all execut
 
 import uuid
 from collections.abc import Iterator
-from functools import partial
 from urllib.parse import quote
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import as_lists
+from ratehouse.llm.memory import frugal
 from ratehouse.llm.tokenizer import Encoder
 from ratehouse.llm.words import text_chunks, text_of
 from ratehouse.operators.frames import summarise
@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> DataFra
     The result names only the files of attempts that Spark committed; a retried task may leave another file.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    write = partial(_write_file, Folder(docs.sparkSession, folder).path, encoder)
+    write = frugal(_write_file, Folder(docs.sparkSession, folder).path, encoder)
     return scratch_table(texts.mapInArrow(write, "doc_id bigint, path string, document bigint"), "token-files")
 
 
@@ -101,7 +101,7 @@ def count_tokens(files: DataFrame, separator: int, id_bytes: int = 2, block_toke
         .selectExpr("*", f"(block + 1) * {block_tokens} >= file_tokens AS is_last")
         .repartition(task_count(files.sparkSession), "path", "block")
     )
-    search = partial(_find_separators, separator, id_bytes, block_tokens)
+    search = frugal(_find_separators, separator, id_bytes, block_tokens)
     found = scratch_table(blocks.mapInArrow(search, f"{_BLOCKS}, separators array<bigint>"), "separators")
 
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

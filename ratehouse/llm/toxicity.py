@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from ratehouse.llm.arrays import as_lists, bounds_of, flat_bytes, owners, sigmoid, sums
 from ratehouse.llm.descent import Adam
+from ratehouse.llm.memory import returning_memory
 from ratehouse.llm.samples import labelled_sample
 from ratehouse.llm.words import WHITE_SPACE, Words, among, per_text, text_chunks
 
@@ -124,6 +125,7 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, min_evidence: float, penalt
     return ToxicityModel(lexicon.filter(weights > 0), weights[weights > 0], float(bias[0]))
 
 
+@returning_memory()
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratehouse.llm.arrays import bounds_of, portions, ranges, sums
+from ratehouse.llm.memory import returning_memory
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _CHUNK_BYTES = 2 << 20
@@ -35,7 +36,8 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, column:
     """A column computed from each whole text by a function of a chunk of texts."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[chunk]) for chunk in text_chunks(texts)])
+        with returning_memory():
+            return pa.concat_arrays([function(texts[chunk]) for chunk in text_chunks(texts)])
 
     return F.arrow_udf(in_chunks, result_type)(text_of(column))
 
