@@ -1,6 +1,5 @@
 """The models, against NumPy on the whole table and against outcomes that they were not trained on."""
 
-import os
 import statistics
 from datetime import date, timedelta
 from itertools import combinations
@@ -15,15 +14,15 @@ from ratehouse.functions.dates import epoch_millis
 from ratehouse.models import behaviour, comovement, queries, risks
 from ratehouse.models.store import load_model
 from ratehouse.sources.inputs import read_input
-from tests.made_up import frame, rate, utc
-from tests.support import assert_same_rows, bag, grouped, only, records
+from tests.made_up import frame, rate, utc, write_inputs
+from tests.support import assert_same_rows, bag, grouped, input_rows, only, records
 
 QUARTER = [defaults.QUARTER_START + timedelta(n) for n in range(92)]
 
 
 @pytest.fixture
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.1"))
 
 
 @pytest.fixture
@@ -56,11 +55,16 @@ def test_clipped_bands(spark, data_dir, returns):
     assert_same_rows(queries.clipped_alert_thresholds(spark, data_dir), expected)
 
 
-def test_comoving_pairs(spark, data_dir, returns):
+def test_comoving_pairs(spark, data_dir, returns, tmp_path):
+    values, pegs = [100 + n * n % 17 for n in range(len(QUARTER))], {"PEG": 1, "PEGGED": 3}
+    pegged = [rate(day, code, pegs[code] * value) for code in pegs for day, value in zip(QUARTER, values)]
+    folder = write_inputs(tmp_path, {schemas.ODS_RATES: input_rows(data_dir, schemas.ODS_RATES) + pegged})
+    returns |= dict.fromkeys(pegs, dict(zip(QUARTER[1:], np.diff(np.log(values)))))
+
     pairs = combinations(vectors_of(returns, 40).items(), 2)
     correlations = [{"code_a": a, "code_b": b, "correlation": np.corrcoef(x, y)[0, 1]} for (a, x), (b, y) in pairs]
     expected = [pair for pair in correlations if pair["correlation"] >= 0.9]
-    assert_same_rows(queries.comoving_currency_pairs(spark, data_dir), expected)
+    assert_same_rows(queries.comoving_currency_pairs(spark, folder), expected)
 
 
 def test_market_factors(spark, data_dir, returns):
