@@ -4,6 +4,9 @@ A logistic model gives each sentence a probability of being toxic, and a documen
 sentences are clean (noisy-or). Maximising the likelihood of the documents' labels makes the model blame single
 sentences, so one insult is found in a text of any length, and can be pointed at. A sentence's features are its
 stems: its words and their beginnings, which carry over to inflected forms and compounds.
+
+Plain noisy-or calls every text toxic that is long enough, since small doubts add up. So the sentences of a text
+share its prior odds equally, and a text without a suspect stem scores the same at any length.
 """
 
 from dataclasses import dataclass
@@ -21,7 +24,7 @@ from ratehouse.llm.samples import labelled_sample
 from ratehouse.llm.words import WHITE_SPACE, Words, among, per_text, text_chunks
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-_START_WEIGHT, _START_BIAS = 10.0, -7.0
+_PRIOR_WEIGHT, _START_BIAS = 4.0, -5.0
 _JUDGEMENT = "score double, offending array<struct<start: bigint, text: string, score: double>>"
 
 
@@ -50,9 +53,14 @@ def _mentions(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarra
     return np.divmod(np.unique_counts(pairs).values, width)
 
 
+def _baselines(bias: float, sentence_counts: np.ndarray) -> np.ndarray:
+    """For each text, the logit of a sentence that holds no stem of the lexicon."""
+    return bias - np.log(np.maximum(sentence_counts, 1))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is `bias` plus the weight of each stem of the lexicon that it holds."""
+    """A sentence's logit is `bias` plus the weights of its stems, less the log of its text's sentence count."""
 
     lexicon: pa.Array
     weights: np.ndarray
@@ -61,7 +69,8 @@ class ToxicityModel:
     def judge(self, texts: pa.Array, min_sentence_score: float) -> pa.StructArray:
         sentences, bounds = _sentences(texts)
         holders, entries = _mentions(sentences, self.lexicon)
-        logits = self.bias + np.bincount(holders, self.weights[entries], len(sentences))
+        baselines = np.repeat(_baselines(self.bias, np.diff(bounds)), np.diff(bounds))
+        logits = baselines + np.bincount(holders, self.weights[entries], len(sentences))
         scores = -np.expm1(-sums(np.logaddexp(0, logits), bounds))
 
         letters = bounds_of(pc.utf8_length(sentences).to_numpy())
@@ -92,11 +101,16 @@ def _suspect_stems(texts: pa.Array, toxic: np.ndarray, min_evidence: float) -> t
     return stems.filter(suspect), (in_toxic / (in_all + 1))[suspect]
 
 
-def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, min_evidence: float, penalty: float, steps: int) -> ToxicityModel:
-    """Minimise the documents' log loss plus a penalty on the weights, which stay at zero or above.
+def fit_noisy_or(
+    texts: pa.Array, toxic: np.ndarray, min_evidence: float, penalty: float, pull: float, steps: int
+) -> ToxicityModel:
+    """Minimise the documents' log loss plus two charges on the weights, which stay at zero or above.
 
-    The penalty is divided by a stem's length, so that of two stems that explain the same, the longer one wins.
+    The `penalty` is divided by a stem's length, so that of two stems that explain the same, the longer one wins.
     A word's end counts against it, which leaves room for endings that the sample does not show.
+
+    Insults come in company, and the loss alone would leave all blame to the commonest ones. So `pull` draws each
+    weight towards a prior that grows with the toxic share of the texts that hold the stem.
     """
     lexicon, toxic_shares = _suspect_stems(texts, toxic, min_evidence)
     holders, entries, sentence_counts = [], [], []
@@ -111,16 +125,19 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, min_evidence: float, penalt
     entries, bounds = np.concatenate(entries), np.searchsorted(marked, bounds_of(sentence_counts))
     unmarked, documents = sentence_counts - np.diff(bounds), owners(np.diff(bounds))
 
-    weights, bias = _START_WEIGHT * toxic_shares**3, np.array([_START_BIAS])
+    priors = _PRIOR_WEIGHT * toxic_shares**3
+    weights, bias = priors.copy(), np.array([_START_BIAS])
     optimiser = Adam([weights, bias])
     penalties = penalty / np.array([len(stem.strip()) - stem.endswith(" ") / 2 for stem in lexicon.to_pylist()])
     for step in range(steps):
-        logits = bias + np.bincount(holders, weights[entries], len(marked))
-        hazard = sums(np.logaddexp(0, logits), bounds) + unmarked * np.logaddexp(0, bias)
+        baselines = _baselines(bias[0], unmarked + np.diff(bounds))
+        logits = baselines[documents] + np.bincount(holders, weights[entries], len(marked))
+        hazard = sums(np.logaddexp(0, logits), bounds) + unmarked * np.logaddexp(0, baselines)
         slope = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1)
         blame = slope[documents] * sigmoid(logits)
-        by_word = np.bincount(entries, blame[holders], len(weights)) + penalties
-        optimiser.step([by_word, blame.sum() + slope @ unmarked * sigmoid(bias)], 0.3 * (1 - step / steps))
+        by_word = np.bincount(entries, blame[holders], len(weights)) + penalties + pull * (weights - priors)
+        by_bias = blame.sum() + slope @ (unmarked * sigmoid(baselines))
+        optimiser.step([by_word, by_bias], 0.3 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(lexicon.filter(weights > 0), weights[weights > 0], float(bias[0]))
 
@@ -134,6 +151,7 @@ def train_toxicity_model(
     max_bytes: int = 48 << 20,
     min_evidence: float = 6.0,
     penalty: float = 0.6,
+    pull: float = 0.5,
     steps: int = 300,
 ) -> ToxicityModel:
     """Fit a model on a sample of at most `max_documents` whole labelled texts and `max_bytes` of text.
@@ -142,7 +160,7 @@ def train_toxicity_model(
     the label has a log-likelihood ratio of `min_evidence` get a weight. Without toxic examples nothing is toxic.
     """
     texts, targets = labelled_sample(docs, labels, label, max_documents, max_bytes)
-    return fit_noisy_or(texts, targets == 1, min_evidence, penalty, steps)
+    return fit_noisy_or(texts, targets == 1, min_evidence, penalty, pull, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.3) -> DataFrame:

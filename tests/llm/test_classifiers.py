@@ -69,6 +69,20 @@ def test_document_score_is_the_noisy_or_of_its_sentences(spark, toxicity_model):
     assert row["score"] == pytest.approx(1 - np.prod([1 - span["score"] for span in row["offending"]]))
 
 
+def test_insult_seen_only_beside_a_commoner_one_counts_alone(spark):
+    insults = {0: "grobnik. dribbet", 5: "grobnik", 10: "grobnik"}
+    docs = documents(spark, ((n, f"{prose(n, 40)} {insults.get(n % 15, '')} {prose(-n, 30)}") for n in range(300)))
+    model = train_toxicity_model(docs, labels(spark, ((n, int(n % 5 == 0)) for n in range(300))))
+    assert score_toxicity(documents(spark, [(1, f"{prose('new', 60)} dribbet")]), model).first().score > 0.9
+
+
+def test_length_alone_does_not_make_a_text_toxic(spark):
+    docs = documents(spark, ((n, f"{prose(n, 5 + 3 * (n % 97))} {'' if n % 5 else 'grobnik'}") for n in range(600)))
+    partly_unexplained = labels(spark, ((n, int(n % 5 == 0 or n % 41 == 0)) for n in range(600)))
+    model = train_toxicity_model(docs, partly_unexplained)
+    assert score_toxicity(documents(spark, [(1, "Quite fine. " * 20_000)]), model).first().score < 0.3
+
+
 def test_empty_tables(spark):
     none, one, unlabelled = documents(spark, []), documents(spark, [(1, "text")]), labels(spark, [])
     quality, toxicity = train_quality_model(none, unlabelled), train_toxicity_model(one, unlabelled)
