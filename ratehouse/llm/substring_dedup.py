@@ -30,6 +30,8 @@ _BYTES_PER_WORD = 6
 _BLOCKS_PER_TASK = 3
 _BYTES_PER_ROW = 64
 _HEAVY_ROWS = 1000
+_BLOCK_BYTES, _SHARD_WINDOWS = 4 << 20, 1 << 21
+_WINDOWS_PER_QUESTION, _MAX_GROWTH = 32, 16
 _QUESTIONS = "block bigint, shard bigint, keys binary, twice binary, answers array<binary>"
 _ANSWERS = "block bigint, shard bigint, answers array<binary>"
 
@@ -199,8 +201,20 @@ def _cut_repeats(rows: DataFrame, window: int, blocks: int, shards: int) -> Data
     return texts().cogroup(by(repeats, "block")).applyInArrow(cut, result)
 
 
+def task_sizes(corpus_bytes: int) -> tuple[int, int]:
+    """The bytes of text in a block and the windows in a shard that suit a corpus.
+
+    Each block sends a row to each shard, so with fixed sizes those rows would grow with the square of the corpus
+    until each held one window. From 256 GB on, both sizes grow with the square root of the corpus, which keeps 32
+    windows in a row. They stop at 64 MB and 2**25, which take a few GB per task and leave 22 windows at 100 TB.
+    """
+    windows_per_question = _BLOCK_BYTES * _SHARD_WINDOWS / corpus_bytes
+    growth = min(max(math.sqrt(_WINDOWS_PER_QUESTION / windows_per_question), 1), _MAX_GROWTH)
+    return int(growth * _BLOCK_BYTES), int(growth * _SHARD_WINDOWS)
+
+
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, block_bytes: int = 4 << 20, shard_windows: int = 1 << 21
+    docs: DataFrame, window: int = 35, block_bytes: int | None = None, shard_windows: int | None = None
 ) -> DataFrame:
     """Each row without the words that lie in a run of `window` words which also starts anywhere else.
 
@@ -209,9 +223,8 @@ def remove_repeated_passages(
     words keep the white space between them, and a text without repeats is unchanged. A null text comes back
     empty, one shorter than the window is never cut, and repeated rows are copies of each other.
 
-    A task holds about `block_bytes` of whole texts, or the keys of `shard_windows` windows, at a time. Each
-    block sends one row to each shard, so beyond a terabyte raise both, to keep many windows in a row: 64 MB and
-    2**27 suit 100 TB and take a few GB per task. Neither changes the result.
+    A task holds about `block_bytes` of whole texts, or the keys of `shard_windows` windows, at a time. They
+    default to `task_sizes`; smaller ones save memory and cost shuffle. Neither changes the result.
     """
     docs = docs.drop("n_words", "n_removed")
     others = [name for name in docs.columns if name != "text"]
@@ -222,6 +235,8 @@ def remove_repeated_passages(
     )
     lots = checkpoint(summarise(rows, ["lot"], f"sum(octet_length(text) + {_BYTES_PER_ROW}) AS bytes", "count(*) AS n"))
     size = lots.selectExpr("nvl(sum(bytes), 1)").first()[0]
+    usual_block, usual_shard = task_sizes(size)
+    block_bytes, shard_windows = block_bytes or usual_block, shard_windows or usual_shard
     blocks, shards = math.ceil(size / block_bytes), math.ceil(size / _BYTES_PER_WORD / shard_windows)
 
     crowding = lots.where(f"n > 1 AND bytes > {block_bytes}").orderBy(F.desc("bytes"), "lot").limit(_HEAVY_ROWS)

@@ -8,7 +8,7 @@ import pytest
 
 from ratehouse.catalog import statement
 from ratehouse.llm.queries import repeated_passages
-from ratehouse.llm.substring_dedup import CountMinSketch, remove_repeated_passages
+from ratehouse.llm.substring_dedup import CountMinSketch, remove_repeated_passages, task_sizes
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words
 from tests.support import assert_same_rows, bag, duck_over, plan_of, records
 
@@ -71,6 +71,13 @@ def test_merged_sketches_never_underestimate_and_clear_most_single_keys():
         assert (sketch.estimate(distinct[counts == 1]) == 1).mean() >= cleared
 
 
+@pytest.mark.parametrize("corpus_bytes", [1, 10**9, 10**12, 10**13, 10**14])
+def test_tasks_stay_bounded_and_shuffled_rows_stay_full(corpus_bytes):
+    block_bytes, shard_windows = task_sizes(corpus_bytes)
+    assert 4 << 20 <= block_bytes <= 64 << 20 and shard_windows <= 1 << 25
+    assert block_bytes * shard_windows / corpus_bytes > 20
+
+
 def test_query_matches_its_sql_and_shuffles_the_texts_once(spark, sample_dir):
     result = repeated_passages(spark, sample_dir)
     rows = [row.asDict() for row in result.collect()]
