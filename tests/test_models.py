@@ -164,3 +164,29 @@ def test_correction_features_ignore_later_messages(spark, awkward_dir):
     whole, cut = (risks.correction_examples(rows).where(f"ts_ms <= {moment}") for rows in (log, earlier))
     assert whole.count() > 0
     assert_same_rows(cut.drop("corrected"), whole.drop("corrected"))
+
+
+def test_forecast_continues_a_doubling_rate_and_ignores_what_it_must(spark, tmp_path):
+    days = QUARTER[-10:]
+    doubling = [rate(day, "A", 2**n * (n + 1), nominal=n + 1) for n, day in enumerate(days)]
+    unused = [rate(date(2025, 9, 30), "A", 9), rate(QUARTER[0], "A", 0), rate(QUARTER[1], "A", 9, nominal=0)]
+    later = [rate(date(2026, 1, 2), "A", 30, nominal=10), rate(date(2026, 1, 3), "A", -1)]
+    one_row_short = [rate(day, "a", 1) for day in [*days[1:], date(2026, 1, 1)]]
+    folder = write_inputs(tmp_path, {schemas.ODS_RATES: doubling + unused + later + one_row_short})
+    names = ("char_code", "forecast_date", "train_rows", "forecast", "actual")
+    week = [("A", date(2026, 1, n), 10, 512.0 * 2**n, 3.0 if n == 2 else None) for n in range(1, 8)]
+    assert_same_rows(queries.rate_trend_forecast(spark, folder), [dict(zip(names, row)) for row in week])
+
+
+def test_square_of_the_base_has_beta_two_across_gaps(spark, tmp_path):
+    base = {day: 2 + n * n % 7 for n, day in enumerate(QUARTER[:22])}
+    rows = [
+        *(rate(day, defaults.BASE_CODE, value) for day, value in base.items()),
+        *(rate(day, "SQUARE", 0 if day == QUARTER[5] else value**2, nominal=10) for day, value in base.items()),
+        rate(QUARTER[30], "SQUARE", 999),
+        *(rate(day, "SHORT", base[day]) for day in QUARTER[:20]),
+        *(rate(day, "FLAT", 7) for day in base),
+    ]
+    (row,) = records(queries.base_currency_beta(spark, write_inputs(tmp_path, {schemas.ODS_RATES: rows})))
+    assert (row["char_code"], row["observations"]) == ("SQUARE", 20)
+    assert (row["alpha"], row["beta"], row["r_squared"]) == pytest.approx((0, 2, 1), abs=1e-9)

@@ -79,6 +79,7 @@ def shown(value) -> str:
 
 
 MOMENT = epoch_millis(utc(2025, 10, 1))
+SNAPSHOT = epoch_millis(utc(2026, 1, 19))
 # A rises by exactly 5 %, then by just under it, falls by exactly 5 %, falls to zero and leaves zero.
 STEPS = star(
     series("A", "06-01=100 06-03=105 06-04=110.2499 06-05=200 06-06=190 06-07=0 06-08=9"),
@@ -240,6 +241,19 @@ CASES = {
         log("u 5 A 1", "u 5 A 2", "u 3 A 3", "u 4 A 4", "u 1 a 5"),
         "2 0 06-02 A 3 5 3 2 False; 3 0 06-02 A 4 5 4 2 True",
     ),
+    "lost_changes_audit": (
+        log(
+            "u 2 SAME 2",
+            "c 1 SAME 1",
+            "c 1 STALE 1",
+            "c 1 KEPT 4",
+            "c 1 GONE 1",
+            f"d 2 GONE 1 {SNAPSHOT - 1}",
+            f"c 1 LATE 5 {SNAPSHOT}",
+        )
+        | {RAW_RATES: series("SAME", "06-02=2") + series("STALE", "06-02=3") + series("LATE", "06-02=5")},
+        "06-02 STALE update 1 3; 06-02 KEPT delete 4 -; 06-02 LATE create - 5",
+    ),
     "top_five_per_unit": (
         ods(
             series("A", "08-31=99 09-01=10", nominal=3),
