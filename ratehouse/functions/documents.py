@@ -1,8 +1,10 @@
 """Decoding and parsing the publisher's XML rate documents."""
 
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -23,6 +25,32 @@ _DOCUMENT = pa.struct([("date", pa.string()), ("entries", pa.list_(_ENTRY))])
 _INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 _DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]++[.,]?[0-9]*|[.,][0-9]+))\s*$"
 
+_PORTION_BYTES = 256 << 10
+
+
+def _portions(payloads: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices that cover all payloads and exceed `_PORTION_BYTES` by at most their last one."""
+    start = size = 0
+    for end, length in enumerate(pc.binary_length(payloads).to_pylist(), 1):
+        size += length or 0
+        if size >= _PORTION_BYTES or end == len(payloads):
+            yield payloads[start:end]
+            start, size = end, 0
+
+
+def _per_payload(function: Callable[[pa.Array], pa.Array], result: pa.DataType, payload: str | Column) -> Column:
+    """A column computed from each whole payload by a function of a few payloads at a time.
+
+    As Python objects, one of Spark's batches of documents takes many times its own size, and a worker keeps that
+    memory. So each portion's result goes back to Spark before the next portion is read.
+    """
+
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, _portions(batch))
+
+    return F.arrow_udf(in_portions, from_arrow_type(result))(payload)
+
 
 def _text_of(payload: bytes | str | None) -> str | None:
     return payload.decode(CHARSET, "ignore") if isinstance(payload, bytes) else payload
@@ -37,7 +65,7 @@ def decoded(payload: str) -> Column:
 
     Spark's `decode` takes windows-1251 only behind a legacy session flag, and cannot drop a byte.
     """
-    return F.arrow_udf(_decode_batch, "string")(payload)
+    return _per_payload(_decode_batch, pa.string(), payload)
 
 
 def decoded_length(payload: str) -> Column:
@@ -67,7 +95,7 @@ def document_texts(payload: Column) -> Column:
     This is an Arrow function because `from_xml` stops reading at the root's end tag, and so accepts
     documents with anything glued behind it. It also takes about a third of the time of `from_xml`.
     """
-    return F.arrow_udf(_parse_batch, from_arrow_type(_DOCUMENT))(payload)
+    return _per_payload(_parse_batch, _DOCUMENT, payload)
 
 
 def typed_entries(entries: str) -> Column:
