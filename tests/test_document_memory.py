@@ -57,3 +57,8 @@ def test_portions_keep_every_document_whole_and_with_its_row(spark):
 def test_daily_run_reads_documents_in_portions(run_in_portions):
     found = [(row["kind"], row["char_code"], row["figure"]) for row in run_in_portions("daily_run_end_to_end")]
     assert found == [("top5", "AAA", 2.5)]
+
+
+def test_catching_up_reads_documents_in_portions(run_in_portions):
+    loaded = [row["fetch_id"] for row in run_in_portions("catchup_backfill") if row["status"] == "loaded"]
+    assert sorted(loaded) == list(range(0, 3 * BOARDS, 3))
