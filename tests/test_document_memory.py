@@ -62,3 +62,8 @@ def test_daily_run_reads_documents_in_portions(run_in_portions):
 def test_catching_up_reads_documents_in_portions(run_in_portions):
     loaded = [row["fetch_id"] for row in run_in_portions("catchup_backfill") if row["status"] == "loaded"]
     assert sorted(loaded) == list(range(0, 3 * BOARDS, 3))
+
+
+def test_quarantine_reads_documents_in_portions(run_in_portions):
+    found = sorted((row["fetch_id"], row["reason"]) for row in run_in_portions("fetch_quarantine"))
+    assert found == [(3 * board + 2, "bad_value") for board in range(BOARDS)]
