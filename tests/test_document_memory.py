@@ -67,3 +67,8 @@ def test_catching_up_reads_documents_in_portions(run_in_portions):
 def test_quarantine_reads_documents_in_portions(run_in_portions):
     found = sorted((row["fetch_id"], row["reason"]) for row in run_in_portions("fetch_quarantine"))
     assert found == [(3 * board + 2, "bad_value") for board in range(BOARDS)]
+
+
+def test_revisions_read_documents_in_portions(run_in_portions):
+    found = sorted((row["fetch_id"], row["change_kind"]) for row in run_in_portions("refetch_revisions"))
+    assert found == [(3 * board + 1, "changed") for board in range(BOARDS)]
