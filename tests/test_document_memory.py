@@ -72,3 +72,8 @@ def test_quarantine_reads_documents_in_portions(run_in_portions):
 def test_revisions_read_documents_in_portions(run_in_portions):
     found = sorted((row["fetch_id"], row["change_kind"]) for row in run_in_portions("refetch_revisions"))
     assert found == [(3 * board + 1, "changed") for board in range(BOARDS)]
+
+
+def test_refetch_plan_reads_documents_in_portions(run_in_portions):
+    tried = sorted((row["board_id"], row["date_req"]) for row in run_in_portions("refetch_plan") if row["attempts"])
+    assert tried == [(board, "02/12/2025") for board in range(BOARDS)]
