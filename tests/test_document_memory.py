@@ -77,3 +77,9 @@ def test_revisions_read_documents_in_portions(run_in_portions):
 def test_refetch_plan_reads_documents_in_portions(run_in_portions):
     tried = sorted((row["board_id"], row["date_req"]) for row in run_in_portions("refetch_plan") if row["attempts"])
     assert tried == [(board, "02/12/2025") for board in range(BOARDS)]
+
+
+def test_archive_reads_documents_in_portions(run_in_portions):
+    archive = run_in_portions("payload_archive_upsert")
+    found = sorted((row["board_id"], row["rate_date"].day, "2,5" in row["payload"]) for row in archive)
+    assert found == [(board, day, day == 1) for board in range(BOARDS) for day in (1, 2)]
