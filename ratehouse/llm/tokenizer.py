@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from ratehouse.llm.words import WHITE_SPACE, Words
 
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 600_000, 40
 _WORDS_PER_CALL = 4096
+_WORDS_PER_LINE, _DIVIDER = 256, "^"
 # Words whose tokens change with their neighbours in any tokenizer that looks across white space.
 _PROBES = ("of", "The", "'s", "12", "...", "\u0301e", "\u4e2d")
 
@@ -47,6 +49,69 @@ def _unpacked(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
 
 
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, sizes = zip(*parts)
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _picked(ids: np.ndarray, bounds: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = bounds[entries]
+    sizes = bounds[entries + 1] - starts
+    return ids[ranges(starts, sizes)], sizes
+
+
+class _WordEncoder:
+    """Encodes word by word and remembers that `spellings[i]` has the ids `ids[bounds[i]:bounds[i + 1]]`."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.divider_ids = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self.spellings, self.ids, self.bounds = pa.array([], pa.large_string()), np.empty(0, np.uint32), bounds_of([])
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many belong to each."""
+        vocabulary = words.vocabulary.cast(pa.large_string())
+        # The hash table is built anew in each call, so it is built from the smaller side.
+        matches = pc.index_in(self.spellings, value_set=vocabulary).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(matches >= 0)
+        known = matches[recalled]
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        new_words = vocabulary.take(unknown)
+        new_ids, new_sizes = self._encode_new(new_words.to_numpy(zero_copy_only=False).tolist())
+        ids, sizes = _joined([_picked(self.ids, self.bounds, recalled), (new_ids, new_sizes)])
+        self._remember(new_words, new_ids, new_sizes)
+        places = np.empty(len(vocabulary), np.int64)
+        places[np.concatenate([known, unknown])] = np.arange(len(vocabulary))
+        ids, lengths = _picked(ids, bounds_of(sizes), places[words.ids])
+        return ids, sums(lengths, words.bounds)
+
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lines = (words[start : start + _WORDS_PER_LINE] for start in range(0, len(words), _WORDS_PER_LINE))
+        return _joined([_unpacked([]), *map(self._encode_line, lines)])
+
+    def _encode_line(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text with a divider after each, since the tokenizer has a high cost per text.
+
+        Where the divider's id would not show the ends of the words and nothing else, they are encoded one by one.
+        """
+        if len(self.divider_ids) == 1:
+            ids, _ = _unpacked(_packed_ids(self.tokenizer, [f" {_DIVIDER} ".join([*words, ""])]))
+            ends = np.flatnonzero(ids == self.divider_ids[0])
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return _unpacked(_packed_ids(self.tokenizer, words))
+
+    def _remember(self, spellings: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        if len(self.spellings) < _REMEMBERED_WORDS:
+            short = np.flatnonzero(pc.utf8_length(spellings).to_numpy() <= _REMEMBERED_LENGTH)
+            ids, sizes = _picked(ids, bounds_of(sizes), short)
+            self.spellings, self.ids, self.bounds = (
+                pa.concat_arrays([self.spellings, spellings.take(short)]),
+                np.concatenate([self.ids, ids]),
+                np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)]),
+            )
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns texts into ids inside tasks, and ends each text with `end_id`.
@@ -78,32 +143,19 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many belong to each."""
-        tokenizer, remembered = self._of_this_worker()
+        tokenizer, word_encoder = self._of_this_worker()
         if self.by_word:
-            ids, counts = self._encode_words(tokenizer, remembered, Words.of(texts))
+            ids, counts = word_encoder.encode(Words.of(texts))
         else:
             ids, counts = _unpacked(_packed_ids(tokenizer, texts.to_pylist()))
         return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
-    def _of_this_worker(self) -> tuple[Tokenizer, dict[str, bytes]]:
+    def _of_this_worker(self) -> tuple[Tokenizer, _WordEncoder]:
         # A worker keeps its copy of a broadcast value from task to task, and with it whatever is stored there.
         state = self.shared.value
         if "tokenizer" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state.update(tokenizer=_loaded(state["definition"]), remembered={})
-            state["tokenizer"].encode_special_tokens = self.special_as_text
-        return state["tokenizer"], state["remembered"]
-
-    @staticmethod
-    def _encode_words(tokenizer: Tokenizer, remembered: dict, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        parts = list(map(remembered.get, spellings))
-        unknown = [entry for entry, part in enumerate(parts) if part is None]
-        for entry, part in zip(unknown, _packed_ids(tokenizer, spellings[unknown].tolist())):
-            parts[entry] = part
-        if len(remembered) < _REMEMBERED_WORDS:
-            short = (entry for entry in unknown if len(spellings[entry]) <= _REMEMBERED_LENGTH)
-            remembered.update((spellings[entry], parts[entry]) for entry in short)
-        ids, sizes = _unpacked(parts)
-        lengths = sizes[words.ids]
-        return ids[ranges(bounds_of(sizes)[words.ids], lengths)], sums(lengths, words.bounds)
+            tokenizer = _loaded(state["definition"])
+            tokenizer.encode_special_tokens = self.special_as_text
+            state.update(tokenizer=tokenizer, word_encoder=_WordEncoder(tokenizer))
+        return state["tokenizer"], state["word_encoder"]
