@@ -5,7 +5,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -25,9 +25,21 @@ _DOCUMENT = pa.struct([("date", pa.string()), ("entries", pa.list_(_ENTRY))])
 _INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 _DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]++[.,]?[0-9]*|[.,][0-9]+))\s*$"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _PORTION_BYTES = 256 << 10
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes of whole documents at a time, unless the session names its own size.
+
+    A worker holds one batch while it receives the next, and by default both grow with the task, up to 64 MB each.
+    Spark offers their size only as a setting of the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _portions(payloads: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices that cover all payloads and exceed `_PORTION_BYTES` by at most their last one."""
     start = size = 0

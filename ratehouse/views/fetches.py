@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import all_days
-from ratehouse.functions.documents import document_texts, typed_entries
+from ratehouse.functions.documents import document_texts, typed_entries, use_small_batches
 from ratehouse.operators.frames import evaluate_once, stack, summarise
 from ratehouse.operators.merge import last_per_key
 from ratehouse.schemas import BOARD_DAY, RATE_COLUMNS, RATE_KEY
@@ -32,6 +32,7 @@ def is_bad(prefix: str = "") -> str:
 
 def with_document(rows: DataFrame, readable_if: str = "true") -> DataFrame:
     """Add the untyped `document` of each row's payload; null if it is not well-formed."""
+    use_small_batches(rows.sparkSession)
     return evaluate_once(rows, "document", document_texts(F.expr(f"if({readable_if}, payload, NULL)")))
 
 

@@ -1,18 +1,20 @@
-"""Python holds only a few documents at a time, however many Spark sends it in one batch."""
+"""Python holds only a few documents at a time, however many a task has to read."""
 
 from datetime import date
 
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from ratehouse import schemas
 from ratehouse.catalog import named_queries
 from ratehouse.functions import documents
 from tests.made_up import document, entry, fetch, write_inputs
-from tests.support import records
+from tests.support import records, session_settings
 
 BOARDS, MOST_BYTES = 100, 400_000
+BATCH_SETTING, MOST_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5_000_000
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,23 @@ def run_in_portions(spark, bulky_dir, monkeypatch):
     return lambda name: records(named_queries()[name](spark, bulky_dir))
 
 
+@pytest.fixture
+def run_in_small_batches(spark, run_in_portions, monkeypatch):
+    """Like `run_in_portions` with all documents in one task, which fails if it is sent `MOST_BATCH_BYTES` at once."""
+    portions = documents._portions
+
+    def refuse_large_batch(batch: pa.Array):
+        if batch.nbytes >= MOST_BATCH_BYTES:
+            raise ValueError(f"A batch of {batch.nbytes} bytes")
+        return portions(batch)
+
+    monkeypatch.setattr(documents, "_portions", refuse_large_batch)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    spark.conf.unset(BATCH_SETTING)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        yield run_in_portions
+
+
 def test_portions_keep_every_document_whole_and_with_its_row(spark):
     counts = [None, 0, 5000, 1, None, 1500, 1500, 1500, 2, None]
     payloads = [None if count is None else document(*[entry()] * count) for count in counts]
@@ -83,3 +102,14 @@ def test_archive_reads_documents_in_portions(run_in_portions):
     archive = run_in_portions("payload_archive_upsert")
     found = sorted((row["board_id"], row["rate_date"].day, "2,5" in row["payload"]) for row in archive)
     assert found == [(board, day, day == 1) for board in range(BOARDS) for day in (1, 2)]
+
+
+def test_a_batch_size_chosen_for_the_session_is_kept(spark, run_in_portions):
+    with session_settings(spark, {BATCH_SETTING: "32m"}):
+        assert len(run_in_portions("fetch_quarantine")) == BOARDS
+        assert spark.conf.get(BATCH_SETTING) == "32m"
+
+
+def test_catching_up_is_sent_small_batches(run_in_small_batches):
+    loaded = [row["fetch_id"] for row in run_in_small_batches("catchup_backfill") if row["status"] == "loaded"]
+    assert sorted(loaded) == list(range(0, 3 * BOARDS, 3))
