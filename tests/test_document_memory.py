@@ -113,3 +113,8 @@ def test_a_batch_size_chosen_for_the_session_is_kept(spark, run_in_portions):
 def test_catching_up_is_sent_small_batches(run_in_small_batches):
     loaded = [row["fetch_id"] for row in run_in_small_batches("catchup_backfill") if row["status"] == "loaded"]
     assert sorted(loaded) == list(range(0, 3 * BOARDS, 3))
+
+
+def test_quarantine_is_sent_small_batches(run_in_small_batches):
+    found = sorted((row["fetch_id"], row["reason"]) for row in run_in_small_batches("fetch_quarantine"))
+    assert found == [(3 * board + 2, "bad_value") for board in range(BOARDS)]
