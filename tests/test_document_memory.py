@@ -118,3 +118,8 @@ def test_catching_up_is_sent_small_batches(run_in_small_batches):
 def test_quarantine_is_sent_small_batches(run_in_small_batches):
     found = sorted((row["fetch_id"], row["reason"]) for row in run_in_small_batches("fetch_quarantine"))
     assert found == [(3 * board + 2, "bad_value") for board in range(BOARDS)]
+
+
+def test_revisions_are_sent_small_batches(run_in_small_batches):
+    found = sorted((row["fetch_id"], row["change_kind"]) for row in run_in_small_batches("refetch_revisions"))
+    assert found == [(3 * board + 1, "changed") for board in range(BOARDS)]
