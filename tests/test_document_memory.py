@@ -123,3 +123,9 @@ def test_quarantine_is_sent_small_batches(run_in_small_batches):
 def test_revisions_are_sent_small_batches(run_in_small_batches):
     found = sorted((row["fetch_id"], row["change_kind"]) for row in run_in_small_batches("refetch_revisions"))
     assert found == [(3 * board + 1, "changed") for board in range(BOARDS)]
+
+
+def test_refetch_plan_is_sent_small_batches(run_in_small_batches):
+    plan = run_in_small_batches("refetch_plan")
+    tried = sorted((row["board_id"], row["date_req"]) for row in plan if row["attempts"])
+    assert tried == [(board, "02/12/2025") for board in range(BOARDS)]
