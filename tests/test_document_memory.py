@@ -129,3 +129,9 @@ def test_refetch_plan_is_sent_small_batches(run_in_small_batches):
     plan = run_in_small_batches("refetch_plan")
     tried = sorted((row["board_id"], row["date_req"]) for row in plan if row["attempts"])
     assert tried == [(board, "02/12/2025") for board in range(BOARDS)]
+
+
+def test_archive_is_sent_small_batches(run_in_small_batches):
+    archive = run_in_small_batches("payload_archive_upsert")
+    found = sorted((row["board_id"], row["rate_date"].day, "2,5" in row["payload"]) for row in archive)
+    assert found == [(board, day, day == 1) for board in range(BOARDS) for day in (1, 2)]
