@@ -42,7 +42,7 @@ def _record(warehouse: Warehouse, steps: DataFrame, run_time: datetime, threshol
     alerts = jumps.where(f"{storable} IS NOT NULL").selectExpr(*steps.columns, f"{storable} AS change_pct")
     numbered = fill_surrogate_keys(alerts.selectExpr("*", "bigint(NULL) AS alert_id"), "alert_id", RATE_KEY, stored)
     written = table.append(numbered.withColumn("created_at", at(run_time)), {"last_run": as_utc(run_time).isoformat()})
-    report = AlertReport(alerts, written.inserted, oversized, table.read().count())
+    report = AlertReport(alerts, written.inserted, oversized, table.count())
     log.info("Appended %d alerts and set aside %d; the log holds %d.", report.appended, oversized, report.row_count)
     return report
 

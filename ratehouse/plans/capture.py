@@ -27,6 +27,13 @@ _STRETCH_WRITES = 2**22
 _STRETCH_OFFSETS = _LANES * 2**31
 
 
+def _last_offset(log: Table) -> int:
+    """The highest offset given out so far. Only a log that lacks the mark is read for it."""
+    if "last_offset" in log.marks:
+        return log.marks["last_offset"]
+    return 0 if log.is_empty else log.read().selectExpr("max(log_offset)").first()[0]
+
+
 def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> None:
     """Append rows that have `op`, `seq` and `fetch_id` as the next publication.
 
@@ -45,7 +52,7 @@ def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> No
         f"{epoch_millis(run_time)}L AS ts_ms",
         f"'{FEED}' AS feed",
     )
-    last_offset = 0 if log.is_empty else log.read().selectExpr("max(log_offset)").scalar()
+    last_offset = F.lit(_last_offset(log))
     messages = numbered.withColumns(
         {
             "log_offset": numbered.log_offset + last_offset,
@@ -54,7 +61,7 @@ def _publish(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> No
             "record_value": message_value(F.lit(None), row_image()),
         }
     )
-    log.append(messages, {"publications": publication + 1})
+    log.append(messages, {"publications": publication + 1, "last_offset": F.greatest(F.max("log_offset"), last_offset)})
 
 
 def publish_snapshot(warehouse: Warehouse, run_time: datetime) -> None:

@@ -40,6 +40,6 @@ def merge_staging(warehouse: Warehouse, staging: DataFrame, run_time: datetime)
         lambda: warehouse[REJECTED_STAGING].replace(staging.where(f"NOT {is_complete}")),
         lambda: warehouse[ODS_RATES].upsert(latest.withColumn("load_ts", at(run_time))),
     )
-    report = CleanseReport(merged, rejected.inserted, warehouse[ODS_RATES].read().count())
+    report = CleanseReport(merged, rejected.inserted, warehouse[ODS_RATES].count())
     log.info("Merged staging: %s", report)
     return report

@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -106,6 +107,22 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that ends up with the rows that each stage run inside the block has read from files."""
+    context, found = spark.sparkContext, []
+    scheduler, group = context._jsc.sc(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    found += [scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 class Stop(Exception):
     """Stands for the job being killed."""
 

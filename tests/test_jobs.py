@@ -20,7 +20,7 @@ from ratehouse.views.fetches import inspect_fetches
 from ratehouse.views.star import STAR_TABLES
 from ratehouse.warehouse import Warehouse
 from tests.made_up import document, entry, fetch, frame, rate
-from tests.support import Stop, bag, failing_commits, grouped, input_rows, records, session_settings
+from tests.support import Stop, bag, failing_commits, grouped, input_rows, records, rows_read, session_settings
 
 RAW_LAYER = (schemas.RAW_PAYLOADS, schemas.RAW_RATES)
 REPORTED = (schemas.MART_TOP_RATES, schemas.RATE_ALERTS)
@@ -110,6 +110,25 @@ def test_published_log_is_valid_keyed_and_in_order(seeded, fetches):
     assert all(one["lsn"] < other["lsn"] for rows in rates.values() for one, other in pairwise(rows))
 
 
+def test_publishing_does_not_read_the_snapshot_back(spark, warehouse):
+    warehouse[schemas.RAW_RATES].replace(frame(spark, schemas.RAW_RATES, [rate(day, "AAA", 1) for day in DAYS]))
+    capture.publish_snapshot(warehouse, RUN_TIME)
+    of_another_month = frame(spark, schemas.RATE_DOCUMENTS, [fetch(1, document(entry()), rate_date=date(2026, 2, 1))])
+    with rows_read(spark) as scans:
+        capture.publish_writes(warehouse, inspect_fetches(of_another_month), RUN_TIME)
+    assert scans and sum(scans) == 0
+
+
+def test_offsets_continue_after_a_log_without_a_mark_and_after_an_empty_publication(spark, warehouse):
+    log = warehouse[schemas.PUBLISHED_CHANGES]
+    log.append(frame(spark, log.spec, [{"log_offset": 10**15, "fetch_id": 0}]), {"publications": 1})
+    for fetch_ids in ([1], [], [2]):
+        fetches = frame(spark, schemas.RATE_DOCUMENTS, [fetch(number, document(entry())) for number in fetch_ids])
+        capture.publish_writes(warehouse, inspect_fetches(fetches), RUN_TIME)
+    offsets = dict(log.read().select("fetch_id", "log_offset").collect())
+    assert offsets[0] < offsets[1] < offsets[2] == log.marks["last_offset"]
+
+
 def test_derived_changes_are_valid_envelopes(spark, awkward_dir, warehouse):
     old, new = (read_input(spark, awkward_dir, spec) for spec in (schemas.ODS_RATES, schemas.RAW_RATES))
     changes = capture.publish_differences(warehouse, old, new, RUN_TIME)
@@ -144,6 +163,16 @@ def test_empty_cleansed_layer_leaves_the_star_unchanged(seeded):
     assert contents(warehouse, *STAR_TABLES) == before
 
 
+def test_star_load_skips_accepted_months_when_it_sets_rates_aside(spark, warehouse):
+    outside, inside = (date(2019, 12, 31), date(2030, 1, 1)), (date(2020, 1, 1), date(2029, 12, 31))
+    rates = [rate(day, "AAA", 1) for day in (*outside, *inside)] + [rate(DAYS[0], "AAA", 1)]
+    warehouse[schemas.ODS_RATES].replace(frame(spark, schemas.ODS_RATES, rates))
+    with rows_read(spark) as scans:
+        report = facts.load_star(warehouse, RUN_TIME)
+    assert scans.count(len(rates)) == len(STAR_TABLES) and report.facts.rows == 3
+    assert bag(warehouse[schemas.OUT_OF_RANGE_RATES].read(), "rate_date") == {(day,): 1 for day in outside}
+
+
 def test_fact_layout(spark, awkward_dir, warehouse):
     for _ in range(2):
         facts.lay_out_facts(warehouse, read_input(spark, awkward_dir, schemas.FACT_RATES))
@@ -235,6 +264,14 @@ def test_daily_run_restarts_after_any_layer(seeded, fetches):
     assert_restartable(seeded, lambda opened: daily.run_day(opened, fetches, RUN_TIME), RAW_LAYER, stops, outputs)
 
 
+def test_daily_run_knows_the_size_of_each_layer_without_reading_it(spark, seeded, fetches):
+    warehouse = seeded("sized", *RAW_LAYER)
+    sizes = daily.run_day(warehouse, fetches, RUN_TIME)
+    with rows_read(spark) as scans:
+        assert warehouse.row_counts(*daily.LAYERS) == sizes
+    assert not scans and sizes == {spec.name: warehouse[spec].read().count() for spec in daily.LAYERS}
+
+
 @pytest.mark.parametrize("stop", [schemas.RAW_RATES, schemas.ODS_RATES], ids=lambda spec: spec.name)
 def test_fetch_that_lands_between_stop_and_restart_reaches_every_layer(spark, warehouse, stop):
     rows = [fetch(n, document(entry("AAA", value)), rate_date=DAYS[n]) for n, value in enumerate(("50", "100"))]

@@ -1,8 +1,10 @@
 """Tables change in one step, keep their schema, and leave alone what a change does not touch."""
 
+import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +13,7 @@ from ratehouse.sources.table import KeyViolation, SchemaMismatch, Table, Written
 from ratehouse.streaming.runner import StreamOptions, start_stream
 from ratehouse.warehouse import Warehouse
 from tests.made_up import frame, rate, utc, write_inputs
-from tests.support import Stop, bag, failing_commits
+from tests.support import Stop, bag, failing_commits, rows_read
 
 SPEC = schemas.ODS_RATES
 MAY, JUNE, JULY = (date(2025, month, 20) for month in (5, 6, 7))
@@ -135,6 +137,52 @@ def test_other_sessions_see_rows_and_marks(spark, warehouse):
         assert values(reader) == [1, 9] and reader.marks == {"step": 1, "done": True}
 
 
+def test_count_follows_every_kind_of_write(spark, tmp_path):
+    seeds = write_inputs(tmp_path / "inputs", {SPEC: [*STORED, *STORED[1:], rate(MAY, None, 4)]})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seeds, [SPEC])
+    table = warehouse[SPEC]
+
+    def assert_count(expected: int, is_known: bool = True) -> None:
+        reopened = Warehouse(spark, warehouse.root, seeds, [SPEC])
+        with rows_read(spark) as scans:
+            assert reopened[SPEC].count() == reopened.row_counts(SPEC)[SPEC.name] == expected
+        assert table.read().count() == expected and any(scans) != is_known
+
+    assert_count(6, is_known=False)
+    table.upsert(frame(spark, SPEC, [rate(JUNE, "B", 30), rate(JULY, "B", 40)]))
+    assert_count(7)
+    table.upsert(frame(spark, SPEC, [rate(JUNE, "A", 20), rate(JUNE, "C", 5)]))
+    table.insert_absent(frame(spark, SPEC, [rate(JULY, "B", 41), rate(JULY, "C", 6)]))
+    assert_count(9)
+    table.upsert(frame(spark, SPEC, []))
+    table.compact(max_folders=1)
+    with failing_commits(SPEC, Stop()), pytest.raises(Stop):
+        table.append(frame(spark, SPEC, [rate(JULY, "D", 7)]))
+    assert_count(9)
+    table.replace_months(frame(spark, SPEC, STORED[1:2]), [202506])
+    table.append(frame(spark, SPEC, [rate(JULY, "D", 7)]))
+    assert_count(6, is_known=False)
+    table.replace(frame(spark, SPEC, []))
+    assert_count(0)
+
+
+@pytest.mark.parametrize("live_if, counts", [("true", [3, 3]), ("value > 1", [2, 1])])
+def test_count_leaves_out_old_and_hidden_versions(spark, warehouse, live_if, counts):
+    spec = replace(schemas.STAGED_RATES, live_if=live_if)
+    for offset, (rows, expected) in enumerate(zip((STORED, [rate(JUNE, "B", 0)]), counts)):
+        warehouse[spec].append(frame(spark, spec, [row | {"log_offset": offset} for row in rows]))
+        assert warehouse[spec].count() == warehouse.row_counts(spec)[spec.name] == expected
+
+
+def test_commit_without_a_count_is_counted_from_its_files(spark, warehouse):
+    warehouse[SPEC].replace(frame(spark, SPEC, STORED))
+    (first,) = Path(warehouse.root, SPEC.name, "_commits").glob("*.json")
+    commit = {name: value for name, value in json.loads(first.read_text()).items() if name != "row_count"}
+    first.with_stem(f"{2:012d}").write_text(json.dumps(commit | {"number": 2}))
+    warehouse[SPEC].append(frame(spark, SPEC, [rate(JULY, "C", 9)]))
+    assert (warehouse[SPEC].known_count, warehouse[SPEC].count()) == (None, 4)
+
+
 def test_schema_is_strict(spark, warehouse):
     rows = frame(spark, SPEC, STORED)
     warehouse[SPEC].replace(rows.selectExpr("*", "1 AS extra"))
