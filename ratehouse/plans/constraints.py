constrained_warehouse_load: check keys without shuffling rows

Symptom: A checked load shuffled every row of an accepted table up to three times, twice only to learn that no key repeats.
Evidence: On the tenfold tables it wrote and read 439 MB of shuffle for 0.05 GB of input. The raw rates alone moved 54 MB to join an empty list of repeated keys, 45 MB for the write's own key check and 45 MB into monthly partitions.
Fix: The keys are counted first and on their own, and that count decides: rows are joined only to a key that does repeat, and the write does not look for repeats again. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 555 s, shuffle 4.92 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2454 -> 1811 s, shuffle 30.04 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.73 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 579 MB; with hot keys, at 1 GB of input CPU 656 -> 583 s, shuffle 4.80 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,7 @@ from ratehouse.functions.sql import all_present
 from ratehouse.operators.frames import stack, summarise
 from ratehouse.operators.joins import join_group_figures
 from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, FACT_RATES, REFUSED_ROWS, TableSpec
-from ratehouse.session import scratch_table, side_by_side
+from ratehouse.session import checkpoint_counted, scratch_table, side_by_side
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,14 +36,19 @@ class CheckedLoad:
 
 
 def offending_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Each offered row as JSON, once for every kind of constraint that it has `broken`."""
+    """Each offered row as JSON, once for every kind of constraint that it has `broken`.
+
+    Keys are counted at once and on their own, so that whole rows are shuffled only for a key that does repeat.
+    """
     rows = rows.select(*spec.columns)
     breaks = dict.fromkeys(_CONSTRAINTS, F.lit(False)) | {"not_null": ~F.expr(all_present(spec.required))}
     flagged = rows
     for number, key in enumerate((spec.key, *spec.unique)):
         copies = summarise(rows.where(all_present(key)), key, f"count(*) AS copies_{number}")
-        flagged = join_group_figures(flagged, copies.where(f"copies_{number} > 1"), key, "left")
-        breaks["unique_key"] |= F.isnotnull(f"copies_{number}")
+        repeated, repeated_keys = checkpoint_counted(copies.where(f"copies_{number} > 1"))
+        if repeated_keys:
+            flagged = join_group_figures(flagged, repeated, key, "left")
+            breaks["unique_key"] |= F.isnotnull(f"copies_{number}")
     if spec is FACT_RATES:
         for column, dimension in (("rate_date_key", DIM_DATE), ("currency_key", DIM_CURRENCY)):
             known = warehouse[dimension].read().selectExpr(f"{dimension.key[0]} AS {column}", f"true AS has_{column}")
@@ -58,7 +63,7 @@ def offending_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Da
 def _offer(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> tuple[CheckedLoad, DataFrame]:
     offending = scratch_table(offending_rows(warehouse, spec, rows), "offending")
     counts = dict(offending.groupBy("broken").count().collect())
-    offered = rows.count() if counts else warehouse[spec].replace(rows).rows
+    offered = rows.count() if counts else warehouse[spec].replace(rows, known_unique=True).rows
     broken = (counts.get(constraint, 0) for constraint in _CONSTRAINTS)
     return CheckedLoad(spec.name, offered, *broken, not counts, warehouse[spec].read().count()), offending
 
@@ -67,7 +72,8 @@ def load_checked(warehouse: Warehouse, offers: Mapping[TableSpec, DataFrame]) ->
     """Replace each table by its offered rows unless any of them breaks a constraint; then it stays as it was.
 
     Required columns and unique keys hold for all tables. Facts come last, and must also lie in their date range and
-    refer to rows of the dimensions as written. `refused_rows` gets the offending rows of this run.
+    refer to rows of the dimensions as written. `refused_rows` gets the offending rows of this run. Offers are read
+    for the check and again for the write, and must not change in between.
     """
     outcomes = []
     for wave in ([spec for spec in offers if spec is not FACT_RATES], [spec for spec in offers if spec is FACT_RATES]):

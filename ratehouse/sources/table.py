@@ -186,9 +186,12 @@ class Table:
         used = {folder.split("/")[1] for folders in self._latest().folders.values() for folder in folders}
         return [f"{self._folder.path}/data/{name}" for name in self._folder.names_in("data") if name not in used]
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Make these rows the whole table."""
-        return self._write(self._declared(rows), {}, marks)
+    def replace(self, rows: DataFrame, marks: Marks | None = None, known_unique: bool = False) -> Written:
+        """Make these rows the whole table.
+
+        A caller that has just counted their keys passes `known_unique`, which spares the shuffle that finds repeats.
+        """
+        return self._write(self._declared(rows, known_unique), {}, marks)
 
     def replace_months(self, rows: DataFrame, months: Collection[int]) -> Written:
         """Drop these months, also those for which there are no new rows, and add the rows."""
@@ -246,7 +249,7 @@ class Table:
         dropped = set(map(str, without))
         return {month: folders for month, folders in self._latest().folders.items() if month not in dropped}
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
+    def _declared(self, rows: DataFrame, known_unique: bool = False) -> DataFrame:
         offered = dict(rows.dtypes)
         if wrong := [name for name, sql_type in self.spec.columns.items() if offered.get(name) != sql_type]:
             raise SchemaMismatch(f"{self.spec.name} needs ({self.spec.ddl}); missing or mistyped: {wrong}.")
@@ -254,7 +257,7 @@ class Table:
             # Offered rows mostly come from an aggregate by their key or go into a join on it, so this adds no shuffle.
             repeats = f"lag(true, 1, false) OVER (PARTITION BY {', '.join(key)} ORDER BY {key[0]}) AS repeats"
             refuse = f"raise_error(concat('{self.spec.name} {_BROKEN_KEY} ', string({struct_of(key)})))"
-            rows = rows.selectExpr(*self.spec.columns, repeats)
+            rows = rows.selectExpr(*self.spec.columns, "false AS repeats" if known_unique else repeats)
             rows = rows.where(f"if(repeats OR NOT {all_present(key)}, {refuse}, true)")
         return rows.selectExpr(*self.spec.columns, f"'inserted' AS {merge.MERGE_ACTION}")
 

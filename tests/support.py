@@ -7,6 +7,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -108,8 +109,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 @contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
-    """Gives a list that ends up with the rows that each stage run inside the block has read from files."""
+def _stage_figures(metric: str, spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that ends up with this metric of each stage that was run inside the block."""
     context, found = spark.sparkContext, []
     scheduler, group = context._jsc.sc(), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -120,7 +121,11 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     scheduler.listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    found += [scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    found += [getattr(scheduler.statusStore().lastStageAttempt(stage), metric)() for stage in stages]
+
+
+rows_read = partial(_stage_figures, "inputRecords")
+rows_shuffled = partial(_stage_figures, "shuffleWriteRecords")
 
 
 class Stop(Exception):

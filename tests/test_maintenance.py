@@ -17,7 +17,7 @@ from ratehouse.plans.replay import replay_runs
 from ratehouse.plans.topic import publish_changes
 from ratehouse.sources.kafka import in_sending_order
 from tests.made_up import envelope, frame, message, rate, utc
-from tests.support import Stop, bag, failing_commits, grouped, records
+from tests.support import Stop, bag, failing_commits, grouped, records, rows_shuffled, session_settings
 
 MAY = [date(2025, 5, day) for day in range(1, 10)]
 
@@ -47,6 +47,33 @@ def test_one_broken_row_refuses_its_table_and_no_other(spark, warehouse):
     assert [json.loads(row.row_json)["rate_date_key"] for row in refused] == [20300101]
 
 
+def test_accepted_table_is_shuffled_only_as_keys_and_into_its_layout(spark, warehouse):
+    rows = frame(spark, schemas.ODS_RATES, [rate(day, f"C{number}", 1) for day in MAY for number in range(100)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_shuffled(spark) as shuffles:
+        (load,) = load_checked(warehouse, {schemas.ODS_RATES: rows})
+    assert astuple(load) == ("ods_rates", 900, 0, 0, 0, 0, True, 900) and shuffles.count(900) == 2
+    assert bag(warehouse[schemas.ODS_RATES].read()) == bag(rows)
+
+
+def test_checked_load_of_null_keys_copies_a_hot_key_and_nothing(spark, warehouse):
+    currencies = [(1, "A"), (1, "A"), (2, "B"), (3, "B"), (None, "C"), (None, "D"), (4, None), (5, None), (6, "")]
+    offers = {
+        schemas.DIM_CURRENCY: [rate(MAY[0], code, 0, currency_key=key) for key, code in currencies],
+        schemas.RAW_RATES: [rate(MAY[0], None, 1), rate(None, "A", 1)] * 2,
+        schemas.STG_RATES: [rate(MAY[0], code, number) for number in range(50) for code in ("HOT", f"C{number}")],
+        schemas.ODS_RATES: [],
+    }
+    loads = load_checked(warehouse, {spec: frame(spark, spec, rows) for spec, rows in offers.items()})
+    assert list(map(astuple, loads)) == [
+        ("dim_currency", 9, 4, 4, 0, 0, False, 0),
+        ("raw_rates", 4, 4, 0, 0, 0, False, 0),
+        ("stg_rates", 100, 0, 50, 0, 0, False, 0),
+        ("ods_rates", 0, 0, 0, 0, 0, True, 0),
+    ]
+    refused = warehouse[schemas.REFUSED_ROWS].read().where("table_name = 'stg_rates'").collect()
+    assert sorted(json.loads(row.row_json)["value"] for row in refused) == list(range(50))
+
+
 def test_repair_journals_each_change_once_whatever_the_stops(spark, warehouse):
     earlier, kept = utc(2025, 5, 5), rate(MAY[0], "A", 100)
     stored = [kept, rate(MAY[1], "A", 100), rate(MAY[0], "GONE", 7), rate(MAY[0], "B", 5)]

@@ -111,6 +111,12 @@ def test_null_or_repeated_key_fails_before_the_commit(spark, table, write, secon
     assert values(table) == [1, 2, 3]
 
 
+def test_null_key_fails_even_among_rows_known_to_be_unique(spark, warehouse):
+    with pytest.raises(KeyViolation, match=SPEC.name):
+        warehouse[SPEC].replace(frame(spark, SPEC, [rate(JULY, None, 9)]), known_unique=True)
+    assert warehouse[SPEC].is_empty
+
+
 def test_stored_rows_are_not_judged_again(spark, tmp_path):
     seeds = write_inputs(tmp_path / "inputs", {SPEC: STORED + STORED[:1]})
     table = Warehouse(spark, str(tmp_path / "warehouse"), seeds, [SPEC])[SPEC]
