@@ -5,15 +5,15 @@ others comes from one summary row per segment. The results equal those of a plai
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ratehouse.functions.sql import struct_of
-from ratehouse.operators.frames import summarise
+from ratehouse.functions.sql import all_present, struct_of
+from ratehouse.operators.frames import stack, summarise
 from ratehouse.session import checkpoint_counted, task_count
 
 MIN_SEGMENT_ROWS = 10_000
@@ -76,7 +76,7 @@ class Series:
     """Rows grouped by `key` and sorted by `order`. Neither holds nulls, and together they identify a row.
 
     Build one directly where the series are known to be short, as those with one row per day are, and with
-    `Series.unbounded` otherwise.
+    `Series.unbounded` otherwise. Only `look_at_distinct` takes rows that are equal in both; they share a segment.
     """
 
     rows: DataFrame
@@ -112,6 +112,21 @@ class Series:
 
         return replace(self, rows=rows.selectExpr(*self.rows.columns, *(column(*look) for look in looks.items())))
 
+    def look_at_distinct(self, distinct: Callable[[DataFrame], DataFrame], **looks: Look) -> DataFrame:
+        """The rows of `look` where key and order still repeat; `distinct` keeps one whole row of each such group.
+
+        Short series are shuffled once, by their key, for both steps. Long ones go through `distinct` first, so that
+        its aggregate thins a row that repeats endlessly before that row can fill a task.
+        """
+        short = self.rows.where("segment IS NULL") if self.is_split else self.rows
+        parts = [Series(distinct(short.repartition(*self.key)), self.key, self.order)]
+        if self.is_split:
+            group = [*self.key, "segment"]
+            long = distinct(self.rows.where(all_present(group)))
+            # A series' rows compress so well that Spark, sizing tasks by their bytes, would merge its segments again.
+            parts.append(replace(self, rows=long.repartition(task_count(long.sparkSession), *group)))
+        return stack(part.look(**looks).rows for part in parts)
+
     def _across_segments(self, looks: dict[str, Look]) -> DataFrame:
         order = struct_of(self.order)
         summaries = summarise(
@@ -144,7 +159,8 @@ def _segment_of(rows: DataFrame, point: str, total: int) -> Column | None:
 
     cut_points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(points.schema["point"].dataType))
     is_long = F.expr(f"{point}.series IN ({', '.join(f'{series}L' for series in long_series)})")
-    return F.when(is_long, _count_up_to(F.expr(point), cut_points, len(cuts)))
+    # The search never gives null. Once Spark knows that, a filter for short or long series does not run it.
+    return F.when(is_long, F.coalesce(_count_up_to(F.expr(point), cut_points, len(cuts)), F.lit(0)))
 
 
 def _count_up_to(value: Column, ascending: Column, length: int) -> Column:

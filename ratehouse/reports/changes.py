@@ -153,10 +153,14 @@ def lost_changes(log: DataFrame, source: DataFrame, moment: datetime) -> DataFra
 
 def churn(log: DataFrame) -> DataFrame:
     """Per code, its changes by kind and the updates that rewrote a row without altering it."""
-    changes = distinct_changes(valid_messages(log), "op", *RATE_ATTRIBUTES)
-    series = Series.unbounded(changes, RATE_KEY, ["lsn"]).look(before=previous(*RATE_ATTRIBUTES))
+
+    def last_deliveries(rows: DataFrame) -> DataFrame:
+        return distinct_changes(rows, *rows.drop(*RATE_KEY, *COMMIT_ORDER).columns)
+
+    messages = valid_messages(log).select(*RATE_KEY, *COMMIT_ORDER, "op", *RATE_ATTRIBUTES)
+    series = Series.unbounded(messages, RATE_KEY, ["lsn"])
     return summarise(
-        series.rows,
+        series.look_at_distinct(last_deliveries, before=previous(*RATE_ATTRIBUTES)),
         ["char_code"],
         "count_if(before IS NULL) AS rate_dates",
         "count_if(op = 'r') AS snapshots",

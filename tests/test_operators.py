@@ -14,7 +14,7 @@ from ratehouse.operators.frames import summarise
 from ratehouse.operators.joins import join_group_figures
 from ratehouse.operators.keys import fill_surrogate_keys
 from ratehouse.operators.ranking import all_ranks, top_ranks
-from tests.support import bag, plan_of, records, session_settings
+from tests.support import bag, plan_of, records, rows_shuffled, session_settings
 
 STATES = st.dictionaries(st.integers(0, 6), st.none() | st.integers(0, 2))
 few_examples = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -92,6 +92,26 @@ def test_segmented_looks_equal_plain_windows(skewed):
     assert max(bag(split.rows, "k", "segment").values()) < 6000 / 10
 
 
+def test_looks_at_distinct_rows_equal_plain_windows_and_thin_a_flood_of_copies(spark, skewed):
+    key, order = ["k"], ["coarse", "fine"]
+    flood = spark.range(3000).selectExpr("'hot' AS k", "0L AS coarse", "'3' AS fine", "7 AS v")
+    rows = skewed.union(skewed.where("v = 1").selectExpr(*key, *order, "9 AS v"))
+    looks, columns = {"a": series.previous("v"), "b": series.running_count()}, ("k", "fine", "v", "a.v AS before", "b")
+
+    def greatest(repeating):
+        return merge.last_per_key(repeating, [*key, *order], ["v"])
+
+    shuffled = []
+    for given in (rows, rows.union(flood)):
+        expected = bag(series.Series(greatest(given), key, order).look(**looks).rows.selectExpr(*columns))
+        split, whole = (make(given, key, order) for make in (series.Series.unbounded, series.Series))
+        assert bag(whole.look_at_distinct(greatest, **looks).selectExpr(*columns)) == expected
+        with rows_shuffled(spark) as shuffles:
+            assert split.is_split and bag(split.look_at_distinct(greatest, **looks).selectExpr(*columns)) == expected
+        shuffled.append(sum(shuffles))
+    assert shuffled[1] - shuffled[0] < flood.count() / 10
+
+
 def test_runs_do_not_depend_on_segments(skewed):
     shape = skewed, ["k"], ["coarse", "fine"]
     split, whole = (series.runs(make(*shape), ["v"], ["fine"]) for make in (series.Series.unbounded, series.Series))
